@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import MONTH, month_start
 from tillstar.reports.rankings import with_shipping_label
 from tillstar.schema import AMOUNT, COMPANIES, LINES
-from tillstar.sources.outputs import output_folder, write_report
+from tillstar.sources.outputs import output_folder, publish
 from tillstar.sources.tables import read_lines, read_tables
 
 # What each distinct count is of.
@@ -59,7 +59,7 @@ def approx_active_counts(spark: SparkSession, data_dir: str, *, output_dir: str
     The daily sketches are stored in ``<output_dir>/daily_activity_sketches``.
     """
     sketches = daily_sketches(read_lines(spark, data_dir))
-    return active_counts(write_report(sketches, output_folder(spark, output_dir, "daily_activity_sketches")))
+    return active_counts(publish(sketches, output_folder(spark, output_dir, "daily_activity_sketches")))
 
 
 def approx_line_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

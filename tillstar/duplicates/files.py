@@ -17,7 +17,7 @@ from tillstar.operators.components import component_leaders
 from tillstar.operators.joins import join_per_key
 from tillstar.operators.overlaps import shared_item_counts
 from tillstar.params import ParameterError
-from tillstar.sources.scratch import Scratch, materialize
+from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import read_lines
 
 MIN_SIMILARITY = 0.5
@@ -44,8 +44,7 @@ class TwinSets(NamedTuple):
 
 
 def find_twin_sets(lines: DataFrame) -> TwinSets:
-    scratch = Scratch(lines.sparkSession)
-    repeated = repeated_lines(lines.select("source_file", *SALE), scratch)
+    repeated = repeated_lines(lines.select("source_file", *SALE))
     held = repeated.groupBy("source_file", *SALE, "in_other_file").count()
     common_sale = F.when(F.col("in_other_file"), F.struct(*SALE))
     files = (
@@ -59,16 +58,16 @@ def find_twin_sets(lines: DataFrame) -> TwinSets:
         .join(lines.groupBy("source_file").agg(F.count("*").alias("line_count")), "source_file")
         .withColumn("sales", F.expr("line_count - surplus_lines"))
     )
-    files = scratch.keep(files)
+    files = materialize(files)
     alike = ["fingerprint", "common_sales", "sales"]
     sets = files.groupBy(*alike).agg(F.min("source_file").alias("first_twin"), F.count("*").alias("twins"))
-    files = scratch.keep(join_per_key(files, sets, alike).drop("fingerprint", "surplus_lines"))
+    files = materialize(join_per_key(files, sets, alike).drop("fingerprint", "surplus_lines"))
     members = (
         held.where("in_other_file")
         .join(files.where("source_file = first_twin"), "source_file")
         .select(F.col("source_file").alias("owner"), F.struct(*SALE).alias("item"), "sales")
     )
-    return TwinSets(files, scratch.keep(members))
+    return TwinSets(files, materialize(members))
 
 
 def find_similar_files(lines: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:

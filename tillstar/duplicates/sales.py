@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.joins import join_per_key
 from tillstar.schema import LINES, Table
-from tillstar.sources.scratch import Scratch
+from tillstar.sources.scratch import materialize, scratch_scope
 from tillstar.sources.tables import working_copy
 from tillstar.sources.warehouse import Change, Warehouse
 
@@ -20,7 +20,7 @@ PURGED_LINES = Table(
 )
 
 
-def repeated_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
+def repeated_lines(lines: DataFrame) -> DataFrame:
     """The lines whose sale may be on another line too, and whether that may be ``in_other_file``.
 
     Most sales occur once. They are weeded out on a hash, so that only a few bytes per line are
@@ -34,15 +34,15 @@ def repeated_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
         .where("count > 1")
         .drop("count")
     )
-    return scratch.keep(hashed.join(scratch.keep(repeated), "sale_hash").drop("sale_hash"))
+    return materialize(hashed.join(materialize(repeated), "sale_hash").drop("sale_hash"))
 
 
-def find_copies(lines: DataFrame, scratch: Scratch) -> DataFrame:
+def find_copies(lines: DataFrame) -> DataFrame:
     """The lines whose sale was first stored from another file, with that first line's id and file.
 
     Equal lines within the first file are no copies: the same thing may really have been sold twice.
     """
-    suspects = repeated_lines(lines, scratch).where("in_other_file")
+    suspects = repeated_lines(lines).where("in_other_file")
     originals = suspects.groupBy(*SALE).agg(F.min(F.struct("ingested_at", "line_id", "source_file")).alias("original"))
     return (
         join_per_key(suspects, originals, SALE)
@@ -55,8 +55,8 @@ def purge_copies(warehouse: Warehouse) -> DataFrame:
     """Move all copies from the fact table to ``purged_lines`` in one commit, and return them."""
 
     def purge(change: Change) -> DataFrame:
-        with Scratch(change.spark) as scratch:
-            copies = find_copies(change.read(LINES), scratch)
+        with scratch_scope(change.spark):
+            copies = find_copies(change.read(LINES))
             purged = change.append(PURGED_LINES, copies.withColumn("purged_at", F.current_timestamp()))
         change.delete(LINES, purged.select("line_id"))
         return purged

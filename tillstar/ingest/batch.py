@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,11 +36,11 @@ class Batch:
     span: int
     scratch: Scratch
 
-    @property
+    @cached_property
     def sound_uploads(self) -> DataFrame:
         return cleaning.sound_uploads(self.uploads)
 
-    @property
+    @cached_property
     def accepted_rows(self) -> DataFrame:
         return cleaning.accepted_rows(self.rows, self.sound_uploads)
 

@@ -15,6 +15,8 @@ has all required headers and no row with a fatal condition.
 
 from __future__ import annotations
 
+from functools import cache, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,29 +61,30 @@ def clean_rows(rows: DataFrame, zone: str = "UTC") -> DataFrame:
     each cell as ``<cell>_stripped``, each amount's ``<cell>_number``, and the floating-point
     ``calc`` and ``total``. Select what you need; Spark does not compute the rest.
     """
-    texts = rows.select(
-        *ROW_KEY,
-        F.struct(*SHEET_HEADERS.values()).alias("cells"),
-        *(cells.cell_text(F.col(cell)).alias(f"{cell}_stripped") for cell in SHEET_HEADERS.values()),
-    )
-    parsed = texts.withColumns(
-        {"wall_clock": cells.to_wall_clock(F.col("time_text_stripped"))}
-        | {name: cells.to_name(F.col(f"{cell}_stripped")) for cell, name in NAME_CELLS.items()}
-        | {f"{cell}_number": cells.number_text(F.col(f"{cell}_stripped")) for cell in AMOUNT_CELLS}
-    )
-    typed = parsed.withColumns(
-        {amount: cells.to_amount(F.col(f"{cell}_number")) for cell, amount in AMOUNT_CELLS.items()}
-        | {
-            "sale_time": to_instant(F.col("wall_clock"), zone),
-            "calc": F.expr("double(unit_price_number) * double(units_number)"),
-            "total": F.expr("double(total_price_number)"),
-        }
-    )
-    return typed.select(
-        "*",
-        fenced(_condition()).alias("row_condition"),
-        (F.expr("abs(calc - total)") > PRICE_WARNING_TOLERANCE).alias("price_warning"),
-    )
+    raw = rows.selectExpr(*ROW_KEY, f"struct({', '.join(SHEET_HEADERS.values())}) AS cells")
+    return reduce(lambda frame, step: frame.withColumns(step), _cleaning_steps(zone), raw)
+
+
+@cache
+def _cleaning_steps(zone: str) -> tuple[dict[str, Column], ...]:
+    """The columns that each step adds. They are slow to build, and a stream needs them for every batch."""
+    stripped = {f"{cell}_stripped": cells.cell_text(F.col(f"cells.{cell}")) for cell in SHEET_HEADERS.values()}
+    parsed = {
+        "wall_clock": cells.to_wall_clock(F.col("time_text_stripped")),
+        **{name: cells.to_name(F.col(f"{cell}_stripped")) for cell, name in NAME_CELLS.items()},
+        **{f"{cell}_number": cells.number_text(F.col(f"{cell}_stripped")) for cell in AMOUNT_CELLS},
+    }
+    typed = {
+        "sale_time": to_instant(F.col("wall_clock"), zone),
+        **{amount: cells.to_amount(F.col(f"{cell}_number")) for cell, amount in AMOUNT_CELLS.items()},
+        "calc": F.expr("double(unit_price_number) * double(units_number)"),
+        "total": F.expr("double(total_price_number)"),
+    }
+    judged = {
+        "row_condition": fenced(_condition()),
+        "price_warning": F.expr("abs(calc - total)") > PRICE_WARNING_TOLERANCE,
+    }
+    return stripped, parsed, typed, judged
 
 
 def _condition() -> Column:
@@ -118,27 +121,27 @@ def judge_uploads(uploads: DataFrame, cleaned: DataFrame) -> DataFrame:
     Repeated rows in ``cleaned`` raise the counts but cannot change the verdict.
     """
     counts = {
-        "row_count": F.count("*"),
-        "dropped": F.count_if(has_condition(INCOMPLETE)),
-        "good_rows": F.count_if(has_condition(GOOD)),
-        "warned": F.count_if(has_condition(GOOD) & F.col("price_warning")),
+        "row_count": "count(*)",
+        "dropped": f"count_if(row_condition = '{INCOMPLETE}')",
+        "good_rows": f"count_if(row_condition = '{GOOD}')",
+        "warned": f"count_if(row_condition = '{GOOD}' AND price_warning)",
     }
+    first_rows = {fault: f"min(source_row_number) FILTER (WHERE row_condition = '{fault}')" for fault in FATAL_CONDITIONS}
     per_upload = cleaned.groupBy("upload_id").agg(
-        *(count.alias(name) for name, count in counts.items()),
-        first_name_where({name: F.some(has_condition(name)) for name in FATAL_CONDITIONS}).alias("fault"),
-        F.min(F.when(has_condition(*FATAL_CONDITIONS), F.col("source_row_number"))).alias("first_faulty_row"),
+        *(F.expr(f"{aggregate} AS {name}") for name, aggregate in (counts | first_rows).items())
     )
-    verdict = F.when(F.col("header_ok"), F.coalesce("fault", F.lit(SOUND))).otherwise(BAD_HEADER)
+    refusals = {BAD_HEADER: F.expr("NOT header_ok")} | {fault: F.isnotnull(fault) for fault in FATAL_CONDITIONS}
     return (
         check_headers(uploads)
         .join(per_upload, "upload_id", "left")
-        .withColumns({"verdict": verdict} | {name: F.zeroifnull(name) for name in counts})
-        .drop("fault")
+        .fillna(0, list(counts))
+        .withColumns({"verdict": first_name_where(refusals, SOUND), "first_faulty_row": F.least(*FATAL_CONDITIONS)})
+        .drop(*FATAL_CONDITIONS)
     )
 
 
 def sound_uploads(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("verdict") == SOUND).select("upload_id", "source_path", "source_file", "received_at")
+    return judged.where(f"verdict = '{SOUND}'").select("upload_id", "source_path", "source_file", "received_at")
 
 
 def accepted_rows(cleaned: DataFrame, sound: DataFrame) -> DataFrame:

@@ -11,13 +11,13 @@ from tillstar.ingest import cleaning
 from tillstar.ingest.batch import ARRIVAL_ORDER, stage
 from tillstar.ingest.loading import stored_lines_of
 from tillstar.schema import ROW_KEY, SOURCE_KEY, STAR_TABLES, TOTAL
-from tillstar.sources.scratch import Scratch
+from tillstar.sources.scratch import current_scratch
 from tillstar.sources.tables import Star, open_folder, read_sheets
 
 
 def resent_row_drift(spark: SparkSession, data_dir: str, *, zone: str = "UTC") -> DataFrame:
     """Re-sent rows that differ from the line stored under their file and row number, field by field."""
-    batch = stage(read_sheets(spark, data_dir), Scratch(spark), zone)
+    batch = stage(read_sheets(spark, data_dir), current_scratch(spark), zone)
     snapshot = open_folder(spark, data_dir, STAR_TABLES)
     stored = Star.of(snapshot).with_names(stored_lines_of(snapshot, batch.sound_uploads))
     changed = names_where({field: F.expr(f"{field} IS DISTINCT FROM stored.{field}") for field in cleaning.VALUES})
@@ -38,7 +38,7 @@ def resent_row_drift(spark: SparkSession, data_dir: str, *, zone: str = "UTC") -
 
 def file_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """File names that come from several paths, with the rows and revenue that another path shadows."""
-    batch = stage(read_sheets(spark, data_dir), Scratch(spark))
+    batch = stage(read_sheets(spark, data_dir), current_scratch(spark))
     shared_names = (
         batch.sound_uploads.groupBy("source_file")
         .agg(F.count_distinct("source_path").alias("path_count"), F.count("*").alias("upload_count"))

@@ -15,28 +15,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.sources.scratch import Scratch, materialize
+from tillstar.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
 _SLICE = "_slice"
 
 
-def _sliced(frame: DataFrame, order: Order, within: Sequence[str], scratch: Scratch | None) -> DataFrame:
+def _sliced(frame: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:
     # Range bounds come from a sample, so they are fixed by writing before two branches rely on them.
-    ranged = frame.repartitionByRange(*within, *order).withColumn(_SLICE, F.spark_partition_id())
-    return scratch.keep(ranged) if scratch else materialize(ranged)
+    return materialize(frame.repartitionByRange(*within, *order).withColumn(_SLICE, F.spark_partition_id()))
 
 
 def with_running_totals(
-    frame: DataFrame,
-    order: Order,
-    totals: dict[str, Column],
-    within: Sequence[str] = (),
-    scratch: Scratch | None = None,
+    frame: DataFrame, order: Order, totals: dict[str, Column], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add, under each name of ``totals``, the sum of its non-null value up to and including the row."""
-    sliced = _sliced(frame, order, within, scratch)
+    sliced = _sliced(frame, order, within)
     piece = [*within, _SLICE]
 
     earlier_slices = Window.partitionBy(*within).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -55,22 +50,14 @@ def with_running_totals(
     )
 
 
-def with_position(
-    frame: DataFrame, order: Order, within: Sequence[str] = (), scratch: Scratch | None = None
-) -> DataFrame:
+def with_position(frame: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, which runs from 1 without gaps in each group."""
-    return with_running_totals(frame, order, {"position": F.lit(1)}, within, scratch)
+    return with_running_totals(frame, order, {"position": F.lit(1)}, within)
 
 
-def with_previous(
-    frame: DataFrame,
-    order: Sequence[str],
-    columns: Sequence[str],
-    within: Sequence[str],
-    scratch: Scratch | None = None,
-) -> DataFrame:
+def with_previous(frame: DataFrame, order: Sequence[str], columns: Sequence[str], within: Sequence[str]) -> DataFrame:
     """Add ``previous``, a struct of ``columns`` from the row before; null on a group's first row."""
-    sliced = _sliced(frame, order, within, scratch)
+    sliced = _sliced(frame, order, within)
     piece = [*within, _SLICE]
     value = F.struct(*columns)
 

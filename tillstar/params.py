@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta, timezone
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import Column
@@ -47,7 +47,7 @@ class Period:
     @classmethod
     def trailing(cls, days: int, last_day: DateLike | None = None) -> Period:
         """The ``days`` days that end on ``last_day``, by default today in UTC."""
-        end = datetime.now(timezone.utc).date() if last_day is None else parse_date(last_day)
+        end = datetime.now(UTC).date() if last_day is None else parse_date(last_day)
         return cls(end - timedelta(days=days - 1), end)
 
     def holds(self, column: str = "sale_date") -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,22 +15,25 @@ from tillstar.params import ParameterError
 from tillstar.schema import CSV_FILES, SHEET_HEADERS
 from tillstar.sources.csv_sheets import read_csv_sheets
 from tillstar.sources.inbox import unpack_files
-from tillstar.sources.scratch import Scratch
+from tillstar.sources.named_sheets import read_json_sheets, read_parquet_sheets
+from tillstar.sources.scratch import Scratch, current_scratch
 from tillstar.sources.tables import open_warehouse, read_table
 from tillstar.sources.warehouse import Warehouse
 from tillstar.sources.workbook_sheets import read_workbook_sheets
 
-READERS = {"xlsx": read_workbook_sheets, "csv": read_csv_sheets}
+READERS = {
+    "xlsx": read_workbook_sheets,
+    "csv": read_csv_sheets,
+    "json": read_json_sheets,
+    "parquet": read_parquet_sheets,
+}
 
 
-def import_folder(
-    warehouse: Warehouse,
-    input_path: str,
-    file_format: str,
-    zone: str = "UTC",
-    deliveries: DataFrame | None = None,
-) -> ImportReport:
-    """Run the standard load on one file, or on all files of a format below a folder.
+@contextmanager
+def opened_inbox(
+    warehouse: Warehouse, input_path: str, file_format: str, deliveries: DataFrame | None = None
+) -> Iterator[Sheets]:
+    """Yield the sheets of one file, or of all files of a format below a folder, and set up the star for them.
 
     An absent ``input_path`` raises ``FileNotFoundError`` before anything is written. Files count in the
     order of their ``deliveries``, by default that of their modification times.
@@ -37,6 +43,18 @@ def import_folder(
     with Scratch(warehouse.spark) as scratch:
         sheets = READERS[file_format](warehouse.spark, input_path, scratch, deliveries)
         create_star(warehouse)
+        yield sheets
+
+
+def import_folder(
+    warehouse: Warehouse,
+    input_path: str,
+    file_format: str,
+    zone: str = "UTC",
+    deliveries: DataFrame | None = None,
+) -> ImportReport:
+    """Run the standard load on the files of :func:`opened_inbox`."""
+    with opened_inbox(warehouse, input_path, file_format, deliveries) as sheets:
         return load_sheets(warehouse, sheets, zone)
 
 
@@ -53,7 +71,7 @@ def import_csv_folder(
 
 def csv_row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the delivered CSV files and read them into one raw table, each row with its file and number."""
-    scratch = Scratch(spark)
+    scratch = current_scratch(spark)
     inbox = scratch.new_path("inbox")
     uploads, rows = read_csv_sheets(spark, inbox, scratch, _unpack_csv_files(spark, data_dir, inbox))
     return rows.join(uploads, "upload_id").select(

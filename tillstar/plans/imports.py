@@ -18,7 +18,7 @@ from tillstar.ingest.loading import load_sheets, named_lines
 from tillstar.ingest.quarantine import load_with_quarantine
 from tillstar.reports.reissue import reissue_changed_weeks, start_tracking
 from tillstar.schema import DIMENSIONS, LINES
-from tillstar.sources.scratch import Scratch
+from tillstar.sources.scratch import current_scratch
 from tillstar.sources.tables import Star, read_sheets, working_copy
 
 
@@ -47,7 +47,7 @@ def dimension_upsert(spark: SparkSession, data_dir: str, *, warehouse_dir: str |
     """Create the dimension rows for all uploaded names; list every member with its id before and after."""
     warehouse = working_copy(spark, data_dir, warehouse_dir)
     before = Star.of(warehouse.snapshot())
-    batch = stage(read_sheets(spark, data_dir), Scratch(spark))
+    batch = stage(read_sheets(spark, data_dir), current_scratch(spark))
     loading.load_names(warehouse, batch)
 
     key = ["dimension", "name"]

@@ -97,10 +97,8 @@ def find_row_gaps(lines: DataFrame, block_size: int = ROW_BLOCK) -> DataFrame:
     """
     number = "source_row_number"
     blocks = lines.where(F.col(number) >= FIRST_DATA_ROW).groupBy("source_file", F.expr(f"{number} DIV {block_size}"))
-    inside = (
-        blocks.agg(F.sort_array(F.collect_set(number)).alias("numbers"))
-        .selectExpr("source_file", "numbers", "posexplode(numbers) AS (place, after)")
-        .selectExpr("source_file", "get(numbers, place - 1) AS before", "after")
+    inside = blocks.agg(F.sort_array(F.collect_set(number)).alias("numbers")).selectExpr(
+        "source_file", "inline(arrays_zip(numbers, slice(numbers, 2, size(numbers)))) AS (before, after)"
     )
     previous_end = F.lag("last", default=FIRST_DATA_ROW - 1).over(Window.partitionBy("source_file").orderBy("after"))
     between = blocks.agg(F.min(number).alias("after"), F.max(number).alias("last")).select(

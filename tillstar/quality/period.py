@@ -18,7 +18,7 @@ from tillstar.params import (
     Tolerance,
 )
 from tillstar.reports.rankings import with_shipping_label
-from tillstar.sources.outputs import output_folder, write_report
+from tillstar.sources.outputs import output_folder, publish
 from tillstar.sources.tables import Star, read_star
 
 DEFAULT_WEEK = Period.parse("2026-01-12", "2026-01-18")
@@ -65,7 +65,7 @@ def data_quality_report(
     star = read_star(spark, data_dir, period)
 
     folder = output_folder(spark, output_dir, f"data_quality_{period.start}_to_{period.end}")
-    samples = write_report(earliest_faulty_lines(star, tolerance, limit), f"{folder}/Samples")
+    samples = publish(earliest_faulty_lines(star, tolerance, limit), f"{folder}/Samples")
     sample_ids = samples.agg(F.sort_array(F.collect_list(F.struct("position", "line_id")))["line_id"])
     return quality_summary(star.lines, period, tolerance).withColumns(
         {

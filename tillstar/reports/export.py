@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_text, utc_text
-from tillstar.sources.outputs import output_folder, write_report
+from tillstar.sources.outputs import output_folder, publish
 from tillstar.sources.tables import read_star
 
 # The stored column under each header of the export, after line_id and Time.
@@ -34,7 +34,7 @@ def export_lines_csv(spark: SparkSession, data_dir: str, *, output_dir: str | No
         month_text("sale_date").alias("sale_month"),
     )
     # Rebalancing splits a large month into files of even size, which keeps reading them back parallel.
-    written = write_report(
+    written = publish(
         sheet.hint("rebalance", "sale_month"), output_folder(spark, output_dir, "sales_lines"), "csv", "sale_month"
     )
     return written.withColumnsRenamed(EXPORTED).select(

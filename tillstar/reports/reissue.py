@@ -14,7 +14,7 @@ from tillstar.params import Period
 from tillstar.reports.breakdown import Breakdown
 from tillstar.reports.rankings import best_products, best_sellers
 from tillstar.schema import LINES, TOTAL, Table
-from tillstar.sources.scratch import Scratch
+from tillstar.sources.scratch import materialize, scratch_scope
 from tillstar.sources.tables import Star
 from tillstar.sources.warehouse import Change, Warehouse
 
@@ -49,8 +49,8 @@ def reissue_changed_weeks(warehouse: Warehouse) -> DataFrame:
         marks = change.manifest.marks
         unreported = change.read(LINES).where(F.col("line_id") >= marks.get(_FIRST_UNREPORTED, 0))
         marks[_FIRST_UNREPORTED] = next_line_id(change)
-        with Scratch(change.spark) as scratch:
-            added = scratch.keep(
+        with scratch_scope(change.spark):
+            added = materialize(
                 unreported.groupBy(week_start()).agg(
                     F.count("*").alias("added_lines"), F.sum("line_total").alias("added_revenue")
                 )

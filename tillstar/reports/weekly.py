@@ -16,7 +16,7 @@ from tillstar.reports.breakdown import Breakdown
 from tillstar.reports.rankings import best_products, best_sellers, rank_sellers, rank_shipping
 from tillstar.schema import LINES, PRODUCTS, SELLERS
 from tillstar.session import run_together
-from tillstar.sources.outputs import output_folder, write_report
+from tillstar.sources.outputs import new_issue, output_folder, publish, read_back, write_table
 from tillstar.sources.tables import Star, read_star, read_tables
 
 DEFAULT_PERIOD = Period.parse("2026-01-19", "2026-01-23")
@@ -57,19 +57,23 @@ def weekly_report_bundle(
 ) -> DataFrame:
     """Write a period's four report tables, and return their rows, read back and stacked.
 
-    They go to ``<output_dir>/weekly_report_<start>_to_<end>/<table>``; a rerun replaces them.
+    They go to ``<output_dir>/weekly_report_<start>_to_<end>/<table>``; a rerun replaces all four at once.
     """
     period = Period.parse(start_date, end_date)
     star = read_star(spark, data_dir, period)
     totals = Breakdown(star.lines)
     folder = output_folder(spark, output_dir, report_name(period))
 
-    def write(sheet: str) -> DataFrame:
+    def write(sheet: str, draft: str) -> DataFrame:
         table = build_sheet(sheet, totals, star)
         table = table.orderBy("position") if SHEET_LABELS[sheet] else table.select(*period.bounds(), "*")
-        return _stackable(sheet, write_report(table, f"{folder}/{sheet}", file_format))
+        write_table(table, f"{draft}/{sheet}", file_format)
+        return table
 
-    return reduce(DataFrame.union, run_together(spark, [partial(write, sheet) for sheet in SHEET_LABELS]))
+    with new_issue(spark, folder) as draft:
+        tables = run_together(spark, [partial(write, sheet, draft) for sheet in SHEET_LABELS])
+    written = [read_back(table, f"{folder}/{sheet}", file_format) for sheet, table in zip(SHEET_LABELS, tables)]
+    return reduce(DataFrame.union, map(_stackable, SHEET_LABELS, written))
 
 
 def weekly_report_backfill(
@@ -88,8 +92,8 @@ def weekly_report_backfill(
     def write(sheet: str) -> DataFrame:
         table = build_sheet(sheet, totals, star).hint("rebalance", WEEK).sortWithinPartitions(WEEK, F.desc("revenue"))
         if week is None:
-            return _stackable(sheet, write_report(table, f"{folder}/{sheet}", partition_by=WEEK), [WEEK])
-        written = write_report(table.drop(WEEK), f"{folder}/{sheet}/{WEEK}={week.start}")
+            return _stackable(sheet, publish(table, f"{folder}/{sheet}", partition_by=WEEK), [WEEK])
+        written = publish(table.drop(WEEK), f"{folder}/{sheet}/{WEEK}={week.start}")
         return _stackable(sheet, written.withColumn(WEEK, date_literal(week.start)), [WEEK])
 
     return reduce(DataFrame.union, run_together(spark, [partial(write, sheet) for sheet in SHEET_LABELS]))

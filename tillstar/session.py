@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,11 +33,19 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A sibling session that differs in ``settings`` only, so that the caller's session stays as it is."""
+    sibling = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run a few independent Spark actions at once, so that a small one does not idle the cluster.
 
     Results come back in order. All actions have ended before the first failure is raised.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

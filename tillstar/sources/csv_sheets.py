@@ -20,6 +20,7 @@ from tillstar.sources.tables import Sheets
 CSV_GLOB = "*.[cC][sS][vV]"
 
 _SPLIT = ["location", "split"]
+_QUOTE_COUNT = """octet_length(value) - octet_length(replace(value, '"'))"""
 
 
 def read_csv_sheets(
@@ -38,7 +39,7 @@ def read_csv_sheets(
     return bind_by_header(records.withColumn("cells", record_cells(F.col("record"))), deliveries, scratch)
 
 
-def numbered_records(lines: DataFrame, location: Column) -> DataFrame:
+def numbered_records(lines: DataFrame, location: Column, quotes_span_lines: bool = True) -> DataFrame:
     """From a text scan, each file's ``record`` texts with their ``source_row_number`` from 1."""
     in_split = Window.partitionBy(*_SPLIT).orderBy("sequence").rowsBetween(Window.unboundedPreceding, 0)
     lines = lines.select(
@@ -46,7 +47,7 @@ def numbered_records(lines: DataFrame, location: Column) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("sequence"),
         "value",
-        F.expr("""octet_length(value) - octet_length(replace(value, '"'))""").alias("quotes"),
+        (F.expr(_QUOTE_COUNT) if quotes_span_lines else F.lit(0)).alias("quotes"),
         (~F.col("value").isin("", "\r")).alias("filled"),
     ).withColumn("quotes_in_split", F.sum("quotes").over(in_split) - F.col("quotes"))
     lines = lines.withColumns(

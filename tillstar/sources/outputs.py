@@ -1,13 +1,17 @@
-"""Writing finished reports as plain Parquet or CSV folders, for readers outside the warehouse."""
+"""Publishing finished reports as plain Parquet or CSV folders, for readers outside the warehouse."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.params import ParameterError
-from tillstar.sources.scratch import new_folder
+from tillstar.sources.files import Files
+from tillstar.sources.scratch import Scratch, new_folder
 
 FORMATS = ("parquet", "csv")
 
@@ -26,15 +30,41 @@ def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
     return f"{output_dir or new_folder(spark, 'report') + '/outputs'}/{name}"
 
 
-def write_report(
-    frame: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None
-) -> DataFrame:
-    """Write a report table in place of its earlier issue, and read it back with a declared schema."""
+@contextmanager
+def new_issue(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a draft path to write to, which takes the place of ``folder`` if the block succeeds.
+
+    A failed run leaves the earlier issue as it was. A successful one does not delete it either, since
+    it may have been sent out already, but files it under ``_superseded`` beside the new one.
+    """
+    parent, _, name = folder.rpartition("/")
+    files = Files(spark, folder)
+    with Scratch(spark, f"{parent}/_drafts") as drafts:
+        draft = drafts.new_path("issue")
+        yield draft
+        if files.exists(folder):
+            archive = f"{parent}/_superseded/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+            files.make_folder(archive)
+            files.move(folder, f"{archive}/{name}")
+        files.move(draft, folder)
+
+
+def write_table(frame: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None) -> None:
+    """Write a frame to a path that does not exist yet."""
     if file_format not in FORMATS:
         raise ParameterError(f"format must be one of {', '.join(FORMATS)}, got {file_format!r}")
-    writer, reader = frame.write, frame.sparkSession.read.schema(frame.schema)
-    if file_format == "csv":
-        # With a null marker that no cell can equal, a bare empty cell is null and "" stays empty text.
-        writer, reader = writer.options(**_CSV), reader.options(**_CSV, multiLine=True, nullValue=uuid4().hex)
-    writer.save(path, file_format, "overwrite", partition_by, partitionOverwriteMode="static")
-    return reader.load(path, file_format).select(*frame.columns)
+    frame.write.save(path, file_format, partitionBy=partition_by, **(_CSV if file_format == "csv" else {}))
+
+
+def read_back(frame: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """Read what :func:`write_table` wrote of ``frame``, with that frame's schema."""
+    # With a null marker that no cell can equal, a bare empty cell is null and "" stays empty text.
+    options = _CSV | {"multiLine": True, "nullValue": uuid4().hex} if file_format == "csv" else {}
+    return frame.sparkSession.read.load(path, file_format, frame.schema, **options).select(*frame.columns)
+
+
+def publish(frame: DataFrame, folder: str, file_format: str = "parquet", partition_by: str | None = None) -> DataFrame:
+    """Write a frame as the new issue of ``folder``, and read it back."""
+    with new_issue(frame.sparkSession, folder) as draft:
+        write_table(frame, draft, file_format, partition_by)
+    return read_back(frame, folder, file_format)

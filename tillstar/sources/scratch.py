@@ -8,6 +8,9 @@ broadcasts it only when it really is small.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +35,6 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tillstar/{label}-{uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and read it back. The table stays, since lazy results depend on it."""
-    return Scratch(frame.sparkSession).keep(frame)
-
-
 class Scratch:
     """A freshly named folder, by default in the shared folder, that is removed when its block ends.
 
@@ -66,3 +64,31 @@ class Scratch:
 
     def __exit__(self, *_) -> None:
         self.remove()
+
+
+_scope: ContextVar[Scratch | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the intermediate tables of all jobs that were started inside it.
+
+    Jobs return lazy frames that read such tables, so only their caller knows when these can go: use or
+    save a result inside the block. Outside any scope they stay until the shared folder is cleared.
+    """
+    with Scratch(spark) as scratch:
+        token = _scope.set(scratch)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def current_scratch(spark: SparkSession) -> Scratch:
+    """Where to keep tables on which a lazy result will depend."""
+    return _scope.get() or Scratch(spark)
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once, into the current scratch folder, and read it back."""
+    return current_scratch(frame.sparkSession).keep(frame)

@@ -172,12 +172,16 @@ class Change(Snapshot):
         return True
 
     def _files_holding(self, table: Table, keys: DataFrame) -> list[str]:
-        if not self.paths(table):
-            return []
+        paths = self.paths(table)
+        if len(paths) <= 1:
+            # Rewriting a lone file is no dearer than searching it first.
+            files = [file for path in paths for file in Files(self.spark, path).children(path)]
+            if len(files) <= 1:
+                return files
         located = self.read(table).select(*keys.columns, "_metadata.file_path")
         # One row per file, so no more than the listing that Spark holds to plan the scan.
-        files = located.join(keys, keys.columns, "left_semi").select("file_path").distinct().collect()
-        return [unquote(row.file_path) for row in files]
+        found = located.join(keys, keys.columns, "left_semi").select("file_path").distinct().collect()
+        return [unquote(row.file_path) for row in found]
 
 
 class Warehouse:

@@ -12,13 +12,14 @@ from tillstar.params import DEFAULT_TOLERANCE, Tolerance
 from tillstar.quality.worklists import flag_lines
 from tillstar.schema import AMOUNT, LINES, Table
 from tillstar.session import run_together
-from tillstar.sources.scratch import Scratch
 from tillstar.sources.tables import open_warehouse, read_lines
 from tillstar.sources.warehouse import Change, Warehouse
-from tillstar.streaming.runner import REPLAY_BATCHES, into_warehouse, replay_lines
+from tillstar.streaming.runner import REPLAY_BATCHES, into_warehouse, replay, storage_time
 
 JUMP_FACTOR = 2
 
+_ARRIVAL = ["ingested_at", "line_id"]
+
 LIVE_DAILY_QUALITY = Table(
     "live_daily_quality",
     {
@@ -68,33 +69,34 @@ def keep_quality_status(
     return into_warehouse(lines, warehouse, "quality_monitor", monitor, output_mode="append")
 
 
+def find_price_jumps(lines: DataFrame) -> DataFrame:
+    """The lines priced at over twice, or under half, the line of their product that was stored before."""
+    return (
+        with_previous(lines, _ARRIVAL, ["line_id", "unit_price"], within=["product_id"])
+        .selectExpr("*", "previous.line_id AS previous_line_id", "previous.unit_price AS previous_price")
+        .where(f"unit_price > {JUMP_FACTOR} * previous_price OR {JUMP_FACTOR} * unit_price < previous_price")
+    )
+
+
 def keep_price_jumps(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append to ``price_jumps`` each line at over twice, or under half, its product's last price.
+    """Append each jump to ``price_jumps``, however long ago the product's last price was seen.
 
     A per-key state function would get all of a best seller's lines in one task. So the last prices are
     a table, committed along with the alerts, and each batch is ordered in slices.
     """
-    arrival = ["ingested_at", "line_id"]
 
     def compare(change: Change, batch: DataFrame) -> None:
         # Remembered prices have no arrival time, which sorts them before the batch's lines.
         remembered = change.read(LAST_PRICES).join(batch.select("product_id").distinct(), "product_id", "left_semi")
         timeline = batch.unionByName(remembered, allowMissingColumns=True)
-        latest = batch.groupBy("product_id").agg(F.max(F.struct(*arrival, "unit_price")).alias("latest"))
-
-        with Scratch(change.spark) as scratch:
-
-            def raise_alerts() -> None:
-                paired = with_previous(timeline, arrival, ["line_id", "unit_price"], ["product_id"], scratch).selectExpr(
-                    "*", "previous.line_id AS previous_line_id", "previous.unit_price AS previous_price"
-                )
-                jumped = f"unit_price > {JUMP_FACTOR} * previous_price OR {JUMP_FACTOR} * unit_price < previous_price"
-                change.append(PRICE_JUMPS, paired.where(jumped))
-
-            def remember() -> None:
-                change.upsert(LAST_PRICES, latest.select("product_id", "latest.*"), ["product_id"])
-
-            run_together(change.spark, [raise_alerts, remember])
+        latest = batch.groupBy("product_id").agg(F.max(F.struct(*_ARRIVAL, "unit_price")).alias("latest"))
+        run_together(
+            change.spark,
+            [
+                lambda: change.append(PRICE_JUMPS, find_price_jumps(timeline)),
+                lambda: change.upsert(LAST_PRICES, latest.select("product_id", "latest.*"), ["product_id"]),
+            ],
+        )
 
     priced = lines.where("unit_price > 0").select("ingested_at", *LAST_PRICES.columns)
     return into_warehouse(priced, warehouse, "price_jumps", compare, output_mode="append")
@@ -106,7 +108,7 @@ def stream_quality_monitor(
     """The fault counts and status of every sale date, as a stream keeps them."""
     warehouse = open_warehouse(spark)
     lines = read_lines(spark, data_dir)
-    replay_lines(lines, lambda stream: keep_quality_status(stream, warehouse, tolerance), batches)
+    replay(lines, storage_time(), lambda stream: keep_quality_status(stream, warehouse, tolerance), batches)
     return warehouse.snapshot().read(LIVE_DAILY_QUALITY)
 
 
@@ -114,5 +116,5 @@ def stream_price_jumps(spark: SparkSession, data_dir: str, *, batches: int = REP
     """The price alerts that a stream raises over the whole history, each with the line before it."""
     warehouse = open_warehouse(spark)
     lines = read_lines(spark, data_dir).select("ingested_at", *LAST_PRICES.columns)
-    replay_lines(lines, lambda stream: keep_price_jumps(stream, warehouse), batches)
+    replay(lines, storage_time(), lambda stream: keep_price_jumps(stream, warehouse), batches)
     return warehouse.snapshot().read(PRICE_JUMPS)

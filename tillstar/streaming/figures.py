@@ -9,6 +9,8 @@ Each ``stream_*`` job replays a data folder's lines through one of them into a n
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,10 +22,13 @@ from tillstar.reports.rankings import best_sellers, with_shipping_label
 from tillstar.schema import COMPANIES, LINES, SELLERS, TOTAL, Table
 from tillstar.sources.tables import open_warehouse, read_lines, read_tables
 from tillstar.sources.warehouse import Change, Warehouse
-from tillstar.streaming.runner import REPLAY_BATCHES, into_warehouse, replay_lines
+from tillstar.streaming.runner import REPLAY_BATCHES, into_warehouse, replay, storage_time
 
 BOARD_SIZE = 10
 
+# Partitions for a state that has only a few rows per calendar day, whatever the number of lines.
+_PER_DAY_STATE = 2
+
 LIVE_DAILY_SALES = Table("live_daily_sales", {"sale_date": "date", **MEASURE_TYPES, "last_ingested_at": "timestamp"})
 LIVE_SELLER_WEEKS = Table("live_seller_weeks", {WEEK: "date", "seller_id": "bigint", **MEASURE_TYPES}, dated_by=WEEK)
 LIVE_SELLER_BOARDS = Table(
@@ -81,7 +86,7 @@ def stream_daily_sales(spark: SparkSession, data_dir: str, *, batches: int = REP
     """The daily rollup as a stream builds it, correcting old days when late lines arrive."""
     warehouse = open_warehouse(spark)
     lines = read_lines(spark, data_dir).select("sale_date", "line_total", "units", "ingested_at")
-    replay_lines(lines, lambda stream: keep_daily_sales(stream, warehouse), batches)
+    replay(lines, storage_time(), partial(keep_daily_sales, warehouse=warehouse), batches, _PER_DAY_STATE)
     return warehouse.snapshot().read(LIVE_DAILY_SALES)
 
 
@@ -90,7 +95,7 @@ def stream_weekly_seller_leaders(spark: SparkSession, data_dir: str, *, batches:
     warehouse = open_warehouse(spark)
     lines, sellers = read_tables(spark, data_dir, LINES, SELLERS)
     lines = lines.select("sale_date", "seller_id", "line_total", "units", "ingested_at")
-    replay_lines(lines, lambda stream: keep_seller_boards(stream, sellers, warehouse), batches)
+    replay(lines, storage_time(), partial(keep_seller_boards, sellers=sellers, warehouse=warehouse), batches)
     return warehouse.snapshot().read(LIVE_SELLER_BOARDS)
 
 
@@ -99,5 +104,6 @@ def stream_trailing_shipping(spark: SparkSession, data_dir: str, *, batches: int
     warehouse = open_warehouse(spark)
     lines, companies = read_tables(spark, data_dir, LINES, COMPANIES)
     lines = lines.select("sale_date", "shipping_company_id", "line_total", "units", "ingested_at")
-    replay_lines(lines, lambda stream: keep_trailing_shipping(stream, companies, warehouse), batches)
+    consumer = partial(keep_trailing_shipping, companies=companies, warehouse=warehouse)
+    replay(lines, storage_time(), consumer, batches, _PER_DAY_STATE)
     return warehouse.snapshot().read(LIVE_TRAILING_SHIPPING)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.params import ParameterError
+from tillstar.session import session_with
 from tillstar.sources.files import Files
-from tillstar.sources.scratch import Scratch
+from tillstar.sources.scratch import Scratch, current_scratch, scratch_scope
 from tillstar.sources.warehouse import Change, Warehouse
 
 REPLAY_BATCHES = 3
@@ -32,9 +33,9 @@ def into_warehouse(
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        with Scratch(warehouse.spark) as scratch:
-            # Even a repeated batch is computed, exactly once, since that is what advances Spark's state.
-            rows = scratch.keep(batch)
+        with scratch_scope(warehouse.spark):
+            # Computing an aggregate's batch advances Spark's state, so it happens once, even for a repeat.
+            rows = batch if output_mode == "append" else current_scratch(warehouse.spark).keep(batch)
             warehouse.commit(
                 f"{name} batch {batch_id}",
                 lambda change: apply(change, rows) if change.claim_batch(name, batch_id) else None,
@@ -44,12 +45,20 @@ def into_warehouse(
     return stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch).option("checkpointLocation", checkpoint)
 
 
-def replay(rows: DataFrame, arrival: Column, consumer: Consumer, batches: int = REPLAY_BATCHES) -> None:
+def replay(
+    rows: DataFrame,
+    arrival: Column,
+    consumer: Consumer,
+    batches: int = REPLAY_BATCHES,
+    state_partitions: int | None = None,
+) -> None:
     """Feed all of ``rows``, unchanged, through a streaming job: to backfill its tables or to try it out.
 
     The rows are cut into ``batches`` of about equal size by the number ``arrival``, and dropped one after
     another into a folder that the consumer reads as a stream. The consumer is stopped after each
     batch and resumes from its checkpoint for the next, as a scheduled stream does.
+
+    Spark keeps one state store per shuffle partition; ``state_partitions`` sets fewer for a small state.
     """
     if batches < 1:
         raise ParameterError(f"batches must be at least 1, got {batches!r}")
@@ -63,7 +72,8 @@ def replay(rows: DataFrame, arrival: Column, consumer: Consumer, batches: int =
         timed.select(*rows.columns, batch_number.alias("batch")).write.partitionBy("batch").parquet(waiting)
         files = Files(spark, feed)
         files.make_folder(feed)
-        stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(feed)
+        session = session_with(spark, {"spark.sql.shuffle.partitions": str(state_partitions)}) if state_partitions else spark
+        stream = session.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(feed)
         writer = consumer(stream).trigger(availableNow=True)
         for number in range(batches):
             if files.exists(f"{waiting}/batch={number}"):
@@ -71,6 +81,6 @@ def replay(rows: DataFrame, arrival: Column, consumer: Consumer, batches: int =
                 writer.start().awaitTermination()
 
 
-def replay_lines(lines: DataFrame, consumer: Consumer, batches: int = REPLAY_BATCHES) -> None:
-    """:func:`replay` sales lines in the order in which they were stored."""
-    replay(lines, F.unix_micros("ingested_at"), consumer, batches)
+def storage_time() -> Column:
+    """The ``arrival`` by which sales lines are replayed in the order in which they were stored."""
+    return F.unix_micros("ingested_at")
