@@ -38,6 +38,7 @@ EXPECTED = {
     recovery.reset_and_rebuild: plans_sql.REBUILT_MEMBERS,
     checks.csv_header_check: ingest_sql.CSV_HEADER_CHECK,
     checks.clean_sheet_rows: ingest_sql.CLEAN_SHEET_ROWS,
+    checks.refused_uploads: ingest_sql.REFUSED_UPLOADS,
     checks.bad_time_samples: ingest_sql.BAD_TIME_SAMPLES,
     checks.dropped_rows: ingest_sql.DROPPED_ROWS,
     checks.amount_faults: ingest_sql.AMOUNT_FAULTS,
@@ -62,9 +63,13 @@ EXPECTED = {
     requests.requested_summaries: reports_sql.REQUESTED_SUMMARIES,
     requests.requested_top_products: reports_sql.REQUESTED_TOP_PRODUCTS,
     requests.requested_quality_summaries: reports_sql.REQUESTED_QUALITY_SUMMARIES,
+    requests.requested_seller_rankings: reports_sql.REQUESTED_SELLER_RANKINGS,
+    requests.requested_shipping_breakdowns: reports_sql.REQUESTED_SHIPPING_BREAKDOWNS,
+    requests.requested_quality_samples: reports_sql.REQUESTED_QUALITY_SAMPLES,
     period.data_quality_report: quality_sql.DATA_QUALITY_REPORT,
     period.data_quality_samples: quality_sql.DATA_QUALITY_SAMPLES,
     worklists.flagged_lines: quality_sql.FLAGGED_LINES,
+    worklists.unmatched_ids: quality_sql.UNMATCHED_IDS,
     worklists.quality_by_source_file: quality_sql.QUALITY_BY_SOURCE_FILE,
     worklists.tolerance_sweep: quality_sql.TOLERANCE_SWEEP,
     audits.star_integrity_audit: quality_sql.INTEGRITY_VIOLATIONS,

@@ -26,7 +26,8 @@ def top_products_per_seller(spark: SparkSession, data_dir: str, *, limit: int =
     PRODUCT_LIMIT.check(limit)
     lines, products, sellers = read_tables(spark, data_dir, LINES, PRODUCTS, SELLERS)
     totals = materialize(lines.groupBy("seller_id", "product_id").agg(*line_measures()))
-    per_seller = totals.join(products, "product_id", "left_semi").groupBy("seller_id").agg(F.sum("revenue").alias("whole"))
+    known = totals.join(products, "product_id", "left_semi")
+    per_seller = known.groupBy("seller_id").agg(F.sum("revenue").alias("whole"))
     return (
         best_products(totals, products, limit, ["seller_id"])
         .join(per_seller, "seller_id")
@@ -50,8 +51,10 @@ def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalogue by revenue, classed A, B or C by cumulative share, or N without revenue."""
     lines, products = read_tables(spark, data_dir, LINES, PRODUCTS)
-    revenues = lines.groupBy("product_id").agg(F.sum("line_total").alias("revenue"))
-    catalogue = products.join(revenues, "product_id", "left").select("product_code", or_zero("revenue").alias("revenue"))
+    revenues = lines.groupBy("product_id").agg(*line_measures())
+    catalogue = products.join(revenues, "product_id", "left").select(
+        "product_code", or_zero("revenue").alias("revenue")
+    )
 
     earned = F.greatest("revenue", F.lit(0))
     ranked = with_running_totals(catalogue, by_revenue("product_code"), {"position": F.lit(1), "so_far": earned})

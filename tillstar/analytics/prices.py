@@ -1,11 +1,12 @@
 """Product prices as the sales show them: outliers, list-price periods and plausible ranges.
 
-All three work on the number of lines at each price, which is far smaller than the lines themselves
+They all work on the number of lines at each price, which is far smaller than the lines themselves
 and is counted before the shuffle, also for a product that holds a third of them.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark import cloudpickle
@@ -15,17 +16,23 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillstar.analytics import clipping
 from tillstar.functions.conditions import first_name_where
+from tillstar.ingest.cleaning import GOOD, clean_rows, has_condition
 from tillstar.operators.joins import join_per_key
 from tillstar.operators.ordering import first_rows, with_running_totals
-from tillstar.schema import AMOUNT
+from tillstar.schema import AMOUNT, LINES, PRODUCTS, ROW_KEY, SHEET_ROWS
 from tillstar.sources.scratch import materialize
-from tillstar.sources.tables import read_lines
+from tillstar.sources.tables import read_lines, read_tables
 
 OUTLIER_FACTOR = 3
 OUTLIER_MIN_LINES = 5
 
+# A band from fewer lines than this says too little to question a new price.
+SCREEN_MIN_LINES = 20
+# Prices do move, so a new one is questioned only if it lies this many times beyond its band.
+SCREEN_MARGIN = Decimal("1.25")
+
 # How many distinct prices from either end of a product's range one clipping pass looks at.
-PRICES_PER_END = 256
+PRICES_PER_END = 1_000
 
 # The helper travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(clipping)
@@ -100,7 +107,8 @@ def clip_prices(lines: DataFrame, prices_per_end: int = PRICES_PER_END) -> DataF
         unsettled = passes[-1].where("NOT settled")
         if unsettled.isEmpty():
             break
-        remaining = remaining.join(unsettled, "product_id").where("cents BETWEEN low AND high").select(*remaining.columns)
+        in_range = remaining.join(unsettled, "product_id").where("cents BETWEEN low AND high")
+        remaining = in_range.select(*remaining.columns)
 
     return (
         reduce(DataFrame.union, passes)
@@ -132,3 +140,26 @@ def _moments_and_ends(histogram: DataFrame, prices_per_end: int) -> DataFrame:
 def clipped_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """A plausible price range for each product, to check future imports against."""
     return clip_prices(read_lines(spark, data_dir))
+
+
+def screen_sheet_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good rows of waiting sheets whose price lies well outside their product's plausible range.
+
+    A slipped decimal point passes every check of a load if the total was computed from it. This finds
+    such rows while the sender can still correct them.
+    """
+    lines, products, rows = read_tables(spark, data_dir, LINES, PRODUCTS, SHEET_ROWS)
+    bands = clip_prices(lines).where(F.col("kept_lines") >= SCREEN_MIN_LINES).join(products, "product_id")
+    bands = materialize(bands.select("product_code", "low_price", "high_price"))
+    price = F.col("unit_price")
+    direction = first_name_where(
+        {"high": price > F.col("high_price") * SCREEN_MARGIN, "low": price * SCREEN_MARGIN < F.col("low_price")}
+    )
+    return (
+        clean_rows(rows)
+        .where(has_condition(GOOD))
+        .join(bands, "product_code")
+        .select(*ROW_KEY, "product_code", price, "low_price", "high_price", direction.alias("direction"))
+        .where("direction IS NOT NULL")
+        .distinct()
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import MONTH, WEEK, month_start, months_apart, utc_date, week_start
-from tillstar.functions.measures import MEASURE_TYPES, line_measures, or_zero, summed_measures, total
+from tillstar.functions.measures import MEASURE_TYPES, amount_total, line_measures, or_zero, summed_measures, total
 from tillstar.reports.dashboard import TRAILING_DAYS
 from tillstar.reports.rankings import rank_sellers
 from tillstar.schema import LINES, SELLERS, TOTAL
@@ -33,10 +33,10 @@ def weekly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(WEEK)
         .agg(
             F.count_if(~late).alias("reported_lines"),
-            total(F.when(~late, F.col("line_total"))).alias("reported_revenue"),
+            amount_total("line_total", ~late).alias("reported_revenue"),
             F.count_if(late).alias("late_lines"),
-            total(F.when(late, F.col("line_total"))).alias("late_revenue"),
-            total("line_total").alias("final_revenue"),
+            amount_total("line_total", late).alias("late_revenue"),
+            amount_total("line_total").alias("final_revenue"),
             F.max(F.datediff("stored_on", "sale_date")).alias("max_lag_days"),
         )
     )
@@ -65,7 +65,7 @@ def seller_revenue_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_lines(spark, data_dir)
         .groupBy("seller_id", "sale_date")
-        .agg(total("line_total").alias("revenue"))
+        .agg(*line_measures())
         .withColumn("day", F.unix_date("sale_date"))
         .select(
             *("seller_id", "sale_date", "revenue"),
@@ -94,14 +94,15 @@ def trailing_week_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     calendar = lines.agg(F.sequence(F.min("sale_date"), F.max("sale_date")).alias("days"))
     age = F.col("age")
+    in_period = age < TRAILING_DAYS
     return (
         calendar.select(F.explode("days").alias("end_date"))
         .join(spells, "end_date", "left")
         .groupBy("end_date")
         .agg(
-            *(total(F.when(age < TRAILING_DAYS, F.col(name)), kind).alias(name) for name, kind in MEASURE_TYPES.items()),
+            *(total(F.when(in_period, F.col(name)), kind).alias(name) for name, kind in MEASURE_TYPES.items()),
             total(F.when(age < F.col("spell"), F.col("sellers")), "bigint").alias("active_sellers"),
-            total(F.when(age >= TRAILING_DAYS, F.col("revenue"))).alias("previous_revenue"),
+            total(F.when(~in_period, F.col("revenue"))).alias("previous_revenue"),
         )
     )
 
@@ -111,7 +112,7 @@ def seller_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_lines(spark, data_dir)
     activity = (
         lines.groupBy("seller_id", month_start())
-        .agg(F.sum("line_total").alias("revenue"))
+        .agg(*line_measures())
         .withColumn("cohort_month", F.min(MONTH).over(Window.partitionBy("seller_id")))
         .groupBy("cohort_month", months_apart(MONTH, "cohort_month").alias("months_since"))
         .agg(F.struct(F.count("*").alias("sellers"), F.sum("revenue").alias("revenue")).alias("activity"))

@@ -1,4 +1,7 @@
-"""The command line: ``python -m tillstar <command>``. Under ``spark-submit`` the cluster's settings apply."""
+"""The command line: ``python -m tillstar <command>``. Under ``spark-submit`` the cluster's settings apply.
+
+The exit status is 1 if an import refused a file, and 2 for a wrong parameter or a missing input.
+"""
 
 from __future__ import annotations
 
@@ -18,16 +21,21 @@ from tillstar.params import ParameterError
 from tillstar.plans.folders import READERS, import_folder, opened_inbox
 from tillstar.schema import STAR_TABLES
 from tillstar.session import build_session
+from tillstar.sources.files import require_path
 from tillstar.sources.outputs import FORMATS, write_table
 from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.tables import open_folder, read_star
 from tillstar.sources.warehouse import Warehouse
+from tillstar.streaming.uploads import keep_importing_workbooks
 
 JOB_PACKAGES = (
     "plans", "ingest", "reports", "quality", "maintenance", "duplicates", "analytics", "models", "streaming",
 )
 OTHER_LOAD_MODES = {"quarantine": load_with_quarantine, "merge": merge_latest, "reload": replace_files}
 
+# Called from Python, a job writes its report to the shared folder, where nobody at a terminal would look.
+COMMAND_LINE_DEFAULTS = {"output_dir": "outputs"}
+
 Job = Callable[..., DataFrame]
 
 
@@ -47,40 +55,44 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillstar", description="Sales-line analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Callable, description: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+    def add(name: str, run: Callable, *positionals: str, description: str | None = None) -> argparse.ArgumentParser:
+        description = description or inspect.getdoc(run)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
+        for positional in positionals:
+            command.add_argument(positional)
+        command.set_defaults(run=run)
+        return command
+
+    def with_result_options(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print (default: 50)")
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to a new folder instead")
         command.add_argument("--save-format", choices=FORMATS, default="parquet")
-        command.set_defaults(run=run)
         return command
 
-    command = add("setup", _setup, "Create the star's tables and views if they are absent.")
-    command.add_argument("warehouse_dir")
+    command = add("setup", _setup, "warehouse_dir")
     command.add_argument("--history", metavar="DATA_DIR", help="fill an empty star from this folder")
 
-    command = add("import", _import, "Load a file, or a folder of files, into a warehouse.")
-    command.add_argument("warehouse_dir")
-    command.add_argument("input_path")
-    command.add_argument("--format", choices=READERS, default="xlsx")
-    command.add_argument("--mode", choices=["standard", *OTHER_LOAD_MODES], default="standard")
-    command.add_argument("--zone", default="UTC", help="the time zone in which the sheets are kept")
+    load = with_result_options(add("import", _import, "warehouse_dir", "input_path"))
+    load.add_argument("--format", choices=READERS, default="xlsx")
+    load.add_argument("--mode", choices=["standard", *OTHER_LOAD_MODES], default="standard")
+    watch = add("watch", _watch, "warehouse_dir", "inbox_dir")
+    watch.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, such as '5 minutes'")
+    for command in (load, watch):
+        command.add_argument("--zone", default="UTC", help="the time zone in which the sheets are kept")
 
-    command = add("reset", _reset, "Empty the star's four tables.")
-    command.add_argument("warehouse_dir")
+    command = add("reset", _reset, "warehouse_dir")
     command.add_argument("--keep-ids", action="store_true", help="go on counting instead of restarting ids")
-
-    add("compact", _compact, "Merge the small files that many loads leave.").add_argument("warehouse_dir")
-
-    command = add("sql", _sql, "Run Spark SQL in which {name} stands for a table or view.")
-    command.add_argument("data_dir")
-    command.add_argument("query")
+    add("compact", _compact, "warehouse_dir")
+    add("history", _history, "warehouse_dir").add_argument("--count", type=int, default=20)
+    add("restore", _restore, "warehouse_dir").add_argument("version", type=int)
+    with_result_options(add("sql", _sql, "data_dir", "query"))
 
     for name, job in find_jobs().items():
-        command = add(name, _job, inspect.getdoc(job))
+        command = with_result_options(add(name, _job, "data_dir", description=inspect.getdoc(job)))
         command.set_defaults(job=job)
-        command.add_argument("data_dir")
         for option, default in (job.__kwdefaults__ or {}).items():
+            default = COMMAND_LINE_DEFAULTS.get(option, default)
             command.add_argument(
                 f"--{option.replace('_', '-')}", default=default, help="default: %(default)s", **_value_type(default)
             )
@@ -89,44 +101,92 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _value_type(default: object) -> dict:
     """Several values are separated by spaces, and the two dates of a period by a colon."""
-    if isinstance(default, tuple):
-        return {"nargs": "+", "type": (lambda text: text.partition(":")[::2]) if isinstance(default[0], tuple) else str}
-    return {"type": type(default) if isinstance(default, int | float) else str}
+    if not isinstance(default, tuple):
+        return {"type": type(default) if isinstance(default, int | float) else str}
+    return {"nargs": "+", "type": (lambda text: text.partition(":")[::2]) if isinstance(default[0], tuple) else str}
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.save:
+        write_table(result, options.save, options.save_format)
+    elif result.columns == ["msg"]:
+        print(result.first().msg)
+    else:
+        result.show(options.show, truncate=False)
 
 
 def _setup(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Create the star's tables and views if they are absent."""
     create_star(Warehouse(spark, options.warehouse_dir), read_star(spark, options.history) if options.history else None)
 
 
-def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load a file, or a folder of files, into a warehouse."""
     warehouse = Warehouse(spark, options.warehouse_dir)
     if options.mode in OTHER_LOAD_MODES:
         with opened_inbox(warehouse, options.input_path, options.format) as sheets:
-            return OTHER_LOAD_MODES[options.mode](warehouse, sheets, options.zone)
+            _deliver(OTHER_LOAD_MODES[options.mode](warehouse, sheets, options.zone), options)
+        return
     report = import_folder(warehouse, options.input_path, options.format, options.zone)
-    for title, rows in (("Refused files", report.refused), ("Price warnings", report.price_warnings)):
+    _deliver(report.totals, options)
+    for title, rows in (("Price warnings", report.price_warnings), ("Refused files", report.refused)):
         if not rows.isEmpty():
             print(title)
             rows.drop("run_id", "logged_at").show(options.show, truncate=False)
-    return report.totals
+    if not report.refused.isEmpty():
+        raise SystemExit(1)
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the workbooks that have appeared in a folder since the last look."""
+    warehouse = Warehouse(spark, options.warehouse_dir)
+    writer = keep_importing_workbooks(options.inbox_dir, warehouse, options.zone)
+    create_star(warehouse)
+    writer = writer.trigger(processingTime=options.every) if options.every else writer.trigger(availableNow=True)
+    writer.start().awaitTermination()
+
+
+def _existing_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse(spark, options.warehouse_dir)
+    if not warehouse.snapshot().version:
+        raise FileNotFoundError(f"no warehouse at {options.warehouse_dir}")
+    return warehouse
 
 
 def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
-    reset_star(Warehouse(spark, options.warehouse_dir), restart_ids=not options.keep_ids)
+    """Empty the star's four tables."""
+    reset_star(_existing_warehouse(spark, options), restart_ids=not options.keep_ids)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files that many loads leave."""
+    warehouse = _existing_warehouse(spark, options)
     for table in STAR_TABLES:
-        compact(Warehouse(spark, options.warehouse_dir), table)
+        compact(warehouse, table)
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List a warehouse's latest versions and what made them."""
+    for version, action in _existing_warehouse(spark, options).history(options.count):
+        print(version, action)
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Undo all changes after a version, such as the load of a wrong file."""
+    _existing_warehouse(spark, options).restore(options.version)
 
 
-def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return open_folder(spark, options.data_dir, STAR_TABLES).sql(options.query)
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run Spark SQL over the tables and views of a data folder."""
+    require_path(spark, options.data_dir)
+    open_folder(spark, options.data_dir, STAR_TABLES).register_views()
+    _deliver(spark.sql(options.query), options)
 
 
-def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _job(spark: SparkSession, options: argparse.Namespace) -> None:
+    require_path(spark, options.data_dir)
     keywords = {option: getattr(options, option) for option in options.job.__kwdefaults__ or {}}
-    return options.job(spark, options.data_dir, **keywords)
+    _deliver(options.job(spark, options.data_dir, **keywords), options)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -137,10 +197,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         with scratch_scope(spark):
-            result = options.run(spark, options)
-            if result is not None and options.save:
-                write_table(result, options.save, options.save_format)
-            elif result is not None:
-                result.show(options.show, truncate=False)
+            options.run(spark, options)
     except (ParameterError, FileNotFoundError) as error:
         parser.exit(2, f"tillstar: {error}\n")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.hashing import fingerprint
-from tillstar.functions.measures import or_zero, total
+from tillstar.functions.measures import line_measures, or_zero, total
 from tillstar.operators.components import component_leaders
 from tillstar.operators.joins import join_per_key
 from tillstar.schema import LINES, PRODUCTS, SELLERS, Table
@@ -79,9 +79,7 @@ def merge_product_variants(spark: SparkSession, data_dir: str, *, warehouse_dir:
         .agg(F.count("*").alias("merged_products"), F.sum("moved_lines").alias("moved_lines"))
     )
     merged = warehouse.snapshot()
-    totals = merged.read(LINES).groupBy("product_id").agg(
-        F.count("*").alias("line_count"), F.sum("line_total").alias("revenue")
-    )
+    totals = merged.read(LINES).groupBy("product_id").agg(*line_measures())
     return (
         merged.read(PRODUCTS)
         .join(taken_over, "product_id", "left")
@@ -124,7 +122,7 @@ def seller_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller with the oldest member of its alias group, and the revenue that the group splits."""
     sellers, lines = read_tables(spark, data_dir, SELLERS, LINES)
     grouped = materialize(group_seller_aliases(sellers))
-    revenues = lines.groupBy("seller_id").agg(F.sum("line_total").alias("revenue"))
+    revenues = lines.groupBy("seller_id").agg(*line_measures())
     groups = (
         grouped.join(revenues, "seller_id", "left")
         .groupBy("alias_group")

@@ -28,7 +28,10 @@ _NUMBER_PATTERN = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d\d?)?\z"
 
 def cell_text(cell: Column) -> Column:
     """The cell without white space at either end, or null if it is missing."""
-    return F.when(~cell.isin(*MISSING_MARKERS), F.btrim(cell, F.lit(WHITE_SPACE)))
+    # Trimming by a list of characters is slow, and needless where both ends are visible ASCII.
+    last_byte = F.substring(cell.cast("binary"), -1, 1)
+    unpadded = cell.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(cell.isin(*MISSING_MARKERS), None).when(unpadded, cell).otherwise(F.btrim(cell, F.lit(WHITE_SPACE)))
 
 
 def to_name(text: Column) -> Column:

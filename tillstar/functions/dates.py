@@ -13,6 +13,7 @@ WEEK = "week_start_monday"
 MONTH = "month_start"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_SECONDS_PER_DAY = 86_400
 
 
 def week_start(day: Column | str = "sale_date") -> Column:
@@ -40,7 +41,7 @@ def utc_wall_clock(instant: Column | str) -> Column:
 
 
 def utc_date(instant: Column | str) -> Column:
-    return utc_wall_clock(instant).cast("date")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
 def utc_text(instant: Column | str, separator: str = " ") -> Column:

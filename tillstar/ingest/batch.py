@@ -26,7 +26,7 @@ _INDEX_BITS = 33
 class Batch:
     """Staged sheets.
 
-    ``rows`` are the distinct cleaned rows. Each has its own ``serial`` from 0 to below ``span``,
+    ``rows`` are the cleaned rows, repeats included. Each has its own ``serial`` from 0 to below ``span``,
     from which new ids are made: as with a database sequence, ids are unique but may have gaps, and
     handing them out needs neither a sort nor any agreement between tasks.
     """
@@ -46,9 +46,13 @@ class Batch:
 
 
 def stage(sheets: Sheets, scratch: Scratch, zone: str = "UTC", keep_cells: bool = False) -> Batch:
-    """Run all checks on the sheets and write the outcome to ``scratch``. No warehouse is touched."""
+    """Run all checks on the sheets and write the outcome to ``scratch``. No warehouse is touched.
+
+    Rows are cleaned where they are read, without a shuffle. Most loads lose the repeats anyway when
+    they pick :func:`one_per_source_key`; the others stage ``sheets.without_repeats()``.
+    """
     columns = [*ROW_KEY, *cleaning.VALUES, "row_condition", "price_warning", "calc", "total"]
-    cleaned = cleaning.clean_rows(sheets.rows.distinct(), zone)
+    cleaned = cleaning.clean_rows(sheets.rows, zone)
     rows = scratch.keep(
         cleaned.select(*columns, *(["cells"] if keep_cells else []), F.monotonically_increasing_id().alias("serial"))
     )

@@ -9,19 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions import cells
-from tillstar.functions.conditions import first_name_where, names_where
+from tillstar.functions.conditions import fenced, first_name_where, names_where
 from tillstar.functions.csv_text import first_record, record_cells
-from tillstar.functions.dates import utc_date, week_start
+from tillstar.functions.dates import to_instant, utc_date, week_start
 from tillstar.functions.measures import total
 from tillstar.ingest import cleaning
 from tillstar.ingest.cleaning import check_headers, clean_rows, has_condition
 from tillstar.operators.joins import join_per_key
 from tillstar.operators.ordering import first_rows
+from tillstar.params import LimitRule
 from tillstar.schema import CSV_FILES, ROW_KEY, SHEET_HEADERS, SHEET_ROWS
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import read_sheets, read_table
 
-BAD_TIME_SAMPLE_LIMIT = 20
+BAD_TIME_LIMIT = LimitRule(default=20, most=1_000)
 
 
 def clean_sheet_rows(spark: SparkSession, data_dir: str, *, zone: str = "UTC") -> DataFrame:
@@ -39,16 +40,22 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bad_time_samples(spark: SparkSession, data_dir: str, *, limit: int = BAD_TIME_SAMPLE_LIMIT) -> DataFrame:
+def refused_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads that a load would refuse, each with the reason, the headers it lacks and its first faulty row."""
+    uploads, rows = read_sheets(spark, data_dir)
+    refused = cleaning.judge_uploads(uploads, clean_rows(rows)).where(F.col("verdict") != cleaning.SOUND)
+    return refused.selectExpr(
+        "upload_id", "source_path", "verdict AS reason", "missing_columns", "first_faulty_row", "row_count"
+    )
+
+
+def bad_time_samples(spark: SparkSession, data_dir: str, *, limit: int = BAD_TIME_LIMIT.default) -> DataFrame:
     """The first rows, as typed, of each upload that is refused for unreadable times."""
+    BAD_TIME_LIMIT.check(limit)
     uploads, rows = read_sheets(spark, data_dir)
-    bad = (
-        clean_rows(rows)
-        .where(has_condition("bad_time"))
-        .select(*ROW_KEY, "cells.time_text", "cells.product", "cells.seller")
-        .distinct()
+    bad = materialize(
+        _with_wall_clock(rows).where("wall_clock IS NULL").select(*ROW_KEY, "time_text", "product", "seller").distinct()
     )
-    bad = materialize(bad)
     counts = bad.groupBy("upload_id").agg(F.count("*").alias("bad_time_count"))
     return (
         first_rows(bad, ["source_row_number"], limit, within=["upload_id"])
@@ -58,6 +65,12 @@ def bad_time_samples(spark: SparkSession, data_dir: str, *, limit: int = BAD_TIM
     )
 
 
+def _with_wall_clock(rows: DataFrame) -> DataFrame:
+    """Read only the time cell, for the checks that have no use for the other six."""
+    stripped = rows.withColumn("stripped", cells.cell_text(F.col("time_text")))
+    return stripped.withColumn("wall_clock", fenced(cells.to_wall_clock(F.col("stripped"))))
+
+
 def dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of sound uploads that a load drops silently, with the required fields each lacks."""
     uploads, rows = read_sheets(spark, data_dir)
@@ -112,10 +125,12 @@ def price_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_time_to_sale_date(spark: SparkSession, data_dir: str, *, zone: str = "America/New_York") -> DataFrame:
     """Sheet times kept in a local zone as instants and UTC sale dates, and whether the report week moves."""
-    cleaned = clean_rows(read_table(spark, data_dir, SHEET_ROWS), zone).where("wall_clock IS NOT NULL")
+    wall_clock = F.col("wall_clock")
+    timed = _with_wall_clock(read_table(spark, data_dir, SHEET_ROWS)).where(wall_clock.isNotNull())
     return (
-        cleaned.selectExpr(*ROW_KEY, "date(wall_clock) AS local_date", "sale_time")
+        timed.select(*ROW_KEY, wall_clock)
         .distinct()
+        .select(*ROW_KEY, wall_clock.cast("date").alias("local_date"), to_instant(wall_clock, zone).alias("sale_time"))
         .withColumn("sale_date", utc_date("sale_time"))
         .withColumn("week_moved", week_start("local_date") != week_start("sale_date"))
     )

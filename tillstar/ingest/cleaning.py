@@ -24,8 +24,7 @@ from tillstar.functions import cells
 from tillstar.functions.conditions import fenced, first_name_where
 from tillstar.functions.dates import to_instant
 from tillstar.operators.joins import join_per_key
-from tillstar.schema import ROW_KEY, SHEET_HEADERS
-from tillstar.sources.tables import Sheets
+from tillstar.schema import SHEET_HEADERS, SHEET_ROWS
 
 GOOD = "good"
 INCOMPLETE = "incomplete"
@@ -61,14 +60,18 @@ def clean_rows(rows: DataFrame, zone: str = "UTC") -> DataFrame:
     each cell as ``<cell>_stripped``, each amount's ``<cell>_number``, and the floating-point
     ``calc`` and ``total``. Select what you need; Spark does not compute the rest.
     """
-    raw = rows.selectExpr(*ROW_KEY, f"struct({', '.join(SHEET_HEADERS.values())}) AS cells")
-    return reduce(lambda frame, step: frame.withColumns(step), _cleaning_steps(zone), raw)
+    raw = rows.select(*SHEET_ROWS.columns)
+    cleaned = reduce(lambda frame, step: frame.withColumns(step), _cleaning_steps(zone), raw)
+    return cleaned.drop(*(cell for cell in SHEET_HEADERS.values() if cell not in VALUES))
 
 
 @cache
 def _cleaning_steps(zone: str) -> tuple[dict[str, Column], ...]:
     """The columns that each step adds. They are slow to build, and a stream needs them for every batch."""
-    stripped = {f"{cell}_stripped": cells.cell_text(F.col(f"cells.{cell}")) for cell in SHEET_HEADERS.values()}
+    stripped = {
+        "cells": F.struct(*SHEET_HEADERS.values()),
+        **{f"{cell}_stripped": cells.cell_text(F.col(cell)) for cell in SHEET_HEADERS.values()},
+    }
     parsed = {
         "wall_clock": cells.to_wall_clock(F.col("time_text_stripped")),
         **{name: cells.to_name(F.col(f"{cell}_stripped")) for cell, name in NAME_CELLS.items()},
@@ -102,6 +105,20 @@ def has_condition(*conditions: str) -> Column:
     return F.col("row_condition").isin(*conditions)
 
 
+def count_rows_per_block(cleaned: DataFrame, counts: dict[str, Column], first_rows: dict[str, Column]) -> DataFrame:
+    """Per upload and ``block`` of 64 row numbers, count distinct rows and find lowest row numbers.
+
+    Both arguments map a result column to the condition on its rows. A row sets its own bit of a number,
+    and setting it twice changes nothing. So repeats count once although no row is shuffled, and a
+    stream's state is one bit per row.
+    """
+    number, bit = F.col("source_row_number"), F.expr("shiftleft(1L, source_row_number & 63)")
+    return cleaned.groupBy("upload_id", F.shiftright(number, 6).alias("block")).agg(
+        *(F.bit_count(F.bit_or(F.when(holds, bit).otherwise(0))).alias(name) for name, holds in counts.items()),
+        *(F.min(F.when(holds, number)).alias(name) for name, holds in first_rows.items()),
+    )
+
+
 def check_headers(uploads: DataFrame) -> DataFrame:
     """Add each upload's ``source_file``, its ``missing_columns`` and ``header_ok``."""
     missing = cells.missing_headers("header_cells")
@@ -115,20 +132,19 @@ def check_headers(uploads: DataFrame) -> DataFrame:
 
 
 def judge_uploads(uploads: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Add each upload's ``verdict`` and counts of its rows.
+    """Add each upload's ``verdict`` and counts of its distinct rows.
 
     The verdict is ``bad_header``, else the first fatal condition that any row has, else ``sound``.
-    Repeated rows in ``cleaned`` raise the counts but cannot change the verdict.
     """
     counts = {
-        "row_count": "count(*)",
-        "dropped": f"count_if(row_condition = '{INCOMPLETE}')",
-        "good_rows": f"count_if(row_condition = '{GOOD}')",
-        "warned": f"count_if(row_condition = '{GOOD}' AND price_warning)",
+        "row_count": F.lit(True),
+        "dropped": has_condition(INCOMPLETE),
+        "good_rows": has_condition(GOOD),
+        "warned": has_condition(GOOD) & F.col("price_warning"),
     }
-    first_rows = {fault: f"min(source_row_number) FILTER (WHERE row_condition = '{fault}')" for fault in FATAL_CONDITIONS}
-    per_upload = cleaned.groupBy("upload_id").agg(
-        *(F.expr(f"{aggregate} AS {name}") for name, aggregate in (counts | first_rows).items())
+    blocks = count_rows_per_block(cleaned, counts, {fault: has_condition(fault) for fault in FATAL_CONDITIONS})
+    per_upload = blocks.groupBy("upload_id").agg(
+        *(F.sum(count).alias(count) for count in counts), *(F.min(fault).alias(fault) for fault in FATAL_CONDITIONS)
     )
     refusals = {BAD_HEADER: F.expr("NOT header_ok")} | {fault: F.isnotnull(fault) for fault in FATAL_CONDITIONS}
     return (
@@ -147,9 +163,3 @@ def sound_uploads(judged: DataFrame) -> DataFrame:
 def accepted_rows(cleaned: DataFrame, sound: DataFrame) -> DataFrame:
     """The good rows of the ``sound`` uploads, each with its upload's path, file name and arrival."""
     return join_per_key(cleaned.where(has_condition(GOOD)), sound, "upload_id")
-
-
-def clean_sheets(sheets: Sheets, zone: str = "UTC") -> tuple[DataFrame, DataFrame]:
-    """The cleaned rows, repeats included, and the sound uploads. Nothing is written."""
-    cleaned = clean_rows(sheets.rows, zone)
-    return cleaned, sound_uploads(judge_uploads(sheets.uploads, cleaned))

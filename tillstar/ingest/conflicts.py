@@ -33,12 +33,13 @@ def resent_row_drift(spark: SparkSession, data_dir: str, *, zone: str = "UTC") -
             changed.alias("changed_fields"),
             F.expr("line_total - stored.line_total").cast(TOTAL).alias("total_change"),
         )
+        .distinct()
     )
 
 
 def file_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """File names that come from several paths, with the rows and revenue that another path shadows."""
-    batch = stage(read_sheets(spark, data_dir), current_scratch(spark))
+    batch = stage(read_sheets(spark, data_dir).without_repeats(), current_scratch(spark))
     shared_names = (
         batch.sound_uploads.groupBy("source_file")
         .agg(F.count_distinct("source_path").alias("path_count"), F.count("*").alias("upload_count"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import or_zero
+from tillstar.functions.measures import line_measures, or_zero
 from tillstar.ingest import keys
 from tillstar.ingest.batch import ARRIVAL_ORDER, Batch, one_per_source_key, staged
 from tillstar.ingest.cleaning import accepted_rows
@@ -59,7 +59,7 @@ def replace_files(warehouse: Warehouse, sheets: Sheets, zone: str = "UTC") -> Da
         change.replace(LINES, _outdated(changed), changed.where("line_id IS NOT NULL").select(*LINES.columns))
         return _with_totals(_with_totals(latest, before, "before"), stored_lines_of(change, latest), "after")
 
-    with staged(sheets, zone) as batch:
+    with staged(sheets.without_repeats(), zone) as batch:
         last_arrival = F.max_by("upload_id", F.struct(*ARRIVAL_ORDER)).alias("upload_id")
         latest = materialize(batch.sound_uploads.groupBy("source_file").agg(last_arrival))
         return warehouse.commit("reload files", lambda change: reload(change, batch, latest))
@@ -89,9 +89,9 @@ def _outdated(differences: DataFrame) -> DataFrame:
 
 
 def _with_totals(files: DataFrame, lines: DataFrame, moment: str) -> DataFrame:
-    totals = lines.groupBy("source_file").agg(F.count("*").alias("lines"), F.sum("line_total").alias("revenue"))
+    totals = lines.groupBy("source_file").agg(*line_measures())
     return files.join(totals, "source_file", "left").select(
         *files.columns,
-        or_zero("lines", "bigint").alias(f"lines_{moment}"),
+        or_zero("line_count", "bigint").alias(f"lines_{moment}"),
         or_zero("revenue").alias(f"revenue_{moment}"),
     )

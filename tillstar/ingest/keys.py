@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import utc_date
 from tillstar.schema import DIMENSIONS, LINES, STAR_TABLES, Dimension
 from tillstar.session import run_together
-from tillstar.sources.warehouse import Change, Snapshot
+from tillstar.sources.warehouse import ID_COUNTER, Change, Snapshot
 
 ID_COLUMNS = ("line_id", *(dimension.id_column for dimension in DIMENSIONS))
 
-FirstIds = dict[str, int]
-
+# Set once the counters are known to lie above all stored ids.
+_COUNTERS_CHECKED = "id:checked"
 
-def _mark(id_column: str) -> str:
-    return f"id:last_{id_column}"
+FirstIds = dict[str, int]
 
 
 def reserve_ids(change: Change, count: int) -> FirstIds:
@@ -28,12 +27,10 @@ def reserve_ids(change: Change, count: int) -> FirstIds:
     Only the first load of a warehouse has to look at the stored ids.
     """
     marks = change.manifest.marks
-    if any(_mark(column) not in marks for column in ID_COLUMNS):
-        marks.update({_mark(column): highest for column, highest in _highest_ids(change).items()})
-    first_ids = {column: marks[_mark(column)] + 1 for column in ID_COLUMNS}
-    for column in ID_COLUMNS:
-        marks[_mark(column)] += count
-    return first_ids
+    stored = dict.fromkeys(ID_COLUMNS, 0) if _COUNTERS_CHECKED in marks else _highest_ids(change)
+    last_ids = {column: max(stored[column], marks.get(ID_COUNTER + column, 0)) for column in ID_COLUMNS}
+    marks.update({ID_COUNTER + column: last + count for column, last in last_ids.items()} | {_COUNTERS_CHECKED: 1})
+    return {column: last + 1 for column, last in last_ids.items()}
 
 
 def next_line_id(change: Change) -> int:

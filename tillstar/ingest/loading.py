@@ -99,6 +99,7 @@ def load_names(warehouse: Warehouse, batch: Batch) -> None:
 def insert_new_lines(change: Change, batch: Batch) -> ImportReport:
     """The writes of a load. Names are added even for rows whose line turns out to be stored."""
     run_id = uuid4().hex
+    warned = batch.accepted_rows.where("price_warning").select("upload_id", *SOURCE_KEY, "calc", "total").distinct()
 
     def write_names() -> keys.FirstIds:
         reserved = keys.reserve_ids(change, batch.span)
@@ -110,7 +111,7 @@ def insert_new_lines(change: Change, batch: Batch) -> ImportReport:
         [
             write_names,
             lambda: batch.scratch.keep(fresh_rows(change, batch)),
-            lambda: change.append(IMPORT_WARNINGS, stamped(batch.accepted_rows.where("price_warning"), run_id)),
+            lambda: change.append(IMPORT_WARNINGS, stamped(warned, run_id)),
         ],
     )
     lines, logged = run_together(

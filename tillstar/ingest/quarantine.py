@@ -31,7 +31,7 @@ def load_with_quarantine(warehouse: Warehouse, sheets: Sheets, zone: str = "UTC"
     with its raw cells: ``no_upload``, ``bad_header`` or its condition. ``stored_total`` is the total
     that the star now holds for an inserted or skipped row. A rerun adds nothing to either table.
     """
-    with staged(sheets, zone, keep_cells=True) as strict:
+    with staged(sheets.without_repeats(), zone, keep_cells=True) as strict:
         verdict = F.when(F.col("header_ok"), SOUND).otherwise(BAD_HEADER)
         batch = replace(strict, uploads=strict.uploads.withColumn("verdict", verdict))
         rows = _with_reasons(batch)

@@ -130,6 +130,20 @@ SELECT upload_id, source_row_number, sale_time, product_code, seller_name, compa
 FROM cleaned
 """
 
+REFUSED_UPLOADS = f"""
+WITH {sheet_steps()}
+SELECT upload_id, u.source_path, status AS reason,
+       list_filter({_REQUIRED}, lambda name: NOT list_contains(header_cells, name)) AS missing_columns,
+       first_faulty_row, coalesce(row_count, 0) AS row_count
+FROM uploads u JOIN sheet_uploads USING (upload_id)
+LEFT JOIN (
+    SELECT upload_id, count(*) AS row_count,
+           min(source_row_number) FILTER (row_condition NOT IN ('good', 'incomplete')) AS first_faulty_row
+    FROM cleaned GROUP BY upload_id
+) USING (upload_id)
+WHERE status <> 'imported'
+"""
+
 BAD_TIME_SAMPLES = f"""
 WITH {sheet_steps()}
 SELECT upload_id, source_file, source_row_number, time_text, product, seller,

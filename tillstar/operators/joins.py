@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillstar.session import shuffle_partitions
+
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows, among which one key may be very common, to a frame with one row per key.
@@ -12,5 +14,4 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, on: str | list[str], how:
     was just aggregated by the key is already partitioned, gets no shuffle, and so would silently
     send the whole hot key to one task. ``coalesce`` hides that partitioning at no cost of its own.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.join(per_key.coalesce(partitions), on, how)
+    return rows.join(per_key.coalesce(shuffle_partitions(rows.sparkSession)), on, how)

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.session import shuffle_partitions
 from tillstar.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -22,32 +23,45 @@ Order = Sequence[Column | str]
 _SLICE = "_slice"
 
 
-def _sliced(frame: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:
-    # Range bounds come from a sample, so they are fixed by writing before two branches rely on them.
-    return materialize(frame.repartitionByRange(*within, *order).withColumn(_SLICE, F.spark_partition_id()))
+class _Slices:
+    """Rows cut into sorted slices. A *piece* is the part of one group that lies in one slice."""
+
+    def __init__(self, frame: DataFrame, order: Order, within: Sequence[str]):
+        ordered = frame.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
+        # Range bounds come from a sample, so they are fixed by writing before two branches rely on them.
+        self.rows = materialize(ordered.withColumn(_SLICE, F.spark_partition_id()))
+        # Adaptive execution merges small slices, so little data ends up as one, with nothing to carry.
+        self.only_one = self.rows.where(F.col(_SLICE) > 0).isEmpty()
+        self.piece = [*within, _SLICE]
+        self.in_piece = Window.partitionBy(*self.piece).orderBy(*order)
+        self.across_pieces = Window.partitionBy(*within).orderBy(_SLICE)
+
+    def one_per_task(self) -> DataFrame:
+        """The rows, placed for ``in_piece``. Left to hashing, some tasks would get several slices and others none."""
+        if self.only_one:
+            return self.rows.coalesce(1)
+        return self.rows.repartitionById(shuffle_partitions(self.rows.sparkSession), _SLICE)
 
 
 def with_running_totals(
     frame: DataFrame, order: Order, totals: dict[str, Column], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add, under each name of ``totals``, the sum of its non-null value up to and including the row."""
-    sliced = _sliced(frame, order, within)
-    piece = [*within, _SLICE]
-
-    earlier_slices = Window.partitionBy(*within).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*piece)
-        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        .select(*piece, *(F.sum(name).over(earlier_slices).alias(f"_before_{name}") for name in totals))
-        .dropna()
-    )
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
-        .join(F.broadcast(carried), piece, "left")
-        .withColumns({name: F.col(name) + F.zeroifnull(f"_before_{name}") for name in totals})
-        .select(*frame.columns, *totals)
-    )
+    slices = _Slices(frame, order, within)
+    so_far = slices.in_piece.rowsBetween(Window.unboundedPreceding, 0)
+    rows = slices.one_per_task().withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
+    if not slices.only_one:
+        earlier = slices.across_pieces.rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            slices.rows.groupBy(*slices.piece)
+            .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+            .select(*slices.piece, *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in totals))
+            .dropna()
+        )
+        rows = rows.join(F.broadcast(carried), slices.piece, "left").withColumns(
+            {name: F.col(name) + F.zeroifnull(f"_before_{name}") for name in totals}
+        )
+    return rows.select(*frame.columns, *totals)
 
 
 def with_position(frame: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
@@ -57,27 +71,27 @@ def with_position(frame: DataFrame, order: Order, within: Sequence[str] = ()) ->
 
 def with_previous(frame: DataFrame, order: Sequence[str], columns: Sequence[str], within: Sequence[str]) -> DataFrame:
     """Add ``previous``, a struct of ``columns`` from the row before; null on a group's first row."""
-    sliced = _sliced(frame, order, within)
-    piece = [*within, _SLICE]
+    slices = _Slices(frame, order, within)
     value = F.struct(*columns)
-
-    carried = (
-        sliced.groupBy(*piece)
-        .agg(F.max_by(value, F.struct(*order)).alias("_last"))
-        .select(*piece, F.lag("_last").over(Window.partitionBy(*within).orderBy(_SLICE)).alias("_carried"))
-        .where(F.isnotnull("_carried"))
-    )
-    return (
-        sliced.withColumn("previous", F.lag(value).over(Window.partitionBy(*piece).orderBy(*order)))
-        .join(F.broadcast(carried), piece, "left")
-        .select(*frame.columns, F.coalesce("previous", "_carried").alias("previous"))
-    )
+    rows = slices.one_per_task().withColumn("previous", F.lag(value).over(slices.in_piece))
+    if not slices.only_one:
+        carried = (
+            slices.rows.groupBy(*slices.piece)
+            .agg(F.max_by(value, F.struct(*order)).alias("_last"))
+            .select(*slices.piece, F.lag("_last").over(slices.across_pieces).alias("_carried"))
+            .where(F.isnotnull("_carried"))
+        )
+        rows = rows.join(F.broadcast(carried), slices.piece, "left").withColumn(
+            "previous", F.coalesce("previous", "_carried")
+        )
+    return rows.select(*frame.columns, "previous")
 
 
 def first_rows(frame: DataFrame, order: Order, limit: int, within: Sequence[str] = ()) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``position``.
 
-    Spark keeps only each task's own best rows before it shuffles, so group size does not matter.
+    For a limit of up to 1,000, Spark keeps only each task's own best rows before it shuffles, so
+    group size does not matter.
     """
     if not within:
         frame = frame.orderBy(*order).limit(limit)

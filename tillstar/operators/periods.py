@@ -1,4 +1,8 @@
-"""Totals over many overlapping date ranges at once."""
+"""Answering for many overlapping date ranges at once.
+
+A range join would compare every day with every period. Instead, each period is tiled with the whole
+months inside it and the single days at its ends, and equi-joined to rows tagged with both grains.
+"""
 
 from __future__ import annotations
 
@@ -18,16 +22,22 @@ def sum_over_periods(
     """Sum the ``measures`` of ``daily`` over each distinct ``start_date`` to ``end_date`` of ``periods``.
 
     ``daily`` has a row per ``sale_date`` and value of ``by``. Periods without such rows are absent.
-
-    A range join would compare every day with every period. Instead, each period is tiled with the
-    whole months inside it and the single days at its ends, and equi-joined to totals of both grains.
     """
     sums = [F.sum(measure).alias(measure) for measure in measures]
-    both_grains = F.array(_tile(F.col("sale_date"), False), _tile(F.trunc("sale_date", "month"), True))
-    totals = daily.withColumn("tile", F.explode(both_grains)).groupBy("tile", *by).agg(*sums)
+    totals = _in_both_grains(daily).groupBy("tile", *by).agg(*sums)
     return totals.join(_tiles(periods), "tile").groupBy(*BOUNDS, *by).agg(*sums)
 
 
+def rows_per_period(periods: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each of ``rows`` once for every distinct period that holds its ``sale_date``, with that period's bounds."""
+    return _in_both_grains(rows).join(_tiles(periods), "tile").drop("tile")
+
+
+def _in_both_grains(rows: DataFrame) -> DataFrame:
+    tiles = F.array(_tile(F.col("sale_date"), False), _tile(F.trunc("sale_date", "month"), True))
+    return rows.withColumn("tile", F.explode(tiles))
+
+
 def _tile(first_day: Column, whole_month: bool) -> Column:
     return F.struct(first_day.alias("first_day"), F.lit(whole_month).alias("whole_month"))
 

@@ -17,7 +17,7 @@ from tillstar.sources.csv_sheets import read_csv_sheets
 from tillstar.sources.inbox import unpack_files
 from tillstar.sources.named_sheets import read_json_sheets, read_parquet_sheets
 from tillstar.sources.scratch import Scratch, current_scratch
-from tillstar.sources.tables import open_warehouse, read_table
+from tillstar.sources.tables import Sheets, open_warehouse, read_table
 from tillstar.sources.warehouse import Warehouse
 from tillstar.sources.workbook_sheets import read_workbook_sheets
 

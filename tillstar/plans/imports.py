@@ -47,7 +47,7 @@ def dimension_upsert(spark: SparkSession, data_dir: str, *, warehouse_dir: str |
     """Create the dimension rows for all uploaded names; list every member with its id before and after."""
     warehouse = working_copy(spark, data_dir, warehouse_dir)
     before = Star.of(warehouse.snapshot())
-    batch = stage(read_sheets(spark, data_dir), current_scratch(spark))
+    batch = stage(read_sheets(spark, data_dir).without_repeats(), current_scratch(spark))
     loading.load_names(warehouse, batch)
 
     key = ["dimension", "name"]

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import or_zero, total
+from tillstar.functions.measures import amount_total, line_measures, or_zero
 from tillstar.ingest.batch import staged
 from tillstar.ingest.loading import load_names, load_sheets
 from tillstar.maintenance.setup import reset_star
@@ -28,9 +28,7 @@ def reset_and_rebuild(
     rebuilt = warehouse.snapshot()
 
     def usage(dimension: Dimension) -> DataFrame:
-        totals = rebuilt.read(LINES).groupBy(dimension.id_column).agg(
-            F.count("*").alias("line_count"), F.sum("line_total").alias("revenue")
-        )
+        totals = rebuilt.read(LINES).groupBy(dimension.id_column).agg(*line_measures())
         return rebuilt.read(dimension.table).join(totals, dimension.id_column, "left").select(
             F.lit(dimension.label).alias("dimension"),
             F.col(dimension.name_column).alias("name"),
@@ -63,8 +61,8 @@ def import_restart_after_stop(spark: SparkSession, data_dir: str, *, warehouse_d
         .agg(
             F.count("*").alias("line_count"),
             F.count_if("is_new").alias("new_lines"),
-            total("line_total").alias("revenue"),
-            total("units").alias("units"),
+            amount_total("line_total").alias("revenue"),
+            amount_total("units").alias("units"),
             F.count_distinct("product_id").alias("product_count"),
             F.count_distinct("seller_id").alias("seller_count"),
         )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import utc_date, week_start
-from tillstar.functions.measures import total
+from tillstar.functions.measures import amount_total, total
 from tillstar.operators.ordering import with_running_totals
 from tillstar.params import ParameterError
 from tillstar.reports.rankings import UNKNOWN_COMPANY, with_shipping_label
@@ -82,7 +82,7 @@ def report_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         lines.groupBy(week_start())
         .agg(
-            *(total(F.when(counts, F.col("line_total"))).alias(name) for name, counts in covered.items()),
+            *(amount_total("line_total", counts).alias(name) for name, counts in covered.items()),
             F.count_if(F.isnull("seller_known") | F.isnull("product_known")).alias("lost_lines"),
         )
         .withColumn("tied", F.col("lost_lines") == 0)
@@ -132,5 +132,6 @@ def audit_sample(spark: SparkSession, data_dir: str, *, interval: int = 10_000)
     columns = ["line_id", *SOURCE_KEY, "line_total"]
     positive = read_lines(spark, data_dir).where("line_total > 0").select("sale_time", *columns)
     running = with_running_totals(positive, ["sale_time", "line_id"], {"running_total": F.col("line_total")})
-    hits = f"running_total DIV {interval:d} - (running_total - line_total) DIV {interval:d}"
+    # The points are whole dollars, so dropping the cents changes no count and spares a decimal division.
+    hits = f"bigint(running_total) DIV {interval:d} - bigint(running_total - line_total) DIV {interval:d}"
     return running.select(*columns, F.col("running_total").cast(TOTAL), F.expr(hits).alias("hits")).where("hits > 0")

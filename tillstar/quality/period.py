@@ -22,6 +22,7 @@ from tillstar.sources.outputs import output_folder, publish
 from tillstar.sources.tables import Star, read_star
 
 DEFAULT_WEEK = Period.parse("2026-01-12", "2026-01-18")
+SAMPLE_ORDER = ["sale_time", "line_id"]
 
 
 def quality_summary(lines: DataFrame, period: Period, tolerance: Tolerance) -> DataFrame:
@@ -30,21 +31,27 @@ def quality_summary(lines: DataFrame, period: Period, tolerance: Tolerance) -> D
     return lines.where(period.holds()).agg(*period.bounds(), *counts).select("*", faults.quality_status())
 
 
-def earliest_faulty_lines(star: Star, tolerance: Tolerance, limit: int) -> DataFrame:
-    """The first faulty lines whose product and seller are known, with names and the expected total."""
+def sample_candidates(star: Star, tolerance: Tolerance) -> DataFrame:
+    """The faulty lines whose product and seller are known, with names and the expected total."""
     faulty = (
         star.lines.where(faults.is_faulty(tolerance))
         .join(star.products.drop("created_at"), "product_id")
         .join(star.sellers.drop("created_at"), "seller_id")
     )
-    return first_rows(with_shipping_label(faulty, star.companies), ["sale_time", "line_id"], limit).select(
-        *("position", "line_id", "sale_time", "sale_date", "product_code", "seller_name", "shipping_company"),
+    return with_shipping_label(faulty, star.companies).select(
+        *("line_id", "sale_time", "sale_date", "product_code", "seller_name", "shipping_company"),
         *("unit_price", "units", "line_total"),
         faults.expected_total().alias("expected_total"),
         faults.total_diff().alias("diff"),
     )
 
 
+def earliest_faulty_lines(star: Star, tolerance: Tolerance, limit: int) -> DataFrame:
+    """The first of the :func:`sample_candidates`, each with its ``position``."""
+    candidates = sample_candidates(star, tolerance)
+    return first_rows(candidates, SAMPLE_ORDER, limit).select("position", *candidates.columns)
+
+
 def data_quality_report(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,6 @@
 """The quality reports and audits in plain DuckDB SQL, against which the tests compare the Spark jobs."""
 
-from tillstar.reports.sql import IN_2025, SALES, fault_counts
+from tillstar.reports.sql import IN_2025, REVENUE, SALES, fault_counts
 
 _SAMPLED = "faulty AND product_code IS NOT NULL AND seller_name IS NOT NULL"
 
@@ -30,6 +30,20 @@ FROM sales
 WHERE faulty
 """
 
+UNMATCHED_IDS = f"""
+WITH {SALES},
+unmatched (dimension, member_id, line_total, sale_date) AS (
+    SELECT 'product', product_id, line_total, sale_date FROM sales WHERE product_code IS NULL
+    UNION ALL SELECT 'seller', seller_id, line_total, sale_date FROM sales WHERE seller_name IS NULL
+    UNION ALL SELECT 'shipping_company', shipping_company_id, line_total, sale_date FROM sales
+              WHERE company_name IS NULL AND NOT missing_shipping
+)
+SELECT dimension, member_id, count(*) AS line_count, {REVENUE},
+       min(sale_date) AS first_sale_date, max(sale_date) AS last_sale_date
+FROM unmatched
+GROUP BY ALL
+"""
+
 QUALITY_BY_SOURCE_FILE = f"""
 WITH {SALES}
 SELECT source_file, count(*) AS line_count, {fault_counts()},

@@ -1,18 +1,19 @@
-"""Where the faults of the whole history are: by line, by imported file and by tolerance."""
+"""Where the faults of the whole history are: by line, by unmatched id, by imported file and by tolerance."""
 
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions import faults
 from tillstar.functions.dates import MONTH, month_start
-from tillstar.functions.measures import total
+from tillstar.functions.measures import line_measures, total
 from tillstar.params import DEFAULT_TOLERANCE, Tolerance
-from tillstar.schema import LINES, PRODUCTS, SELLERS, SOURCE_KEY
-from tillstar.sources.tables import read_lines, read_tables
+from tillstar.schema import DIMENSIONS, LINES, PRODUCTS, SELLERS, SOURCE_KEY, Dimension
+from tillstar.sources.tables import read_lines, read_star, read_tables
 
 SWEPT_TOLERANCES = [Decimal(text) for text in ("0.00", "0.01", "0.05", "0.10", "0.50", "1.00", "5.00")]
 
@@ -36,6 +37,23 @@ def flagged_lines(spark: SparkSession, data_dir: str, *, tolerance: Tolerance =
     )
 
 
+def unmatched_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that lines use but their dimension lacks, with the sales behind each: the rows to restore."""
+    star = read_star(spark, data_dir)
+    dates = [F.min("sale_date").alias("first_sale_date"), F.max("sale_date").alias("last_sale_date")]
+
+    def lacking(dimension: Dimension, members: DataFrame) -> DataFrame:
+        id_column = dimension.id_column
+        used = star.lines.where(F.isnotnull(id_column)).groupBy(id_column).agg(*line_measures(), *dates)
+        return used.join(members, id_column, "left_anti").select(
+            F.lit(dimension.label).alias("dimension"),
+            F.col(id_column).alias("member_id"),
+            *("line_count", "revenue", "first_sale_date", "last_sale_date"),
+        )
+
+    return reduce(DataFrame.union, map(lacking, DIMENSIONS, star.dimensions))
+
+
 def quality_by_source_file(
     spark: SparkSession, data_dir: str, *, tolerance: Tolerance = DEFAULT_TOLERANCE
 ) -> DataFrame:

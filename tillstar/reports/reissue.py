@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import WEEK, week_start
-from tillstar.functions.measures import MEASURE_TYPES
+from tillstar.functions.measures import MEASURE_TYPES, amount_total
 from tillstar.ingest.keys import next_line_id
 from tillstar.params import Period
 from tillstar.reports.breakdown import Breakdown
@@ -52,7 +52,7 @@ def reissue_changed_weeks(warehouse: Warehouse) -> DataFrame:
         with scratch_scope(change.spark):
             added = materialize(
                 unreported.groupBy(week_start()).agg(
-                    F.count("*").alias("added_lines"), F.sum("line_total").alias("added_revenue")
+                    F.count("*").alias("added_lines"), amount_total("line_total").alias("added_revenue")
                 )
             )
             first, last = added.agg(F.min(WEEK), F.max(WEEK)).first()

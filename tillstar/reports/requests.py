@@ -1,7 +1,7 @@
 """Saved report requests: checking their parameters, and answering all of one kind in a single run.
 
-The lines are read once and reduced to daily totals, whatever the number of requests. Requests for
-the same period share one answer.
+The lines are read once and reduced day by day, whatever the number of requests. Requests for the
+same period share one answer.
 """
 
 from __future__ import annotations
@@ -14,11 +14,13 @@ from tillstar.functions.cells import YEAR_PATTERN
 from tillstar.functions.conditions import fenced, first_name_where
 from tillstar.functions.measures import MEASURE_TYPES, line_measures, or_zero, total
 from tillstar.operators.joins import join_per_key
-from tillstar.operators.periods import BOUNDS, sum_over_periods
+from tillstar.operators.ordering import first_rows
+from tillstar.operators.periods import BOUNDS, rows_per_period, sum_over_periods
 from tillstar.params import ANY_TOLERANCE, CAPPED_TOLERANCE, PRODUCT_LIMIT, SAMPLE_LIMIT, LimitRule, ToleranceRule
-from tillstar.reports.rankings import best_products
-from tillstar.schema import LINES, PRODUCTS, REQUESTS
-from tillstar.sources.tables import read_table, read_tables
+from tillstar.quality.period import SAMPLE_ORDER, sample_candidates
+from tillstar.reports.rankings import best_products, rank_sellers, rank_shipping
+from tillstar.schema import COMPANIES, LINES, PRODUCTS, REQUESTS, SELLERS, STAR_TABLES
+from tillstar.sources.tables import Star, read_table, read_tables
 
 REPORT_NAMES = (
     "weekly-summary",
@@ -108,6 +110,22 @@ def requested_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def requested_seller_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole seller ranking for every valid ``seller-ranking`` request."""
+    requests, lines, sellers = read_tables(spark, data_dir, REQUESTS, LINES, SELLERS)
+    requests = _valid(requests, "seller-ranking")
+    ranked = rank_sellers(_period_totals(requests, lines, "seller_id"), sellers, BOUNDS)
+    return ranked.join(requests, BOUNDS).select("request_id", "position", "seller_name", *MEASURE_TYPES)
+
+
+def requested_shipping_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shipping breakdown for every valid ``shipping-breakdown`` request."""
+    requests, lines, companies = read_tables(spark, data_dir, REQUESTS, LINES, COMPANIES)
+    requests = _valid(requests, "shipping-breakdown")
+    ranked = rank_shipping(_period_totals(requests, lines, "shipping_company_id"), companies, BOUNDS)
+    return ranked.join(requests, BOUNDS).select("request_id", "position", "shipping_company", "revenue", "line_count")
+
+
 def _period_totals(requests: DataFrame, lines: DataFrame, id_column: str) -> DataFrame:
     daily = lines.groupBy("sale_date", id_column).agg(*line_measures())
     totals = sum_over_periods(requests, daily, list(MEASURE_TYPES), by=[id_column])
@@ -129,3 +147,28 @@ def requested_quality_summaries(spark: SparkSession, data_dir: str) -> DataFrame
         .agg(*(total(count, "bigint").alias(count) for count in counts))
         .select("*", faults.quality_status())
     )
+
+
+def requested_quality_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest faulty lines for every valid ``data-quality-samples`` request, at its tolerance and limit.
+
+    A line's *band* is the highest requested tolerance at which it is still faulty. A request takes
+    whole bands and days, so only the first lines of each band and day can ever be among its samples.
+    """
+    requests, *star = read_tables(spark, data_dir, REQUESTS, *STAR_TABLES)
+    requests = _valid(requests, "data-quality-samples")
+    candidates = sample_candidates(Star(*star), tolerance=0)
+
+    flags = faults.fault_flags(0)
+    always = flags["nonpositive_units"] | flags["negative_amount"]
+    band = F.array_max(F.filter("tolerances", lambda tolerance: always | (F.abs("diff") > tolerance)))
+    banded = candidates.withColumn("tolerances", requests.agg(F.collect_set("effective_tol")).scalar()).select(
+        *candidates.columns, band.alias("band")
+    )
+    earliest = first_rows(banded, SAMPLE_ORDER, SAMPLE_LIMIT.most, ["band", "sale_date"]).drop("position")
+    offered = rows_per_period(requests, earliest).join(requests, BOUNDS).where("band >= effective_tol")
+    return (
+        first_rows(offered, SAMPLE_ORDER, SAMPLE_LIMIT.most, ["request_id"])
+        .where("position <= effective_limit")
+        .select("request_id", "position", *candidates.columns)
+    )

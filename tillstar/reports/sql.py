@@ -130,8 +130,8 @@ FROM sales
 _REQUESTS = r"""
 parsed AS (
     SELECT request_id, report_name,
-           if(regexp_full_match(start_date, '(19|20|21)\d\d-\d\d-\d\d'), TRY_CAST(start_date AS DATE), NULL) AS first_day,
-           if(regexp_full_match(end_date, '(19|20|21)\d\d-\d\d-\d\d'), TRY_CAST(end_date AS DATE), NULL) AS last_day,
+           if(start_date SIMILAR TO '(19|20|21)\d\d-\d\d-\d\d', TRY_CAST(start_date AS DATE), NULL) AS first_day,
+           if(end_date SIMILAR TO '(19|20|21)\d\d-\d\d-\d\d', TRY_CAST(end_date AS DATE), NULL) AS last_day,
            report_name = 'top-products' AS is_top,
            report_name IN ('data-quality', 'data-quality-samples') AS is_quality,
            CASE WHEN row_limit IS NULL THEN if(is_top, 12, 20)
@@ -182,3 +182,33 @@ FROM requests LEFT JOIN sales ON sale_date BETWEEN first_day AND last_day
 WHERE verdict = 'ok' AND report_name = 'data-quality'
 GROUP BY request_id, allowed
 """
+
+REQUESTED_SELLER_RANKINGS = f"""
+WITH {_REQUESTS}, {SALES}
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY sum(line_total) DESC, seller_name) AS position,
+       seller_name, {MEASURES}
+FROM requests JOIN sales ON sale_date BETWEEN first_day AND last_day
+WHERE verdict = 'ok' AND report_name = 'seller-ranking' AND seller_name IS NOT NULL
+GROUP BY request_id, seller_name
+"""
+
+REQUESTED_SHIPPING_BREAKDOWNS = f"""
+WITH {_REQUESTS}, {SALES}
+SELECT request_id,
+       row_number() OVER (PARTITION BY request_id ORDER BY sum(line_total) DESC, shipping_company) AS position,
+       shipping_company, {REVENUE}, count(*) AS line_count
+FROM requests JOIN sales ON sale_date BETWEEN first_day AND last_day
+WHERE verdict = 'ok' AND report_name = 'shipping-breakdown'
+GROUP BY request_id, shipping_company
+"""
+
+REQUESTED_QUALITY_SAMPLES = f"""
+WITH {_REQUESTS}, {SALES}
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY sale_time, line_id) AS position,
+       line_id, sale_time, sale_date, product_code, seller_name, shipping_company,
+       unit_price, units, line_total, expected_total, diff
+FROM requests JOIN sales ON sale_date BETWEEN first_day AND last_day
+WHERE verdict = 'ok' AND report_name = 'data-quality-samples' AND product_code IS NOT NULL AND seller_name IS NOT NULL
+  AND (abs(diff) > allowed OR nonpositive_units OR negative_amount)
+QUALIFY position <= wanted
+"""

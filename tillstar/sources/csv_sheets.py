@@ -1,10 +1,10 @@
 """Reading a folder of CSV sheets, each by its own header and with exact row numbers.
 
 Spark's CSV reader binds all files to one header by position, and it cannot split a file whose cells
-may hold line breaks. So files are read as plain lines, split by split, and put together again with
-windows. Whether a line starts inside a quoted cell follows from the number of quotes before it.
-Each split counts its records for both cases, and a window over a file's few splits picks the right
-one. A file of any size is thus spread over many tasks.
+may hold line breaks. So files are read as plain lines, split by split. Whether a line starts inside
+a quoted cell follows from the number of quotes before it. Each split counts its records for both
+cases as it is read, and a window over a file's few splits picks the right one. A file of any size
+is thus spread over many tasks, and its lines are never sorted.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.csv_text import record_cells
-from tillstar.sources.inbox import bind_by_header, inbox_reader, list_deliveries, located_file
+from tillstar.sources.inbox import bind_by_header, inbox_scan, list_deliveries, located_file
 from tillstar.sources.scratch import Scratch
 from tillstar.sources.tables import Sheets
 
@@ -32,32 +32,25 @@ def read_csv_sheets(
     required header are listed as uploads but give no rows. A record with a stray or unclosed quote
     cannot be told from its neighbours, so it reads as a blank row, which gets its file refused.
     """
-    lines = inbox_reader(spark, input_path, CSV_GLOB).text(input_path, lineSep="\n")
-    records = scratch.keep(numbered_records(lines, located_file(spark, input_path)))
+    lines = inbox_scan(spark, input_path, CSV_GLOB, "text")
+    records = numbered_records(lines, located_file(spark, input_path), scratch)
     deliveries = list_deliveries(spark, input_path, CSV_GLOB) if deliveries is None else deliveries
 
     return bind_by_header(records.withColumn("cells", record_cells(F.col("record"))), deliveries, scratch)
 
 
-def numbered_records(lines: DataFrame, location: Column, quotes_span_lines: bool = True) -> DataFrame:
+def numbered_records(lines: DataFrame, location: Column, scratch: Scratch, quotes_span_lines: bool = True) -> DataFrame:
     """From a text scan, each file's ``record`` texts with their ``source_row_number`` from 1."""
-    in_split = Window.partitionBy(*_SPLIT).orderBy("sequence").rowsBetween(Window.unboundedPreceding, 0)
     lines = lines.select(
         location.alias("location"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("sequence"),
         "value",
         (F.expr(_QUOTE_COUNT) if quotes_span_lines else F.lit(0)).alias("quotes"),
         (~F.col("value").isin("", "\r")).alias("filled"),
-    ).withColumn("quotes_in_split", F.sum("quotes").over(in_split) - F.col("quotes"))
-    lines = lines.withColumns(
-        {
-            "starts_if_outside": F.count_if(F.col("filled") & ~_odd("quotes_in_split")).over(in_split),
-            "starts_if_inside": F.count_if(F.col("filled") & _odd("quotes_in_split")).over(in_split),
-        }
     )
+    lines = scratch.keep(_with_counts_in_split(lines).withColumn("sequence", F.monotonically_increasing_id()))
 
-    placed = lines.join(_split_starts(lines), _SPLIT).withColumns(
+    placed = lines.join(scratch.keep(_split_starts(lines)), _SPLIT).withColumns(
         {
             "continues": _odd("quotes_before + quotes_in_split"),
             "source_row_number": (F.col("records_before") + _starts()).cast("int"),
@@ -68,7 +61,38 @@ def numbered_records(lines: DataFrame, location: Column, quotes_span_lines: bool
     pieces = F.sort_array(F.collect_list(F.struct("split", "sequence", "value")))
     long_records = placed.where(spans_lines).groupBy(*key).agg(F.array_join(pieces["value"], "\n"))
     records = placed.where(F.col("filled") & ~spans_lines).select(*key, "value").union(long_records)
-    return records.select(*key, F.regexp_replace("value", r"\r\z", "").alias("record"))
+    return records.selectExpr(*key, r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS record")
+
+
+def _with_counts_in_split(lines: DataFrame) -> DataFrame:
+    """Add the ``quotes_in_split`` before each line, and the records of its split that start up to it.
+
+    Those are ``starts_if_outside`` or ``starts_if_inside``, as the split begins outside or inside quotes.
+    A window could give the same counts, but would shuffle all text to restore the order that the scan has.
+    """
+    added = ["quotes_in_split", "starts_if_outside", "starts_if_inside"]
+
+    def count(batches):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        split, reached = None, None
+        for batch in batches:
+            quotes, filled = batch["quotes"].to_numpy(), batch["filled"].to_numpy(zero_copy_only=False)
+            ends = np.union1d(*(pc.run_end_encode(batch[name]).run_ends for name in ("location", "split")))
+            counts = np.empty((len(added), len(batch)), np.int64)
+            for start, end in zip([0, *ends], ends):
+                if split != (split := (batch["location"][start], batch["split"][start])):
+                    reached = np.zeros((len(added), 1), np.int64)
+                own, kept = quotes[start:end], filled[start:end]
+                odd = (reached[0] + own.cumsum() - own) % 2 == 1
+                counts[:, start:end] = reached + np.cumsum([own, kept & ~odd, kept & odd], axis=1)
+                reached = counts[:, [end - 1]]
+            counts[0] -= quotes
+            yield pa.record_batch([*batch.columns, *counts], [*batch.schema.names, *added])
+
+    return lines.mapInArrow(count, lines.withColumns(dict.fromkeys(added, F.lit(None).cast("bigint"))).schema)
 
 
 def _split_starts(lines: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.cells import missing_headers
 from tillstar.schema import FIRST_DATA_ROW, ROW_KEY, SHEET_HEADERS, UPLOADS
+from tillstar.session import session_with
 from tillstar.sources.files import Files, require_path
 from tillstar.sources.scratch import Scratch, materialize
 from tillstar.sources.tables import Sheets
@@ -27,6 +28,15 @@ def inbox_reader(spark: SparkSession, input_path: str, glob: str) -> DataFrameRe
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter=glob)
 
 
+def inbox_scan(spark: SparkSession, input_path: str, glob: str, file_format: str) -> DataFrame:
+    """The contents of the matching files, many small files to a task. Write the result before joining it.
+
+    Spark's default packs 32 files into a task at most, and most sheets have only a few kilobytes.
+    """
+    packing = session_with(spark, {"spark.sql.files.openCostInBytes": "64k"})
+    return inbox_reader(packing, input_path, glob).load(input_path, file_format, lineSep="\n")
+
+
 def located_file(spark: SparkSession, input_path: str) -> Column:
     """The ``location`` of the file that a row of a scan of ``input_path`` came from."""
     files = Files(spark, input_path)
@@ -35,14 +45,24 @@ def located_file(spark: SparkSession, input_path: str) -> Column:
 
 
 def list_deliveries(spark: SparkSession, input_path: str, glob: str) -> DataFrame:
-    """Deliveries from the listing alone: a file arrived when it was last modified.
+    """Deliveries from the listing alone."""
+    listing = inbox_reader(spark, input_path, glob).format("binaryFile").load(input_path)
+    return with_delivery(listing, input_path).select(*DELIVERY)
+
+
+def with_delivery(files: DataFrame, input_path: str) -> DataFrame:
+    """Add the delivery columns to a ``binaryFile`` scan: a file arrived when it was last modified.
 
     The id is a hash of path, time and size, so the same file has the same id in every run.
     """
-    listing = inbox_reader(spark, input_path, glob).format("binaryFile").load(input_path)
-    return listing.select(
-        located_file(spark, input_path), F.xxhash64("path", "modificationTime", "length"), "path", "modificationTime"
-    ).toDF(*DELIVERY)
+    return files.withColumns(
+        {
+            "location": located_file(files.sparkSession, input_path),
+            "upload_id": F.xxhash64("path", "modificationTime", "length"),
+            "source_path": F.col("path"),
+            "received_at": F.col("modificationTime"),
+        }
+    )
 
 
 def bind_by_header(records: DataFrame, deliveries: DataFrame, scratch: Scratch) -> Sheets:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import utc_text
 from tillstar.schema import FIRST_DATA_ROW, SHEET_HEADERS
 from tillstar.sources.csv_sheets import numbered_records
-from tillstar.sources.inbox import bind_by_header, inbox_reader, list_deliveries, located_file
+from tillstar.sources.inbox import bind_by_header, inbox_reader, inbox_scan, list_deliveries, located_file
 from tillstar.sources.scratch import Scratch
 from tillstar.sources.tables import Sheets
 
@@ -27,9 +27,9 @@ def read_json_sheets(
 
     A line that is no JSON object reads as a blank row, which gets its file refused.
     """
-    lines = inbox_reader(spark, input_path, JSON_GLOB).text(input_path, lineSep="\n")
+    lines = inbox_scan(spark, input_path, JSON_GLOB, "text")
     objects = scratch.keep(
-        numbered_records(lines, located_file(spark, input_path), quotes_span_lines=False).selectExpr(
+        numbered_records(lines, located_file(spark, input_path), scratch, quotes_span_lines=False).selectExpr(
             "location",
             f"source_row_number + {FIRST_DATA_ROW - 1} AS source_row_number",
             "from_json(record, 'map<string,string>') AS fields",

@@ -56,6 +56,10 @@ class Sheets(NamedTuple):
     uploads: DataFrame
     rows: DataFrame
 
+    def without_repeats(self) -> Sheets:
+        """The same sheets with each row once, at the price of shuffling all their cells."""
+        return Sheets(self.uploads, self.rows.distinct())
+
 
 def open_folder(spark: SparkSession, data_dir: str, tables: Sequence[Table]) -> Snapshot:
     """One consistent state of the named tables of a data folder."""

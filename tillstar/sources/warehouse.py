@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_text
-from tillstar.params import Period
+from tillstar.params import ParameterError, Period
 from tillstar.schema import Table
 from tillstar.sources.files import Files
 from tillstar.sources.scratch import Scratch
@@ -37,6 +37,9 @@ T = TypeVar("T")
 
 COMMIT_ATTEMPTS = 10
 
+# The marks that hold the last id handed out for a column are named by this and the column.
+ID_COUNTER = "id:last_"
+
 
 class CommitConflict(RuntimeError):
     """Other writers kept publishing first."""
@@ -100,6 +103,11 @@ class Snapshot:
                 frames[name] = self.spark.read.schema(ddl).parquet(*manifest.paths[name])
         return self.spark.sql(query, args=parameters, **frames)
 
+    def register_views(self) -> None:
+        """Make each table and view a temporary view of the session, for plain ``spark.sql`` by name."""
+        for name in [*self.manifest.schemas, *self.manifest.views]:
+            self.sql(f"SELECT * FROM {{{name}}}").createOrReplaceTempView(name)
+
 
 class Change(Snapshot):
     """A snapshot being edited. It reads its own writes; nobody else does until it is committed."""
@@ -221,6 +229,27 @@ class Warehouse:
             log.info("%s: another writer published version %d first; trying again", action, change.version)
         raise CommitConflict(f"{action}: gave up after {COMMIT_ATTEMPTS} attempts")
 
+    def history(self, count: int) -> list[tuple[int, str]]:
+        """The numbers and actions of the last ``count`` versions, latest first."""
+        return [(version, self._manifest(version).action) for version in range(self._latest_version(), 0, -1)[:count]]
+
+    def restore(self, version: int) -> None:
+        """Publish the tables of an earlier version again, which undoes all changes since. No data is copied.
+
+        Id counters keep their highest value, so that an id that was once published never gets a new meaning.
+        """
+        if not 1 <= version <= self._latest_version():
+            raise ParameterError(f"the warehouse at {self.root} has no version {version}")
+        earlier = self._manifest(version)
+
+        def go_back(change: Change) -> None:
+            current, change.manifest = change.manifest.marks, deepcopy(earlier)
+            for mark in current:
+                if mark.startswith(ID_COUNTER):
+                    change.manifest.marks[mark] = max(current[mark], earlier.marks.get(mark, 0))
+
+        self.commit(f"restore version {version}", go_back)
+
     def _publish(self, change: Change, action: str) -> bool:
         manifest = change.manifest
         manifest.action, manifest.change_id = action, uuid4().hex

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.schema import FIRST_DATA_ROW
 from tillstar.sources import xlsx
-from tillstar.sources.inbox import bind_by_header, inbox_reader, list_deliveries, located_file
+from tillstar.sources.inbox import bind_by_header, inbox_scan, list_deliveries, located_file
 from tillstar.sources.scratch import Scratch
 from tillstar.sources.tables import Sheets
 
@@ -28,7 +28,14 @@ cloudpickle.register_pickle_by_value(xlsx)
 def read_workbook_sheets(
     spark: SparkSession, input_path: str, scratch: Scratch, deliveries: DataFrame | None = None
 ) -> Sheets:
-    """The workbooks under ``input_path`` as sheets, with every cell as text.
+    """The workbooks under ``input_path`` as sheets; see :func:`decode_workbooks`."""
+    files = inbox_scan(spark, input_path, WORKBOOK_GLOB, "binaryFile")
+    deliveries = list_deliveries(spark, input_path, WORKBOOK_GLOB) if deliveries is None else deliveries
+    return decode_workbooks(files.withColumn("location", located_file(spark, input_path)), deliveries, scratch)
+
+
+def decode_workbooks(files: DataFrame, deliveries: DataFrame, scratch: Scratch) -> Sheets:
+    """Sheets, with every cell as text, from the ``location`` and binary ``content`` of workbooks.
 
     Row 1 is the header, and rows keep the numbers that a spreadsheet shows. Blank rows after the
     last value are ignored. A blank stretch between values reads as one blank row, which gets the
@@ -66,8 +73,7 @@ def read_workbook_sheets(
         while chunk := list(islice(decoded, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
-    files = inbox_reader(spark, input_path, WORKBOOK_GLOB).format("binaryFile").load(input_path)
-    records = files.select(located_file(spark, input_path).alias("location"), "content").mapInArrow(
+    records = files.select("location", "content").mapInArrow(
         decode, "location string, source_row_number int, cells array<string>"
     )
     deliveries = list_deliveries(spark, input_path, WORKBOOK_GLOB) if deliveries is None else deliveries

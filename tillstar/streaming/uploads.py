@@ -13,8 +13,12 @@ from tillstar.ingest import cleaning
 from tillstar.ingest.batch import staged
 from tillstar.ingest.loading import insert_new_lines, named_lines
 from tillstar.schema import LINES, SHEET_ROWS, UPLOADS, Table
+from tillstar.sources.files import require_path
+from tillstar.sources.inbox import DELIVERY, with_delivery
+from tillstar.sources.scratch import current_scratch
 from tillstar.sources.tables import Sheets, open_warehouse, read_sheets, read_table, working_copy
 from tillstar.sources.warehouse import Change, Warehouse
+from tillstar.sources.workbook_sheets import WORKBOOK_GLOB, decode_workbooks
 from tillstar.streaming.runner import REPLAY_BATCHES, into_warehouse, replay
 
 # The row conditions behind each count of the status table.
@@ -47,24 +51,37 @@ def keep_importing(
     return into_warehouse(uploads, warehouse, "import", load, output_mode="append")
 
 
+def keep_importing_workbooks(inbox_dir: str, warehouse: Warehouse, zone: str = "UTC") -> DataStreamWriter:
+    """Run the standard load on the workbooks that appear below a folder. Each path is read only once."""
+    require_path(warehouse.spark, inbox_dir)
+    files = warehouse.spark.readStream.load(
+        inbox_dir,
+        "binaryFile",
+        "path string, modificationTime timestamp, length bigint, content binary",
+        recursiveFileLookup=True,
+        pathGlobFilter=WORKBOOK_GLOB,
+        # By default Spark passes over files a week older than the newest, as copies that keep their date can be.
+        maxFileAge="36500d",
+    )
+
+    def load(change: Change, arrived: DataFrame) -> None:
+        sheets = decode_workbooks(arrived, arrived.select(*DELIVERY), current_scratch(change.spark))
+        with staged(sheets, zone) as batch:
+            insert_new_lines(change, batch)
+
+    return into_warehouse(with_delivery(files, inbox_dir), warehouse, "workbook_import", load, output_mode="append")
+
+
 def keep_upload_status(rows: DataFrame, uploads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``live_upload_status`` current while sheet rows arrive late, repeated and out of order.
 
-    The state has one bit per row, in blocks of 64 row numbers. Setting a bit twice changes nothing, so
-    repeats need no deduplication and no watermark, and a huge upload is spread over many keys.
+    The state has one bit per row, in blocks of 64 row numbers. So repeats need no deduplication and no
+    watermark, and a huge upload is spread over many keys.
     """
-    row_bit = F.expr("shiftleft(1L, source_row_number & 63)")
-    is_faulty = cleaning.has_condition(*cleaning.FATAL_CONDITIONS)
-    blocks = (
-        cleaning.clean_rows(rows)
-        .groupBy("upload_id", F.shiftright("source_row_number", 6).alias("block"))
-        .agg(
-            *(
-                F.bit_count(F.bit_or(F.when(cleaning.has_condition(*conditions), row_bit).otherwise(0))).alias(name)
-                for name, conditions in ROW_CLASSES.items()
-            ),
-            F.min(F.when(is_faulty, F.col("source_row_number"))).alias("first_faulty_row"),
-        )
+    blocks = cleaning.count_rows_per_block(
+        cleaning.clean_rows(rows),
+        counts={name: cleaning.has_condition(*conditions) for name, conditions in ROW_CLASSES.items()},
+        first_rows={"first_faulty_row": cleaning.has_condition(*cleaning.FATAL_CONDITIONS)},
     )
     headers = cleaning.check_headers(uploads).select("upload_id", "header_ok")
     status = first_name_where(
@@ -79,11 +96,12 @@ def keep_upload_status(rows: DataFrame, uploads: DataFrame, warehouse: Warehouse
     def refresh(change: Change, changed: DataFrame) -> None:
         change.upsert(LIVE_UPLOAD_BLOCKS, changed, ["upload_id", "block"])
         touched = changed.select("upload_id").distinct()
+        sums = [F.sum(name).alias(name) for name in ROW_CLASSES]
         statuses = (
             change.read(LIVE_UPLOAD_BLOCKS)
             .join(touched, "upload_id", "left_semi")
             .groupBy("upload_id")
-            .agg(*(F.sum(name).alias(name) for name in ROW_CLASSES), F.min("first_faulty_row").alias("first_faulty_row"))
+            .agg(*sums, F.min("first_faulty_row").alias("first_faulty_row"))
             .join(headers, "upload_id", "left")
             .withColumns({"status": status, "row_count": F.expr(" + ".join(ROW_CLASSES))})
         )
