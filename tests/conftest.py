@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -26,9 +26,10 @@ def session(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
         # On a few rows, optimising the JVM's code takes longer than running it.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    spark = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    spark = build_session("local[*,2]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     yield spark
     spark.stop()
@@ -40,6 +41,30 @@ def spark(session) -> Iterator[SparkSession]:
         yield session
 
 
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
+    """A function that changes session settings until the test ends."""
+    earlier = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            earlier.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(configure) -> None:
+    """Make Spark treat a few rows as it treats very many: no broadcasts, and no merging of small partitions."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.fixture
 def scratch(spark) -> Iterator[Scratch]:
     with Scratch(spark) as folder:
@@ -66,7 +91,12 @@ def empty_dir(tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, awkward_dir, empty_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request) -> str:
+def data_dir(request, data_dirs) -> str:
     """Each of the three shared folders in turn."""
-    return request.getfixturevalue(f"{request.param}_dir")
+    return data_dirs[request.param]

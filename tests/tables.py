@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -102,6 +103,11 @@ def write_star(folder: Path, lines: Sequence[dict] = (), **tables) -> str:
     return write_folder(folder / "data", lines, **(members | tables))
 
 
+def stored_lines(data_dir: str) -> pd.DataFrame:
+    """A folder's fact table for brute-force checks, with the amounts as exact decimals."""
+    return pq.read_table(f"{data_dir}/{schema.LINES.name}.parquet").to_pandas()
+
+
 def listed(frame: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows, or some of their columns, as tuples in the frame's order. Instants come in UTC."""
     table = (frame.select(*columns) if columns else frame).toArrow()

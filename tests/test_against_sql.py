@@ -1,8 +1,10 @@
 """Every job whose result SQL can state must return just that, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_table, run_sql
 from tillstar.analytics import baskets, mix, prices, trends
 from tillstar.analytics import sql as analytics_sql
 from tillstar.duplicates import files, names, sales
@@ -19,6 +21,7 @@ from tillstar.quality import audits, period, worklists
 from tillstar.quality import sql as quality_sql
 from tillstar.reports import dashboard, export, rankings, requests, summaries, weekly
 from tillstar.reports import sql as reports_sql
+from tillstar.sources.scratch import scratch_scope
 from tillstar.streaming import alerts, figures, uploads
 from tillstar.streaming import sql as streaming_sql
 
@@ -104,6 +107,39 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, EXPECTED[job])
+@pytest.fixture(scope="class")
+def results(request, session, data_dirs):
+    """The pending result of each selected case. Several run at once, as one small job leaves most cores idle."""
+
+    def run(job, data_dir):
+        with scratch_scope(session):
+            return job(session, data_dir).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    cases = [(params["job"], data_dirs[params["data_dir"]]) for params in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestEveryJob:
+    @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
+    def test_matches_its_sql(self, results, data_dir, job):
+        assert_same_table(results[job, data_dir].result(), run_sql(data_dir, EXPECTED[job]))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        imports.import_sheets,
+        rankings.seller_ranking,
+        trends.seller_rank_moves,
+        mix.product_abc_classes,
+        prices.price_outliers,
+        audits.audit_sample,
+        alerts.stream_price_jumps,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_job_matches_its_sql_when_groups_span_many_tasks(spark, as_if_large, awkward_dir, job):
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, EXPECTED[job])

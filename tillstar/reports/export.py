@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import month_text, utc_text
+from tillstar.functions.dates import MONTH, month_start, month_text, utc_text
+from tillstar.session import shuffle_partitions
 from tillstar.sources.outputs import output_folder, publish
+from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import read_star
 
 # The stored column under each header of the export, after line_id and Time.
@@ -33,13 +35,30 @@ def export_lines_csv(spark: SparkSession, data_dir: str, *, output_dir: str | No
         *(F.col(column).alias(header) for header, column in EXPORTED.items()),
         month_text("sale_date").alias("sale_month"),
     )
-    # Rebalancing splits a large month into files of even size, which keeps reading them back parallel.
-    written = publish(
-        sheet.hint("rebalance", "sale_month"), output_folder(spark, output_dir, "sales_lines"), "csv", "sale_month"
-    )
+    folder = output_folder(spark, output_dir, "sales_lines")
+    written = publish(_one_month_per_task(sheet, star.lines), folder, "csv", "sale_month")
     return written.withColumnsRenamed(EXPORTED).select(
         "line_id",
         "sale_month",
         F.concat("Time", F.lit("Z")).cast("timestamp").alias("sale_time"),
         *("product_code", "seller_name", "company_name", "unit_price", "units", "line_total"),
     )
+
+
+def _one_month_per_task(sheet: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give each month tasks of its own, in proportion to its lines.
+
+    Spark names a file after its task, and an import takes all files of one name for the same sheet.
+    So a task that wrote two months would get one of them skipped.
+    """
+    partitions = shuffle_partitions(sheet.sparkSession)
+    # One row per calendar month.
+    months = materialize(
+        lines.groupBy(month_start())
+        .count()
+        .withColumn("tasks", F.ceil(F.expr("count / sum(count) OVER ()") * partitions))
+        .withColumns({"sale_month": month_text(MONTH), "end": F.expr(f"sum(tasks) OVER (ORDER BY {MONTH})")})
+    )
+    task = F.expr("int(end - 1 - pmod(xxhash64(line_id), tasks))")
+    placed = sheet.join(F.broadcast(months), "sale_month").repartitionById(partitions + months.count(), task)
+    return placed.select(*sheet.columns)

@@ -17,7 +17,7 @@ from tillstar.sources.inbox import bind_by_header, inbox_scan, list_deliveries,
 from tillstar.sources.scratch import Scratch
 from tillstar.sources.tables import Sheets
 
-CSV_GLOB = "*.[cC][sS][vV]"
+CSV_GLOB = "*.[cC][sS][vV]{,.gz}"
 
 _SPLIT = ["location", "split"]
 _QUOTE_COUNT = """octet_length(value) - octet_length(replace(value, '"'))"""
@@ -30,7 +30,8 @@ def read_csv_sheets(
 
     ``deliveries`` says who sent which file when; see :mod:`tillstar.sources.inbox`. Files that lack a
     required header are listed as uploads but give no rows. A record with a stray or unclosed quote
-    cannot be told from its neighbours, so it reads as a blank row, which gets its file refused.
+    cannot be told from its neighbours, so it reads as a blank row, which gets its file refused. So
+    does one that is not UTF-8, whose names would be stored garbled.
     """
     lines = inbox_scan(spark, input_path, CSV_GLOB, "text")
     records = numbered_records(lines, located_file(spark, input_path), scratch)
@@ -40,7 +41,7 @@ def read_csv_sheets(
 
 
 def numbered_records(lines: DataFrame, location: Column, scratch: Scratch, quotes_span_lines: bool = True) -> DataFrame:
-    """From a text scan, each file's ``record`` texts with their ``source_row_number`` from 1."""
+    """From a text scan, each file's ``record`` texts, null if not UTF-8, with their ``source_row_number`` from 1."""
     lines = lines.select(
         location.alias("location"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -61,7 +62,8 @@ def numbered_records(lines: DataFrame, location: Column, scratch: Scratch, quote
     pieces = F.sort_array(F.collect_list(F.struct("split", "sequence", "value")))
     long_records = placed.where(spans_lines).groupBy(*key).agg(F.array_join(pieces["value"], "\n"))
     records = placed.where(F.col("filled") & ~spans_lines).select(*key, "value").union(long_records)
-    return records.selectExpr(*key, r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS record")
+    without_line_end = F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    return records.select(*key, F.when(F.is_valid_utf8("value"), without_line_end).alias("record"))
 
 
 def _with_counts_in_split(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from tillstar.sources.inbox import bind_by_header, inbox_reader, inbox_scan, lis
 from tillstar.sources.scratch import Scratch
 from tillstar.sources.tables import Sheets
 
-JSON_GLOB = "*.{json,jsonl,ndjson}"
+JSON_GLOB = "*.{json,jsonl,ndjson}{,.gz}"
 PARQUET_GLOB = "*.parquet"
 
 

@@ -22,6 +22,8 @@ _CSV = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # A spreadsheet opens a file of this many rows, and reading such files back stays parallel.
+    "maxRecordsPerFile": 1_000_000,
 }
 
 

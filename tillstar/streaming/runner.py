@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.params import ParameterError
-from tillstar.session import session_with
+from tillstar.session import session_with, shuffle_partitions
 from tillstar.sources.files import Files
 from tillstar.sources.scratch import Scratch, current_scratch, scratch_scope
 from tillstar.sources.warehouse import Change, Warehouse
@@ -41,8 +41,8 @@ def into_warehouse(
                 lambda change: apply(change, rows) if change.claim_batch(name, batch_id) else None,
             )
 
-    checkpoint = f"{warehouse.root}/_streams/{name}"
-    return stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
+    return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
 
 
 def replay(
@@ -64,7 +64,7 @@ def replay(
         raise ParameterError(f"batches must be at least 1, got {batches!r}")
     spark = rows.sparkSession
     timed = rows.withColumn("_arrival", arrival.cast("double"))
-    cuts = timed.approxQuantile("_arrival", [step / batches for step in range(1, batches)], 0.01)
+    cuts = timed.approxQuantile("_arrival", [step / batches for step in range(batches)], 0.01)[1:]
     batch_number = sum(((F.col("_arrival") > cut).cast("int") for cut in cuts), F.lit(0))
 
     with Scratch(spark) as scratch:
@@ -72,7 +72,8 @@ def replay(
         timed.select(*rows.columns, batch_number.alias("batch")).write.partitionBy("batch").parquet(waiting)
         files = Files(spark, feed)
         files.make_folder(feed)
-        session = session_with(spark, {"spark.sql.shuffle.partitions": str(state_partitions)}) if state_partitions else spark
+        partitions = state_partitions or shuffle_partitions(spark)
+        session = session_with(spark, {"spark.sql.shuffle.partitions": str(partitions)})
         stream = session.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(feed)
         writer = consumer(stream).trigger(availableNow=True)
         for number in range(batches):
