@@ -58,10 +58,15 @@ def test_forecast_covers_active_sellers_with_their_baseline_and_outcome(spark, d
     assert forecast.forecast_units.between(0, np.inf, "left").all()
 
 
-def test_forecast_beats_the_flat_baseline(spark, sample_dir):
-    forecast = indexed(forecast_seller_units(spark, sample_dir).toArrow()).astype({"actual_units": float})
-    errors = forecast[["forecast_units", "baseline_units"]].sub(forecast.actual_units, axis=0).pow(2).sum()
-    assert errors.forecast_units < errors.baseline_units
+def test_forecast_beats_the_flat_baseline_over_eight_weeks_and_is_never_far_behind(spark, sample_dir):
+    def squared_errors(last_day):
+        forecast = indexed(forecast_seller_units(spark, sample_dir, last_day=last_day).toArrow())
+        misses = forecast[["forecast_units", "baseline_units"]].sub(forecast.actual_units.astype(float), axis=0)
+        return misses.pow(2).sum()
+
+    weeks = pd.DataFrame(squared_errors(date(2026, 1, 18) - timedelta(weeks=back)) for back in range(8))
+    assert weeks.forecast_units.sum() < weeks.baseline_units.sum()
+    assert (weeks.forecast_units <= 1.1 * weeks.baseline_units).all()
 
 
 def test_forecast_learns_level_and_weekdays_from_the_past_alone(spark, tmp_path):
