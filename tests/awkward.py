@@ -30,11 +30,15 @@ GOOD_CELLS = {
         "2026-01-19", "2026/01/20 23:59", " 01/21/2026T08:00:59\t", "2025-03-09 02:30", "2025-11-02 01:30",
         "2026-01-18 20:30", "2024-02-29", "1900-01-01", "2199-12-31 23:59:59", "1969-12-31 23:59:59",
     ],
-    "product": ["AB-1", "\u00a0AB-1\u3000", "new", "New", " NA ", "\u200b", "a,\"b\"", "two\nlines", "e\u0301", "\x1f7"],
+    "product": [
+        "AB-1", "\u00a0AB-1\u3000", "new", "New", " NA ", "\u200b", "a,\"b\"", "two\nlines", "e\u0301", "\x1f7",
+    ],
     "seller": ["Ann", " Ann", "ANN", "王伟", "New  Seller", "c\r\n\r\nd"],
     "unit_price": ["10", "2.675", ".5", "2.", "+1.2E+2", "-0.004", "0", "0e99", "1e-99", " 3\u2003", "9999999999.994"],
     "units": ["1", "0.005", "2.5", "1e0", "0000000000000000000000000000000000000000003"],
-    "total_price": ["10", "10.05", "10.06", "0.5", "2.68", "-0", "120", "1.00499999999999999999999999999999999999999999"],
+    "total_price": [
+        "10", "10.05", "10.06", "0.5", "2.68", "-0", "120", "1.00499999999999999999999999999999999999999999",
+    ],
     "shipping_company": ["Swift", "swift", "UNKNOWN", None, "", "  ", "N/A", " N/A", "Fresh Freight"],
 }
 MISSING_CELLS = [None, "", "NA", "#N/A N/A", "null", "-nan"]
@@ -43,15 +47,22 @@ FATAL_CELLS = {
         None, " ", "2025-02-29", "1899-12-31", "2200-01-01", "2026-1-19", "2026-01-19 24:00", "2026-01-19 10:00:60",
         "2026-01-19  10:00", "2026-01-19T10:00Z", "13/01/2026", "\uff12026-01-19", "2026-01-19 10:00:00.5",
     ],
-    "unit_price": ["$5", "1,000", " ", "1d", "Infinity", " NaN", "1e100", "0x10", ".", "1e12", "9999999999.995", "-0.005"],
+    "unit_price": [
+        "$5", "1,000", " ", "1d", "Infinity", " NaN", "1e100", "0x10", ".", "1e12", "9999999999.995", "-0.005",
+    ],
     "units": ["0", "0.004", "-1", "\u0663", "1 2", "1e99"],
     "total_price": ["-1", "-1e10", "1.2.3", "1e"],
 }
+LINE_ENDS = ["\n", "\r\n", "\n\n", "\r\n\r\n"]
 PATHS = ["a/one.xlsx", "b\\one.xlsx", "one.xlsx", "a/One.xlsx", "a/file 1.xlsx", "x/y\\file 2.xlsx", "a/", "销%20.xlsx"]
 
-DATE_TEXTS = ["2026-01-12", "2026-01-18", "2026-01-31", "2025-01-01", "2024-12-31", "2025-12-01", "1900-01-01", "2199-12-31"]
+DATE_TEXTS = [
+    "2026-01-12", "2026-01-18", "2026-01-31", "2025-01-01", "2024-12-31", "2025-12-01", "1900-01-01", "2199-12-31",
+]
 BAD_DATE_TEXTS = [None, "", "2025-02-29", " 2026-01-12", "2026-01-12\n", "2026-1-12", "1899-12-31", "2026-01-12T00:00"]
-REPORTS = ["weekly-summary", "seller-ranking", "top-products", "shipping-breakdown", "data-quality", "data-quality-samples"]
+REPORTS = [
+    "weekly-summary", "seller-ranking", "top-products", "shipping-breakdown", "data-quality", "data-quality-samples",
+]
 
 
 def awkward_tables(seed: int) -> dict:
@@ -137,10 +148,11 @@ def _csv_files(random: Random) -> list[dict]:
         for row in rows:
             cells = [row.get(SHEET_HEADERS.get(header), "other\\") for header in records[0]]
             records.append(random.choice([cells] * 12 + [cells[:-1], [*cells, "surplus"]]))
-        text = "".join(random.choice(["\n", "\r\n", "\n\n", "\r\n\r\n"]) + ",".join(map(cell, each)) for each in records)
+        text = "".join(random.choice(LINE_ENDS) + ",".join(map(cell, each)) for each in records)
         text = random.choice(["", "\ufeff"]) + random.choice([text, text.lstrip("\r\n")]) + random.choice(["", "\r\n"])
         files.append(sheet | {"file_text": text})
-    return files + [upload(0) | {"file_text": text} for text in ("", "\ufeff", "\n\r\n", ",", '""', ",".join(HEADERS) + "\n,")]
+    nearly_empty = ["", "\ufeff", "\n\r\n", ",", '""', ",".join(HEADERS) + "\n,"]
+    return files + [upload(0) | {"file_text": text} for text in nearly_empty]
 
 
 def _request(random: Random) -> dict:

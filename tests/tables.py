@@ -58,8 +58,8 @@ def upload(upload_id: int, path="in/sales.xlsx", received="2026-02-01", headers=
 
 def sheet_row(upload_id: int, number: int, **cells) -> dict:
     """A good sheet row, the same sale as a default :func:`line`, but for the given cells."""
-    good = ["2025-06-02 10:00", "P1", "Ann", "10", "1", "10", "Swift"]
-    return {"upload_id": upload_id, "source_row_number": number, **dict(zip(schema.SHEET_HEADERS.values(), good))} | cells
+    good = dict(zip(schema.SHEET_HEADERS.values(), ["2025-06-02 10:00", "P1", "Ann", "10", "1", "10", "Swift"]))
+    return {"upload_id": upload_id, "source_row_number": number} | good | cells
 
 
 def request(report: str, start="2025-06-01", end="2025-06-30", row_limit=None, tol=None) -> dict:
@@ -99,7 +99,7 @@ def write_folder(
 
 def write_star(folder: Path, lines: Sequence[dict] = (), **tables) -> str:
     """:func:`write_folder` with three members in each dimension that is not given."""
-    members = {"products": ["P1", "P2", "P3"], "sellers": ["Ann", "Bo", "Cy"], "companies": ["Swift", "Slow", "UNKNOWN"]}
+    members = dict(products=["P1", "P2", "P3"], sellers=["Ann", "Bo", "Cy"], companies=["Swift", "Slow", "UNKNOWN"])
     return write_folder(folder / "data", lines, **(members | tables))
 
 

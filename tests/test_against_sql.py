@@ -58,6 +58,7 @@ EXPECTED = {
     rankings.top_products: reports_sql.TOP_PRODUCTS,
     rankings.shipping_breakdown: reports_sql.SHIPPING_BREAKDOWN,
     weekly.weekly_report_bundle: reports_sql.WEEKLY_REPORT_BUNDLE,
+    weekly.weekly_report_workbook: reports_sql.WEEKLY_REPORT_BUNDLE,
     weekly.weekly_report_digest: reports_sql.WEEKLY_REPORT_DIGEST,
     weekly.weekly_report_backfill: reports_sql.WEEKLY_REPORT_BACKFILL,
     dashboard.dashboard_refresh: reports_sql.DASHBOARD_PANELS,

@@ -32,8 +32,9 @@ def test_from_workbooks_to_reports_and_back(run, tmp_path):
     assert status == 1 and "short.xlsx" in printed.partition("Refused files")[2]
     assert "\n- Top Seller: Ann  Revenue $20.00\n" in run("weekly_report_digest", star)[1]
 
-    assert run("top_products", star, "--end-date", "2026-01-31", "--save", tmp_path / "top", "--save-format", "csv")[0] == 0
-    assert next((tmp_path / "top").glob("*.csv")).read_text() == "position,product_code,revenue,units\n1,P1,20.00,8.00\n"
+    run("top_products", star, "--end-date", "2026-01-31", "--save", tmp_path / "top", "--save-format", "csv")
+    (saved,) = (tmp_path / "top").glob("*.csv")
+    assert saved.read_text() == "position,product_code,revenue,units\n1,P1,20.00,8.00\n"
 
     query = "SELECT concat('days: ', count(*)) FROM vw_daily_sales"
     run("reset", star)
@@ -44,8 +45,9 @@ def test_from_workbooks_to_reports_and_back(run, tmp_path):
 
 
 def test_other_load_modes_print_their_outcome(run, tmp_path):
-    (tmp_path / "sheet.csv").write_text(f"{HEADER_LINE}\n2026-01-20,P1,Ann,1,1,1,\nnever,P1,Ann,1,1,1,\n")
-    status, printed = run("import", tmp_path / "star", tmp_path / "sheet.csv", "--format", "csv", "--mode", "quarantine")
+    sheet = tmp_path / "sheet.csv"
+    sheet.write_text(f"{HEADER_LINE}\n2026-01-20,P1,Ann,1,1,1,\nnever,P1,Ann,1,1,1,\n")
+    status, printed = run("import", tmp_path / "star", sheet, "--format", "csv", "--mode", "quarantine")
     assert status == 0 and "inserted" in printed and "bad_time" in printed
 
 

@@ -19,6 +19,8 @@ from tillstar.reports.summaries import daily_sales, period_summary, period_summa
 from tillstar.reports.weekly import SHEET_LABELS, weekly_report_backfill, weekly_report_bundle, weekly_report_digest
 from tillstar.sources.outputs import publish
 from tillstar.sources.tables import read_lines, read_star, working_copy
+from tillstar.sources.workbook_reports import read_workbooks, write_workbooks
+from tillstar.sources.xlsx_decoding import sheet_rows
 
 JUNE = {"start_date": "2025-06-02", "end_date": "2025-06-08"}
 LINES = [
@@ -82,6 +84,24 @@ def test_rerun_replaces_the_weekly_report(spark, sales, empty_dir, tmp_path, fil
     assert {"start_date": str(summary.start_date), "end_date": str(summary.end_date)} == JUNE
 
 
+def test_long_table_goes_on_in_further_workbooks(spark, tmp_path):
+    names = ["<a&b>", " _x0041_\r\n\x01", "", None, "=1+1"]
+    tables = {
+        "Period": spark.createDataFrame([(date(2026, 1, 19), Decimal("-0.10"))], "day date, total decimal(22,2)"),
+        "Names": spark.createDataFrame(list(enumerate(names, 1))[::-1], "position bigint, name string"),
+    }
+    write_workbooks(tables, str(tmp_path), "report", rows_each=2)
+
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["report.xlsx", "report_2.xlsx", "report_3.xlsx"]
+    assert list(sheet_rows((tmp_path / "report_2.xlsx").read_bytes(), sheet_index=1)) == [
+        (1, {0: "position", 1: "name"}),
+        (2, {0: "3", 1: ""}),
+        (3, {0: "4"}),
+    ]
+    for sheet, written in read_workbooks(tables, str(tmp_path)).items():
+        assert sorted(listed(written)) == sorted(listed(tables[sheet]))
+
+
 def test_failed_run_leaves_the_earlier_issue(spark, tmp_path):
     earlier = publish(spark.range(2), str(tmp_path / "report"))
     with pytest.raises(Exception, match="broken"):

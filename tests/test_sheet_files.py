@@ -17,6 +17,7 @@ from tillstar.functions.cells import file_name
 from tillstar.ingest.batch import stage
 from tillstar.plans.folders import READERS
 from tillstar.schema import SHEET_HEADERS
+from tillstar.sources import csv_sheets
 
 SALE = ["2026-01-19", "P1", "Ann", "2", "3", "6", "Swift"]
 SALE_LINE = ",".join(SALE)
@@ -83,6 +84,14 @@ def test_damaged_csv_file_is_refused_alone(read, inbox, scratch):
     }
 
 
+def test_rest_of_a_file_after_an_unclosed_quote_is_not_gathered(read, inbox, configure, monkeypatch):
+    swallowed = f"{SALE_LINE}\n" * 100
+    (inbox / "a.csv").write_text(f'{HEADER_LINE}\n2026-01-19,"P1\n{swallowed}lamp 12",Ann,2,3,6,\n{SALE_LINE}')
+    monkeypatch.setattr(csv_sheets, "LONGEST_RECORD", 500)
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    assert rows_of(read("csv")) == [("a.csv", 2, *[None] * 7), ("a.csv", 3, *SALE)]
+
+
 def test_single_file_can_be_read(read, inbox):
     for name in ("a.csv", "b.csv"):
         (inbox / name).write_text(f"{HEADER_LINE}\n{SALE_LINE}")
@@ -129,7 +138,8 @@ def test_json_fields_are_bound_by_name(read, inbox, scratch):
 
 
 def test_parquet_rows_keep_their_numbers_across_row_groups(read, inbox, scratch, configure):
-    values = [[instant("2026-01-19 23:30"), "P1", "Ann", Decimal("2.50"), units, 5.0, "Swift"] for units in range(2, 30)]
+    time = instant("2026-01-19 23:30")
+    values = [[time, "P1", "Ann", Decimal("2.50"), units, 5.0, "Swift"] for units in range(2, 30)]
     table = pa.Table.from_pylist([dict(zip(HEADERS, row)) for row in values])
     pq.write_table(table, inbox / "a.parquet", row_group_size=5)
     pq.write_table(table.drop_columns("Seller"), inbox / "b.parquet")

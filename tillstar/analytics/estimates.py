@@ -33,7 +33,9 @@ TRACKED_PRODUCTS = 6_000
 
 def daily_sketches(lines: DataFrame) -> DataFrame:
     """One row of bounded size per day: its ``line_count`` and a HyperLogLog sketch per distinct count."""
-    sketches = [F.hll_sketch_agg(F.xxhash64(*ids), HLL_LOG_REGISTERS).alias(name) for name, ids in DISTINCT_COUNTS.items()]
+    sketches = [
+        F.hll_sketch_agg(F.xxhash64(*ids), HLL_LOG_REGISTERS).alias(name) for name, ids in DISTINCT_COUNTS.items()
+    ]
     return lines.groupBy("sale_date").agg(F.count("*").alias("line_count"), *sketches)
 
 

@@ -80,7 +80,8 @@ def find_similar_files(lines: DataFrame, min_similarity: float = MIN_SIMILARITY)
 
     first_twins = twin_sets.files.where("source_file = first_twin")
     for side in "ab":
-        pairs = pairs.join(first_twins.selectExpr(f"first_twin AS owner_{side}", f"sales AS sales_{side}"), f"owner_{side}")
+        sizes = first_twins.selectExpr(f"first_twin AS owner_{side}", f"sales AS sales_{side}")
+        pairs = pairs.join(sizes, f"owner_{side}")
     pairs = pairs.withColumn("similarity", F.expr("shared / (sales_a + sales_b - shared)"))
     pairs = pairs.where(F.col("similarity") >= min_similarity)
     for side in "ab":

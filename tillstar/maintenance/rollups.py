@@ -37,7 +37,9 @@ def refresh_rollups(warehouse: Warehouse, batch_id: int, new_lines: DataFrame) -
             days = scratch.keep(new_lines.groupBy(F.col("sale_date").alias("period_start")).agg(*line_measures()))
             days = days.withColumn("last_batch", F.lit(batch_id))
             weeks = days.withColumn("period_start", week_start("period_start"))
-            run_together(change.spark, [partial(_add, change, DAILY_ROLLUP, days), partial(_add, change, WEEKLY_ROLLUP, weeks)])
+            run_together(
+                change.spark, [partial(_add, change, DAILY_ROLLUP, days), partial(_add, change, WEEKLY_ROLLUP, weeks)]
+            )
         return True
 
     return warehouse.commit(f"refresh rollups with batch {batch_id}", refresh)

@@ -72,10 +72,10 @@ def score_lines(lines: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame
 
 
 def _moments(id_column: str) -> list[Column]:
+    logs = {name: f"log_{amount}" for name, (owner, amount, _) in NORMS.items() if owner == id_column}
     return [
-        F.expr(f"struct(count(log_{amount}) AS n, avg(log_{amount}) AS mean, var_pop(log_{amount}) AS variance) AS {name}")
-        for name, (owner, amount, _) in NORMS.items()
-        if owner == id_column
+        F.expr(f"struct(count({log}) AS n, avg({log}) AS mean, var_pop({log}) AS variance) AS {name}")
+        for name, log in logs.items()
     ]
 
 

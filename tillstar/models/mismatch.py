@@ -34,14 +34,18 @@ def score_mismatch_risk(lines: DataFrame, score_from: DateLike) -> DataFrame:
     )
     kind = list(_KIND)
     counts = materialize(
-        lines.where(~is_late).groupBy("seller_id", *kind).agg(F.count("*").alias("seen"), F.count_if("mismatched").alias("wrong"))
+        lines.where(~is_late)
+        .groupBy("seller_id", *kind)
+        .agg(F.count("*").alias("seen"), F.count_if("mismatched").alias("wrong"))
     )
 
     average = counts.selectExpr("(zeroifnull(sum(wrong)) + 1) / (zeroifnull(sum(seen)) + 2)").scalar()
     rate = (F.col("wrong") + average * KIND_PRIOR_LINES) / (F.col("seen") + KIND_PRIOR_LINES)
     # There are at most 40 kinds.
     kinds = F.broadcast(
-        counts.groupBy(*kind).agg(F.sum("seen").alias("seen"), F.sum("wrong").alias("wrong")).select(*kind, rate.alias("rate"))
+        counts.groupBy(*kind)
+        .agg(F.sum("seen").alias("seen"), F.sum("wrong").alias("wrong"))
+        .select(*kind, rate.alias("rate"))
     )
     factor = (F.sum("wrong") + SELLER_PRIOR_MISMATCHES) / (F.expr("sum(seen * rate)") + SELLER_PRIOR_MISMATCHES)
     sellers = materialize(counts.join(kinds, kind).groupBy("seller_id").agg(factor.alias("factor")))

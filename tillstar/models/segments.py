@@ -26,7 +26,9 @@ def segment_sellers(lines: DataFrame, segments: int = SEGMENTS, seed: int = 1) -
         .toDF("seller_id", *FEATURES)
     )
     moments = sellers.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    scaled = [(F.col(name) - mean) / spread for name, (mean, spread) in zip(FEATURES, moments) if (spread or 0) > _CONSTANT]
+    scaled = [
+        (F.col(name) - mean) / spread for name, (mean, spread) in zip(FEATURES, moments) if (spread or 0) > _CONSTANT
+    ]
     if not scaled:
         return sellers.withColumn("segment", F.lit(0))
 

@@ -69,7 +69,8 @@ def likeliest_companies(counts: DataFrame, pairs: DataFrame) -> DataFrame:
 def _mix(counts: DataFrame, *keys: str) -> DataFrame:
     """Per key, the map from company to lines, and all its lines."""
     per_company = counts.groupBy(*keys, _COMPANY).agg(F.sum("count").alias("lines"))
-    return per_company.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(_COMPANY, "lines"))), F.sum("lines"))
+    mix = F.map_from_entries(F.collect_list(F.struct(_COMPANY, "lines")))
+    return per_company.groupBy(*keys).agg(mix, F.sum("lines"))
 
 
 def suggest_companies(lines: DataFrame, companies: DataFrame, holdout_from: DateLike) -> DataFrame:

@@ -16,7 +16,7 @@ from tillstar.reports.breakdown import Breakdown
 from tillstar.reports.rankings import best_products, best_sellers, rank_sellers, rank_shipping
 from tillstar.schema import LINES, PRODUCTS, SELLERS
 from tillstar.session import run_together
-from tillstar.sources.outputs import new_issue, output_folder, publish, read_back, write_table
+from tillstar.sources.outputs import output_folder, publish, publish_together
 from tillstar.sources.tables import Star, read_star, read_tables
 
 DEFAULT_PERIOD = Period.parse("2026-01-19", "2026-01-23")
@@ -40,7 +40,8 @@ def build_sheet(sheet: str, totals: Breakdown, star: Star) -> DataFrame:
     if sheet == "Seller_Ranking":
         return rank_sellers(totals.by("seller_id"), star.sellers, totals.within)
     if sheet == "Top_Products":
-        return best_products(totals.by("product_id"), star.products, TOP_PRODUCT_COUNT, totals.within).drop("line_count")
+        best = best_products(totals.by("product_id"), star.products, TOP_PRODUCT_COUNT, totals.within)
+        return best.drop("line_count")
     if sheet == "Shipping_Share":
         return rank_shipping(totals.by("shipping_company_id"), star.companies, totals.within).drop("units")
     return totals.overall()
@@ -62,18 +63,31 @@ def weekly_report_bundle(
     period = Period.parse(start_date, end_date)
     star = read_star(spark, data_dir, period)
     totals = Breakdown(star.lines)
-    folder = output_folder(spark, output_dir, report_name(period))
 
-    def write(sheet: str, draft: str) -> DataFrame:
+    def build(sheet: str) -> DataFrame:
         table = build_sheet(sheet, totals, star)
-        table = table.orderBy("position") if SHEET_LABELS[sheet] else table.select(*period.bounds(), "*")
-        write_table(table, f"{draft}/{sheet}", file_format)
-        return table
+        return table.orderBy("position") if SHEET_LABELS[sheet] else table.select(*period.bounds(), "*")
+
+    folder = output_folder(spark, output_dir, report_name(period))
+    written = publish_together(spark, {sheet: build(sheet) for sheet in SHEET_LABELS}, folder, file_format)
+    return reduce(DataFrame.union, (_stackable(sheet, table) for sheet, table in written.items()))
+
+
+def weekly_report_workbook(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start_date: DateLike = DEFAULT_PERIOD.start,
+    end_date: DateLike = DEFAULT_PERIOD.end,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write a period's report as a spreadsheet of four sheets, and return its rows, read back and stacked.
 
-    with new_issue(spark, folder) as draft:
-        tables = run_together(spark, [partial(write, sheet, draft) for sheet in SHEET_LABELS])
-    written = [read_back(table, f"{folder}/{sheet}", file_format) for sheet, table in zip(SHEET_LABELS, tables)]
-    return reduce(DataFrame.union, map(_stackable, SHEET_LABELS, written))
+    The workbook lies in ``<output_dir>/weekly_report_<start>_to_<end>`` and has that folder's name.
+    """
+    return weekly_report_bundle(
+        spark, data_dir, start_date=start_date, end_date=end_date, output_dir=output_dir, file_format="xlsx"
+    )
 
 
 def weekly_report_backfill(
@@ -107,12 +121,13 @@ def _week_around(day: date) -> Period:
 def _stackable(sheet: str, table: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """A report table in the columns that all four have in common, null where it lacks one."""
     label = SHEET_LABELS[sheet]
-    return table.select(
+    lacking = {name: F.lit(None).cast(kind) for name, kind in MEASURE_TYPES.items() if name not in table.columns}
+    return table.withColumns(lacking).select(
         *within,
         F.lit(sheet).alias("sheet"),
         (F.col("position") if label else F.lit(1)).cast("bigint").alias("position"),
         (F.col(label) if label else F.lit(None)).cast("string").alias("label"),
-        *(name if name in table.columns else F.lit(None).cast(kind).alias(name) for name, kind in MEASURE_TYPES.items()),
+        *MEASURE_TYPES,
     )
 
 

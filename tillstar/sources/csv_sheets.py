@@ -19,7 +19,11 @@ from tillstar.sources.tables import Sheets
 
 CSV_GLOB = "*.[cC][sS][vV]{,.gz}"
 
+# No sheet has a row of more bytes than this. Such a record is the rest of a file after an unclosed quote.
+LONGEST_RECORD = 2**26
+
 _SPLIT = ["location", "split"]
+_RECORD = ["location", "source_row_number"]
 _QUOTE_COUNT = """octet_length(value) - octet_length(replace(value, '"'))"""
 
 
@@ -41,7 +45,7 @@ def read_csv_sheets(
 
 
 def numbered_records(lines: DataFrame, location: Column, scratch: Scratch, quotes_span_lines: bool = True) -> DataFrame:
-    """From a text scan, each file's ``record`` texts, null if not UTF-8, with their ``source_row_number`` from 1."""
+    """From a text scan, each file's ``record`` texts, null if damaged, with their ``source_row_number`` from 1."""
     lines = lines.select(
         location.alias("location"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -58,12 +62,21 @@ def numbered_records(lines: DataFrame, location: Column, scratch: Scratch, quote
         }
     )
     spans_lines = F.col("continues") | _odd("quotes")
-    key = ["location", "source_row_number"]
-    pieces = F.sort_array(F.collect_list(F.struct("split", "sequence", "value")))
-    long_records = placed.where(spans_lines).groupBy(*key).agg(F.array_join(pieces["value"], "\n"))
-    records = placed.where(F.col("filled") & ~spans_lines).select(*key, "value").union(long_records)
+    pieces = _joined(placed.where(spans_lines), [*_RECORD, "split"], order="sequence")
+    one_liners = placed.where(F.col("filled") & ~spans_lines).select(*_RECORD, "value")
+    records = one_liners.union(_joined(pieces, _RECORD, order="split"))
     without_line_end = F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)")
-    return records.select(*key, F.when(F.is_valid_utf8("value"), without_line_end).alias("record"))
+    return records.select(*_RECORD, F.when(F.is_valid_utf8("value"), without_line_end).alias("record"))
+
+
+def _joined(lines: DataFrame, key: list[str], order: str) -> DataFrame:
+    """Each key's lines as one ``value``, which is null if it is too long or any of them is null.
+
+    A record is joined within each split first, so no task gathers more of a damaged file than one split.
+    """
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(order, "value")))["value"], "\n")
+    whole = F.every(F.isnotnull("value")) & (F.sum(F.octet_length("value") + 1) <= LONGEST_RECORD)
+    return lines.groupBy(*key).agg(F.when(whole, text).alias("value"))
 
 
 def _with_counts_in_split(lines: DataFrame) -> DataFrame:

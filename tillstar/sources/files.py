@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Files:
@@ -53,3 +55,29 @@ class Files:
 def require_path(spark: SparkSession, path: str) -> None:
     if not Files(spark, path).exists(path):
         raise FileNotFoundError(f"input not found: {path}")
+
+
+def write_contents(rows: DataFrame, folder: str) -> DataFrame:
+    """The rows without their binary ``content``, which is written to ``<folder>/<location>`` as they are computed.
+
+    Executors write each file under a hidden name first, so a task that dies leaves no half file behind.
+    """
+    files = Files(rows.sparkSession, folder)
+    files.make_folder(folder)
+    uri = quote(files.qualified(folder), safe=":/@")
+
+    def write(batches):
+        from uuid import uuid4
+
+        from pyarrow.fs import FileSystem
+
+        system, path = FileSystem.from_uri(uri)
+        unfinished = f"{path}/.{uuid4().hex}"
+        for batch in batches:
+            for location, content in zip(batch["location"].to_pylist(), batch["content"]):
+                with system.open_output_stream(unfinished) as stream:
+                    stream.write(content.as_buffer())
+                system.move(unfinished, f"{path}/{location}")
+            yield batch.drop_columns("content")
+
+    return rows.mapInArrow(write, rows.drop("content").schema)

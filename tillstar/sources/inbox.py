@@ -7,15 +7,13 @@ is made from the folder listing.
 
 from __future__ import annotations
 
-from urllib.parse import quote
-
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.cells import missing_headers
 from tillstar.schema import FIRST_DATA_ROW, ROW_KEY, SHEET_HEADERS, UPLOADS
 from tillstar.session import session_with
-from tillstar.sources.files import Files, require_path
+from tillstar.sources.files import Files, require_path, write_contents
 from tillstar.sources.scratch import Scratch, materialize
 from tillstar.sources.tables import Sheets
 
@@ -87,27 +85,7 @@ def bind_by_header(records: DataFrame, deliveries: DataFrame, scratch: Scratch)
 def unpack_files(packed: DataFrame, inbox_dir: str, suffix: str) -> DataFrame:
     """Write each row's binary ``content`` unchanged as a file in ``inbox_dir``; return the deliveries.
 
-    Files are named by ``upload_id``, since senders' paths collide and may be illegal here. Executors
-    write them, each under a hidden name first, so a task that dies leaves no half file behind.
+    Files are named by ``upload_id``, since senders' paths collide and may be illegal here.
     """
-    files = Files(packed.sparkSession, inbox_dir)
-    files.make_folder(inbox_dir)
-    inbox_uri = quote(files.qualified(inbox_dir), safe=":/@")
-
-    def write_files(batches):
-        from uuid import uuid4
-
-        from pyarrow.fs import FileSystem
-
-        system, folder = FileSystem.from_uri(inbox_uri)
-        unfinished = f"{folder}/.{uuid4().hex}"
-        for batch in batches:
-            for location, content in zip(batch["location"].to_pylist(), batch["content"]):
-                with system.open_output_stream(unfinished) as stream:
-                    stream.write(content.as_buffer())
-                system.move(unfinished, f"{folder}/{location}")
-            yield batch.drop_columns("content")
-
     located = packed.withColumn("location", F.concat(F.col("upload_id").cast("string"), F.lit(suffix)))
-    written = located.select(*DELIVERY, "content").mapInArrow(write_files, located.select(*DELIVERY).schema)
-    return materialize(written)
+    return materialize(write_contents(located.select(*DELIVERY, "content"), inbox_dir))

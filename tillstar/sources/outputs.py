@@ -1,17 +1,20 @@
-"""Publishing finished reports as plain Parquet or CSV folders, for readers outside the warehouse."""
+"""Publishing finished reports as Parquet or CSV folders or as workbooks, for readers outside the warehouse."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.params import ParameterError
+from tillstar.session import run_together
 from tillstar.sources.files import Files
 from tillstar.sources.scratch import Scratch, new_folder
+from tillstar.sources.workbook_reports import read_workbooks, write_workbooks
 
 FORMATS = ("parquet", "csv")
 
@@ -39,8 +42,8 @@ def new_issue(spark: SparkSession, folder: str) -> Iterator[str]:
     A failed run leaves the earlier issue as it was. A successful one does not delete it either, since
     it may have been sent out already, but files it under ``_superseded`` beside the new one.
     """
-    parent, _, name = folder.rpartition("/")
     files = Files(spark, folder)
+    parent, _, name = files.qualified(folder).rpartition("/")
     with Scratch(spark, f"{parent}/_drafts") as drafts:
         draft = drafts.new_path("issue")
         yield draft
@@ -70,3 +73,19 @@ def publish(frame: DataFrame, folder: str, file_format: str = "parquet", partiti
     with new_issue(frame.sparkSession, folder) as draft:
         write_table(frame, draft, file_format, partition_by)
     return read_back(frame, folder, file_format)
+
+
+def publish_together(
+    spark: SparkSession, tables: dict[str, DataFrame], folder: str, file_format: str
+) -> dict[str, DataFrame]:
+    """Write named tables as one issue of ``folder``, and read them back.
+
+    Each table becomes a subfolder or, in the format ``xlsx``, a sheet of a workbook named after the folder.
+    """
+    if file_format == "xlsx":
+        with new_issue(spark, folder) as draft:
+            write_workbooks(tables, draft, name=folder.rpartition("/")[2])
+        return read_workbooks(tables, folder)
+    with new_issue(spark, folder) as draft:
+        run_together(spark, [partial(write_table, tables[name], f"{draft}/{name}", file_format) for name in tables])
+    return {name: read_back(table, f"{folder}/{name}", file_format) for name, table in tables.items()}

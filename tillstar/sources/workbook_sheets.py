@@ -8,10 +8,9 @@ from __future__ import annotations
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.schema import FIRST_DATA_ROW
-from tillstar.sources import xlsx
+from tillstar.sources import xlsx_decoding
 from tillstar.sources.inbox import bind_by_header, inbox_scan, list_deliveries, located_file
 from tillstar.sources.scratch import Scratch
 from tillstar.sources.tables import Sheets
@@ -22,7 +21,7 @@ WORKBOOK_GLOB = "[!~]*.[xX][lL][sS][xXmM]"
 _ROWS_PER_BATCH = 10_000
 
 # The decoder travels with the task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(xlsx)
+cloudpickle.register_pickle_by_value(xlsx_decoding)
 
 
 def read_workbook_sheets(
@@ -50,7 +49,7 @@ def decode_workbooks(files: DataFrame, deliveries: DataFrame, scratch: Scratch)
         def records(location, content):
             expected, header = FIRST_DATA_ROW, []
             try:
-                for number, cells in xlsx.first_sheet(content):
+                for number, cells in xlsx_decoding.sheet_rows(content):
                     if number < FIRST_DATA_ROW:
                         header = [cells.get(column) for column in range(max(cells) + 1)]
                         continue
@@ -58,7 +57,7 @@ def decode_workbooks(files: DataFrame, deliveries: DataFrame, scratch: Scratch)
                         yield location, expected, []
                     yield location, number, [cells.get(column) for column in range(len(header))]
                     expected = number + 1
-            except xlsx.DAMAGED:
+            except xlsx_decoding.DAMAGED:
                 return
             # The header goes out last, so the rows of a file that breaks off halfway bind to nothing.
             yield location, 1, header

@@ -1,4 +1,4 @@
-"""Decoding the first sheet of one ``.xlsx`` file into text. Runs inside tasks, on the standard library."""
+"""Decoding a sheet of one ``.xlsx`` file into text. Runs inside tasks, on the standard library."""
 
 from __future__ import annotations
 
@@ -11,44 +11,44 @@ from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 from zipfile import BadZipFile, ZipFile
 from zlib import error as DeflateError
 
-# What decoding raises when a file is no workbook or is damaged.
-DAMAGED = (BadZipFile, DeflateError, EOFError, ParseError, LookupError, ValueError, NotImplementedError)
+# What decoding raises when a file is no workbook, is damaged or needs a password.
+DAMAGED = (BadZipFile, DeflateError, EOFError, ParseError, LookupError, ValueError, RuntimeError)
 
 # The built-in number formats that show a date, East Asian ones included.
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
+_ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 
-def first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
+def sheet_rows(content: bytes, sheet_index: int = 0) -> Iterator[tuple[int, dict[int, str]]]:
     """Each row that holds a value, as its number and its cell texts by column index.
 
     Numbers keep the digits that were stored, and date cells become ``yyyy-MM-dd HH:mm:ss``.
     """
     with ZipFile(BytesIO(content)) as archive:
         workbook = fromstring(archive.read("xl/workbook.xml"))
-        strings = [_rich_text(item) for item in _optional_part(archive, "xl/sharedStrings.xml")]
+        namespace = workbook.tag.removesuffix("workbook")
+        row_tag, value_tag, inline_tag = (namespace + name for name in ("row", "v", "is"))
+        strings = [_rich_text(item, namespace) for item in _optional_part(archive, "xl/sharedStrings.xml")]
         date_styles = _date_styles(_optional_part(archive, "xl/styles.xml"))
         from_1904 = any(part.get("date1904") in ("1", "true") for part in workbook.findall("{*}workbookPr"))
         day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
         def text_of(cell: Element) -> str | None:
-            kind, value = cell.get("t", "n"), next((part for part in cell if part.tag.endswith(("}v", "}is"))), None)
-            if value is None:
-                return None
-            if kind == "inlineStr":
-                return _rich_text(value)
-            if kind == "s" and value.text:
-                return strings[int(value.text)]
-            if kind == "n" and value.text and int(cell.get("s", 0)) in date_styles:
-                return _date_text(day_zero, value.text)
-            return value.text
+            if not (value := cell.findtext(value_tag)):
+                inline = cell.find(inline_tag)
+                return None if inline is None else _rich_text(inline, namespace)
+            kind = cell.get("t", "n")
+            if kind == "s":
+                return strings[int(value)]
+            return _date_text(day_zero, value) if kind == "n" and int(cell.get("s", 0)) in date_styles else value
 
         number = 0
-        for _, row in iterparse(archive.open(_first_sheet_path(archive, workbook))):
-            if row.tag.endswith("}row"):
+        for _, row in iterparse(archive.open(_sheet_path(archive, workbook, sheet_index))):
+            if row.tag == row_tag:
                 number, column, cells = int(row.get("r", number + 1)), -1, {}
                 for cell in row:
-                    column = _column_index(cell.get("r")) if cell.get("r") else column + 1
+                    column = _column_index(address) if (address := cell.get("r")) else column + 1
                     if (text := text_of(cell)) is not None:
                         cells[column] = text
                 row.clear()
@@ -60,18 +60,19 @@ def _optional_part(archive: ZipFile, name: str) -> Element:
     return fromstring(archive.read(name)) if name in archive.namelist() else Element("absent")
 
 
-def _first_sheet_path(archive: ZipFile, workbook: Element) -> str:
-    sheet = workbook.findall("{*}sheets/{*}sheet")[0]
-    link_id = [value for name, value in sheet.items() if name.endswith("}id")][0]
+def _sheet_path(archive: ZipFile, workbook: Element, sheet_index: int) -> str:
+    sheet = workbook.findall("{*}sheets/{*}sheet")[sheet_index]
+    (link_id,) = (value for name, value in sheet.items() if name.endswith("}id"))
     targets = {link.get("Id"): link.get("Target") for link in fromstring(archive.read("xl/_rels/workbook.xml.rels"))}
     return posixpath.normpath(posixpath.join("/xl", targets[link_id])).lstrip("/")
 
 
-def _rich_text(item: Element) -> str:
+def _rich_text(item: Element, namespace: str) -> str:
     """A string's runs joined, without phonetic hints, and with ``_x000D_`` escapes undone."""
-    runs = (text for part in item if not part.tag.endswith("}rPh") for text in part.iter() if text.tag.endswith("}t"))
-    joined = "".join(run.text or "" for run in runs)
-    return re.sub(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_", lambda found: chr(int(found[1], 16)), joined)
+    text = item.findtext(f"{namespace}t")
+    if text is None:
+        text = "".join(run.findtext(f"{namespace}t", "") for run in item.findall(f"{namespace}r"))
+    return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 
 
 def _date_styles(styles: Element) -> set[int]:

@@ -3,7 +3,9 @@
 from tillstar.ingest.sql import sheet_steps
 from tillstar.reports.sql import MEASURES, REVENUE, SALES, fault_counts, ranking
 
-FINAL_DAILY_SALES = f"SELECT sale_date, {MEASURES}, max(ingested_at) AS last_ingested_at FROM fact_sales_line GROUP BY 1"
+FINAL_DAILY_SALES = f"""
+SELECT sale_date, {MEASURES}, max(ingested_at) AS last_ingested_at FROM fact_sales_line GROUP BY 1
+"""
 
 WEEKLY_SELLER_LEADERS = f"WITH {SALES} SELECT * FROM {ranking('seller_name', weekly=True)} WHERE position <= 10"
 
