@@ -30,7 +30,7 @@ def write_workbook(path: Path, rows: Sequence[Sequence], from_1904: bool = False
             return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
         if isinstance(value, datetime):
             return f'<c r="{address}" s="1"><v>{(value - day_zero) / timedelta(days=1)}</v></c>'
-        return "" if value is None else f'<c r="{address}" s="2"><f>1*{value}</f><v>{value}</v></c>'
+        return "" if value is None else f'<c r="{address}" s="2"><f>1*{value}</f><v>{value:.17g}</v></c>'
 
     def sheet(rows: Sequence[Sequence]) -> str:
         body = ""

@@ -161,5 +161,5 @@ def screen_sheet_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(bands, "product_code")
         .select(*ROW_KEY, "product_code", price, "low_price", "high_price", direction.alias("direction"))
         .where("direction IS NOT NULL")
-        .distinct()
+        .dropDuplicates(ROW_KEY)
     )

@@ -26,16 +26,16 @@ SPIKE_FACTOR = 5
 
 def weekly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's figures as they stood when it was reported, and what late lines added afterwards."""
-    late = F.col("stored_on") >= F.date_add(WEEK, REPORT_DELAY_DAYS)
     return (
         read_lines(spark, data_dir)
         .select("sale_date", "line_total", week_start(), utc_date("ingested_at").alias("stored_on"))
+        .withColumn("late", F.col("stored_on") >= F.date_add(WEEK, REPORT_DELAY_DAYS))
         .groupBy(WEEK)
         .agg(
-            F.count_if(~late).alias("reported_lines"),
-            amount_total("line_total", ~late).alias("reported_revenue"),
-            F.count_if(late).alias("late_lines"),
-            amount_total("line_total", late).alias("late_revenue"),
+            F.count_if(~F.col("late")).alias("reported_lines"),
+            amount_total("line_total", where="NOT late").alias("reported_revenue"),
+            F.count_if("late").alias("late_lines"),
+            amount_total("line_total", where="late").alias("late_revenue"),
             amount_total("line_total").alias("final_revenue"),
             F.max(F.datediff("stored_on", "sale_date")).alias("max_lag_days"),
         )

@@ -21,30 +21,31 @@ WARNING_FAULTS = ("mismatched", "nonpositive_units", "negative_amount")
 
 GAP_TOTAL = "decimal(34,2)"
 _ABOVE_ANY_GAP = Decimal(10) ** 21
+_EXPECTED = "round(unit_price * units, 2)"
 
 
 def expected_total() -> Column:
     """Price times units, rounded to cents, halves away from zero."""
-    return F.round(F.col("unit_price") * F.col("units"), 2).cast("decimal(24,2)")
+    return F.expr(f"CAST({_EXPECTED} AS decimal(24,2))")
 
 
 def total_diff() -> Column:
     """How far the charged total lies above the expected one."""
-    return (F.col("line_total") - expected_total()).cast("decimal(24,2)")
+    return F.expr(f"CAST(line_total - {_EXPECTED} AS decimal(24,2))")
 
 
 def mismatched(tolerance: Tolerance) -> Column:
     # Gaps are whole cents, so cutting the tolerance to cents changes no verdict and always fits a decimal.
     allowed = min(ANY_TOLERANCE.check(tolerance), _ABOVE_ANY_GAP).quantize(Decimal("0.01"), ROUND_FLOOR)
-    return F.abs(total_diff()) > F.lit(allowed)
+    return F.expr(f"abs(line_total - {_EXPECTED}) > {allowed:f}")
 
 
 def fault_flags(tolerance: Tolerance) -> dict[str, Column]:
     """One condition per kind of fault. A line may meet several."""
     return {
         "mismatched": mismatched(tolerance),
-        "nonpositive_units": F.col("units") <= 0,
-        "negative_amount": (F.col("unit_price") < 0) | (F.col("line_total") < 0),
+        "nonpositive_units": F.expr("units <= 0"),
+        "negative_amount": F.expr("unit_price < 0 OR line_total < 0"),
         "missing_shipping": F.isnull("shipping_company_id"),
     }
 

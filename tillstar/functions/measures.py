@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,16 +22,15 @@ def total(value: Column | str, kind: str = TOTAL) -> Column:
     return or_zero(F.sum(value), kind)
 
 
-def amount_total(amount: str, where: Column | None = None) -> Column:
-    """The exact :func:`total` of a ``decimal(12,2)`` column, over the rows ``where`` a condition holds.
+def amount_total(amount: str, where: str = "true") -> Column:
+    """The exact :func:`total` of a ``decimal(12,2)`` column, over the rows ``where`` an SQL condition holds.
 
     Spark keeps a sum of over 18 digits as bytes that it converts for every row. Adding whole cents as
     integers instead halves the time of a grouped report.
     """
-    value = F.col(amount) if where is None else F.when(where, F.col(amount))
-    cents = (value * 100).cast("bigint")
-    high, low = F.sum(F.shiftright(cents, _LOW_BITS)), F.sum(cents.bitwiseAND(2**_LOW_BITS - 1))
-    return or_zero((high.cast("decimal(19,0)") * 2**_LOW_BITS + low) * Decimal("0.01"))
+    cents = f"IF({where}, bigint({amount} * 100), 0)"
+    high, low = f"sum({cents} >> {_LOW_BITS})", f"sum({cents} & {2**_LOW_BITS - 1})"
+    return F.expr(f"CAST(coalesce(CAST({high} AS decimal(19,0)) * {2**_LOW_BITS} + {low}, 0) * 0.01 AS {TOTAL})")
 
 
 def line_measures() -> list[Column]:

@@ -33,7 +33,7 @@ def resent_row_drift(spark: SparkSession, data_dir: str, *, zone: str = "UTC") -
             changed.alias("changed_fields"),
             F.expr("line_total - stored.line_total").cast(TOTAL).alias("total_change"),
         )
-        .distinct()
+        .dropDuplicates(ROW_KEY)
     )
 
 

@@ -53,11 +53,11 @@ def replace_files(warehouse: Warehouse, sheets: Sheets, zone: str = "UTC") -> Da
     """
 
     def reload(change: Change, batch: Batch, latest: DataFrame) -> DataFrame:
-        before = stored_lines_of(change, latest)
+        before = _with_totals(latest, change.read(LINES), "before")
         incoming = _incoming_lines(change, batch, accepted_rows(batch.rows, latest))
-        changed = batch.scratch.keep(_differences(incoming, before, "full"))
+        changed = batch.scratch.keep(_differences(incoming, stored_lines_of(change, latest), "full"))
         change.replace(LINES, _outdated(changed), changed.where("line_id IS NOT NULL").select(*LINES.columns))
-        return _with_totals(_with_totals(latest, before, "before"), stored_lines_of(change, latest), "after")
+        return _with_totals(before, change.read(LINES), "after")
 
     with staged(sheets.without_repeats(), zone) as batch:
         last_arrival = F.max_by("upload_id", F.struct(*ARRIVAL_ORDER)).alias("upload_id")
@@ -89,6 +89,7 @@ def _outdated(differences: DataFrame) -> DataFrame:
 
 
 def _with_totals(files: DataFrame, lines: DataFrame, moment: str) -> DataFrame:
+    """Lines are summed before the files are picked, since a join first would send a whole file to one task."""
     totals = lines.groupBy("source_file").agg(*line_measures())
     return files.join(totals, "source_file", "left").select(
         *files.columns,

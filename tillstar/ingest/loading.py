@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tillstar.functions.measures import total
 from tillstar.ingest import keys
 from tillstar.ingest.batch import Batch, one_per_source_key, staged
-from tillstar.ingest.cleaning import AMOUNT_CELLS, NAME_CELLS, SOUND
-from tillstar.schema import LINES, SOURCE_KEY, Table
+from tillstar.ingest.cleaning import AMOUNT_CELLS, NAME_CELLS, SOUND, accepted_rows
+from tillstar.schema import LINES, ROW_KEY, SOURCE_KEY, Table
 from tillstar.session import run_together
 from tillstar.sources.tables import Sheets, Star
 from tillstar.sources.warehouse import Change, Snapshot, Warehouse
@@ -99,7 +99,8 @@ def load_names(warehouse: Warehouse, batch: Batch) -> None:
 def insert_new_lines(change: Change, batch: Batch) -> ImportReport:
     """The writes of a load. Names are added even for rows whose line turns out to be stored."""
     run_id = uuid4().hex
-    warned = batch.accepted_rows.where("price_warning").select("upload_id", *SOURCE_KEY, "calc", "total").distinct()
+    suspect = batch.rows.where("price_warning").select(*ROW_KEY, "row_condition", "calc", "total").distinct()
+    warned = accepted_rows(suspect, batch.sound_uploads)
 
     def write_names() -> keys.FirstIds:
         reserved = keys.reserve_ids(change, batch.span)

@@ -31,7 +31,7 @@ class _Slices:
         # Range bounds come from a sample, so they are fixed by writing before two branches rely on them.
         self.rows = materialize(ordered.withColumn(_SLICE, F.spark_partition_id()))
         # Adaptive execution merges small slices, so little data ends up as one, with nothing to carry.
-        self.only_one = self.rows.where(F.col(_SLICE) > 0).isEmpty()
+        self.only_one = len(self.rows.inputFiles()) <= 1
         self.piece = [*within, _SLICE]
         self.in_piece = Window.partitionBy(*self.piece).orderBy(*order)
         self.across_pieces = Window.partitionBy(*within).orderBy(_SLICE)

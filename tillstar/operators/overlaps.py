@@ -51,8 +51,9 @@ def _in_order(pairs: DataFrame) -> DataFrame:
 
 
 def _pairs_of_ordinary_items(members: DataFrame) -> DataFrame:
+    # Grouping by the bare item would tie this step to the join before it, whose hot item could then not be split.
     return (
-        members.groupBy("item")
+        members.groupBy(F.struct("item"))
         .agg(F.sort_array(F.collect_list("owner")).alias("owners"))
         .where(F.size("owners") > 1)
         .select("owners", F.posexplode("owners").alias("place", "owner_b"))

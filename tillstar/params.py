@@ -30,7 +30,7 @@ def parse_date(value: DateLike) -> date:
 
 def date_literal(day: date) -> Column:
     """A date as a column. Going through text keeps years before 1582 on the ISO calendar."""
-    return F.lit(day.isoformat()).cast("date")
+    return F.expr(f"DATE '{day}'")
 
 
 @dataclass(frozen=True)

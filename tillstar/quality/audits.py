@@ -71,18 +71,17 @@ def report_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(star.sellers.selectExpr("seller_id", "true AS seller_known"), "seller_id", "left")
         .join(star.products.selectExpr("product_id", "true AS product_known"), "product_id", "left")
     )
-    unknown = F.col("shipping_company") == UNKNOWN_COMPANY
     covered = {
-        "summary_revenue": F.lit(True),
-        "seller_revenue": F.col("seller_known"),
-        "product_revenue": F.col("product_known"),
-        "named_shipping_revenue": ~unknown,
-        "unknown_shipping_revenue": unknown,
+        "summary_revenue": "true",
+        "seller_revenue": "seller_known",
+        "product_revenue": "product_known",
+        "named_shipping_revenue": f"shipping_company != '{UNKNOWN_COMPANY}'",
+        "unknown_shipping_revenue": f"shipping_company = '{UNKNOWN_COMPANY}'",
     }
     return (
         lines.groupBy(week_start())
         .agg(
-            *(amount_total("line_total", counts).alias(name) for name, counts in covered.items()),
+            *(amount_total("line_total", where).alias(name) for name, where in covered.items()),
             F.count_if(F.isnull("seller_known") | F.isnull("product_known")).alias("lost_lines"),
         )
         .withColumn("tied", F.col("lost_lines") == 0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +65,8 @@ def write_contents(rows: DataFrame, folder: str) -> DataFrame:
     """
     files = Files(rows.sparkSession, folder)
     files.make_folder(folder)
-    uri = quote(files.qualified(folder), safe=":/@")
+    # Arrow knows Hadoop's s3a scheme as s3.
+    uri = re.sub("^s3a:", "s3:", quote(files.qualified(folder), safe=":/@"))
 
     def write(batches):
         from uuid import uuid4

@@ -62,7 +62,7 @@ def read_parquet_sheets(
 
     location = located_file(spark, input_path).alias("location")
     listing = inbox_reader(spark, input_path, PARQUET_GLOB).format("binaryFile").load(input_path)
-    headers = listing.select(location, F.col("_metadata.file_path").alias("uri")).mapInArrow(
+    headers = listing.select(location, F.regexp_replace("_metadata.file_path", "^s3a:", "s3:").alias("uri")).mapInArrow(
         read_footers, "location string, names array<string>"
     )
     reader = inbox_reader(spark, input_path, PARQUET_GLOB)

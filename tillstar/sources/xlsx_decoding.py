@@ -23,7 +23,7 @@ _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 def sheet_rows(content: bytes, sheet_index: int = 0) -> Iterator[tuple[int, dict[int, str]]]:
     """Each row that holds a value, as its number and its cell texts by column index.
 
-    Numbers keep the digits that were stored, and date cells become ``yyyy-MM-dd HH:mm:ss``.
+    Numbers have the digits that were typed, and date cells become ``yyyy-MM-dd HH:mm:ss``.
     """
     with ZipFile(BytesIO(content)) as archive:
         workbook = fromstring(archive.read("xl/workbook.xml"))
@@ -41,7 +41,12 @@ def sheet_rows(content: bytes, sheet_index: int = 0) -> Iterator[tuple[int, dict
             kind = cell.get("t", "n")
             if kind == "s":
                 return strings[int(value)]
-            return _date_text(day_zero, value) if kind == "n" and int(cell.get("s", 0)) in date_styles else value
+            if kind != "n":
+                return value
+            if int(cell.get("s", 0)) in date_styles:
+                return _date_text(day_zero, value)
+            # Spreadsheets keep 15 digits but store 17, so a typed 2.675 is stored as 2.6749999999999998.
+            return f"{float(value):.15g}" if len(value) > 17 and "." in value else value
 
         number = 0
         for _, row in iterparse(archive.open(_sheet_path(archive, workbook, sheet_index))):
