@@ -73,7 +73,7 @@ def scratch(spark) -> Iterator[Scratch]:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "ware house+1"))
 
 
 @pytest.fixture(scope="session")

@@ -11,12 +11,14 @@ from tillstar.ingest import keys
 from tillstar.ingest.corrections import merge_latest, replace_files
 from tillstar.ingest.loading import load_sheets, named_lines
 from tillstar.ingest.quarantine import QUARANTINE, load_with_quarantine
+from tillstar.ingest.stored import FILE_INDEX, refresh_file_index, stored_lines_of
+from tillstar.maintenance.setup import compact, create_star
 from tillstar.plans.imports import dimension_upsert, import_and_reissue_reports
 from tillstar.plans.sql import DIMENSION_MEMBERS
 from tillstar.quality.audits import check_integrity
 from tillstar.reports.reissue import start_tracking
 from tillstar.schema import LINES, PRODUCTS, STAR_TABLES
-from tillstar.sources.tables import Sheets, Star, read_sheets, working_copy
+from tillstar.sources.tables import Sheets, Star, read_sheets, read_star, working_copy
 
 # Product 9 is in no dimension.
 STORED = [line(), line(price=20), line(product=9)]
@@ -129,6 +131,24 @@ def test_ids_of_an_undone_load_are_not_used_again(star, sheets):
     assert min(listed(load_sheets(star, sheets).lines, "line_id")) > max(first_ids)
 
 
+def test_file_index_narrows_the_search_and_may_be_behind(spark, warehouse, waiting, sheets):
+    def search(name):
+        found = stored_lines_of(warehouse.snapshot(), spark.createDataFrame([(name,)], "source_file string"))
+        return found.count(), len(found.inputFiles())
+
+    create_star(warehouse, read_star(spark, waiting))
+    refresh_file_index(warehouse)
+    assert (search("stored.xlsx"), search("new.xlsx")) == ((3, 1), (0, 0))
+
+    assert listed(load_sheets(warehouse, sheets).totals, "inserted", "skipped") == [(2, 3)]
+    assert (search("stored.xlsx"), search("new.xlsx")) == ((3, 3), (2, 2))
+
+    compact(warehouse, LINES, max_paths=1)
+    refresh_file_index(warehouse)
+    assert (search("stored.xlsx"), search("new.xlsx")) == ((3, 1), (2, 2))
+    assert warehouse.snapshot().read(FILE_INDEX).count() == 3
+
+
 def test_sheet_zone_decides_the_sale_date(star, sheets):
     lines = load_sheets(star, sheets, "Asia/Tokyo").lines
     assert keyed(lines, "source_row_number", "sale_date") == {2: date(2025, 6, 2), 3: date(2025, 6, 30)}

@@ -93,9 +93,9 @@ def test_rest_of_a_file_after_an_unclosed_quote_is_not_gathered(read, inbox, con
 
 
 def test_single_file_can_be_read(read, inbox):
-    for name in ("a.csv", "b.csv"):
+    for name in ("a.csv", "[a].csv"):
         (inbox / name).write_text(f"{HEADER_LINE}\n{SALE_LINE}")
-    assert rows_of(read("csv", inbox / "b.csv")) == [("b.csv", 2, *SALE)]
+    assert rows_of(read("csv", inbox / "[a].csv")) == [("[a].csv", 2, *SALE)]
 
 
 @pytest.mark.parametrize("file_format", READERS)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.ingest.corrections import merge_latest, replace_files
 from tillstar.ingest.quarantine import load_with_quarantine
+from tillstar.ingest.stored import refresh_file_index
 from tillstar.maintenance.setup import compact, create_star, reset_star
 from tillstar.params import ParameterError
 from tillstar.plans.folders import READERS, import_folder, opened_inbox
@@ -159,10 +160,11 @@ def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the small files that many loads leave."""
+    """Merge the small files that many loads leave, and index them so that later loads read less."""
     warehouse = _existing_warehouse(spark, options)
     for table in STAR_TABLES:
         compact(warehouse, table)
+    refresh_file_index(warehouse)
 
 
 def _history(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -9,7 +9,7 @@ from tillstar.functions.conditions import names_where
 from tillstar.functions.measures import or_zero
 from tillstar.ingest import cleaning
 from tillstar.ingest.batch import ARRIVAL_ORDER, stage
-from tillstar.ingest.loading import stored_lines_of
+from tillstar.ingest.stored import stored_lines_of
 from tillstar.schema import ROW_KEY, SOURCE_KEY, STAR_TABLES, TOTAL
 from tillstar.sources.scratch import current_scratch
 from tillstar.sources.tables import Star, open_folder, read_sheets

@@ -9,7 +9,7 @@ from tillstar.functions.measures import line_measures, or_zero
 from tillstar.ingest import keys
 from tillstar.ingest.batch import ARRIVAL_ORDER, Batch, one_per_source_key, staged
 from tillstar.ingest.cleaning import accepted_rows
-from tillstar.ingest.loading import stored_lines_of
+from tillstar.ingest.stored import stored_lines_of
 from tillstar.schema import LINES, SOURCE_KEY
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import Sheets

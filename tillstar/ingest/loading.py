@@ -13,6 +13,7 @@ from tillstar.functions.measures import total
 from tillstar.ingest import keys
 from tillstar.ingest.batch import Batch, one_per_source_key, staged
 from tillstar.ingest.cleaning import AMOUNT_CELLS, NAME_CELLS, SOUND, accepted_rows
+from tillstar.ingest.stored import stored_lines_of
 from tillstar.schema import LINES, ROW_KEY, SOURCE_KEY, Table
 from tillstar.session import run_together
 from tillstar.sources.tables import Sheets, Star
@@ -125,15 +126,6 @@ def insert_new_lines(change: Change, batch: Batch) -> ImportReport:
     return ImportReport(lines, logged, warnings)
 
 
-def stored_lines_of(snapshot: Snapshot, uploads: DataFrame) -> DataFrame:
-    """The stored lines under the file names of ``uploads``.
-
-    A load is normally tiny next to the history. Then Spark broadcasts the file names, and the fact
-    table is narrowed where it is read instead of being shuffled.
-    """
-    return snapshot.read(LINES).join(uploads.select("source_file"), "source_file", "left_semi")
-
-
 def fresh_rows(snapshot: Snapshot, batch: Batch) -> DataFrame:
     """The accepted rows that become lines: the first for each source key that is not stored."""
     stored = stored_lines_of(snapshot, batch.sound_uploads)

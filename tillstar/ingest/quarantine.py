@@ -11,7 +11,8 @@ from tillstar.functions.conditions import first_name_where
 from tillstar.ingest.batch import Batch, staged
 from tillstar.ingest.cleaning import BAD_HEADER, GOOD, NO_UPLOAD, SOUND
 from tillstar.ingest.keys import next_line_id
-from tillstar.ingest.loading import insert_new_lines, stored_lines_of
+from tillstar.ingest.loading import insert_new_lines
+from tillstar.ingest.stored import stored_lines_of
 from tillstar.schema import ROW_KEY, SHEET_ROWS, SOURCE_KEY, Table
 from tillstar.session import run_together
 from tillstar.sources.scratch import materialize

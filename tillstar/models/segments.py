@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.session import run_together
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import read_lines
 
 SEGMENTS = 5
 FEATURES = ["log_lines", "log_units", "log_price"]
 
+# One start can end in a poor local optimum, so several run side by side and the tightest wins.
+SEEDS = (1, 2, 3)
+
 # A spread below this is the rounding noise of averaging equal logarithms.
 _CONSTANT = 1e-12
 
 
-def segment_sellers(lines: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
+def segment_sellers(lines: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """K-means over the sellers' standardised activity, typical quantity and price level."""
     sellers = materialize(
         lines.where("units > 0 AND unit_price > 0")
@@ -33,8 +39,12 @@ def segment_sellers(lines: DataFrame, segments: int = SEGMENTS, seed: int = 1) -
         return sellers.withColumn("segment", F.lit(0))
 
     points = sellers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=50, tol=0.02).fit(points)
-    return model.transform(points).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=50, tol=0.02).fit(points)
+
+    models = run_together(lines.sparkSession, [partial(fit, seed) for seed in SEEDS])
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 
 def seller_segments(spark: SparkSession, data_dir: str, *, segments: int = SEGMENTS) -> DataFrame:

@@ -71,9 +71,9 @@ def import_csv_folder(
 
 def csv_row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the delivered CSV files and read them into one raw table, each row with its file and number."""
-    scratch = current_scratch(spark)
-    inbox = scratch.new_path("inbox")
-    uploads, rows = read_csv_sheets(spark, inbox, scratch, _unpack_csv_files(spark, data_dir, inbox))
+    with Scratch(spark) as scratch:
+        inbox = scratch.new_path("inbox")
+        uploads, rows = read_csv_sheets(spark, inbox, current_scratch(spark), _unpack_csv_files(spark, data_dir, inbox))
     return rows.join(uploads, "upload_id").select(
         F.col("upload_id").alias("file_id"),
         file_name("source_path").alias("source_file"),

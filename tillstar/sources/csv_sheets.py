@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.csv_text import record_cells
-from tillstar.sources.inbox import bind_by_header, inbox_scan, list_deliveries, located_file
+from tillstar.sources.inbox import bind_by_header, for_small_files, list_deliveries, located_file, read_inbox
 from tillstar.sources.scratch import Scratch
 from tillstar.sources.tables import Sheets
 
@@ -37,7 +37,7 @@ def read_csv_sheets(
     cannot be told from its neighbours, so it reads as a blank row, which gets its file refused. So
     does one that is not UTF-8, whose names would be stored garbled.
     """
-    lines = inbox_scan(spark, input_path, CSV_GLOB, "text")
+    lines = read_inbox(for_small_files(spark), input_path, CSV_GLOB, "text", lineSep="\n")
     records = numbered_records(lines, located_file(spark, input_path), scratch)
     deliveries = list_deliveries(spark, input_path, CSV_GLOB) if deliveries is None else deliveries
 

@@ -58,6 +58,11 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"input not found: {path}")
 
 
+def without_wildcards(path: str) -> str:
+    """The pattern that matches only this path. Spark's readers take ``Sales [Jan].xlsx`` for a pattern."""
+    return re.sub(r"[][{}*?]", r"\\\g<0>", path)
+
+
 def write_contents(rows: DataFrame, folder: str) -> DataFrame:
     """The rows without their binary ``content``, which is written to ``<folder>/<location>`` as they are computed.
 

@@ -7,32 +7,32 @@ is made from the folder listing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.cells import missing_headers
 from tillstar.schema import FIRST_DATA_ROW, ROW_KEY, SHEET_HEADERS, UPLOADS
 from tillstar.session import session_with
-from tillstar.sources.files import Files, require_path, write_contents
+from tillstar.sources.files import Files, require_path, without_wildcards, write_contents
 from tillstar.sources.scratch import Scratch, materialize
 from tillstar.sources.tables import Sheets
 
 DELIVERY = ["location", "upload_id", "source_path", "received_at"]
 
 
-def inbox_reader(spark: SparkSession, input_path: str, glob: str) -> DataFrameReader:
-    """A reader for the matching files at any depth. A missing inbox is an error, an empty one is not."""
+def read_inbox(spark: SparkSession, input_path: str, glob: str, file_format: str, **options: object) -> DataFrame:
+    """A scan of the files that match ``glob`` at any depth. A missing inbox is an error, an empty one is not."""
     require_path(spark, input_path)
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=glob)
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=glob)
+    return reader.load(without_wildcards(input_path), file_format, **options)
 
 
-def inbox_scan(spark: SparkSession, input_path: str, glob: str, file_format: str) -> DataFrame:
-    """The contents of the matching files, many small files to a task. Write the result before joining it.
+def for_small_files(spark: SparkSession) -> SparkSession:
+    """A session for reading an inbox's contents. Write what it reads before joining it with other frames.
 
-    Spark's default packs 32 files into a task at most, and most sheets have only a few kilobytes.
+    By default Spark packs at most 32 files into a task, and most sheets have only a few kilobytes.
     """
-    packing = session_with(spark, {"spark.sql.files.openCostInBytes": "64k"})
-    return inbox_reader(packing, input_path, glob).load(input_path, file_format, lineSep="\n")
+    return session_with(spark, {"spark.sql.files.openCostInBytes": "64k"})
 
 
 def located_file(spark: SparkSession, input_path: str) -> Column:
@@ -44,8 +44,7 @@ def located_file(spark: SparkSession, input_path: str) -> Column:
 
 def list_deliveries(spark: SparkSession, input_path: str, glob: str) -> DataFrame:
     """Deliveries from the listing alone."""
-    listing = inbox_reader(spark, input_path, glob).format("binaryFile").load(input_path)
-    return with_delivery(listing, input_path).select(*DELIVERY)
+    return with_delivery(read_inbox(spark, input_path, glob, "binaryFile"), input_path).select(*DELIVERY)
 
 
 def with_delivery(files: DataFrame, input_path: str) -> DataFrame:

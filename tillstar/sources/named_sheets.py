@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import utc_text
 from tillstar.schema import FIRST_DATA_ROW, SHEET_HEADERS
 from tillstar.sources.csv_sheets import numbered_records
-from tillstar.sources.inbox import bind_by_header, inbox_reader, inbox_scan, list_deliveries, located_file
+from tillstar.sources.inbox import bind_by_header, for_small_files, list_deliveries, located_file, read_inbox
 from tillstar.sources.scratch import Scratch
 from tillstar.sources.tables import Sheets
 
@@ -27,7 +27,7 @@ def read_json_sheets(
 
     A line that is no JSON object reads as a blank row, which gets its file refused.
     """
-    lines = inbox_scan(spark, input_path, JSON_GLOB, "text")
+    lines = read_inbox(for_small_files(spark), input_path, JSON_GLOB, "text", lineSep="\n")
     objects = scratch.keep(
         numbered_records(lines, located_file(spark, input_path), scratch, quotes_span_lines=False).selectExpr(
             "location",
@@ -61,12 +61,13 @@ def read_parquet_sheets(
             yield pa.record_batch({"location": batch["location"], "names": pa.array(names, pa.list_(pa.string()))})
 
     location = located_file(spark, input_path).alias("location")
-    listing = inbox_reader(spark, input_path, PARQUET_GLOB).format("binaryFile").load(input_path)
+    listing = read_inbox(spark, input_path, PARQUET_GLOB, "binaryFile")
     headers = listing.select(location, F.regexp_replace("_metadata.file_path", "^s3a:", "s3:").alias("uri")).mapInArrow(
         read_footers, "location string, names array<string>"
     )
-    reader = inbox_reader(spark, input_path, PARQUET_GLOB)
-    table = (reader.schema("Time string") if listing.isEmpty() else reader).parquet(input_path, mergeSchema=True)
+    # Without any file there is no schema to infer.
+    schema = "Time string" if listing.isEmpty() else None
+    table = read_inbox(spark, input_path, PARQUET_GLOB, "parquet", schema=schema, mergeSchema=True)
     kinds = dict(table.dtypes)
 
     def as_text(header: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.schema import FIRST_DATA_ROW
 from tillstar.sources import xlsx_decoding
-from tillstar.sources.inbox import bind_by_header, inbox_scan, list_deliveries, located_file
+from tillstar.sources.inbox import bind_by_header, for_small_files, list_deliveries, located_file, read_inbox
 from tillstar.sources.scratch import Scratch
 from tillstar.sources.tables import Sheets
 
@@ -28,7 +28,7 @@ def read_workbook_sheets(
     spark: SparkSession, input_path: str, scratch: Scratch, deliveries: DataFrame | None = None
 ) -> Sheets:
     """The workbooks under ``input_path`` as sheets; see :func:`decode_workbooks`."""
-    files = inbox_scan(spark, input_path, WORKBOOK_GLOB, "binaryFile")
+    files = read_inbox(for_small_files(spark), input_path, WORKBOOK_GLOB, "binaryFile")
     deliveries = list_deliveries(spark, input_path, WORKBOOK_GLOB) if deliveries is None else deliveries
     return decode_workbooks(files.withColumn("location", located_file(spark, input_path)), deliveries, scratch)
 

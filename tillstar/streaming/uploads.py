@@ -13,7 +13,7 @@ from tillstar.ingest import cleaning
 from tillstar.ingest.batch import staged
 from tillstar.ingest.loading import insert_new_lines, named_lines
 from tillstar.schema import LINES, SHEET_ROWS, UPLOADS, Table
-from tillstar.sources.files import require_path
+from tillstar.sources.files import require_path, without_wildcards
 from tillstar.sources.inbox import DELIVERY, with_delivery
 from tillstar.sources.scratch import current_scratch
 from tillstar.sources.tables import Sheets, open_warehouse, read_sheets, read_table, working_copy
@@ -55,7 +55,7 @@ def keep_importing_workbooks(inbox_dir: str, warehouse: Warehouse, zone: str = "
     """Run the standard load on the workbooks that appear below a folder. Each path is read only once."""
     require_path(warehouse.spark, inbox_dir)
     files = warehouse.spark.readStream.load(
-        inbox_dir,
+        without_wildcards(inbox_dir),
         "binaryFile",
         "path string, modificationTime timestamp, length bigint, content binary",
         recursiveFileLookup=True,
