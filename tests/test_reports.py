@@ -172,7 +172,8 @@ def test_audit_finds_what_storage_does_not_prevent(spark, tmp_path):
     }
 
 
-def test_row_gaps_run_across_blocks(spark, tmp_path):
-    lines = read_lines(spark, write_star(tmp_path, [line(source_row_number=number) for number in (0, 3, 4, 6, 17, 19)]))
-    gaps = listed(find_row_gaps(lines, block_size=4), "first_missing", "last_missing")
-    assert sorted(gaps) == [(2, 2), (5, 5), (7, 16), (18, 18)]
+def test_row_gaps_run_across_blocks_and_tasks(spark, as_if_large, tmp_path):
+    numbers = [0, 3, 4, 6, 17, 19, 63, *range(64, 192), 193, 900, 2**31 - 1]
+    lines = read_lines(spark, write_star(tmp_path, [line(source_row_number=number) for number in numbers]))
+    gaps = listed(find_row_gaps(lines), "first_missing", "last_missing")
+    assert sorted(gaps) == [(2, 2), (5, 5), (7, 16), (18, 18), (20, 62), (192, 192), (194, 899), (901, 2**31 - 2)]

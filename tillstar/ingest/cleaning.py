@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import cells
+from tillstar.functions.bitmaps import bits_of, block_of
 from tillstar.functions.conditions import fenced, first_name_where
 from tillstar.functions.dates import to_instant
 from tillstar.operators.joins import join_per_key
@@ -108,14 +109,13 @@ def has_condition(*conditions: str) -> Column:
 def count_rows_per_block(cleaned: DataFrame, counts: dict[str, Column], first_rows: dict[str, Column]) -> DataFrame:
     """Per upload and ``block`` of 64 row numbers, count distinct rows and find lowest row numbers.
 
-    Both arguments map a result column to the condition on its rows. A row sets its own bit of a number,
-    and setting it twice changes nothing. So repeats count once although no row is shuffled, and a
-    stream's state is one bit per row.
+    Both arguments map a result column to the condition on its rows. Rows are counted as bits, so
+    repeats count once although no row is shuffled.
     """
-    number, bit = F.col("source_row_number"), F.expr("shiftleft(1L, source_row_number & 63)")
-    return cleaned.groupBy("upload_id", F.shiftright(number, 6).alias("block")).agg(
-        *(F.bit_count(F.bit_or(F.when(holds, bit).otherwise(0))).alias(name) for name, holds in counts.items()),
-        *(F.min(F.when(holds, number)).alias(name) for name, holds in first_rows.items()),
+    number = "source_row_number"
+    return cleaned.groupBy("upload_id", block_of(number)).agg(
+        *(F.bit_count(bits_of(number, holds)).alias(name) for name, holds in counts.items()),
+        *(F.min(F.when(holds, F.col(number))).alias(name) for name, holds in first_rows.items()),
     )
 
 

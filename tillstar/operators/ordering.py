@@ -21,6 +21,7 @@ from tillstar.sources.scratch import materialize
 Order = Sequence[Column | str]
 
 _SLICE = "_slice"
+_PLACE = "_place"
 
 
 class _Slices:
@@ -28,13 +29,13 @@ class _Slices:
 
     def __init__(self, frame: DataFrame, order: Order, within: Sequence[str]):
         ordered = frame.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
+        numbered = ordered.withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
         # Range bounds come from a sample, so they are fixed by writing before two branches rely on them.
-        self.rows = materialize(ordered.withColumn(_SLICE, F.spark_partition_id()))
+        self.rows = materialize(numbered)
         # Adaptive execution merges small slices, so little data ends up as one, with nothing to carry.
         self.only_one = len(self.rows.inputFiles()) <= 1
         self.piece = [*within, _SLICE]
-        self.in_piece = Window.partitionBy(*self.piece).orderBy(*order)
-        self.across_pieces = Window.partitionBy(*within).orderBy(_SLICE)
+        self.in_piece = Window.partitionBy(*self.piece).orderBy(_PLACE)
 
     def one_per_task(self) -> DataFrame:
         """The rows, placed for ``in_piece``. Left to hashing, some tasks would get several slices and others none."""
@@ -51,7 +52,7 @@ def with_running_totals(
     so_far = slices.in_piece.rowsBetween(Window.unboundedPreceding, 0)
     rows = slices.one_per_task().withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
     if not slices.only_one:
-        earlier = slices.across_pieces.rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy(*within).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         carried = (
             slices.rows.groupBy(*slices.piece)
             .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
@@ -69,18 +70,16 @@ def with_position(frame: DataFrame, order: Order, within: Sequence[str] = ()) ->
     return with_running_totals(frame, order, {"position": F.lit(1)}, within)
 
 
-def with_previous(frame: DataFrame, order: Sequence[str], columns: Sequence[str], within: Sequence[str]) -> DataFrame:
+def with_previous(frame: DataFrame, order: Order, columns: Sequence[str], within: Sequence[str]) -> DataFrame:
     """Add ``previous``, a struct of ``columns`` from the row before; null on a group's first row."""
     slices = _Slices(frame, order, within)
     value = F.struct(*columns)
     rows = slices.one_per_task().withColumn("previous", F.lag(value).over(slices.in_piece))
     if not slices.only_one:
-        carried = (
-            slices.rows.groupBy(*slices.piece)
-            .agg(F.max_by(value, F.struct(*order)).alias("_last"))
-            .select(*slices.piece, F.lag("_last").over(slices.across_pieces).alias("_carried"))
-            .where(F.isnotnull("_carried"))
-        )
+        ends = slices.rows.groupBy(_SLICE).agg(F.max(_PLACE).alias(_PLACE))
+        next_slice = F.lead(_SLICE).over(Window.orderBy(_SLICE)).alias(_SLICE)
+        last_rows = slices.rows.join(F.broadcast(ends), _PLACE, "left_semi")
+        carried = last_rows.select(*within, next_slice, value.alias("_carried"))
         rows = rows.join(F.broadcast(carried), slices.piece, "left").withColumn(
             "previous", F.coalesce("previous", "_carried")
         )

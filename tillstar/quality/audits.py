@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.bitmaps import bits_of, block_of, numbers_in
 from tillstar.functions.dates import utc_date, week_start
 from tillstar.functions.measures import amount_total, total
-from tillstar.operators.ordering import with_running_totals
+from tillstar.operators.ordering import with_previous, with_running_totals
 from tillstar.params import ParameterError
 from tillstar.reports.rankings import UNKNOWN_COMPANY, with_shipping_label
 from tillstar.schema import DIMENSIONS, FIRST_DATA_ROW, SOURCE_KEY, TOTAL
+from tillstar.session import run_together
+from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import Star, read_lines, read_star
 
-# Row numbers of a file are searched for gaps in blocks of this many, which bounds every group.
-ROW_BLOCK = 65_536
-
 
 def check_integrity(star: Star) -> DataFrame:
     """The number of ``violations`` of each key, link and value rule that file storage does not enforce."""
@@ -29,8 +29,8 @@ def check_integrity(star: Star) -> DataFrame:
             negative_line_total=F.count_if(F.col("line_total") < 0),
             wrong_sale_date=F.count_if(~F.col("sale_date").eqNullSafe(utc_date("sale_time"))),
         ),
-        _repeats(star.lines, ["line_id"], "duplicate_line_id"),
-        _repeats(star.lines, SOURCE_KEY, "duplicate_source_key"),
+        _repeated_numbers(star.lines, ["line_id"], "duplicate_line_id"),
+        _repeated_numbers(star.lines, SOURCE_KEY, "duplicate_source_key"),
     ]
     for dimension, members in zip(DIMENSIONS, star.dimensions):
         used = star.lines.where(F.isnotnull(dimension.id_column)).groupBy(dimension.id_column).count()
@@ -55,6 +55,13 @@ def _repeats(rows: DataFrame, key: list[str], check: str) -> DataFrame:
     return _findings(rows.groupBy(*key).count(), **{check: total(F.col("count") - 1, "bigint")})
 
 
+def _repeated_numbers(rows: DataFrame, key: list[str], check: str) -> DataFrame:
+    """:func:`_repeats` with a far smaller shuffle, for a key that ends in a running number."""
+    *others, number = key
+    blocks = rows.groupBy(*others, block_of(number)).agg((F.count("*") - F.bit_count(bits_of(number))).alias("surplus"))
+    return _findings(blocks, **{check: total("surplus", "bigint")})
+
+
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each of the star's twelve rules, with its violations. Nothing is taken on trust."""
     return check_integrity(read_star(spark, data_dir))
@@ -66,15 +73,23 @@ def report_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
     The rankings omit lines whose seller or product is unmatched; ``lost_lines`` counts those once each.
     """
     star = read_star(spark, data_dir)
+
+    def unmatched(id_column: str, members: DataFrame) -> DataFrame:
+        return materialize(star.lines.select(id_column).distinct().join(members, id_column, "left_anti"))
+
+    # The unmatched ids are normally few enough to broadcast, even where their dimension is not.
+    sellers, products = run_together(
+        spark, [partial(unmatched, "seller_id", star.sellers), partial(unmatched, "product_id", star.products)]
+    )
     lines = (
         with_shipping_label(star.lines, star.companies)
-        .join(star.sellers.selectExpr("seller_id", "true AS seller_known"), "seller_id", "left")
-        .join(star.products.selectExpr("product_id", "true AS product_known"), "product_id", "left")
+        .join(sellers.withColumn("seller_lost", F.lit(True)), "seller_id", "left")
+        .join(products.withColumn("product_lost", F.lit(True)), "product_id", "left")
     )
     covered = {
         "summary_revenue": "true",
-        "seller_revenue": "seller_known",
-        "product_revenue": "product_known",
+        "seller_revenue": "seller_lost IS NULL",
+        "product_revenue": "product_lost IS NULL",
         "named_shipping_revenue": f"shipping_company != '{UNKNOWN_COMPANY}'",
         "unknown_shipping_revenue": f"shipping_company = '{UNKNOWN_COMPANY}'",
     }
@@ -82,29 +97,30 @@ def report_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
         lines.groupBy(week_start())
         .agg(
             *(amount_total("line_total", where).alias(name) for name, where in covered.items()),
-            F.count_if(F.isnull("seller_known") | F.isnull("product_known")).alias("lost_lines"),
+            F.count_if(F.expr("seller_lost OR product_lost")).alias("lost_lines"),
         )
         .withColumn("tied", F.col("lost_lines") == 0)
     )
 
 
-def find_row_gaps(lines: DataFrame, block_size: int = ROW_BLOCK) -> DataFrame:
+def find_row_gaps(lines: DataFrame) -> DataFrame:
     """The unbroken runs of row numbers that each file lacks between 2 and its highest stored one.
 
-    Gaps inside a block of row numbers come from that block alone, and gaps between blocks from
-    their ends, so a file with a large share of all lines is never sorted in one task.
+    Only blocks of row numbers are shuffled and ordered. Each learns where the block before it ended.
     """
     number = "source_row_number"
-    blocks = lines.where(F.col(number) >= FIRST_DATA_ROW).groupBy("source_file", F.expr(f"{number} DIV {block_size}"))
-    inside = blocks.agg(F.sort_array(F.collect_set(number)).alias("numbers")).selectExpr(
-        "source_file", "inline(arrays_zip(numbers, slice(numbers, 2, size(numbers)))) AS (before, after)"
-    )
-    previous_end = F.lag("last", default=FIRST_DATA_ROW - 1).over(Window.partitionBy("source_file").orderBy("after"))
-    between = blocks.agg(F.min(number).alias("after"), F.max(number).alias("last")).select(
-        "source_file", previous_end.alias("before"), "after"
+    blocks = (
+        lines.where(F.col(number) >= FIRST_DATA_ROW)
+        .groupBy("source_file", block_of(number))
+        .agg(bits_of(number).alias("bits"), F.max(number).alias("last"))
     )
+    earlier = F.array_prepend("numbers", F.col("reached"))
     return (
-        inside.union(between)
+        with_previous(blocks, ["block"], ["last"], within=["source_file"])
+        .withColumn("reached", F.coalesce("previous.last", F.lit(FIRST_DATA_ROW - 1)))
+        .where("last - reached > bit_count(bits)")
+        .withColumn("numbers", numbers_in("bits"))
+        .select("source_file", F.inline(F.arrays_zip(earlier, "numbers")).alias("before", "after"))
         .where("after - before > 1")
         .selectExpr(
             "source_file",

@@ -92,7 +92,11 @@ class Snapshot:
         return self.scan(table, paths).agg(F.max(table.dated_by)).first()[0]
 
     def scan(self, table: Table, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+        return self._scan(table.ddl, paths)
+
+    def _scan(self, ddl: str, paths: list[str]) -> DataFrame:
+        # The limit tells the optimizer that the table is empty, so it drops the joins with it.
+        return self.spark.read.schema(ddl).parquet(*paths) if paths else self.spark.createDataFrame([], ddl).limit(0)
 
     def sql(self, query: str, **parameters: object) -> DataFrame:
         """Run Spark SQL in which ``{name}`` is a stored table or view and ``:name`` a parameter."""
@@ -100,7 +104,7 @@ class Snapshot:
         frames = {name: self.sql(text) for name, text in manifest.views.items() if f"{{{name}}}" in query}
         for name, ddl in manifest.schemas.items():
             if f"{{{name}}}" in query:
-                frames[name] = self.spark.read.schema(ddl).parquet(*manifest.paths[name])
+                frames[name] = self._scan(ddl, manifest.paths[name])
         return self.spark.sql(query, args=parameters, **frames)
 
     def register_views(self) -> None:
@@ -182,7 +186,7 @@ class Change(Snapshot):
     def _files_holding(self, table: Table, keys: DataFrame) -> list[str]:
         paths = self.paths(table)
         if len(paths) <= 1:
-            # Rewriting a lone file is no dearer than searching it first.
+            # A lone file nearly always holds one of the keys, so it is not searched first.
             files = [file for path in paths for file in Files(self.spark, path).children(path)]
             if len(files) <= 1:
                 return files

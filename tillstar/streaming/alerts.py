@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.functions import faults
-from tillstar.operators.ordering import with_previous
+from tillstar.operators.ordering import first_rows, with_previous
 from tillstar.params import DEFAULT_TOLERANCE, Tolerance
 from tillstar.quality.worklists import flag_lines
 from tillstar.schema import AMOUNT, LINES, Table
 from tillstar.session import run_together
+from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import open_warehouse, read_lines
 from tillstar.sources.warehouse import Change, Warehouse
 from tillstar.streaming.runner import REPLAY_BATCHES, into_warehouse, replay, storage_time
@@ -86,15 +87,15 @@ def keep_price_jumps(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     """
 
     def compare(change: Change, batch: DataFrame) -> None:
+        latest = materialize(first_rows(batch, [F.desc(column) for column in _ARRIVAL], 1, within=["product_id"]))
         # Remembered prices have no arrival time, which sorts them before the batch's lines.
-        remembered = change.read(LAST_PRICES).join(batch.select("product_id").distinct(), "product_id", "left_semi")
+        remembered = change.read(LAST_PRICES).join(latest, "product_id", "left_semi")
         timeline = batch.unionByName(remembered, allowMissingColumns=True)
-        latest = batch.groupBy("product_id").agg(F.max(F.struct(*_ARRIVAL, "unit_price")).alias("latest"))
         run_together(
             change.spark,
             [
                 lambda: change.append(PRICE_JUMPS, find_price_jumps(timeline)),
-                lambda: change.upsert(LAST_PRICES, latest.select("product_id", "latest.*"), ["product_id"]),
+                lambda: change.upsert(LAST_PRICES, latest, ["product_id"]),
             ],
         )
 
