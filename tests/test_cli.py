@@ -27,9 +27,11 @@ def test_from_workbooks_to_reports_and_back(run, tmp_path):
     star, inbox = tmp_path / "star", tmp_path / "inbox"
     write_workbook(inbox / "sound.xlsx", [HEADERS, SALE, SALE])
     write_workbook(inbox / "short.xlsx", [HEADERS[1:], SALE[1:]])
+    write_workbook(inbox / "vague.xlsx", [HEADERS, ["last Tuesday", *SALE[1:]]])
 
     status, printed = run("import", star, inbox)
     assert status == 1 and "short.xlsx" in printed.partition("Refused files")[2]
+    assert "last Tuesday" in printed.partition("Unreadable times")[2]
     assert "\n- Top Seller: Ann  Revenue $20.00\n" in run("weekly_report_digest", star)[1]
 
     run("top_products", star, "--end-date", "2026-01-31", "--save", tmp_path / "top", "--save-format", "csv")
@@ -51,6 +53,15 @@ def test_other_load_modes_print_their_outcome(run, tmp_path):
     assert status == 0 and "inserted" in printed and "bad_time" in printed
 
 
+def test_received_sheets_can_be_checked_and_then_loaded_in_place(run, tmp_path):
+    star, sheet = tmp_path / "star", tmp_path / "sheet.xlsx"
+    write_workbook(sheet, [HEADERS, SALE, [*SALE[:2], None, *SALE[3:]]])
+    run("receive", star, sheet)
+    assert "[Seller]" in run("dropped_rows", star)[1] and "2026-01-20" not in run("daily_sales", star)[1]
+    run("import_sheets", star, "--warehouse-dir", star)
+    assert "2026-01-20" in run("daily_sales", star)[1]
+
+
 def test_missing_input_is_reported_before_anything_is_written(run, tmp_path):
     for command in (["import", tmp_path / "star"], ["watch", tmp_path / "star"], ["daily_sales"], ["reset"]):
         status, printed = run(*command, tmp_path / "absent")

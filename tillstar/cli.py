@@ -14,12 +14,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.ingest.checks import first_bad_times
 from tillstar.ingest.corrections import merge_latest, replace_files
+from tillstar.ingest.loading import load_sheets
 from tillstar.ingest.quarantine import load_with_quarantine
 from tillstar.ingest.stored import refresh_file_index
 from tillstar.maintenance.setup import compact, create_star, reset_star
 from tillstar.params import ParameterError
-from tillstar.plans.folders import READERS, import_folder, opened_inbox
+from tillstar.plans.folders import READERS, opened_inbox, receive_folder
 from tillstar.schema import STAR_TABLES
 from tillstar.session import build_session
 from tillstar.sources.files import require_path
@@ -75,8 +77,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--history", metavar="DATA_DIR", help="fill an empty star from this folder")
 
     load = with_result_options(add("import", _import, "warehouse_dir", "input_path"))
-    load.add_argument("--format", choices=READERS, default="xlsx")
     load.add_argument("--mode", choices=["standard", *OTHER_LOAD_MODES], default="standard")
+    for command in (load, add("receive", _receive, "warehouse_dir", "input_path")):
+        command.add_argument("--format", choices=READERS, default="xlsx")
     watch = add("watch", _watch, "warehouse_dir", "inbox_dir")
     watch.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, such as '5 minutes'")
     for command in (load, watch):
@@ -124,18 +127,30 @@ def _setup(spark: SparkSession, options: argparse.Namespace) -> None:
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a file, or a folder of files, into a warehouse."""
     warehouse = Warehouse(spark, options.warehouse_dir)
-    if options.mode in OTHER_LOAD_MODES:
-        with opened_inbox(warehouse, options.input_path, options.format) as sheets:
+    with opened_inbox(warehouse, options.input_path, options.format) as sheets:
+        if options.mode in OTHER_LOAD_MODES:
             _deliver(OTHER_LOAD_MODES[options.mode](warehouse, sheets, options.zone), options)
-        return
-    report = import_folder(warehouse, options.input_path, options.format, options.zone)
-    _deliver(report.totals, options)
-    for title, rows in (("Price warnings", report.price_warnings), ("Refused files", report.refused)):
-        if not rows.isEmpty():
-            print(title)
-            rows.drop("run_id", "logged_at").show(options.show, truncate=False)
-    if not report.refused.isEmpty():
-        raise SystemExit(1)
+            return
+        report = load_sheets(warehouse, sheets, options.zone)
+        _deliver(report.totals, options)
+        _show_any("Price warnings", report.price_warnings.drop("run_id", "logged_at"), options)
+        if _show_any("Refused files", report.refused, options):
+            _show_any("Unreadable times", first_bad_times(sheets), options)
+            raise SystemExit(1)
+
+
+def _show_any(title: str, rows: DataFrame, options: argparse.Namespace) -> bool:
+    """Print the first of some findings under a title; False if there are none."""
+    if rows.isEmpty():
+        return False
+    print(title)
+    rows.drop("upload_id").show(options.show, truncate=False)
+    return True
+
+
+def _receive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store files as a warehouse's waiting sheets, for the jobs that check or load those."""
+    receive_folder(Warehouse(spark, options.warehouse_dir), options.input_path, options.format)
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -51,8 +51,12 @@ def refused_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_time_samples(spark: SparkSession, data_dir: str, *, limit: int = BAD_TIME_LIMIT.default) -> DataFrame:
     """The first rows, as typed, of each upload that is refused for unreadable times."""
-    BAD_TIME_LIMIT.check(limit)
-    uploads, rows = read_sheets(spark, data_dir)
+    return first_bad_times(read_sheets(spark, data_dir), BAD_TIME_LIMIT.check(limit))
+
+
+def first_bad_times(sheets: Sheets, limit: int = BAD_TIME_LIMIT.default) -> DataFrame:
+    """Up to ``limit`` rows without a valid time per upload with a whole header, and how many it has in all."""
+    uploads, rows = sheets
     bad = materialize(
         _with_wall_clock(rows).where("wall_clock IS NULL").select(*ROW_KEY, "time_text", "product", "seller").distinct()
     )

@@ -12,13 +12,13 @@ from tillstar.functions.cells import file_name
 from tillstar.ingest.loading import ImportReport, load_sheets, named_lines
 from tillstar.maintenance.setup import create_star
 from tillstar.params import ParameterError
-from tillstar.schema import CSV_FILES, SHEET_HEADERS
+from tillstar.schema import CSV_FILES, SHEET_HEADERS, SHEET_ROWS, UPLOADS
 from tillstar.sources.csv_sheets import read_csv_sheets
 from tillstar.sources.inbox import unpack_files
 from tillstar.sources.named_sheets import read_json_sheets, read_parquet_sheets
 from tillstar.sources.scratch import Scratch, current_scratch
 from tillstar.sources.tables import Sheets, open_warehouse, read_table
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.warehouse import Change, Warehouse
 from tillstar.sources.workbook_sheets import read_workbook_sheets
 
 READERS = {
@@ -58,6 +58,18 @@ def import_folder(
         return load_sheets(warehouse, sheets, zone)
 
 
+def receive_folder(warehouse: Warehouse, input_path: str, file_format: str) -> None:
+    """Make the files of :func:`opened_inbox` the warehouse's waiting sheets, to be checked before they are loaded."""
+    with opened_inbox(warehouse, input_path, file_format) as sheets:
+
+        def store(change: Change) -> None:
+            for table, rows in zip((UPLOADS, SHEET_ROWS), sheets):
+                change.truncate(table)
+                change.append(table, rows)
+
+        warehouse.commit("receive sheets", store)
+
+
 def import_csv_folder(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, zone: str = "UTC"
 ) -> DataFrame:

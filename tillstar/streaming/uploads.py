@@ -128,5 +128,6 @@ def stream_upload_validation(spark: SparkSession, data_dir: str, *, batches: int
     """Each upload's pass-or-fail status after its rows have been streamed in their stored order."""
     warehouse = open_warehouse(spark)
     uploads, rows = read_sheets(spark, data_dir)
-    replay(rows, F.col("_metadata.row_index"), lambda stream: keep_upload_status(stream, uploads, warehouse), batches)
+    stored_order = F.monotonically_increasing_id()
+    replay(rows, stored_order, lambda stream: keep_upload_status(stream, uploads, warehouse), batches)
     return warehouse.snapshot().read(LIVE_UPLOAD_STATUS)
