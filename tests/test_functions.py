@@ -1,7 +1,8 @@
 """The rules for cells, dates, totals and faults, on literal values. The damaged cells are made up for the test."""
 
 from datetime import date
-from decimal import Decimal
+from decimal import Decimal, localcontext
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,18 @@ def test_amounts_round_exactly(spark):
     assert_maps(spark, lambda text: cells.to_amount(cells.number_text(text)), expected)
 
 
+def test_amounts_of_any_length_agree_with_exact_arithmetic(spark):
+    random = Random(9)
+
+    def digits():
+        return "".join(random.choices("0000599991234", k=random.choice([1, 2, 3, 10, 11, 45])))
+
+    texts = [f"{random.choice('+-')}{digits()}.{digits()}e{random.randint(-50, 20)}" for _ in range(5_000)]
+    with localcontext(prec=200):
+        expected = {text: money(text) if abs(money(text)) < 10**10 else None for text in texts}
+    assert_maps(spark, lambda text: cells.to_amount(cells.number_text(text)), expected)
+
+
 def test_row_gets_the_first_condition_that_fits(spark):
     cases = [
         ("bad_time", {"time_text": None, "product": None}),

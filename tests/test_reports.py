@@ -3,6 +3,7 @@
 import csv
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -144,6 +145,13 @@ def test_quality_report_delivers_its_samples(spark, sales, tmp_path, tolerance,
     assert shown == [("P2", "Ann", "UNKNOWN", 24, Decimal("0.06"))] * len(sample_ids)
 
 
+def test_export_keeps_every_mix_of_special_characters(spark, tmp_path):
+    marks = ["", "a", '"', ",", "\r", "\n", "\\", " ", "\0", "#", "\N{BYTE ORDER MARK}"]
+    names = sorted({"".join(mix) for mix in product(marks, repeat=3)})
+    data_dir = write_star(tmp_path, [line(product=number) for number in range(1, len(names) + 2)], products=names)
+    assert keyed(export_lines_csv(spark, data_dir), "line_id", "product_code") == dict(enumerate([*names, None], 1))
+
+
 def test_export_can_be_imported_again(spark, warehouse, tmp_path):
     data_dir = write_star(tmp_path, [*LINES, line("2025-07-01")], products=['12" lamp, red', "007\n2", "P3"])
     exported = export_lines_csv(spark, data_dir, output_dir=str(tmp_path))

@@ -20,7 +20,7 @@ from tillstar.operators.ordering import first_rows
 from tillstar.params import LimitRule
 from tillstar.schema import CSV_FILES, ROW_KEY, SHEET_HEADERS, SHEET_ROWS
 from tillstar.sources.scratch import materialize
-from tillstar.sources.tables import read_sheets, read_table
+from tillstar.sources.tables import Sheets, read_sheets, read_table
 
 BAD_TIME_LIMIT = LimitRule(default=20, most=1_000)
 

@@ -162,9 +162,9 @@ def requested_quality_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = faults.fault_flags(0)
     always = flags["nonpositive_units"] | flags["negative_amount"]
     band = F.array_max(F.filter("tolerances", lambda tolerance: always | (F.abs("diff") > tolerance)))
-    banded = candidates.withColumn("tolerances", requests.agg(F.collect_set("effective_tol")).scalar()).select(
-        *candidates.columns, band.alias("band")
-    )
+    # One value per tolerance that somebody typed, which does not grow with sales.
+    tolerances = requests.agg(F.collect_set("effective_tol")).scalar()
+    banded = candidates.withColumn("tolerances", tolerances).select(*candidates.columns, band.alias("band"))
     earliest = first_rows(banded, SAMPLE_ORDER, SAMPLE_LIMIT.most, ["band", "sale_date"]).drop("position")
     offered = rows_per_period(requests, earliest).join(requests, BOUNDS).where("band >= effective_tol")
     return (
