@@ -1,5 +1,7 @@
 """The command line, from a folder of workbooks to reports."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.tables import HEADER_LINE, HEADERS
@@ -77,6 +79,8 @@ def test_wrong_parameter_is_reported_plainly(run, empty_dir):
 
 
 def test_every_job_explains_itself(run):
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
     for name, job in find_jobs().items():
+        assert f"| `{name}` |" in catalogue
         status, printed = run(name, "--help")
         assert status == 0 and job.__doc__.split()[0] in printed

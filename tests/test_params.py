@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tillstar.params import ANY_TOLERANCE, CAPPED_TOLERANCE, PRODUCT_LIMIT, SAMPLE_LIMIT, ParameterError, Period
+from tillstar.quality.audits import audit_sample
 from tillstar.quality.period import data_quality_report, data_quality_samples
 from tillstar.reports.dashboard import dashboard_refresh
 from tillstar.reports.rankings import seller_ranking, shipping_breakdown, top_products
@@ -56,6 +57,7 @@ def test_tolerance_is_read_as_written():
         (dashboard_refresh, {"top_count": 0}),
         (weekly_report_bundle, {"file_format": "pdf"}),
         (weekly_report_digest, {"start_date": "2026-01-32"}),
+        (audit_sample, {"interval": 0}),
     ],
 )
 def test_job_refuses_a_wrong_parameter(spark, empty_dir, job, options):

@@ -116,6 +116,14 @@ def test_delete_rewrites_only_the_files_that_hold_the_keys(spark, star):
     assert {file for file in before if "month=2025-06" not in file} == before & files_of(star)
 
 
+def test_keys_with_dates_leave_other_months_unread(star):
+    keys = materialize(star.snapshot().read(LINES).where("line_id != 4").select("line_id", "sale_date"))
+    # Reading this month would fail.
+    star.commit("attach", lambda change: change.attach(LINES, [f"{star.root}/absent/month=2024-01"]))
+    star.commit("delete", lambda change: change.delete(LINES, keys))
+    assert listed(star.snapshot().read(LINES, Period.parse("2025-01-01", "2025-12-31")), "line_id") == [(4,)]
+
+
 def test_reset_keeps_the_schemas(star):
     reset_star(star)
     for table in STAR_TABLES:
@@ -138,6 +146,8 @@ def test_working_copy_never_changes_its_original(spark, tmp_path):
     copy = working_copy(spark, data_dir)
     copy.commit("delete", lambda change: change.delete(LINES, spark.range(3).toDF("line_id")))
     assert copy.snapshot().read(LINES).count() == 2
+    with pytest.raises(ParameterError):
+        working_copy(spark, data_dir, warehouse_dir=data_dir)
     assert {path: path.read_bytes() for path in Path(data_dir).iterdir()} == before
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.joins import join_per_key
 from tillstar.operators.overlaps import shared_item_counts
+from tillstar.params import require_at_least
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import read_lines
 
@@ -16,6 +17,7 @@ def products_sold_together(spark: SparkSession, data_dir: str, *, min_purchases:
 
     ``lift`` is how much more often they share one than if products were bought independently.
     """
+    require_at_least(1, min_purchases=min_purchases)
     bought = materialize(
         read_lines(spark, data_dir).where("units > 0").select("seller_id", "sale_time", "product_id").distinct()
     )

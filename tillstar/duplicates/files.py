@@ -16,7 +16,7 @@ from tillstar.functions.hashing import set_fingerprint
 from tillstar.operators.components import component_leaders
 from tillstar.operators.joins import join_per_key
 from tillstar.operators.overlaps import shared_item_counts
-from tillstar.params import ParameterError
+from tillstar.params import ParameterError, require_at_least
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import read_lines
 
@@ -95,6 +95,7 @@ def find_similar_files(lines: DataFrame, min_similarity: float = MIN_SIMILARITY)
 
 def find_file_families(lines: DataFrame, min_shared: int = MIN_SHARED_SALES) -> DataFrame:
     """The files linked by ``min_shared`` common sales, each with the family that chains of links form."""
+    require_at_least(1, min_shared=min_shared)
     twin_sets = find_twin_sets(lines)
     links = materialize(twin_sets.overlaps(need=F.lit(min_shared)).where(F.col("shared") >= min_shared).drop("shared"))
 

@@ -52,13 +52,16 @@ def find_copies(lines: DataFrame) -> DataFrame:
 
 
 def purge_copies(warehouse: Warehouse) -> DataFrame:
-    """Move all copies from the fact table to ``purged_lines`` in one commit, and return them."""
+    """Move all copies from the fact table to ``purged_lines`` in one commit, and return them.
+
+    Their source keys become free, so a copied file has to leave the inbox as well.
+    """
 
     def purge(change: Change) -> DataFrame:
         with scratch_scope(change.spark):
             copies = find_copies(change.read(LINES))
             purged = change.append(PURGED_LINES, copies.withColumn("purged_at", F.current_timestamp()))
-        change.delete(LINES, purged.select("line_id"))
+        change.delete(LINES, purged.select("line_id", "sale_date"))
         return purged
 
     return warehouse.commit("purge copied lines", purge)

@@ -9,7 +9,7 @@ from tillstar.functions.measures import line_measures, or_zero
 from tillstar.ingest import keys
 from tillstar.ingest.batch import ARRIVAL_ORDER, Batch, one_per_source_key, staged
 from tillstar.ingest.cleaning import accepted_rows
-from tillstar.ingest.stored import stored_lines_of
+from tillstar.ingest.stored import lines_to_search, stored_lines_of
 from tillstar.schema import LINES, SOURCE_KEY
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import Sheets
@@ -53,11 +53,11 @@ def replace_files(warehouse: Warehouse, sheets: Sheets, zone: str = "UTC") -> Da
     """
 
     def reload(change: Change, batch: Batch, latest: DataFrame) -> DataFrame:
-        before = _with_totals(latest, change.read(LINES), "before")
+        before = _with_totals(latest, lines_to_search(change, latest), "before")
         incoming = _incoming_lines(change, batch, accepted_rows(batch.rows, latest))
         changed = batch.scratch.keep(_differences(incoming, stored_lines_of(change, latest), "full"))
         change.replace(LINES, _outdated(changed), changed.where("line_id IS NOT NULL").select(*LINES.columns))
-        return _with_totals(before, change.read(LINES), "after")
+        return _with_totals(before, lines_to_search(change, latest), "after")
 
     with staged(sheets.without_repeats(), zone) as batch:
         last_arrival = F.max_by("upload_id", F.struct(*ARRIVAL_ORDER)).alias("upload_id")
@@ -77,6 +77,7 @@ def _differences(incoming: DataFrame, stored: DataFrame, how: str) -> DataFrame:
     counterparts = stored.select(
         *SOURCE_KEY,
         F.col("line_id").alias("stored_id"),
+        F.col("sale_date").alias("stored_date"),
         F.col("ingested_at").alias("stored_at"),
         F.struct(*CONTENT).alias("stored_content"),
     )
@@ -85,7 +86,7 @@ def _differences(incoming: DataFrame, stored: DataFrame, how: str) -> DataFrame:
 
 
 def _outdated(differences: DataFrame) -> DataFrame:
-    return differences.where("stored_id IS NOT NULL").selectExpr("stored_id AS line_id")
+    return differences.where("stored_id IS NOT NULL").selectExpr("stored_id AS line_id", "stored_date AS sale_date")
 
 
 def _with_totals(files: DataFrame, lines: DataFrame, moment: str) -> DataFrame:

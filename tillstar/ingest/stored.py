@@ -16,18 +16,22 @@ from tillstar.sources.warehouse import Change, Snapshot, Warehouse, month_of
 FILE_INDEX = Table("source_file_index", {"source_file": "string", "path": "string"})
 
 
+def lines_to_search(snapshot: Snapshot, uploads: DataFrame) -> DataFrame:
+    """The fact table without the paths that are known to hold none of the file names of ``uploads``."""
+    if not snapshot.paths(FILE_INDEX):
+        return snapshot.read(LINES)
+    index = snapshot.read(FILE_INDEX)
+    unrelated = _paths_in(index) - _paths_in(index.join(uploads, "source_file", "left_semi"))
+    return snapshot.scan(LINES, [path for path in snapshot.paths(LINES) if path not in unrelated])
+
+
 def stored_lines_of(snapshot: Snapshot, uploads: DataFrame) -> DataFrame:
     """The stored lines under the file names of ``uploads``.
 
     A load is normally tiny next to the history. Then Spark broadcasts the file names, and the lines
     are narrowed where they are read instead of being shuffled.
     """
-    names, paths = uploads.select("source_file"), snapshot.paths(LINES)
-    if snapshot.paths(FILE_INDEX):
-        index = snapshot.read(FILE_INDEX)
-        unrelated = _paths_in(index) - _paths_in(index.join(names, "source_file", "left_semi"))
-        paths = [path for path in paths if path not in unrelated]
-    return snapshot.scan(LINES, paths).join(names, "source_file", "left_semi")
+    return lines_to_search(snapshot, uploads).join(uploads.select("source_file"), "source_file", "left_semi")
 
 
 def refresh_file_index(warehouse: Warehouse) -> None:

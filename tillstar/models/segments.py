@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.params import require_at_least
 from tillstar.session import run_together
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import read_lines
@@ -25,6 +26,7 @@ _CONSTANT = 1e-12
 
 def segment_sellers(lines: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """K-means over the sellers' standardised activity, typical quantity and price level."""
+    require_at_least(2, segments=segments)
     sellers = materialize(
         lines.where("units > 0 AND unit_price > 0")
         .groupBy("seller_id")

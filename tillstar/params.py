@@ -18,6 +18,12 @@ class ParameterError(ValueError):
     """A job was given a malformed or out-of-range parameter."""
 
 
+def require_at_least(least: int, **parameters: int) -> None:
+    for name, value in parameters.items():
+        if value < least:
+            raise ParameterError(f"{name} must be at least {least}, got {value!r}")
+
+
 def parse_date(value: DateLike) -> date:
     """A real calendar date, given as a ``date`` or exactly as ``YYYY-MM-DD``."""
     if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", str(value)):

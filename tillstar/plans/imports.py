@@ -1,7 +1,7 @@
 """Loading the uploaded sheets of a data folder into its star, in each of the load modes.
 
-No run changes ``data_dir``. Each works on the warehouse at ``warehouse_dir``, which starts as a copy
-of the stored star if it does not exist yet, and is a new folder in the shared folder if not given.
+Each run changes only the warehouse at ``warehouse_dir``, which starts as a copy of the stored star
+if it does not exist yet, and is a new folder in the shared folder if not given.
 """
 
 from __future__ import annotations

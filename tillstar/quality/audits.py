@@ -11,7 +11,7 @@ from tillstar.functions.bitmaps import bits_of, block_of, numbers_in
 from tillstar.functions.dates import utc_date, week_start
 from tillstar.functions.measures import amount_total, total
 from tillstar.operators.ordering import with_previous, with_running_totals
-from tillstar.params import ParameterError
+from tillstar.params import require_at_least
 from tillstar.reports.rankings import UNKNOWN_COMPANY, with_shipping_label
 from tillstar.schema import DIMENSIONS, FIRST_DATA_ROW, SOURCE_KEY, TOTAL
 from tillstar.session import run_together
@@ -142,8 +142,7 @@ def audit_sample(spark: SparkSession, data_dir: str, *, interval: int = 10_000)
     Lines with a positive total are laid end to end by time and id, so a line's chance of being drawn
     is in proportion to its value. ``hits`` counts the selection points that a line covers.
     """
-    if interval <= 0:
-        raise ParameterError(f"interval must be positive, got {interval!r}")
+    require_at_least(1, interval=interval)
     columns = ["line_id", *SOURCE_KEY, "line_total"]
     positive = read_lines(spark, data_dir).where("line_total > 0").select("sale_time", *columns)
     running = with_running_totals(positive, ["sale_time", "line_id"], {"running_total": F.col("line_total")})

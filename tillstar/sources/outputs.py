@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -16,6 +17,8 @@ from tillstar.sources.files import Files
 from tillstar.sources.scratch import Scratch, new_folder
 from tillstar.sources.workbook_reports import read_workbooks, write_workbooks
 
+log = logging.getLogger(__name__)
+
 FORMATS = ("parquet", "csv")
 
 # Standard CSV, in which any text survives. Spark's defaults trim spaces and escape with backslashes.
@@ -53,6 +56,7 @@ def new_issue(spark: SparkSession, folder: str) -> Iterator[str]:
             files.make_folder(archive)
             files.move(folder, f"{archive}/{name}")
         files.move(draft, folder)
+    log.info("published %s", folder)
 
 
 def write_table(frame: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None) -> None:

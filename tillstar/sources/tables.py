@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.params import Period
+from tillstar.params import ParameterError, Period
 from tillstar.schema import DIMENSIONS, LINES, SHEET_ROWS, STAR_TABLES, UPLOADS, Table
 from tillstar.sources.scratch import new_folder
 from tillstar.sources.warehouse import Change, Manifest, Snapshot, Warehouse
@@ -108,9 +108,11 @@ def working_copy(
     """A warehouse that a job may change, in which absent tables start as copies from ``data_dir``.
 
     The copy shares the original's files until a change rewrites them, so it costs nothing at any
-    size, and nothing is ever written to ``data_dir``.
+    size. Nothing is written to ``data_dir``, unless that is itself the warehouse.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
+    if warehouse.root == Warehouse(spark, data_dir).root and not warehouse.snapshot().version:
+        raise ParameterError(f"{data_dir} is a plain folder, which cannot be changed in place")
 
     def copy_absent(change: Change) -> None:
         absent = [table for table in tables if not change.has(table)]

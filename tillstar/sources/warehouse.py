@@ -85,6 +85,14 @@ class Snapshot:
         paths = [path for path in self.paths(table) if first <= (month_of(path) or first) <= last]
         return self.scan(table, paths).where(period.holds(table.dated_by))
 
+    def paths_near(self, table: Table, rows: DataFrame) -> list[str]:
+        """The paths that can hold the dates of ``rows``; all of them if ``rows`` lack the table's date column."""
+        paths = self.paths(table)
+        if table.dated_by not in rows.columns or not any(map(month_of, paths)):
+            return paths
+        months = {month for month, in rows.select(month_text(table.dated_by)).distinct().collect()}
+        return [path for path in paths if month_of(path) is None or month_of(path) in months]
+
     def last_date(self, table: Table) -> date | None:
         """The latest date in a dated table, read from its last month alone."""
         last_month = max(filter(None, map(month_of, self.paths(table))), default=None)
@@ -157,7 +165,10 @@ class Change(Snapshot):
         return self.scan(table, written)
 
     def rewrite(self, table: Table, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace the files that hold any of ``keys`` by ``revise`` of all their rows; return the new files."""
+        """Replace the files that hold any of ``keys`` by ``revise`` of all their rows; return the new files.
+
+        If the keys include the table's date column, only their months are searched.
+        """
         touched = self._files_holding(table, keys)
         folders = {file.rpartition("/")[0] for file in touched}.intersection(self.paths(table))
         for folder in sorted(folders):
@@ -184,13 +195,13 @@ class Change(Snapshot):
         return True
 
     def _files_holding(self, table: Table, keys: DataFrame) -> list[str]:
-        paths = self.paths(table)
+        paths = self.paths_near(table, keys)
         if len(paths) <= 1:
             # A lone file nearly always holds one of the keys, so it is not searched first.
             files = [file for path in paths for file in Files(self.spark, path).children(path)]
             if len(files) <= 1:
                 return files
-        located = self.read(table).select(*keys.columns, "_metadata.file_path")
+        located = self.scan(table, paths).select(*keys.columns, "_metadata.file_path")
         # One row per file, so no more than the listing that Spark holds to plan the scan.
         found = located.join(keys, keys.columns, "left_semi").select("file_path").distinct().collect()
         return [unquote(row.file_path) for row in found]
@@ -228,6 +239,7 @@ class Warehouse:
                 folder.remove()
                 return result
             if self._publish(change, action):
+                log.info("%s: published version %d of %s", action, change.version, self.root)
                 return result
             folder.remove()
             log.info("%s: another writer published version %d first; trying again", action, change.version)

@@ -58,7 +58,8 @@ def keep_seller_boards(lines: DataFrame, sellers: DataFrame, warehouse: Warehous
         change.upsert(LIVE_SELLER_WEEKS, changed, [WEEK, "seller_id"])
         # One row per calendar week at most.
         weeks = F.broadcast(changed.select(WEEK).distinct())
-        totals = change.read(LIVE_SELLER_WEEKS).join(weeks, WEEK, "left_semi")
+        stored = change.scan(LIVE_SELLER_WEEKS, change.paths_near(LIVE_SELLER_WEEKS, changed))
+        totals = stored.join(weeks, WEEK, "left_semi")
         change.replace(LIVE_SELLER_BOARDS, weeks, best_sellers(totals, sellers, BOARD_SIZE, [WEEK]))
 
     totals = lines.groupBy(week_start(), "seller_id").agg(*line_measures())

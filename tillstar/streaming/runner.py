@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillstar.params import ParameterError
+from tillstar.params import require_at_least
 from tillstar.session import session_with, shuffle_partitions
 from tillstar.sources.files import Files
 from tillstar.sources.scratch import Scratch, current_scratch, scratch_scope
@@ -60,8 +60,7 @@ def replay(
 
     Spark keeps one state store per shuffle partition; ``state_partitions`` sets fewer for a small state.
     """
-    if batches < 1:
-        raise ParameterError(f"batches must be at least 1, got {batches!r}")
+    require_at_least(1, batches=batches)
     spark = rows.sparkSession
     timed = rows.withColumn("_arrival", arrival.cast("double"))
     cuts = timed.approxQuantile("_arrival", [step / batches for step in range(batches)], 0.01)[1:]
