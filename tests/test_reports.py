@@ -73,7 +73,7 @@ def test_digest_text(spark, sales):
     ]
 
 
-@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+@pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_rerun_replaces_the_weekly_report(spark, sales, empty_dir, tmp_path, file_format):
     options = JUNE | {"output_dir": str(tmp_path / "outputs"), "file_format": file_format}
     assert weekly_report_bundle(spark, sales, **options).count() == 7

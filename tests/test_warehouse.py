@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +12,7 @@ from tillstar.maintenance.rollups import DAILY_ROLLUP, WEEKLY_ROLLUP, refresh_ro
 from tillstar.maintenance.setup import compact, create_star, reset_star
 from tillstar.params import ParameterError, Period
 from tillstar.schema import LINES, STAR_TABLES, Table
+from tillstar.session import run_together
 from tillstar.sources.scratch import materialize, scratch_scope, shared_folder
 from tillstar.sources.tables import read_lines, read_star, working_copy
 from tillstar.sources.warehouse import CommitConflict
@@ -69,6 +71,20 @@ def test_overtaken_change_runs_again_on_the_newer_state(spark, warehouse):
     assert (seen, numbers(warehouse.snapshot())) == ([0, 1], [0, 1])
 
 
+def test_racing_writers_lose_no_update(spark, warehouse):
+    writers = 5
+    start = Barrier(writers)
+
+    def count_up(change):
+        if change.version == 1:
+            start.wait(timeout=60)
+        change.manifest.marks["count"] = change.manifest.marks.get("count", 0) + 1
+        return change.manifest.marks["count"]
+
+    counts = run_together(spark, [lambda: warehouse.commit("count", count_up)] * writers)
+    assert sorted(counts) == [1, 2, 3, 4, 5] and warehouse.snapshot().version == writers
+
+
 def test_change_that_is_always_overtaken_gives_up(warehouse):
     def edit(change):
         warehouse.commit("rival", lambda rival: rival.claim_batch("rival", rival.version))

@@ -76,11 +76,11 @@ def _mix(counts: DataFrame, *keys: str) -> DataFrame:
 def suggest_companies(lines: DataFrame, companies: DataFrame, holdout_from: DateLike) -> DataFrame:
     """Predict for the lines without a company, and for those from ``holdout_from`` on to show the accuracy."""
     is_late = F.col("sale_date") >= date_literal(parse_date(holdout_from))
-    lines = lines.select("*", value_band()).join(companies.selectExpr(_COMPANY, "true AS known"), _COMPANY, "left")
-    training = lines.where(F.col("known") & ~is_late)
-    wanted = lines.where(F.isnull(_COMPANY) | (F.col("known") & is_late))
+    lines, known = lines.select("*", value_band()), companies.selectExpr(_COMPANY, "true AS known")
+    missing = F.isnull(_COMPANY)
+    wanted = lines.where(missing | is_late).join(known, _COMPANY, "left").where(missing | F.col("known"))
 
-    counts = materialize(training.groupBy(*_PAIR, _COMPANY).count())
+    counts = materialize(lines.where(~is_late).groupBy(*_PAIR, _COMPANY).count().join(known, _COMPANY))
     predictions = materialize(likeliest_companies(counts, wanted.select(*_PAIR).distinct()))
     return wanted.join(predictions, _PAIR, "left").select(
         "line_id",

@@ -1,4 +1,4 @@
-"""Publishing finished reports as Parquet or CSV folders or as workbooks, for readers outside the warehouse."""
+"""Publishing finished reports as Parquet, CSV or JSON folders or as workbooks, for readers outside the warehouse."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ from tillstar.sources.workbook_reports import read_workbooks, write_workbooks
 
 log = logging.getLogger(__name__)
 
-FORMATS = ("parquet", "csv")
+FORMATS = ("parquet", "csv", "json")
 
 # Standard CSV, in which any text survives. Spark's defaults trim spaces and escape with backslashes.
 _CSV = {

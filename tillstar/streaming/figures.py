@@ -75,11 +75,11 @@ def keep_trailing_shipping(lines: DataFrame, companies: DataFrame, warehouse: Wa
 
     def rebuild(change: Change, days: DataFrame) -> None:
         end_date = F.explode(F.sequence("sale_date", F.date_add("sale_date", TRAILING_DAYS - 1)))
-        periods = days.withColumn("end_date", end_date).groupBy("end_date", "shipping_company")
+        spread = with_shipping_label(days, companies).withColumn("end_date", end_date)
         change.truncate(LIVE_TRAILING_SHIPPING)
-        change.append(LIVE_TRAILING_SHIPPING, periods.agg(*summed_measures()))
+        change.append(LIVE_TRAILING_SHIPPING, spread.groupBy("end_date", "shipping_company").agg(*summed_measures()))
 
-    days = with_shipping_label(lines, companies).groupBy("sale_date", "shipping_company").agg(*line_measures())
+    days = lines.groupBy("sale_date", "shipping_company_id").agg(*line_measures())
     return into_warehouse(days, warehouse, "trailing_shipping", rebuild, output_mode="complete")
 
 
