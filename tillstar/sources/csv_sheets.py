@@ -37,10 +37,9 @@ def read_csv_sheets(
     cannot be told from its neighbours, so it reads as a blank row, which gets its file refused. So
     does one that is not UTF-8, whose names would be stored garbled.
     """
+    deliveries = list_deliveries(spark, input_path, CSV_GLOB) if deliveries is None else deliveries
     lines = read_inbox(for_small_files(spark), input_path, CSV_GLOB, "text", lineSep="\n")
     records = numbered_records(lines, located_file(spark, input_path), scratch)
-    deliveries = list_deliveries(spark, input_path, CSV_GLOB) if deliveries is None else deliveries
-
     return bind_by_header(records.withColumn("cells", record_cells(F.col("record"))), deliveries, scratch)
 
 
@@ -92,14 +91,16 @@ def _with_counts_in_split(lines: DataFrame) -> DataFrame:
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        split, reached = None, None
+        # A batch may hold several splits, and a split may go on in the next batch.
+        current_split, reached = None, None
         for batch in batches:
             quotes, filled = batch["quotes"].to_numpy(), batch["filled"].to_numpy(zero_copy_only=False)
             ends = np.union1d(*(pc.run_end_encode(batch[name]).run_ends for name in ("location", "split")))
             counts = np.empty((len(added), len(batch)), np.int64)
             for start, end in zip([0, *ends], ends):
-                if split != (split := (batch["location"][start], batch["split"][start])):
-                    reached = np.zeros((len(added), 1), np.int64)
+                split = batch["location"][start], batch["split"][start]
+                if split != current_split:
+                    current_split, reached = split, np.zeros((len(added), 1), np.int64)
                 own, kept = quotes[start:end], filled[start:end]
                 odd = (reached[0] + own.cumsum() - own) % 2 == 1
                 counts[:, start:end] = reached + np.cumsum([own, kept & ~odd, kept & odd], axis=1)
