@@ -92,6 +92,19 @@ def test_rest_of_a_file_after_an_unclosed_quote_is_not_gathered(read, inbox, con
     assert rows_of(read("csv")) == [("a.csv", 2, *[None] * 7), ("a.csv", 3, *SALE)]
 
 
+def test_file_that_arrives_during_a_read_waits_for_the_next(read, inbox, scratch, monkeypatch):
+    number_records = csv_sheets.numbered_records
+
+    def deliver_meanwhile(*arguments):
+        (inbox / "late.csv").write_text(f"{HEADER_LINE}\n{SALE_LINE}")
+        return number_records(*arguments)
+
+    (inbox / "early.csv").write_text(f"{HEADER_LINE}\n{SALE_LINE}")
+    (inbox / "just created.csv").touch()
+    monkeypatch.setattr(csv_sheets, "numbered_records", deliver_meanwhile)
+    assert verdicts_of(read("csv"), scratch) == {"early.csv": "sound"}
+
+
 def test_single_file_can_be_read(read, inbox):
     for name in ("a.csv", "[a].csv"):
         (inbox / name).write_text(f"{HEADER_LINE}\n{SALE_LINE}")

@@ -54,6 +54,7 @@ def refresh_file_index(warehouse: Warehouse) -> None:
 
 
 def _paths_in(index: DataFrame) -> set[str]:
+    """The distinct paths, of which there are no more than the manifests list."""
     return {row.path for row in index.select("path").distinct().collect()}
 
 

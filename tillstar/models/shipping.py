@@ -35,7 +35,7 @@ def likeliest_companies(counts: DataFrame, pairs: DataFrame) -> DataFrame:
 
     ``counts`` holds the training lines' ``count`` per seller, band and company.
     """
-    # One row per company and band, which does not grow with sales.
+    # The overall mix and the mix by band hold one count per carrier and band, however many sales there are.
     overall = counts.groupBy(_COMPANY).agg(F.sum("count").alias("lines")).agg(
         F.collect_list(F.struct(_COMPANY, "lines")).alias("companies"), F.sum("lines").alias("all_lines")
     )

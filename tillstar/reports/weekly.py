@@ -59,6 +59,7 @@ def weekly_report_bundle(
     """Write a period's four report tables, and return their rows, read back and stacked.
 
     They go to ``<output_dir>/weekly_report_<start>_to_<end>/<table>``; a rerun replaces all four at once.
+    ``file_format`` is parquet, csv or json, or xlsx for one workbook.
     """
     period = Period.parse(start_date, end_date)
     star = read_star(spark, data_dir, period)

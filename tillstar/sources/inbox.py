@@ -43,7 +43,11 @@ def located_file(spark: SparkSession, input_path: str) -> Column:
 
 
 def list_deliveries(spark: SparkSession, input_path: str, glob: str) -> DataFrame:
-    """Deliveries from the listing alone."""
+    """Deliveries from the listing alone.
+
+    List before reading any contents. A file that arrives in between then waits for the next run,
+    instead of being refused as empty.
+    """
     return with_delivery(read_inbox(spark, input_path, glob, "binaryFile"), input_path).select(*DELIVERY)
 
 
