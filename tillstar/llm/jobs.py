@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.corpus import read_corpus_table
 from tillstar.llm.exact_dedup import exact_duplicates
+from tillstar.llm.extraction import extract_main_text, fit_block_model
+from tillstar.llm.language import fit_text_model, identify_languages
+from tillstar.llm.line_dedup import remove_repeated_lines
 from tillstar.llm.minhash import Likeness, near_duplicates
 from tillstar.llm.mixing import Mix, mix_sources
 from tillstar.llm.packing import cut_into_pieces, pack_pieces
 from tillstar.llm.quality import document_statistics, fit_quality_model
+from tillstar.llm.search import build_index, search
 from tillstar.llm.token_counts import count_tokens
 from tillstar.llm.vocabularies import load_vocabulary
 from tillstar.sources.scratch import materialize
@@ -48,6 +52,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, *, shingle_words:
     return near_duplicates(read_corpus_table(spark, data_dir, "documents"), Likeness(shingle_words, percent))
 
 
+def similar_documents(spark: SparkSession, data_dir: str, *, k: int = 10, query_every: int = 20) -> DataFrame:
+    """Search all documents by BM25 with the whole text of each one whose id is a multiple of ``query_every``."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    queries = docs.where(F.col("doc_id") % query_every == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search(build_index(docs), queries, k)
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from the documents, and name that of each page from its text, markup and address."""
+    model = fit_text_model(read_corpus_table(spark, data_dir, "documents"))
+    return identify_languages(read_corpus_table(spark, data_dir, "pages"), model)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list each piece's place and the checksum of its ids."""
     pieces = standard_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
@@ -59,6 +76,18 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article from each page, without its menus, adverts, comments and other furniture."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    texts = extract_main_text(pages, fit_block_model(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that an earlier place in the corpus already has."""
+    return remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
+
+
 def document_token_counts(
     spark: SparkSession,
     data_dir: str,
