@@ -48,6 +48,7 @@ PURPOSE_WORDS = {
 _INDIRECT_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_OPEN_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 
@@ -85,7 +86,9 @@ def read_page(html: str) -> Page:
     reader = _PageReader()
     # Python refuses to convert thousands of digits, and eight already name no character.
     reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
-    reader.close()
+    # A tag or comment that the page ends in is no text.
+    if not _OPEN_MARKUP.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     return reader.page
 
@@ -149,6 +152,10 @@ class _PageReader(HTMLParser):
             if self._open.is_link:
                 self._link_chars += len(data.strip())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Take ``<![`` for the start of a comment, as browsers do. The inherited method raises on most of them."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self.page.blocks.append(Block(text, self._open.block, min(self._link_chars / len(text), 1)))
