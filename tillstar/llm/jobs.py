@@ -73,7 +73,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, *, tokenizer_dir: str |
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each document into a group with those that differ only in white space, and say which one stays."""
-    return exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
+    return exact_duplicates(read_corpus_table(spark, data_dir, "documents")).drop("bucket", "link")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
