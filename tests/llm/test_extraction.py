@@ -30,9 +30,10 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Contact us</table>",
     "furniture inside": f'<article><header><h1>A cold year</h1></header><p>{FIRST}<div class="ad">{ASIDE}</div><p>Yes.'
     f"<form><label>{ASIDE}</label></form><p>{SECOND}</p>{LINKS}<footer>{ASIDE}</footer></article>",
-    "long comments": f'<article>{STORY}</article><section id="comments">{f"<article><p>{ASIDE}</article>" * 9}</section>',
+    "long comments": f'<article>{STORY}</article><section id="comments">' + f"<article><p>{ASIDE}</article>" * 9,
     "wrapped in a form": f'<body class="sidebar"><form><div class="has-ads">{STORY}</div><footer>Bye</footer></form>',
-    "unseen": f'<title>T</title><style>p{{}}</style><script>"</p>"</script><!-- {ASIDE} --><div>{STORY}<p hidden>{ASIDE}</p>'
+    "unseen": f'<title>T</title><style>p{{}}</style><script>"</p>"</script><!-- {ASIDE} -->'
+    f"<div>{STORY}<p hidden>{ASIDE}</p>"
     f'<p style="display: none">{ASIDE}</p><noscript><p>{ASIDE}</noscript><button>Go</button></div>',
 }
 
@@ -57,7 +58,8 @@ def test_neighbours_overrule_the_classifier():
     assert main_text(source) == f"{FIRST}\nSee the map\n{SECOND}"
 
 
-MARKUP = "<p> </p> <div> </div> <li> <td> <tr> <a\thref> </a> <br> <svg> <nav> <article> <script> <!-- <![ < & &#0 &#9 x".split()
+MARKUP = "<p>|</p>|<div>|</div>|<li>|<td>|<tr>|<a href>|</a>|<br>|<svg>|<nav>|<article>|<script>".split("|")
+MARKUP += ["<!--", "<![", "<", "&", "&#0", "&#9", "x"]
 
 
 @settings(deadline=None)
@@ -80,21 +82,24 @@ def test_job_returns_exactly_the_article_of_each_sample_page(spark, sample_dir):
     expected = []
     for page_id, url, source in stored_rows(sample_dir, "pages"):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", source, re.DOTALL)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        plain = (html.unescape(re.sub("<.*?>", "", block)) for block in blocks)
+        text = "\n".join(" ".join(block.split()) for block in plain if block.strip())
         expected.append((page_id, url, text, len(text)))
     assert rows_of(page_texts(spark, sample_dir)) == sorted(expected)
 
 
 def test_awkward_pages_each_get_a_text(spark):
     long_page, deep_page = "<article>" + f"<p>{FIRST}" * 20_000, "<div>" * 20_000 + FIRST
-    rows = [(1, None, None), (None, "u", ""), (2, "u", STORY), (2, "u", STORY), (3, "u", long_page), (4, "u", deep_page)]
-    rows.append((5, "u", f"<nav>{LINKS}</nav><footer>{ASIDE}</footer>"))
-    pages = with_clashing_columns(spark.createDataFrame(rows, "page_id bigint, url string, html string")).selectExpr("*", "0 text")
+    rows = [(1, None, None), (None, "u", ""), (2, "u", STORY), (2, "u", STORY), (3, "u", long_page)]
+    rows += [(4, "u", deep_page), (5, "u", f"<nav>{LINKS}</nav><footer>{ASIDE}</footer>")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    pages = with_clashing_columns(pages).selectExpr("*", "0 AS text")
     found = [row.text for row in extract_main_text(pages, fit_block_model(pages)).collect()]
     assert found == ["", "", STORY_TEXT, STORY_TEXT, "\n".join([FIRST] * 20_000), FIRST, ""]
     assert extract_main_text(pages.limit(0), fit_block_model(pages.limit(0))).isEmpty()
 
 
 def test_fitting_learns_the_shapes_that_the_markup_calls_content(spark):
-    pages = spark.range(200).selectExpr("id AS page_id", "'u' AS url", f"'<main>haiku</main><nav>{ASIDE}</nav>' AS html")
+    source = f"<main>haiku</main><nav>{ASIDE}</nav>"
+    pages = spark.range(200).selectExpr("id AS page_id", "'u' AS url", f"'{source}' AS html")
     assert fit_block_model(pages).shape_odds[0] > 0 > PRIOR_SHAPE_ODDS[0]

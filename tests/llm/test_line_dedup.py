@@ -49,12 +49,14 @@ def test_suffix_array_common_prefixes_and_repeats_match_their_definitions(spark,
     chance = random.Random(4)
     texts = ["".join(chance.choices("aab", k=chance.randint(1, 16))) for _ in range(40)] + ["a" * 16, "ab" * 8] * 2
     suffixes = {(doc_id, pos): text[pos:] for doc_id, text in enumerate(texts) for pos in range(len(text))}
-    symbols = spark.createDataFrame([(*place, text[0]) for place, text in suffixes.items()], "doc_id bigint, pos int, symbol string")
+    letters = [(*place, text[0]) for place, text in suffixes.items()]
+    symbols = spark.createDataFrame(letters, "doc_id bigint, pos int, symbol string")
 
     ordered, distinct = sorted(suffixes.values()), sorted(set(suffixes.values()))
     entries = rows_of(with_common_prefixes(sorted_suffixes(symbols)))
     assert [(rank, suffixes[doc_id, pos], lcp) for rank, _, doc_id, pos, lcp in entries] == [
-        (ordered.index(text) + 1, text, len(commonprefix([before, text]))) for before, text in zip(["", *distinct], distinct)
+        (ordered.index(text) + 1, text, len(commonprefix([before, text])))
+        for before, text in zip(["", *distinct], distinct)
     ]
 
     longest = {

@@ -1,5 +1,6 @@
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pytest
@@ -87,8 +88,8 @@ def test_shard_counts_vary_like_a_multinomial_and_add_up_exactly(spark):
 
 
 def test_permutations_are_bijections_that_depend_on_their_key(spark):
-    sizes = spark.createDataFrame([(size, key) for size in (1, 2, 7, 64, 101) for key in (1, 2)], "size bigint, key int")
-    order = F.transform(F.sequence(F.lit(0), F.col("size") - 1), lambda index: permuted(index, F.col("size"), F.col("key")))
+    sizes = spark.createDataFrame(product((1, 2, 7, 64, 101), (1, 2)), "size bigint, key int")
+    order = F.transform(F.expr("sequence(0, size - 1)"), lambda index: permuted(index, F.col("size"), F.col("key")))
     found = {(size, key): places for size, key, places in sizes.withColumn("places", order).collect()}
     assert all(sorted(places) == list(range(size)) for (size, _), places in found.items())
     assert list(range(101)) != found[101, 1] != found[101, 2]

@@ -45,7 +45,8 @@ def checked_sequences(pieces, capacity):
 
 def test_job_packs_the_librarys_ids_almost_without_padding(spark, sample_dir):
     pieces = packed_sequences(spark, sample_dir).collect()
-    expected = {(*place, len(ids) // 4, zlib.crc32(ids)) for *place, ids in expected_pieces(stored_rows(sample_dir), 2048)}
+    encoded = expected_pieces(stored_rows(sample_dir), 2048)
+    expected = {(*place, len(ids) // 4, zlib.crc32(ids)) for *place, ids in encoded}
     assert sorted(piece[:5] for piece in pieces) == sorted(expected)
     assert len(checked_sequences(pieces, 2048)) <= sum(piece.length for piece in pieces) / 2048 + 2
 
@@ -60,7 +61,8 @@ def test_awkward_rows_survive_the_round_trip_through_sequences(spark, name):
 
 
 def test_equal_rows_of_one_hot_length_each_get_a_place(spark, as_if_large):
-    pieces = with_clashing_columns(spark.range(900)).drop("length").selectExpr("IF(id < 600, 3, 4) AS length", "*").drop("id")
+    pieces = with_clashing_columns(spark.range(900)).drop("length")
+    pieces = pieces.selectExpr("IF(id < 600, 3, 4) AS length", "*").drop("id")
     placed = pack_pieces(pieces, 10).collect()
     assert len(placed) == 900 and len(checked_sequences(placed, 10)) == 300
 
@@ -78,10 +80,11 @@ def word_encoders():
 
 
 FRAGMENTS = [*"aAJsÉßΣİ1.,!'<| \n\x1c\x85 ́̌中", "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "The"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text()
 
 
 @settings(deadline=None, max_examples=300)
-@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), min_size=1, max_size=5))
+@given(texts=st.lists(TEXTS, min_size=1, max_size=5))
 def test_encoding_word_by_word_gives_the_librarys_ids(word_encoders, texts):
     encoder, tokenizer = word_encoders
     found = [ids.tolist() for rows in encoder.encode(pa.array(texts)) for ids in rows]

@@ -33,7 +33,11 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample_dir, monk
 
 @pytest.mark.parametrize(
     "stage, present, absent",
-    [("quality", {1, 2, None}, set()), ("near_dedup", {1, 3, 4, 5, 6, 10, None}, {2, 7}), ("mix", {1, 2}, {3, 4, None})],
+    [
+        ("quality", {1, 2, None}, set()),
+        ("near_dedup", {1, 3, 4, 5, 6, 10, None}, {2, 7}),
+        ("mix", {1, 2}, {3, 4, None}),
+    ],
 )
 def test_stages_take_awkward_rows(spark, sample_dir, stage, present, absent):
     docs = awkward_documents(spark)

@@ -1,4 +1,5 @@
 import zlib
+from itertools import compress
 
 import numpy as np
 import pytest
@@ -28,7 +29,8 @@ def test_job_is_accurate_on_the_labels_that_it_never_saw(spark, sample_dir):
         assert 0 <= score <= 1 and predicted == (score >= 0.3)
     assert not any(found[row.doc_id].held_out for row in training_labels(spark, sample_dir).collect())
     labels = stored_rows(sample_dir, "labels")
-    assert np.mean([found[doc_id].predicted == quality for doc_id, quality, _ in labels if found[doc_id].held_out]) > 0.97
+    right = [found[doc_id].predicted == quality for doc_id, quality, _ in labels if found[doc_id].held_out]
+    assert np.mean(right) > 0.97
 
 
 def test_scores_equal_the_textbook_discriminant_and_filter_awkward_rows(spark):
@@ -46,12 +48,13 @@ def test_scores_equal_the_textbook_discriminant_and_filter_awkward_rows(spark):
         distances = np.einsum("ij,jk,ik->i", away, np.linalg.inv(covariance), away)
         expected = np.log((len(members) + 1) / 202) - (np.linalg.slogdet(covariance)[1] + distances) / 2
         assert fitted.log_density(probes) == pytest.approx(expected)
-    assert model.probabilities(points_of([prose(500, 90), junk(501), junk(502), junk(503)])).round().tolist() == [1, 0, 0, 0]
+    unseen = points_of([prose(500, 90), junk(501), junk(502), junk(503)])
+    assert model.probabilities(unseen).round().tolist() == [1, 0, 0, 0]
 
     docs = awkward_documents(spark)
     kept = drop_poor_documents(docs, model, 0.3)
     assert kept.dtypes == docs.dtypes
-    assert [row[:4] for row in kept.collect()] == [row for row, p in zip(AWKWARD_ROWS, model.probabilities(probes)) if p >= 0.3]
+    assert [row[:4] for row in kept.collect()] == list(compress(AWKWARD_ROWS, model.probabilities(probes) >= 0.3))
 
 
 @pytest.mark.parametrize("labels, score", [([], 1 / 2), ([(1, 1)], 2 / 3), ([(1, 0), (2, 1)], 1 / 2)])

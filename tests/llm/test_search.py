@@ -29,7 +29,8 @@ class BruteForce:
 
     def score(self, terms, doc_id):
         counts, damping = self.counts[doc_id], 1.2 * (0.25 + 0.75 * self.lengths[doc_id] / self.average)
-        return math.fsum(self.idf(term) * counts[term] * 2.2 / (counts[term] + damping) for term in terms & counts.keys())
+        shared = terms & counts.keys()
+        return math.fsum(self.idf(term) * counts[term] * 2.2 / (counts[term] + damping) for term in shared)
 
     def check(self, found, queries, k):
         expected = []
@@ -59,7 +60,8 @@ def test_many_shards_and_blocks_merge_exactly_with_ties(spark, as_if_large):
 
 def test_awkward_rows_match_brute_force(spark):
     docs, texts = awkward_documents(spark), texts_by_id(AWKWARD_ROWS)
-    BruteForce(texts).check(rows_of(search(build_index(docs), docs.withColumnRenamed("doc_id", "query_id"), 3)), texts, 3)
+    found = search(build_index(docs), docs.withColumnRenamed("doc_id", "query_id"), 3)
+    BruteForce(texts).check(rows_of(found), texts, 3)
 
 
 def test_nothing_is_found_without_documents_or_terms(spark):
@@ -76,6 +78,7 @@ def test_pruning_skips_documents_and_loses_no_hit(sample_dir, scoring):
     run = Search(queries, np.array([truth.idf(term) for term in queries.terms.to_pylist()]), truth.average, 3, scoring)
     for first in range(0, len(ids), 333):
         run.visit(Shard.of(ids[first : first + 333], column[first : first + 333]))
-    hits = [(hit["query_id"], place % 3 + 1, hit["doc_id"], hit["score"]) for place, hit in enumerate(run.hits().to_pylist())]
+    found = enumerate(run.hits().to_pylist())
+    hits = [(hit["query_id"], place % 3 + 1, hit["doc_id"], hit["score"]) for place, hit in found]
     truth.check(hits, {doc_id: texts[doc_id] for doc_id in ids[:10]}, 3)
     assert run.pivots_scored < 0.4 * 10 * len(ids)

@@ -164,7 +164,8 @@ def _believed_purposes(page: Page) -> dict[Element, str | None]:
     def wraps_article(element: Element) -> bool:
         share, inside = chars[element] / (chars[page.elements[0]] or 1), holds[element]
         is_around_article = "article" in inside and element.purpose != "comments" and share > 1 / 2
-        return "main" in inside or is_around_article or ("h1" in inside and element.purpose != "header" and share > 1 / 3)
+        is_around_title = "h1" in inside and element.purpose != "header" and share > 1 / 3
+        return "main" in inside or is_around_article or is_around_title
 
     return {
         element: element.purpose if element.purpose in (None, *LANDMARKS) or not wraps_article(element) else None

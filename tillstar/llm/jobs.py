@@ -47,7 +47,9 @@ def standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return cut_into_pieces(docs, vocabulary, capacity=SEQUENCE_TOKENS, end_id=0)
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str, *, shingle_words: int = 3, percent: int = 85) -> DataFrame:
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, *, shingle_words: int = 3, percent: int = 85
+) -> DataFrame:
     """Put each document into a group with its near copies, and say which one of the group stays."""
     return near_duplicates(read_corpus_table(spark, data_dir, "documents"), Likeness(shingle_words, percent))
 
@@ -114,5 +116,6 @@ def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = QUA
     """Learn quality from four fifths of the labels, and score every document."""
     statistics = materialize(document_statistics(read_corpus_table(spark, data_dir, "documents")))
     model = fit_quality_model(statistics, training_labels(spark, data_dir))
-    scored = statistics.select("doc_id", is_held_out().alias("held_out"), model.score(F.col("statistics")).alias("score"))
+    score = model.score(F.col("statistics")).alias("score")
+    scored = statistics.select("doc_id", is_held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -101,9 +101,10 @@ def identify_languages(
         rows = _with_normalised(_with_votes(rows, evidence, level), "prior", smoothed(F.col("votes")))
 
     def belief(language: Column, index: Column) -> Column:
-        presumed = F.when(F.col("declared") == language, declared_trust).otherwise((1 - declared_trust) / F.size(languages))
+        declared, slip = F.col("declared"), (1 - declared_trust) / len(model.languages)
+        presumed = F.when(declared == language, declared_trust).otherwise(slip)
         declares_so = by_others(F.col("votes"), language) + prior_pages * presumed
-        markup = F.when(F.col("declared").isNotNull(), declares_so / (by_others(declaring_votes, language) + prior_pages))
+        markup = F.when(declared.isNotNull(), declares_so / (by_others(declaring_votes, language) + prior_pages))
         return F.col("likelihoods")[index] * F.coalesce(markup, F.lit(1.0)) * F.col("prior")[index]
 
     rows = _with_normalised(_with_votes(rows, evidence, "declared"), "posterior", F.transform(languages, belief))

@@ -70,7 +70,8 @@ def _without_runs(text: str, runs: list[dict], min_lines: int, min_words: int) -
     stays, deleted = np.ones(len(lines), bool), []
     for run in runs:
         start, end = run["start"], run["start"] + run["length"]
-        if filled_before[end] - filled_before[start] >= min_lines or words_before[end] - words_before[start] >= min_words:
+        filled = filled_before[end] - filled_before[start]
+        if filled >= min_lines or words_before[end] - words_before[start] >= min_words:
             stays[start:end] = False
             deleted.append(run)
     return "\n".join(compress(lines, stays)), len(lines) - int(stays.sum()), deleted

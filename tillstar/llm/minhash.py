@@ -225,7 +225,8 @@ def _confirmed_links(neighbours: DataFrame, texts: DataFrame, sketches: DataFram
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
         ids = tile["doc_id"].to_numpy()
-        roots = ids[spanning_roots(shingle_sets(tile["text"].combine_chunks(), likeness.shingle_words), likeness.percent)]
+        sets = shingle_sets(tile["text"].combine_chunks(), likeness.shingle_words)
+        roots = ids[spanning_roots(sets, likeness.percent)]
         return pa.table({"doc_id": ids[ids != roots], "root": roots[ids != roots]})
 
     return materialize(

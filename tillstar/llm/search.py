@@ -91,9 +91,11 @@ def search(
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         searches: dict[int, Search] = {}
         for batch in batches:
-            for block, asked, idf, shard in zip(batch["block"].to_pylist(), batch["queries"], batch["idf"], batch["shard"]):
+            blocks = batch["block"].to_pylist()
+            for block, asked, idf, shard in zip(blocks, batch["queries"], batch["idf"], batch["shard"]):
                 if block not in searches:
-                    searches[block] = Search(_unpacked(Queries, asked), np.array(idf.values), average_length, k, scoring)
+                    weights = np.array(idf.values)
+                    searches[block] = Search(_unpacked(Queries, asked), weights, average_length, k, scoring)
                 searches[block].visit(_unpacked(Shard, shard))
         for found in searches.values():
             yield found.hits()
@@ -137,8 +139,9 @@ def _one_row(values: np.ndarray | pa.Array) -> pa.ListArray:
 
 def _packed(arrays: Shard | Queries) -> bytes:
     """The arrays as one compressed value, which the JVM hands on without looking at its millions of elements."""
-    row, sink = pa.record_batch({name: _one_row(values) for name, values in arrays._asdict().items()}), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, row.schema, options=pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)) as stream:
+    row = pa.record_batch({name: _one_row(values) for name, values in arrays._asdict().items()})
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, row.schema, options=options) as stream:
         stream.write(row)
     return sink.getvalue().to_pybytes()
 

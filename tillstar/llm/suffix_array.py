@@ -27,7 +27,7 @@ from tillstar.sources.scratch import materialize
 def earlier_repeats(symbols: DataFrame, slice_suffixes: int) -> DataFrame:
     """For each ``doc_id`` and ``pos`` where a run begins that also begins earlier: the longest such ``length``.
 
-    ``symbols`` has ``doc_id``, ``pos`` and ``symbol``. Earlier means a smaller id, or the same id and a smaller position.
+    ``symbols`` has ``doc_id``, ``pos`` and ``symbol``. Earlier means by id, and then by position.
     """
     suffixes = sorted_suffixes(symbols)
     entries = with_common_prefixes(suffixes).withColumns({"matched": F.lit(0), "at_edge": F.lit(True)})
@@ -90,8 +90,10 @@ def with_common_prefixes(suffixes: DataFrame) -> DataFrame:
     match begins inside that of other neighbours end at the same symbol, so a long match is compared only once.
     """
     first = F.min(F.struct("doc_id", "pos", "length", "first_symbol", "shared")).alias("first")
-    entries = materialize(suffixes.groupBy("rank").agg(first, F.count("*").alias("count")).select("rank", "count", "first.*"))
-    before = entries.selectExpr("rank + count AS rank", "doc_id AS other_id", "pos AS other_pos", "length AS other_length")
+    entries = suffixes.groupBy("rank").agg(first, F.count("*").alias("count"))
+    entries = materialize(entries.select("rank", "count", "first.*"))
+    before = entries.selectExpr("rank + count", "doc_id", "pos", "length")
+    before = before.toDF("rank", "other_id", "other_pos", "other_length")
 
     aligned = Window.partitionBy("doc_id", "other_id", F.col("pos") - F.col("other_pos")).orderBy("pos")
     known_until = F.max(F.col("pos") + F.col("shared")).over(aligned.rowsBetween(Window.unboundedPreceding, -1))
@@ -107,7 +109,8 @@ def with_common_prefixes(suffixes: DataFrame) -> DataFrame:
         neighbours.where("match = rank")
         .withColumn("limit", F.least(2 * F.col("shared") - 1, "length", "other_length"))
         .withColumn("step", F.explode(F.sequence("shared", "limit")))
-        .selectExpr("match", "doc_id", "pos + step AS pos", "other_id", "other_pos + step AS other_pos", "step", "limit")
+        .withColumns({place: F.col(place) + F.col("step") for place in ("pos", "other_pos")})
+        .select("match", "doc_id", "pos", "other_id", "other_pos", "step", "limit")
         .join(symbols, ["doc_id", "pos"], "left")
         .join(symbols.toDF("other_id", "other_pos", "other_symbol"), ["other_id", "other_pos"], "left")
         .where("step = limit OR first_symbol != other_symbol")
