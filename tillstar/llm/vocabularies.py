@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -33,9 +34,11 @@ WORD_SPLITTERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+WORD_END = "</w>"
 
 # Latin-1 letters and then punctuation. Such a word composes with nothing and holds no special token.
-PLAIN_WORD = r"^([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*#$%&]*)$"
+LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+PLAIN_WORD = rf"^({LETTERS})([.,;:!?*#$%&]*)$"
 
 WORDS_PER_CALL = 1000
 WORDS_PER_PORTION = 500_000
@@ -125,11 +128,14 @@ class BatchEncoder:
         steps = json.loads(vocabulary.content) if vocabulary.suffix == ".json" else {}
         normalizers = (steps.get("normalizer") or {}).get("normalizers")
         splitters = (steps.get("pre_tokenizer") or {}).get("pretokenizers")
-        specials = steps.get("added_tokens", [])
-        self._by_word = (normalizers, splitters) == (WORD_NORMALIZERS, WORD_SPLITTERS) and all(
-            token["content"].startswith("<") and len(token["content"].split()) == 1 for token in specials
+        word_end = steps.get("model", {}).get("end_of_word_suffix")
+        self._by_word = (normalizers, splitters, word_end) == (WORD_NORMALIZERS, WORD_SPLITTERS, WORD_END) and all(
+            re.fullmatch(r"<\S*", token["content"]) for token in steps["added_tokens"]
         )
         self._encoder = vocabulary.tokenizer() if self._by_word else open_encoder(vocabulary)
+        if self._by_word:
+            last_ids = [number for token, number in steps["model"]["vocab"].items() if token.endswith(WORD_END)]
+            self._ends_word = np.isin(np.arange(self._encoder.get_vocab_size()), last_ids)
 
     def encode(self, texts: pa.Array) -> Iterator[Ragged]:
         """The ids of the texts in their order, a bounded number of rows at a time."""
@@ -144,13 +150,27 @@ class BatchEncoder:
                 yield Ragged(np.concatenate(rows), offsets_of([len(row) for row in rows]))
 
     def _ids_of(self, words: pa.Array) -> Ragged:
+        only_letters = pc.match_substring_regex(words, f"^{LETTERS}$").to_numpy(zero_copy_only=False)
         ids, sizes = [], []
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = words[first : first + WORDS_PER_CALL].to_pylist()
-            found = self._encoder.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, np.uint32))
-            sizes.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
-        return Ragged(np.concatenate(ids), offsets_of(np.concatenate(sizes)))
+        for chosen, encode in ((only_letters, self._encode_joined), (~only_letters, self._encode_apart)):
+            alike = words.filter(chosen)
+            for first in range(0, len(alike), WORDS_PER_CALL):
+                found = encode(alike[first : first + WORDS_PER_CALL].to_pylist())
+                ids.append(found.values)
+                sizes.append(found.sizes)
+        places = Ragged(np.argsort(np.argsort(~only_letters, kind="stable")), np.arange(len(words) + 1))
+        return places.expanded(Ragged(np.concatenate(ids), offsets_of(np.concatenate(sizes))))
+
+    def _encode_joined(self, words: list[str]) -> Ragged:
+        """Encode runs of letters as one text, which takes half the time. Each has exactly one word-end token."""
+        (found,) = self._encoder.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(found.ids, np.uint32)
+        return Ragged(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+
+    def _encode_apart(self, words: list[str]) -> Ragged:
+        found = self._encoder.encode(words, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
+        return Ragged(np.array(found.ids, np.uint32), offsets_of(sizes))
 
 
 def _plain_parts(words: pa.Array) -> pa.Array:
