@@ -11,6 +11,7 @@ first, each step raises the threshold, and the threshold carries over to the nex
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -23,7 +24,8 @@ import pyarrow.compute as pc
 from tillstar.llm.arrays import Ragged, offsets_of, portions, ranges, rewritten_words
 
 IMPACT_UNIT = 1 << 20
-WORDS_PER_PORTION = 500_000
+WORDS_PER_PORTION = 100_000
+POSTINGS_PER_PORTION = 50_000
 QUERIES_PER_STEP = 128
 
 # Block bounds are summed in single precision, and raised by this much for each term so that they stay bounds.
@@ -113,25 +115,32 @@ class OpenShard:
 
         found = pc.index_in(terms, shard.terms).fill_null(-1).to_numpy()
         sizes = np.append(np.diff(shard.offsets), 0)[found]
-        postings = ranges(shard.offsets[found], sizes)
-        places, frequencies = shard.places[postings], shard.frequencies[postings]
         damping = scoring.k1 * (1 - scoring.b + scoring.b * shard.lengths / average_length)
-        impacts = np.repeat(idf * ((scoring.k1 + 1) * IMPACT_UNIT), sizes)
-        impacts *= frequencies / (frequencies + damping[places])
-        np.ceil(impacts, out=impacts)
+
+        def lists(chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+            """The chosen terms, a bounded number of postings at a time, with the cells and impacts of those."""
+            for first, end in portions(sizes[chosen], POSTINGS_PER_PORTION):
+                some = chosen[first:end]
+                postings = ranges(shard.offsets[found[some]], sizes[some])
+                places, frequencies = shard.places[postings].astype(np.intp), shard.frequencies[postings]
+                impacts = np.repeat(idf[some] * ((scoring.k1 + 1) * IMPACT_UNIT), sizes[some])
+                impacts *= frequencies / (frequencies + damping[places])
+                yield some, cell_of_place[places], np.ceil(impacts, out=impacts)
 
         is_long = sizes > scoring.long_share * n_documents
-        in_long, n_long = np.repeat(is_long, sizes), int(is_long.sum())
+        n_long = int(is_long.sum())
         self.long_number = np.where(is_long, np.cumsum(is_long) - 1, -1)
         self.long_impacts = np.zeros((len(self.doc_ids), n_long), np.int32)
-        self.long_impacts[cell_of_place[places[in_long]], np.repeat(np.arange(n_long), sizes[is_long])] = impacts[in_long]
+        for some, cells, impacts in lists(np.flatnonzero(is_long)):
+            self.long_impacts[cells, np.repeat(self.long_number[some], sizes[some])] = impacts
         self.block_maxima = self.long_impacts.reshape(*self.grid, n_long).max(axis=0).astype(np.float32)
         self.block_maxima *= 1 + ROUNDING_PER_TERM * (n_long + 1)
 
         # Joining byte strings is the quickest way to lay some hundred lists end to end.
         self.is_short = (sizes > 0) & ~is_long
-        self._cells = _as_bytes(cell_of_place[places[~in_long]], sizes * self.is_short)
-        self._impacts = _as_bytes(impacts[~in_long], sizes * self.is_short)
+        self._cells, self._impacts = np.empty((2, len(sizes)), object)
+        for some, cells, impacts in lists(np.flatnonzero(self.is_short)):
+            self._cells[some], self._impacts[some] = _as_bytes(cells, sizes[some]), _as_bytes(impacts, sizes[some])
 
     def block_bounds(self, queries: Ragged) -> np.ndarray:
         """For each query and block, the most that the query's long lists can add to a document there."""
@@ -152,9 +161,8 @@ class OpenShard:
 
 
 def _as_bytes(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    data, lists = values.tobytes(), np.empty(len(sizes), object)
-    lists[sizes > 0] = [data[start:end] for start, end in pairwise((offsets_of(sizes[sizes > 0]) * values.itemsize).tolist())]
-    return lists
+    data, bounds = values.tobytes(), pairwise((offsets_of(sizes) * values.itemsize).tolist())
+    return np.fromiter((data[start:end] for start, end in bounds), object, len(sizes))
 
 
 class Search:
