@@ -83,6 +83,14 @@ def test_forecast_learns_level_and_weekdays_from_the_past_alone(spark, tmp_path)
     assert week(lines.where("units < 5000"))[0] == pytest.approx(small)
 
 
+def test_forecast_reads_the_whole_history(spark, tmp_path):
+    def forecast(name, lines):
+        return max(listed(forecast_seller_units(spark, write_star(tmp_path / name, lines)), "forecast_units"))
+
+    recent = [line("2026-01-12"), line("2026-01-13")]
+    assert forecast("long", [line("2023-03-04", units=50), *recent]) != pytest.approx(forecast("short", recent))
+
+
 def test_mismatch_risk_ranks_as_well_as_the_sellers_own_record(spark, sample_dir):
     lines = select(sample_dir, f"SELECT line_id, seller_id, mismatched, {IS_LATE} AS late FROM sales")
     training, held_out = lines[~lines.late], lines[lines.late]

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import or_zero
-from tillstar.params import DateLike, Period, date_literal, parse_date
+from tillstar.params import DateLike, date_literal, parse_date
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import read_lines
 
-HISTORY_DAYS = 364
 BASELINE_DAYS = 56
 HALF_LIFE_DAYS = 28
 # The number of selling days at which a seller's own weekday pattern counts as much as the common one.
@@ -33,7 +32,7 @@ def forecast_units(lines: DataFrame, last_day: date) -> DataFrame:
     """
     # A slot is a weekday, numbered so that slot 0 is the first day to forecast.
     slots = materialize(
-        lines.where(_days_used(last_day).holds() & (F.col("units") > 0))
+        lines.where((F.col("sale_date") <= date_literal(last_day + timedelta(days=7))) & (F.col("units") > 0))
         .groupBy("seller_id", F.datediff(date_literal(last_day), "sale_date").alias("age"))
         .agg(F.sum("units").alias("units"))
         .groupBy("seller_id", F.expr("pmod(-1 - age, 7) AS slot"))
@@ -78,14 +77,9 @@ def forecast_units(lines: DataFrame, last_day: date) -> DataFrame:
     )
 
 
-def _days_used(last_day: date) -> Period:
-    return Period(last_day - timedelta(days=HISTORY_DAYS - 1), last_day + timedelta(days=7))
-
-
 def forecast_seller_units(spark: SparkSession, data_dir: str, *, last_day: DateLike = "2026-01-18") -> DataFrame:
     """Each seller's forecast daily units for the week after ``last_day``, beside a flat baseline and the outcome."""
-    last_day = parse_date(last_day)
-    return forecast_units(read_lines(spark, data_dir, _days_used(last_day)), last_day)
+    return forecast_units(read_lines(spark, data_dir), parse_date(last_day))
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
