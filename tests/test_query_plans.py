@@ -4,15 +4,17 @@ import re
 
 import pytest
 
+from tests.compare import assert_matches_sql
 from tillstar.analytics.mix import top_products_per_seller
 from tillstar.ingest.batch import one_per_source_key, stage
 from tillstar.ingest.cleaning import clean_rows
+from tillstar.quality.audits import audit_sample, with_revenue_so_far
 from tillstar.quality.period import data_quality_samples
 from tillstar.reports import requests
 from tillstar.reports.rankings import shipping_breakdown, top_products
 from tillstar.reports.summaries import period_summary
 from tillstar.sources.csv_sheets import read_csv_sheets
-from tillstar.sources.tables import read_sheets
+from tillstar.sources.tables import read_lines, read_sheets
 
 # The JVM never compiles a method of more bytes than this, and interprets it several times slower.
 LONGEST_COMPILED_METHOD = 8_000
@@ -77,3 +79,13 @@ def test_cleaning_of_csv_rows_is_short_enough_to_be_compiled(spark, tmp_path, sc
     configure({"spark.sql.adaptive.enabled": "false"})
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(clean_rows(rows, "Europe/Paris"), "codegen"))
     assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
+
+
+def test_audit_sample_shuffles_the_lines_once(spark, as_if_large, sample_dir, plan_of):
+    assert len(re.findall(r"\) Exchange\nInput .*line_id", plan_of(audit_sample(spark, sample_dir)))) == 1
+
+
+def test_cutting_crowded_hours_changes_no_running_total(spark, as_if_large, awkward_dir):
+    totals = with_revenue_so_far(read_lines(spark, awkward_dir), lines_per_bucket=3)
+    query = "SELECT line_id, (sum(line_total) OVER (ORDER BY sale_time, line_id))::DECIMAL(22,2) t FROM fact_sales_line"
+    assert_matches_sql(totals.selectExpr("line_id", "CAST(running_total AS decimal(22,2)) t"), awkward_dir, query)

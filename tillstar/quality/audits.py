@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.bitmaps import bits_of, block_of, numbers_in
@@ -18,6 +18,9 @@ from tillstar.session import run_together
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import Star, read_lines, read_star
 
+# An hour with more lines than this is cut further before its lines are put in order.
+LINES_PER_BUCKET = 1_000_000
+
 
 def check_integrity(star: Star) -> DataFrame:
     """The number of ``violations`` of each key, link and value rule that file storage does not enforce."""
@@ -136,6 +139,27 @@ def source_row_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_row_gaps(read_lines(spark, data_dir))
 
 
+def with_revenue_so_far(lines: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
+    """Add ``running_total``, the sum of ``line_total`` up to each line by time and id, shuffling the lines once.
+
+    Lines are summed per hour where they are read, and those sums give each hour its starting total. A crowded
+    hour is cut by exact time and by ranges of ids, so that no task gets more than ``lines_per_bucket`` of it.
+    """
+    timed = lines.withColumn("hour", F.floor(F.unix_seconds("sale_time") / 3600))
+    crowded = timed.groupBy("hour").count().where(F.col("count") > lines_per_bucket)
+    finer = {"moment": F.unix_micros("sale_time"), "id_range": F.expr(f"line_id DIV {lines_per_bucket:d}")}
+    # One row per calendar hour at most.
+    placed = timed.join(F.broadcast(materialize(crowded)), "hour", "left").withColumns(
+        {name: F.when(F.isnotnull("count"), part).otherwise(0) for name, part in finer.items()}
+    )
+    bucket = ["hour", *finer]
+    sums = placed.groupBy(*bucket).agg(F.sum("line_total").alias("in_bucket"))
+    starts = with_running_totals(sums, bucket, {"through_bucket": F.col("in_bucket")})
+    so_far = Window.partitionBy(*bucket).orderBy("sale_time", "line_id").rowsBetween(Window.unboundedPreceding, 0)
+    running_total = F.col("through_bucket") - F.col("in_bucket") + F.sum("line_total").over(so_far)
+    return placed.join(starts, bucket).select(*lines.columns, running_total.alias("running_total"))
+
+
 def audit_sample(spark: SparkSession, data_dir: str, *, interval: int = 10_000) -> DataFrame:
     """A repeatable monetary-unit sample: the lines on which every ``interval``-th dollar of revenue falls.
 
@@ -145,7 +169,7 @@ def audit_sample(spark: SparkSession, data_dir: str, *, interval: int = 10_000)
     require_at_least(1, interval=interval)
     columns = ["line_id", *SOURCE_KEY, "line_total"]
     positive = read_lines(spark, data_dir).where("line_total > 0").select("sale_time", *columns)
-    running = with_running_totals(positive, ["sale_time", "line_id"], {"running_total": F.col("line_total")})
+    running = with_revenue_so_far(positive)
     # The points are whole dollars, so dropping the cents changes no count and spares a decimal division.
     hits = f"bigint(running_total) DIV {interval:d} - bigint(running_total - line_total) DIV {interval:d}"
     return running.select(*columns, F.col("running_total").cast(TOTAL), F.expr(hits).alias("hits")).where("hits > 0")
