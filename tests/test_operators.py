@@ -67,11 +67,11 @@ def test_overlaps_are_exact_for_all_pairs_that_meet_their_needs(spark, crowd):
     random = Random(3)
     items = {owner: {0, *random.sample(range(1, 6), 2), *random.sample(range(6, 60), 3)} for owner in range(40)}
     needs = {owner: random.randint(1, 4) for owner in items}
-    rows = [(owner, item, needs[owner]) for owner in items for item in items[owner]]
+    rows = [(owner, item, needs[owner], item % 2 + 1) for owner in items for item in items[owner]]
 
-    counts = listed(shared_item_counts(spark.createDataFrame(rows, "owner int, item int, need int"), crowd))
+    counts = listed(shared_item_counts(spark.createDataFrame(rows, "owner int, item int, need int, weight int"), crowd))
 
-    exact = {(a, b, len(items[a] & items[b])) for a, b in combinations(items, 2)}
+    exact = {(a, b, sum(item % 2 + 1 for item in items[a] & items[b])) for a, b in combinations(items, 2)}
     assert len(counts) == len(set(counts))
     assert {(a, b, shared) for a, b, shared in exact if shared >= max(needs[a], needs[b])} <= set(counts) <= exact
 

@@ -2,6 +2,7 @@
 
 A file may have been copied thousands of times. So files that are alike in size and in the sales they
 share are first gathered into a *twin set*, and only each set's first file is compared with others.
+Likewise, sales that lie in the same files are compared as one, which counts for all of them.
 """
 
 from __future__ import annotations
@@ -38,7 +39,9 @@ class TwinSets(NamedTuple):
     def overlaps(self, need: Column) -> DataFrame:
         """The sales ``shared`` by two files of the sets ``owner_a <= owner_b``, for all pairs that meet ``need``."""
         among_twins = self.files.where("source_file = first_twin AND twins > 1")
-        return shared_item_counts(self.members.withColumn("need", need)).union(
+        holders = self.members.groupBy("item").agg(set_fingerprint(F.col("owner")).alias("owners"))
+        merged = holders.groupBy("owners").agg(F.min("item").alias("item"), F.count("*").alias("weight")).drop("owners")
+        return shared_item_counts(materialize(self.members.join(merged, "item").withColumn("need", need))).union(
             among_twins.select("first_twin", "source_file", "common_sales")
         )
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.ordering import with_position
+from tillstar.operators.ordering import with_running_totals
 from tillstar.sources.scratch import materialize
 
 # An item with more owners than this is crowded.
@@ -26,16 +26,20 @@ def shared_item_counts(members: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Count the items ``shared`` by pairs of owners, ``owner_a < owner_b``.
 
     ``members`` has one row per ``owner`` and ``item``, with the owner's ``need``: the fewest shared
-    items that make a partner worth knowing. It is read several times, so it should be materialized.
+    items that make a partner worth knowing. An item with a ``weight`` counts as that many. The frame
+    is read several times, so it should be materialized.
     Every pair that meets both its owners' needs is returned; pairs that fall short may be as well.
     """
+    weight = F.col("weight") if "weight" in members.columns else F.lit(1)
+    members = members.withColumn("item", F.struct("item", weight.cast("bigint").alias("weight")))
     owners = members.groupBy("item").agg(F.count("*").alias("owners"))
     crowded_items = materialize(owners.where(F.col("owners") > crowd))
     if crowded_items.isEmpty():
         return _counted(_pairs_of_ordinary_items(members))
 
-    crowded = with_position(members.join(crowded_items, "item"), [F.desc("owners"), "item"], ["owner"])
-    crowded = materialize(crowded.withColumn("held", F.col("position") < F.col("need")))
+    crowded = members.join(crowded_items, "item")
+    crowded = with_running_totals(crowded, [F.desc("owners"), "item"], {"so_far": F.col("item.weight")}, ["owner"])
+    crowded = materialize(crowded.withColumn("held", F.col("so_far") < F.col("need")))
     ordinary = _pairs_of_ordinary_items(members.join(crowded_items, "item", "left_anti"))
     met = materialize(_counted(ordinary.union(_pairs_by_blocks(crowded.where("NOT held"), crowd))))
     shared = met.union(_counted(_pairs_of_held_items(met, crowded)))
@@ -43,21 +47,22 @@ def shared_item_counts(members: DataFrame, crowd: int = CROWD) -> DataFrame:
 
 
 def _counted(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+    return pairs.groupBy(*_PAIR).agg(F.sum("weight").alias("shared"))
 
 
 def _in_order(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("owner", "partner"), F.greatest("owner", "partner")).toDF(*_PAIR)
+    ends = "owner", "partner"
+    return pairs.select(F.least(*ends), F.greatest(*ends), "item.weight").toDF(*_PAIR, "weight")
 
 
 def _pairs_of_ordinary_items(members: DataFrame) -> DataFrame:
     # Grouping by the bare item would tie this step to the join before it, whose hot item could then not be split.
     return (
-        members.groupBy(F.struct("item"))
+        members.groupBy(F.struct("item").alias("key"))
         .agg(F.sort_array(F.collect_list("owner")).alias("owners"))
         .where(F.size("owners") > 1)
-        .select("owners", F.posexplode("owners").alias("place", "owner_b"))
-        .select(F.explode(F.slice("owners", 1, F.col("place"))).alias("owner_a"), "owner_b")
+        .select("key.item.weight", "owners", F.posexplode("owners").alias("place", "owner_b"))
+        .select(F.explode(F.slice("owners", 1, F.col("place"))).alias("owner_a"), "owner_b", "weight")
     )
 
 
