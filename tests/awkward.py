@@ -69,6 +69,7 @@ def awkward_tables(seed: int) -> dict:
     """Keyword arguments for :func:`tests.tables.write_folder`."""
     random = Random(seed)
     uploads, rows = _sheets(random)
+    upload_ids = [*(listed["upload_id"] for listed in uploads), 998, 999]
     return {
         "lines": _lines(random),
         "products": PRODUCTS,
@@ -78,6 +79,7 @@ def awkward_tables(seed: int) -> dict:
         "rows": rows,
         "csv_files": _csv_files(random),
         "requests": [_request(random) for _ in range(200)],
+        "undos": [(random.choice(upload_ids), random.choice([*upload_ids, *[None] * 20])) for _ in range(25)] * 2,
     }
 
 

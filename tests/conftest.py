@@ -20,7 +20,7 @@ from tillstar.sources.warehouse import Warehouse
 def session(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared") / "scratch [a]"),
         # Far from UTC, so that every test also shows that the session's zone has no say.
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.ui.showConsoleProgress": "false",
@@ -73,7 +73,7 @@ def scratch(spark) -> Iterator[Scratch]:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "ware house+1"))
+    return Warehouse(spark, str(tmp_path / "ware house+[1]"))
 
 
 @pytest.fixture(scope="session")
@@ -83,7 +83,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
-    return write_folder(tmp_path_factory.mktemp("awkward") / "sales data", **awkward_tables(seed=7))
+    return write_folder(tmp_path_factory.mktemp("awkward") / "sales data [2026]", **awkward_tables(seed=7))
 
 
 @pytest.fixture(scope="session")

@@ -21,6 +21,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "string": pa.string(),
+    "binary": pa.binary(),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
     "decimal(12,2)": pa.decimal128(12, 2),
@@ -76,13 +77,17 @@ def write_folder(
     rows: Sequence[dict] = (),
     csv_files: Sequence[dict] = (),
     requests: Sequence[dict] = (),
+    workbooks: Sequence[dict] = (),
+    undos: Sequence[tuple[int, int | None]] = (),
 ) -> str:
-    """Write all eight tables. The names of a dimension get the ids 1, 2, 3 and so on."""
+    """Write all ten tables. The names of a dimension get the ids 1, 2, 3 and so on."""
     contents = [
         (schema.LINES, [{"line_id": n, "source_row_number": n + 1} | each for n, each in enumerate(lines, 1)]),
         (schema.UPLOADS, uploads),
         (schema.SHEET_ROWS, rows),
         (schema.CSV_FILES, [{"file_id": n} | each for n, each in enumerate(csv_files, 1)]),
+        (schema.WORKBOOK_FILES, [{"file_id": each["upload_id"]} | each for each in workbooks]),
+        (schema.UNDO_REQUESTS, [dict(zip(schema.UNDO_REQUESTS.columns, (n, *ids))) for n, ids in enumerate(undos)]),
         (schema.REQUESTS, [{"request_id": n} | each for n, each in enumerate(requests, 1)]),
     ]
     for dimension, names in zip(schema.DIMENSIONS, (products, sellers, companies)):

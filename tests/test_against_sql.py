@@ -38,6 +38,7 @@ EXPECTED = {
     folders.csv_row_lineage: plans_sql.CSV_ROW_LINEAGE,
     recovery.import_restart_after_stop: plans_sql.FILE_TOTALS_AFTER_IMPORT,
     recovery.concurrent_imports: plans_sql.TABLE_COUNTS_AFTER_IMPORT,
+    recovery.undo_import: plans_sql.UNDONE_AND_RELOADED_ITEMS,
     recovery.reset_and_rebuild: plans_sql.REBUILT_MEMBERS,
     checks.csv_header_check: ingest_sql.CSV_HEADER_CHECK,
     checks.clean_sheet_rows: ingest_sql.CLEAN_SHEET_ROWS,
@@ -58,7 +59,6 @@ EXPECTED = {
     rankings.top_products: reports_sql.TOP_PRODUCTS,
     rankings.shipping_breakdown: reports_sql.SHIPPING_BREAKDOWN,
     weekly.weekly_report_bundle: reports_sql.WEEKLY_REPORT_BUNDLE,
-    weekly.weekly_report_workbook: reports_sql.WEEKLY_REPORT_BUNDLE,
     weekly.weekly_report_digest: reports_sql.WEEKLY_REPORT_DIGEST,
     weekly.weekly_report_backfill: reports_sql.WEEKLY_REPORT_BACKFILL,
     dashboard.dashboard_refresh: reports_sql.DASHBOARD_PANELS,

@@ -1,5 +1,6 @@
 """The command line, from a folder of workbooks to reports."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -41,11 +42,20 @@ def test_from_workbooks_to_reports_and_back(run, tmp_path):
     assert saved.read_text() == "position,product_code,revenue,units\n1,P1,20.00,8.00\n"
 
     query = "SELECT concat('days: ', count(*)) FROM vw_daily_sales"
+    assert run("compact", star, "--target-mib", 1)[0] == 0 and "days: 1" in run("sql", star, query)[1]
     run("reset", star)
     assert "days: 0" in run("sql", star, query)[1]
-    assert run("history", star) == (0, "3 reset\n2 import\n1 set up\n")
-    run("restore", star, 2)
-    assert "days: 1" in run("sql", star, query)[1]
+
+
+def test_watched_file_can_be_undone_and_replaced(run, tmp_path):
+    star = tmp_path / "star"
+    write_workbook(tmp_path / "inbox" / "sales.xlsx", [HEADERS, SALE])
+    right = write_workbook(tmp_path / "sales.xlsx", [HEADERS, ["1/5/2026 9:05", *SALE[1:]]])
+    run("watch", star, tmp_path / "inbox")
+    upload_id = re.search(r"-?\d+", run("sql", star, "SELECT upload_id FROM import_log")[1])[0]
+    assert "log_entry" in run("undo", star, upload_id, "--replace-with", right, "--time-forms", "loose")[1]
+    run("watch", star, tmp_path / "inbox")
+    assert re.findall(r"2026-\d\d-\d\d", run("daily_sales", star)[1]) == ["2026-01-05"]
 
 
 def test_other_load_modes_print_their_outcome(run, tmp_path):

@@ -1,10 +1,11 @@
 """What the repairs of copies and variants write, and copies in great numbers."""
 
 from tests.tables import keyed, line, listed, write_star
+from tillstar.duplicates import files
 from tillstar.duplicates.files import find_file_families
-from tillstar.duplicates.names import PRODUCT_MERGES, merge_variants
-from tillstar.duplicates.sales import PURGED_LINES, purge_copies
-from tillstar.schema import LINES, PRODUCTS
+from tillstar.duplicates.names import merge_variants
+from tillstar.duplicates.sales import purge_copies
+from tillstar.schema import LINES, PRODUCT_MERGES, PRODUCTS, PURGED_LINES
 from tillstar.sources.tables import read_lines, working_copy
 
 
@@ -35,3 +36,14 @@ def test_file_copied_a_hundred_thousand_times_is_one_family(spark, tmp_path):
     sales = read_lines(spark, write_star(tmp_path, [line(price=1), line(price=2)])).drop("source_file")
     copies = sales.selectExpr("*", "explode(CAST(sequence(1, 100000) AS array<string>)) AS source_file")
     assert listed(find_file_families(copies).drop("source_file").distinct()) == [(99_999, "1", 100_000, 200_000, 2)]
+
+
+def test_near_copies_are_paired_once_for_all_the_sales_that_they_all_have(spark, tmp_path, monkeypatch):
+    sale = read_lines(spark, write_star(tmp_path, [line()])).drop("source_file", "product_id")
+    copies = sale.selectExpr("*", "explode(sequence(1, 2000)) AS n").selectExpr(
+        "*", "string(n) AS source_file", "explode(concat(sequence(1, 500), array(-n, -n - 1))) AS product_id"
+    )
+    compared, count_shared = [], files.shared_item_counts
+    monkeypatch.setattr(files, "shared_item_counts", lambda rows: compared.append(rows.count()) or count_shared(rows))
+    assert listed(find_file_families(copies).drop("source_file").distinct()) == [(1999, "1", 2000, 1_004_000, 2501)]
+    assert compared == [3 * 2000 - 2]

@@ -43,6 +43,28 @@ def test_time_formats(spark):
     assert_maps(spark, lambda text: cells.to_wall_clock(text).cast("string"), valid | dict.fromkeys(invalid))
 
 
+def test_loose_times_are_read_only_on_request(spark):
+    valid = {
+        "2026-01-19 10:00": "2026-01-19 01:00",
+        "1/5/2026 9:05": "2026-01-05 00:05",
+        "2026-1-9": "2026-01-08 15:00",
+        "2026/12/1T23:59:59.5": "2026-12-01 14:59:59.5",
+        "2026-01-19T10:00Z": "2026-01-19 10:00",
+        "1969-12-31 20:00:00.000001-03:30": "1969-12-31 23:30:00.000001",
+        "2026-01-19 10:00+14:00": "2026-01-18 20:00",
+    }
+    clocks = ["Z", " 10:00+14:01", " 10:00+99:00", " 10:5", " 24:00", " 10:00.5", " 10:00:00.1234567", " 10:00 Z"]
+    texts = [*valid, "2/30/2026", "1/5/26", *(f"2026-01-19{clock}" for clock in clocks)]
+    rows = spark.createDataFrame([sheet_row(1, n, time_text=text) for n, text in enumerate(texts)], SHEET_ROWS.ddl)
+
+    def times(time_forms):
+        cleaned = clean_rows(rows, "Asia/Tokyo", time_forms).dropna(subset="sale_time")
+        return dict(listed(cleaned, "cells.time_text", "sale_time"))
+
+    assert times("loose") == {text: instant(time) for text, time in valid.items()}
+    assert list(times("strict")) == texts[:1]
+
+
 def test_amounts_round_exactly(spark):
     valid = {"2.675": "2.68", "-2.675": "-2.68", ".5": "0.5", "2.": "2", "+1.2E+2": "120", "0e99": "0", "-0.004": "0"}
     invalid = ["9999999999.995", "1e12", "1d", "1,000", "Infinity", "1e100", ".", "0x10"]

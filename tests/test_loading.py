@@ -11,8 +11,10 @@ from tillstar.ingest import keys
 from tillstar.ingest.corrections import merge_latest, replace_files
 from tillstar.ingest.loading import load_sheets, named_lines
 from tillstar.ingest.quarantine import QUARANTINE, load_with_quarantine
-from tillstar.ingest.stored import FILE_INDEX, refresh_file_index, stored_lines_of
-from tillstar.maintenance.setup import compact, create_star
+from tillstar.ingest.stored import stored_lines_of
+from tillstar.ingest.undo import undo_uploads
+from tillstar.maintenance.compaction import compact_tables
+from tillstar.maintenance.setup import create_star
 from tillstar.plans.imports import dimension_upsert, import_and_reissue_reports
 from tillstar.plans.sql import DIMENSION_MEMBERS
 from tillstar.quality.audits import check_integrity
@@ -126,27 +128,32 @@ def test_load_survives_tasks_that_die_halfway(star, sheets):
 def test_ids_of_an_undone_load_are_not_used_again(star, sheets):
     before = contents(star)
     first_ids = listed(load_sheets(star, sheets).lines, "line_id")
-    star.restore(1)
+    undo_uploads(star, sheets.uploads)
     assert contents(star) == before
     assert min(listed(load_sheets(star, sheets).lines, "line_id")) > max(first_ids)
 
 
-def test_file_index_narrows_the_search_and_may_be_behind(spark, warehouse, waiting, sheets):
-    def search(name):
-        found = stored_lines_of(warehouse.snapshot(), spark.createDataFrame([(name,)], "source_file string"))
-        return found.count(), len(found.inputFiles())
+def search(warehouse, name):
+    """How many lines are stored under a file name, and how many files were read to find them."""
+    found = stored_lines_of(warehouse.snapshot(), warehouse.spark.sql("SELECT ? AS source_file", [name]))
+    return found.count(), len(found.inputFiles())
 
+
+def test_load_reads_only_the_months_of_its_own_file_names(spark, warehouse, waiting, sheets):
     create_star(warehouse, read_star(spark, waiting))
-    refresh_file_index(warehouse)
-    assert (search("stored.xlsx"), search("new.xlsx")) == ((3, 1), (0, 0))
+    assert (search(warehouse, "stored.xlsx"), search(warehouse, "new.xlsx")) == ((3, 1), (0, 0))
 
     assert listed(load_sheets(warehouse, sheets).totals, "inserted", "skipped") == [(2, 3)]
-    assert (search("stored.xlsx"), search("new.xlsx")) == ((3, 3), (2, 2))
+    assert (search(warehouse, "stored.xlsx"), search(warehouse, "new.xlsx")) == ((3, 2), (2, 3))
+
+    compact_tables(warehouse)
+    copy = working_copy(spark, warehouse.root)
+    assert (search(copy, "stored.xlsx"), search(copy, "new.xlsx")) == ((3, 1), (2, 2))
 
-    compact(warehouse, LINES, max_paths=1)
-    refresh_file_index(warehouse)
-    assert (search("stored.xlsx"), search("new.xlsx")) == ((3, 1), (2, 2))
-    assert warehouse.snapshot().read(FILE_INDEX).count() == 3
+
+def test_attached_history_is_searched_in_full_only_by_the_first_load(star, sheets):
+    load_sheets(star, sheets)
+    assert (search(star, "stored.xlsx")[0], search(star, "other.xlsx")) == (3, (0, 0))
 
 
 def test_sheet_zone_decides_the_sale_date(star, sheets):

@@ -7,20 +7,25 @@ from itertools import product
 
 import pytest
 
+from tests.compare import assert_matches_sql
 from tests.tables import HEADERS, keyed, line, listed, write_star
 from tillstar.ingest.loading import named_lines
 from tillstar.maintenance.setup import reset_star
+from tillstar.params import ParameterError
 from tillstar.plans.folders import import_folder
 from tillstar.quality.audits import check_integrity, find_row_gaps
 from tillstar.quality.period import data_quality_report, data_quality_samples
 from tillstar.reports.dashboard import dashboard_refresh
 from tillstar.reports.export import export_lines_csv
 from tillstar.reports.rankings import seller_ranking, shipping_breakdown, top_products
+from tillstar.reports.sql import WEEKLY_REPORT_BUNDLE
 from tillstar.reports.summaries import daily_sales, period_summary, period_summary_null_on_empty, weekly_sales
 from tillstar.reports.weekly import SHEET_LABELS, weekly_report_backfill, weekly_report_bundle, weekly_report_digest
+from tillstar.sources import workbook_reports
+from tillstar.sources.files import without_wildcards
 from tillstar.sources.outputs import publish
 from tillstar.sources.tables import read_lines, read_star, working_copy
-from tillstar.sources.workbook_reports import read_workbooks, write_workbooks
+from tillstar.sources.workbook_reports import read_workbook, write_workbook
 from tillstar.sources.xlsx_decoding import sheet_rows
 
 JUNE = {"start_date": "2025-06-02", "end_date": "2025-06-08"}
@@ -75,34 +80,38 @@ def test_digest_text(spark, sales):
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_rerun_replaces_the_weekly_report(spark, sales, empty_dir, tmp_path, file_format):
-    options = JUNE | {"output_dir": str(tmp_path / "outputs"), "file_format": file_format}
+    options = JUNE | {"output_dir": str(tmp_path / "out [1]"), "file_format": file_format}
     assert weekly_report_bundle(spark, sales, **options).count() == 7
     assert listed(weekly_report_bundle(spark, empty_dir, **options)) == [("Summary", 1, None, 0, 0, 0)]
 
-    folder = tmp_path / "outputs" / "weekly_report_2025-06-02_to_2025-06-08"
+    folder = tmp_path / "out [1]" / "weekly_report_2025-06-02_to_2025-06-08"
     assert {table.name for table in folder.iterdir()} == set(SHEET_LABELS)
-    summary = spark.read.load(str(folder / "Summary"), file_format, header=True).first()
+    summary = spark.read.load(without_wildcards(str(folder / "Summary")), file_format, header=True).first()
     assert {"start_date": str(summary.start_date), "end_date": str(summary.end_date)} == JUNE
 
 
-def test_long_table_goes_on_in_further_workbooks(spark, tmp_path):
+def test_workbook_holds_whole_tables_or_is_refused(spark, tmp_path, monkeypatch):
     names = ["<a&b>", " _x0041_\r\n\x01", "", None, "=1+1"]
     tables = {
         "Period": spark.createDataFrame([(date(2026, 1, 19), Decimal("-0.10"))], "day date, total decimal(22,2)"),
         "Names": spark.createDataFrame(list(enumerate(names, 1))[::-1], "position bigint, name string"),
     }
-    write_workbooks(tables, str(tmp_path), "report", rows_each=2)
-
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["report.xlsx", "report_2.xlsx", "report_3.xlsx"]
-    assert list(sheet_rows((tmp_path / "report_2.xlsx").read_bytes(), sheet_index=1)) == [
-        (1, {0: "position", 1: "name"}),
-        (2, {0: "3", 1: ""}),
-        (3, {0: "4"}),
-    ]
-    for sheet, written in read_workbooks(tables, str(tmp_path)).items():
+    write_workbook(tables, str(tmp_path), "report")
+    monkeypatch.setattr(workbook_reports, "SHEET_ROW_LIMIT", 4)
+    with pytest.raises(ParameterError, match="at most 4 rows"):
+        write_workbook(tables, str(tmp_path), "too long")
+
+    assert [path.name for path in tmp_path.iterdir()] == ["report.xlsx"]
+    rows = dict(sheet_rows((tmp_path / "report.xlsx").read_bytes(), sheet_index=1))
+    assert (rows[1], rows[4], rows[5]) == ({0: "position", 1: "name"}, {0: "3", 1: ""}, {0: "4"})
+    for sheet, written in read_workbook(tables, str(tmp_path)).items():
         assert sorted(listed(written)) == sorted(listed(tables[sheet]))
 
 
+def test_weekly_report_reads_back_the_same_from_a_workbook(spark, data_dir):
+    assert_matches_sql(weekly_report_bundle(spark, data_dir, file_format="xlsx"), data_dir, WEEKLY_REPORT_BUNDLE)
+
+
 def test_failed_run_leaves_the_earlier_issue(spark, tmp_path):
     earlier = publish(spark.range(2), str(tmp_path / "report"))
     with pytest.raises(Exception, match="broken"):

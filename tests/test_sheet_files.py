@@ -10,14 +10,16 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.tables import HEADER_LINE, HEADERS, instant, keyed, listed
 from tests.workbooks import write_workbook
 from tillstar.functions.cells import file_name
 from tillstar.ingest.batch import stage
-from tillstar.plans.folders import READERS
+from tillstar.plans.folders import READERS, import_folder
 from tillstar.schema import SHEET_HEADERS
 from tillstar.sources import csv_sheets
+from tillstar.sources.tables import Star
 
 SALE = ["2026-01-19", "P1", "Ann", "2", "3", "6", "Swift"]
 SALE_LINE = ",".join(SALE)
@@ -41,7 +43,8 @@ def rows_of(sheets):
 
 
 def verdicts_of(sheets, scratch):
-    return keyed(stage(sheets, scratch).uploads, "source_file", "verdict")
+    judged = stage(sheets, scratch).uploads
+    return keyed(judged.withColumn("verdict", F.concat_ws(": ", "verdict", "damage")), "source_file", "verdict")
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -74,22 +77,33 @@ def test_each_csv_file_is_bound_by_its_own_header(read, inbox):
 def test_damaged_csv_file_is_refused_alone(read, inbox, scratch):
     (inbox / "sound.csv").write_text(f"{HEADER_LINE}\n{SALE_LINE}\n")
     (inbox / "unclosed.csv").write_text(f'{HEADER_LINE}\n2026-01-19,"P1,Ann,2,3,6,Swift\n{SALE_LINE}\n')
+    (inbox / "stray.csv").write_text(f'{HEADER_LINE}\n2026-01-19,"P"1,Ann,2,3,6,Swift\n')
     (inbox / "lower.csv").write_text(f"{HEADER_LINE.lower()}\n{SALE_LINE}\n")
     (inbox / "latin.csv").write_bytes(f"{HEADER_LINE}\n{SALE_LINE}\n".replace("Ann", "Zoë").encode("latin-1"))
     assert verdicts_of(read("csv"), scratch) == {
         "sound.csv": "sound",
-        "unclosed.csv": "bad_time",
+        "unclosed.csv": "damaged: unclosed quote",
+        "stray.csv": "damaged: stray quote",
         "lower.csv": "bad_header",
-        "latin.csv": "bad_time",
+        "latin.csv": "damaged: not UTF-8",
     }
 
 
-def test_rest_of_a_file_after_an_unclosed_quote_is_not_gathered(read, inbox, configure, monkeypatch):
-    swallowed = f"{SALE_LINE}\n" * 100
-    (inbox / "a.csv").write_text(f'{HEADER_LINE}\n2026-01-19,"P1\n{swallowed}lamp 12",Ann,2,3,6,\n{SALE_LINE}')
-    monkeypatch.setattr(csv_sheets, "LONGEST_RECORD", 500)
+def test_long_quoted_record_survives_across_splits(read, inbox, configure):
+    note = f"{SALE_LINE}\n" * 100
+    (inbox / "a.csv").write_text(f'{HEADER_LINE}\n2026-01-19,"{note}",Ann,2,3,6,Swift\n{SALE_LINE}')
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    assert rows_of(read("csv")) == [("a.csv", 2, *[None] * 7), ("a.csv", 3, *SALE)]
+    assert rows_of(read("csv")) == [("a.csv", 2, SALE[0], note, *SALE[2:]), ("a.csv", 3, *SALE)]
+
+
+def test_lines_of_a_damaged_record_are_not_gathered(read, inbox, configure, monkeypatch):
+    swallowed, gathered, join = f"{SALE_LINE}\n" * 100, [], csv_sheets._joined
+    (inbox / "a.csv").write_text(f'{HEADER_LINE}\n2026-01-19,"P1\n{swallowed}')
+    (inbox / "b.csv").write_text(f'{HEADER_LINE}\n2026-01-19,lamp 9"\n{swallowed}lamp 12",Ann,2,3,6,\n{SALE_LINE}')
+    monkeypatch.setattr(csv_sheets, "_joined", lambda lines, *key: gathered.append(lines.count()) or join(lines, *key))
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    assert rows_of(read("csv")) == [("a.csv", 2, *[None] * 7), ("b.csv", 2, *[None] * 7), ("b.csv", 3, *SALE)]
+    assert gathered == [0, 0]
 
 
 def test_file_that_arrives_during_a_read_waits_for_the_next(read, inbox, scratch, monkeypatch):
@@ -102,7 +116,7 @@ def test_file_that_arrives_during_a_read_waits_for_the_next(read, inbox, scratch
     (inbox / "early.csv").write_text(f"{HEADER_LINE}\n{SALE_LINE}")
     (inbox / "just created.csv").touch()
     monkeypatch.setattr(csv_sheets, "numbered_records", deliver_meanwhile)
-    assert verdicts_of(read("csv"), scratch) == {"early.csv": "sound"}
+    assert verdicts_of(read("csv"), scratch) == {"early.csv": "sound", "just created.csv": "bad_header"}
 
 
 def test_single_file_can_be_read(read, inbox):
@@ -123,7 +137,7 @@ def test_workbook_cells_become_text(read, inbox):
     sale = [datetime(2026, 1, 19, 23, 59, 59), 7, " A&n_x000D_n", 2.675, 3, "8.03", None]
     write_workbook(inbox / "a.xlsx", [HEADERS, sale, [None], [None]])
     write_workbook(inbox / "b.xlsx", [[None, *reversed(HEADERS)], [None, *reversed(sale)]], from_1904=True)
-    texts = ("2026-01-19 23:59:59", "7", " A&n\rn", "2.675", "3", "8.03", None)
+    texts = ("2026-01-19 23:59:59", "7", " A&n\rn", "2.6749999999999998", "3", "8.03", None)
     assert rows_of(read("xlsx")) == [("a.xlsx", 2, *texts), ("b.xlsx", 2, *texts)]
 
 
@@ -132,10 +146,47 @@ def test_damaged_workbook_is_refused_alone(read, inbox, scratch):
     write_workbook(inbox / "gap.xlsx", [HEADERS, SALE, [None], SALE])
     (inbox / "cut.xlsx").write_bytes((inbox / "sound.xlsx").read_bytes()[:300])
     (inbox / "~$sound.xlsx").write_text("lock")
+    (inbox / "empty.xlsx").touch()
     assert verdicts_of(read("xlsx"), scratch) == {
         "sound.xlsx": "sound",
         "gap.xlsx": "bad_time",
-        "cut.xlsx": "bad_header",
+        "cut.xlsx": "damaged: File is not a zip file",
+        "~$sound.xlsx": "damaged: File is not a zip file",
+        "empty.xlsx": "damaged: the file is empty",
+    }
+
+
+def test_error_cells_are_missing_and_skipped_row_numbers_are_no_rows(warehouse, inbox):
+    no_product = [SALE[0], ValueError("#REF!"), "Bo", *SALE[3:]]
+    no_total = [SALE[0], "P2", *SALE[2:5], ValueError("#DIV/0!"), "Slow"]
+    write_workbook(inbox / "a.xlsx", [HEADERS, SALE, None, SALE, no_product, no_total, ["", ""]])
+    write_workbook(inbox / "b.xlsx", [HEADERS, SALE, [ValueError("#N/A")]])
+    report = import_folder(warehouse, str(inbox), "xlsx")
+    outcomes = keyed(report.log, "source_file", "status", "dropped")
+    assert outcomes == {"a.xlsx": ("imported", 2), "b.xlsx": ("bad_time", 0)}
+    assert sorted(listed(report.lines, "source_row_number")) == [(2,), (4,)]
+    assert sorted(listed(Star.of(warehouse.snapshot()).members(), "name")) == [("Ann",), ("P1",), ("Swift",)]
+
+
+def test_files_of_all_formats_are_loaded_or_logged_whatever_their_names(warehouse, inbox):
+    (inbox / "_held back").mkdir()
+    sale, names = dict(zip(HEADERS, SALE)), ["_jan", ".feb", "~mar", "_held back/apr", "may"]
+    for name in names:
+        write_workbook(inbox / f"{name}.xlsx", [HEADERS, SALE])
+        (inbox / f"{name}.csv").write_text(f"{HEADER_LINE}\n{SALE_LINE}")
+        (inbox / f"{name}.jsonl").write_text(json.dumps(sale))
+        pq.write_table(pa.Table.from_pylist([sale]), inbox / f"{name}.parquet")
+    suffixes, whole = ["xlsx", "csv", "jsonl", "parquet"], (inbox / "may.parquet").read_bytes()
+    for suffix in suffixes:
+        (inbox / f"empty.{suffix}").touch()
+    (inbox / "cut.parquet").write_bytes(whole[:100])
+    (inbox / "garbled.parquet").write_bytes(whole[:4] + bytes(60) + whole[64:])
+
+    report = import_folder(warehouse, str(inbox), ",".join(READERS))
+    assert keyed(report.log, "source_file", "status", "inserted") == {
+        **{f"{name.rpartition('/')[2]}.{suffix}": ("imported", 1) for name in names for suffix in suffixes},
+        **dict.fromkeys(["empty.csv", "empty.jsonl"], ("bad_header", 0)),
+        **dict.fromkeys(["empty.xlsx", "empty.parquet", "cut.parquet", "garbled.parquet"], ("damaged", 0)),
     }
 
 
@@ -147,7 +198,11 @@ def test_json_fields_are_bound_by_name(read, inbox, scratch):
     (inbox / "c.jsonl").write_text(f'{json.dumps(sale)}\n{{"Time": ')
     sheets = read("json")
     assert rows_of(sheets)[:2] == [("a.jsonl", 2, *SALE), ("a.jsonl", 3, *SALE[:-1], None)]
-    assert verdicts_of(sheets, scratch) == {"a.jsonl": "sound", "b.jsonl": "bad_header", "c.jsonl": "bad_time"}
+    assert verdicts_of(sheets, scratch) == {
+        "a.jsonl": "sound",
+        "b.jsonl": "bad_header",
+        "c.jsonl": "damaged: a line is no JSON object",
+    }
 
 
 def test_parquet_rows_keep_their_numbers_across_row_groups(read, inbox, scratch, configure):

@@ -1,21 +1,24 @@
 """Streams give the same tables whatever their batch boundaries, and whenever they are stopped."""
 
 import os
-from pathlib import Path
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
-from tests.tables import HEADERS, keyed, line, listed, sheet_row, upload, write_star
+from tests.tables import HEADERS, instant, keyed, line, listed, sheet_row, upload, write_star
 from tests.workbooks import write_workbook
 from tillstar.ingest.loading import IMPORT_LOG
+from tillstar.params import ParameterError
 from tillstar.quality.sql import FLAGGED_LINES
 from tillstar.schema import LINES, UPLOADS
+from tillstar.sources.files import without_wildcards
 from tillstar.sources.tables import read_sheets
 from tillstar.streaming import alerts, figures, sql, uploads
-from tillstar.streaming.runner import replay
+from tillstar.streaming.runner import replay, replay_batches
+from tillstar.streaming.watching import Watcher, watch_workbook_folder
 
 
 def run_available(writer):
@@ -23,7 +26,8 @@ def run_available(writer):
 
 
 def stream_of(spark, data_dir, table):
-    return spark.readStream.schema(table.ddl).option("pathGlobFilter", f"{table.name}.parquet").parquet(data_dir)
+    reader = spark.readStream.schema(table.ddl).option("pathGlobFilter", f"{table.name}.parquet")
+    return reader.parquet(without_wildcards(data_dir))
 
 
 def run_with_one_stop(writer, warehouse, monkeypatch, committed):
@@ -61,7 +65,7 @@ def test_repeated_batch_raises_each_alert_once(spark, warehouse, awkward_dir, mo
 def test_repeated_batch_of_uploads_adds_nothing(spark, warehouse, tmp_path, monkeypatch):
     data_dir = write_star(tmp_path, uploads=[upload(1)], rows=[sheet_row(1, 2), sheet_row(1, 3), sheet_row(2, 4)])
     rows = read_sheets(spark, data_dir).rows
-    writer = uploads.keep_importing(stream_of(spark, data_dir, UPLOADS), lambda: rows, warehouse)
+    writer = uploads.keep_importing(stream_of(spark, data_dir, UPLOADS), lambda _: rows, warehouse)
     run_with_one_stop(writer, warehouse, monkeypatch, committed=True)
     assert listed(warehouse.snapshot().read(IMPORT_LOG), "inserted") == [(2,)]
     assert warehouse.snapshot().read(LINES).count() == 2
@@ -88,17 +92,80 @@ def test_refund_lets_another_seller_onto_the_board(spark, tmp_path):
     assert keyed(board, "position", "seller_name") == dict(enumerate("BCDEFGHIJK", 1))
 
 
-def test_watched_inbox_loads_each_new_workbook_once(warehouse, tmp_path):
-    def deliver(name: str) -> Path:
-        write_workbook(tmp_path / "inbox" / name, [HEADERS, ["2026-01-19", "P1", "Ann", 2, 3, 6, None]])
-        return tmp_path / "inbox" / name
+def test_batch_of_uploads_reads_only_the_rows_of_its_own_days(spark, scratch, tmp_path):
+    listed_uploads = [upload(day, received=f"2026-02-0{day}") for day in (1, 2, 3, 4)]
+    sheets = read_sheets(spark, write_star(tmp_path, uploads=listed_uploads, rows=[sheet_row(n, 2) for n in (1, 2, 3)]))
+    rows = uploads.rows_by_arrival(sheets, scratch)(sheets.uploads.where("upload_id IN (2, 4)"))
+    assert listed(rows, "upload_id") == [(2,)] and len(rows.inputFiles()) == 1
+
+
+def test_small_batch_rewrites_one_file_of_each_upload_table(spark, as_if_large, warehouse, tmp_path):
+    sheets = read_sheets(spark, write_star(tmp_path, rows=[sheet_row(n, 2) for n in range(80)] + [sheet_row(7, 3)]))
+    rows = sheets.rows.withColumn("batch", F.col("source_row_number"))
+    replay_batches(rows, lambda stream: uploads.keep_upload_status(stream, sheets.uploads, warehouse))
+    for table in (uploads.LIVE_UPLOAD_BLOCKS, uploads.LIVE_UPLOAD_STATUS):
+        before, after = (set(warehouse.snapshot(version).read(table).inputFiles()) for version in (1, 2))
+        assert (len(before), len(before - after)) == (8, 1)
+
+
+def test_last_prices_are_only_appended_until_they_are_folded(spark, warehouse, awkward_dir, monkeypatch):
+    monkeypatch.setattr(alerts, "BATCHES_PER_FOLD", 3)
+    jumps = alerts.stream_price_jumps(spark, awkward_dir, warehouse_dir=warehouse.root, batches=4)
+    assert_matches_sql(jumps, awkward_dir, sql.PRICE_JUMPS)
+    first, second, third, fourth = (set(warehouse.snapshot(n).paths(alerts.LAST_PRICES)) for n in (1, 2, 3, 4))
+    assert first < second < third and len(fourth) == 2
+    with pytest.raises(ParameterError, match="already has"):
+        alerts.stream_price_jumps(spark, awkward_dir, warehouse_dir=warehouse.root)
 
-    deliver("first.xlsx")
-    writer = uploads.keep_importing_workbooks(str(tmp_path / "inbox"), warehouse)
-    run_available(writer)
-    os.utime(deliver("archive/old one.xlsx"), (10**9, 10**9))
-    run_available(writer)
+
+SALE = ["2026-01-19", "P1", "Ann", 2, 3, 6, None]
+
+
+def test_watcher_loads_new_and_grown_workbooks_once(warehouse, tmp_path):
+    def look():
+        report = Watcher(warehouse, str(tmp_path / "inbox")).look()
+        return report and keyed(report.log, "source_file", "inserted", "skipped")
+
+    write_workbook(tmp_path / "inbox" / "Sales.xlsx", [HEADERS, SALE])
+    assert look() == {"Sales.xlsx": (1, 0)}
+    write_workbook(tmp_path / "inbox" / "Sales.xlsx", [HEADERS, SALE, SALE, SALE])
+    os.utime(write_workbook(tmp_path / "inbox" / "archive" / "old one.xlsx", [HEADERS, SALE]), (10**9, 10**9))
+    assert look() == {"Sales.xlsx": (2, 1), "old one.xlsx": (1, 0)}
 
     stored = warehouse.snapshot()
-    assert keyed(stored.read(IMPORT_LOG), "source_file", "inserted") == {"first.xlsx": 1, "old one.xlsx": 1}
+    assert look() is None and warehouse.snapshot().version == stored.version
     assert len(set(listed(stored.read(LINES), "product_id", "seller_id"))) == 1
+
+
+def test_watcher_runs_as_a_stream(warehouse, tmp_path):
+    write_workbook(tmp_path / "inbox" / "Sales.xlsx", [HEADERS, SALE])
+    query = Watcher(warehouse, str(tmp_path / "inbox")).keep_looking().trigger(processingTime="1 hour").start()
+    while query.isActive and not query.lastProgress:
+        time.sleep(0.1)
+    query.stop()
+    assert warehouse.snapshot().read(LINES).count() == 1
+
+
+def test_saves_are_replayed_in_order_and_each_is_logged_once(spark, warehouse, tmp_path):
+    def save(file_id, path, received, *rows):
+        content = write_workbook(tmp_path / f"{file_id}.xlsx", [HEADERS, *rows]).read_bytes() if rows else b""
+        return upload(file_id, path, received) | {"content": content}
+
+    loose = ["1/5/2026 9:05:07.25+02:00", *SALE[1:]]
+    saves = [
+        save(9, "a/_s.xlsx", "2026-02-01", SALE),
+        save(8, "a/_s.xlsx", "2026-02-02", SALE, SALE, loose, [SALE[0]]),
+        # It arrives last, but as a first save it is loaded before the second one above.
+        save(7, "C:\\b\\_s.xlsx", "2026-02-03", SALE, SALE),
+        save(6, "../~$s.xlsx", "2026-02-01"),
+        save(5, "x" * 300, "2026-02-01", ["soon", *SALE[1:]]),
+    ]
+    data_dir, day, moment = write_star(tmp_path, workbooks=saves), instant(SALE[0]), instant("2026-01-05 07:05:07.25")
+    for _ in range(2):
+        assert sorted(listed(watch_workbook_folder(spark, data_dir, warehouse_dir=warehouse.root))) == [
+            (5, 1, "x" * 300, "bad_time", 0, 0, 0, 0, None, None),
+            (6, 1, "~$s.xlsx", "damaged", 0, 0, 0, 0, None, None),
+            (7, 1, "_s.xlsx", "imported", 0, 1, 1, 6, day, day),
+            (8, 2, "_s.xlsx", "imported", 1, 2, 1, 6, moment, moment),
+            (9, 1, "_s.xlsx", "imported", 0, 0, 1, 6, day, day),
+        ]

@@ -1,20 +1,24 @@
 """Commits, snapshots, scratch space and upkeep of a warehouse."""
 
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from threading import Barrier
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 
-from tests.tables import keyed, line, listed, write_star
-from tillstar.maintenance.rollups import DAILY_ROLLUP, WEEKLY_ROLLUP, refresh_rollups
-from tillstar.maintenance.setup import compact, create_star, reset_star
+from tests.tables import instant, keyed, line, listed, write_star
+from tillstar.maintenance.compaction import compact_and_verify, compact_tables, stored_files
+from tillstar.maintenance.rollups import DAILY_ROLLUP, WEEKLY_ROLLUP, refresh_rollups, rollup_incremental_refresh
+from tillstar.maintenance.setup import create_star, reset_star
 from tillstar.params import ParameterError, Period
+from tillstar.reports.summaries import daily_sales, weekly_sales
 from tillstar.schema import LINES, STAR_TABLES, Table
 from tillstar.session import run_together
 from tillstar.sources.scratch import materialize, scratch_scope, shared_folder
-from tillstar.sources.tables import read_lines, read_star, working_copy
+from tillstar.sources.tables import Star, read_lines, read_star, working_copy
 from tillstar.sources.warehouse import CommitConflict
 
 NUMBERS = Table("numbers", {"id": "bigint"})
@@ -95,16 +99,6 @@ def test_change_that_is_always_overtaken_gives_up(warehouse):
     assert not warehouse.snapshot().has(NUMBERS)
 
 
-def test_restore_brings_back_an_earlier_version(warehouse):
-    append(warehouse, 0, 1)
-    append(warehouse, 1, 2)
-    warehouse.restore(1)
-    assert numbers(warehouse.snapshot()) == [0]
-    assert warehouse.history(2) == [(3, "restore version 1"), (2, "append")]
-    with pytest.raises(ParameterError):
-        warehouse.restore(4)
-
-
 def test_second_setup_changes_nothing(spark, star, tmp_path):
     history = read_star(spark, str(tmp_path / "data"))
     create_star(star, history)
@@ -147,13 +141,31 @@ def test_reset_keeps_the_schemas(star):
         assert (dict(emptied.dtypes), emptied.count()) == (table.columns, 0)
 
 
-def test_compaction_merges_only_scattered_months(star):
-    for _ in range(2):
+def test_compaction_merges_only_scattered_groups_of_all_tables_and_only_once(star):
+    for number in range(2):
         star.commit("again", lambda change: change.append(LINES, star.snapshot(1).read(LINES).where("line_id = 4")))
+        append(star, number, number + 1)
     rows, before = sorted(listed(star.snapshot().read(LINES))), files_of(star)
-    compact(star, LINES, max_paths=2)
-    assert sorted(listed(star.snapshot().read(LINES))) == rows
+    compact_tables(star)
+    assert (sorted(listed(star.snapshot().read(LINES))), numbers(star.snapshot())) == (rows, [0, 1])
     assert (len(before), len(files_of(star)), len(before & files_of(star))) == (5, 3, 2)
+    assert len(files_of(star, NUMBERS)) == 1
+
+    version = star.snapshot().version
+    report = compact_and_verify(star, Star.of(star.snapshot(1))).where("period != 'all'")
+    assert star.snapshot().version == version
+    assert keyed(report, "period", "row_count", "id_sum", "changed_rows", "files_after") == {
+        "2025-05": (1, 1, 0, 1),
+        "2025-06": (2, 5, 0, 1),
+        "2025-07": (3, 12, 1, 1),
+    }
+
+
+def test_compaction_aims_at_the_target_size(warehouse):
+    warehouse.commit("scatter", lambda change: change.append(NUMBERS, change.spark.range(100_000), files=40))
+    size = stored_files(warehouse.snapshot(), NUMBERS).first().bytes
+    compact_tables(warehouse, target_bytes=size // 4)
+    assert len(files_of(warehouse, NUMBERS)) == 4 and numbers(warehouse.snapshot()) == list(range(100_000))
 
 
 def test_working_copy_never_changes_its_original(spark, tmp_path):
@@ -168,21 +180,38 @@ def test_working_copy_never_changes_its_original(spark, tmp_path):
 
 
 def test_rollup_refresh_touches_only_affected_months_and_only_once(spark, warehouse, tmp_path):
-    lines = read_lines(spark, write_star(tmp_path, [*THREE_MONTHS, line("2025-05-31", price="0.01")]))
-    assert refresh_rollups(warehouse, 0, lines.where("line_id < 5"))
+    late = line("2025-05-31", price="0.01", ingested_at=instant("2025-08-01"))
+    lines = read_lines(spark, write_star(tmp_path, [*THREE_MONTHS, late]))
+    assert refresh_rollups(warehouse, lines, before=date(2025, 8, 1))
     before = files_of(warehouse, DAILY_ROLLUP)
 
-    assert refresh_rollups(warehouse, 1, lines.where("line_id = 5"))
-    assert not refresh_rollups(warehouse, 1, lines.where("line_id = 5"))
+    assert refresh_rollups(warehouse, lines)
+    assert not refresh_rollups(warehouse, lines)
 
     assert all("month=2025-05" in file for file in before ^ files_of(warehouse, DAILY_ROLLUP))
     weeks = warehouse.snapshot().read(WEEKLY_ROLLUP).orderBy("period_start")
     assert listed(weeks, "revenue", "line_count", "last_batch") == [(Decimal("30.01"), 3, 1), (10, 1, 0), (10, 1, 0)]
 
 
+def test_rollups_equal_the_whole_table_after_every_kind_of_rerun(spark, warehouse, tmp_path):
+    new, late = line("2025-09-01"), line("2025-06-01", price=7, ingested_at=instant("2025-09-02"))
+    runs = {
+        "first": (THREE_MONTHS, ["2025-06-02"]),
+        "added cutoffs": (THREE_MONTHS, ["2025-06-01", "2025-06-02", "2025-07-01"]),
+        "new and late lines": ([*THREE_MONTHS, new, late], []),
+        "backdated line": ([*THREE_MONTHS, new, late, line("2025-01-01")], []),
+        "removed lines": ([new, late], []),
+    }
+    for name, (lines, cutoffs) in runs.items():
+        data_dir = write_star(tmp_path / name, lines)
+        rollups = rollup_incremental_refresh(spark, data_dir, cutoffs=cutoffs, warehouse_dir=warehouse.root)
+        expected = listed(daily_sales(spark, data_dir)) + listed(weekly_sales(spark, data_dir))
+        assert [row[1:-1] for row in sorted(listed(rollups))] == expected, name
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope(spark):
-        file = Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file://"))
+        file = Path(unquote(materialize(spark.range(1)).inputFiles()[0]).removeprefix("file://"))
         assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and file.exists()
     assert not file.exists()
 

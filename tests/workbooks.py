@@ -19,12 +19,17 @@ _STYLES = f"""<styleSheet {_MAIN}>
 <cellXfs><xf numFmtId="0"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>"""
 
 
-def write_workbook(path: Path, rows: Sequence[Sequence], from_1904: bool = False) -> None:
-    """A workbook whose first sheet holds ``rows`` of texts, numbers and times. Its second sheet holds a note."""
+def write_workbook(path: Path, rows: Sequence[Sequence | None], from_1904: bool = False) -> Path:
+    """A workbook whose first sheet holds ``rows`` of texts, numbers, times and errors. Its second holds a note.
+
+    The sheet skips the number of a row that is None.
+    """
     day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
     strings = []
 
     def cell(address: str, value: object) -> str:
+        if isinstance(value, Exception):
+            return f'<c r="{address}" t="e"><v>{value}</v></c>'
         if isinstance(value, str):
             strings.append(f'<si><r><t xml:space="preserve">{escape(value)}</t></r><rPh><t>hint</t></rPh></si>')
             return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
@@ -35,8 +40,9 @@ def write_workbook(path: Path, rows: Sequence[Sequence], from_1904: bool = False
     def sheet(rows: Sequence[Sequence]) -> str:
         body = ""
         for number, values in enumerate(rows, 1):
-            cells = (cell(f"{letter}{number}", value) for letter, value in zip(ascii_uppercase, values))
-            body += f'<row r="{number}">{"".join(cells)}</row>'
+            if values is not None:
+                cells = (cell(f"{letter}{number}", value) for letter, value in zip(ascii_uppercase, values))
+                body += f'<row r="{number}">{"".join(cells)}</row>'
         return f"<worksheet {_MAIN}><sheetData>{body}</sheetData></worksheet>"
 
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -53,5 +59,8 @@ def write_workbook(path: Path, rows: Sequence[Sequence], from_1904: bool = False
         archive.writestr(
             "xl/_rels/workbook.xml.rels",
             '<Relationships><Relationship Id="a" Target="worksheets/sheet1.xml"/>'
-            '<Relationship Id="b" Target="worksheets/sheet2.xml"/></Relationships>',
+            '<Relationship Id="b" Target="worksheets/sheet2.xml"/>'
+            '<Relationship Id="c" Type="relationships/sharedStrings" Target="sharedStrings.xml"/>'
+            '<Relationship Id="d" Type="relationships/styles" Target="/xl/styles.xml"/></Relationships>',
         )
+    return path

@@ -11,15 +11,18 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.ingest.checks import first_bad_times
+from tillstar.ingest.cleaning import TIME_FORMS
 from tillstar.ingest.corrections import merge_latest, replace_files
 from tillstar.ingest.loading import load_sheets
 from tillstar.ingest.quarantine import load_with_quarantine
-from tillstar.ingest.stored import refresh_file_index
-from tillstar.maintenance.setup import compact, create_star, reset_star
+from tillstar.ingest.undo import undo_uploads
+from tillstar.maintenance.compaction import TARGET_FILE_BYTES, compact_tables
+from tillstar.maintenance.setup import create_star, reset_star
 from tillstar.params import ParameterError
 from tillstar.plans.folders import READERS, opened_inbox, receive_folder
 from tillstar.schema import STAR_TABLES
@@ -29,7 +32,7 @@ from tillstar.sources.outputs import FORMATS, write_table
 from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.tables import open_folder, read_star
 from tillstar.sources.warehouse import Warehouse
-from tillstar.streaming.uploads import keep_importing_workbooks
+from tillstar.streaming.watching import Watcher
 
 JOB_PACKAGES = (
     "plans", "ingest", "reports", "quality", "maintenance", "duplicates", "analytics", "models", "streaming",
@@ -78,18 +81,21 @@ def build_parser() -> argparse.ArgumentParser:
 
     load = with_result_options(add("import", _import, "warehouse_dir", "input_path"))
     load.add_argument("--mode", choices=["standard", *OTHER_LOAD_MODES], default="standard")
-    for command in (load, add("receive", _receive, "warehouse_dir", "input_path")):
-        command.add_argument("--format", choices=READERS, default="xlsx")
+    undo = with_result_options(add("undo", _undo, "warehouse_dir"))
+    undo.add_argument("upload_ids", type=int, nargs="+")
+    undo.add_argument("--replace-with", metavar="INPUT_PATH", help="a file or folder to load in the same commit")
+    for command in (load, undo, add("receive", _receive, "warehouse_dir", "input_path")):
+        command.add_argument("--format", default="xlsx", help=f"one or more of {','.join(READERS)} (default: xlsx)")
     watch = add("watch", _watch, "warehouse_dir", "inbox_dir")
     watch.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, such as '5 minutes'")
-    for command in (load, watch):
+    for command in (load, undo, watch):
         command.add_argument("--zone", default="UTC", help="the time zone in which the sheets are kept")
+        command.add_argument("--time-forms", choices=TIME_FORMS, default="strict", help="loose takes 1/5/2026 9:05 too")
 
     command = add("reset", _reset, "warehouse_dir")
     command.add_argument("--keep-ids", action="store_true", help="go on counting instead of restarting ids")
-    add("compact", _compact, "warehouse_dir")
-    add("history", _history, "warehouse_dir").add_argument("--count", type=int, default=20)
-    add("restore", _restore, "warehouse_dir").add_argument("version", type=int)
+    command = add("compact", _compact, "warehouse_dir")
+    command.add_argument("--target-mib", type=int, default=TARGET_FILE_BYTES >> 20, help="default: %(default)s")
     with_result_options(add("sql", _sql, "data_dir", "query"))
 
     for name, job in find_jobs().items():
@@ -129,9 +135,9 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse_dir)
     with opened_inbox(warehouse, options.input_path, options.format) as sheets:
         if options.mode in OTHER_LOAD_MODES:
-            _deliver(OTHER_LOAD_MODES[options.mode](warehouse, sheets, options.zone), options)
+            _deliver(OTHER_LOAD_MODES[options.mode](warehouse, sheets, options.zone, options.time_forms), options)
             return
-        report = load_sheets(warehouse, sheets, options.zone)
+        report = load_sheets(warehouse, sheets, options.zone, options.time_forms)
         _deliver(report.totals, options)
         _show_any("Price warnings", report.price_warnings.drop("run_id", "logged_at"), options)
         if _show_any("Refused files", report.refused, options):
@@ -154,12 +160,11 @@ def _receive(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the workbooks that have appeared in a folder since the last look."""
-    warehouse = Warehouse(spark, options.warehouse_dir)
-    writer = keep_importing_workbooks(options.inbox_dir, warehouse, options.zone)
-    create_star(warehouse)
-    writer = writer.trigger(processingTime=options.every) if options.every else writer.trigger(availableNow=True)
-    writer.start().awaitTermination()
+    """Load the workbooks that have appeared in a folder, or been saved again, since the last look."""
+    watcher = Watcher(Warehouse(spark, options.warehouse_dir), options.inbox_dir, options.zone, options.time_forms)
+    watcher.look()
+    if options.every:
+        watcher.keep_looking().trigger(processingTime=options.every).start().awaitTermination()
 
 
 def _existing_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -175,22 +180,17 @@ def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the small files that many loads leave, and index them so that later loads read less."""
-    warehouse = _existing_warehouse(spark, options)
-    for table in STAR_TABLES:
-        compact(warehouse, table)
-    refresh_file_index(warehouse)
-
+    """Merge the small files that many loads leave in any of a warehouse's tables."""
+    compact_tables(_existing_warehouse(spark, options), options.target_mib << 20)
 
-def _history(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List a warehouse's latest versions and what made them."""
-    for version, action in _existing_warehouse(spark, options).history(options.count):
-        print(version, action)
 
-
-def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Undo all changes after a version, such as the load of a wrong file."""
-    _existing_warehouse(spark, options).restore(options.version)
+def _undo(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take back the loads of wrong files, by their upload ids in import_log, and load the right ones."""
+    warehouse = _existing_warehouse(spark, options)
+    wrong = spark.createDataFrame(zip(options.upload_ids), "upload_id bigint")
+    inbox = opened_inbox(warehouse, options.replace_with, options.format) if options.replace_with else nullcontext()
+    with inbox as replacements:
+        _deliver(undo_uploads(warehouse, wrong, replacements, options.zone, options.time_forms), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -11,23 +11,12 @@ from tillstar.functions.hashing import fingerprint
 from tillstar.functions.measures import line_measures, or_zero, total
 from tillstar.operators.components import component_leaders
 from tillstar.operators.joins import join_per_key
-from tillstar.schema import LINES, PRODUCTS, SELLERS, Table
+from tillstar.schema import LINES, PRODUCT_MERGES, PRODUCTS, SELLERS
 from tillstar.session import run_together
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import read_tables, working_copy
 from tillstar.sources.warehouse import Change, Warehouse
 
-PRODUCT_MERGES = Table(
-    "product_merges",
-    {
-        "product_id": "bigint",
-        "product_code": "string",
-        "surviving_id": "bigint",
-        "moved_lines": "bigint",
-        "merged_at": "timestamp",
-    },
-)
-
 
 def find_product_variants(products: DataFrame) -> DataFrame:
     """The products that are a later spelling of another, each with the oldest one's id as ``surviving_id``.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import join_per_key
-from tillstar.schema import LINES, Table
+from tillstar.schema import LINES, PURGED_LINES
 from tillstar.sources.scratch import materialize, scratch_scope
 from tillstar.sources.tables import working_copy
 from tillstar.sources.warehouse import Change, Warehouse
@@ -14,11 +14,6 @@ from tillstar.sources.warehouse import Change, Warehouse
 # Lines that agree in these are the same sale. Shipping is often filled in later, so it has no say.
 SALE = ["sale_time", "product_id", "seller_id", "unit_price", "units", "line_total"]
 
-PURGED_LINES = Table(
-    "purged_lines",
-    {**LINES.columns, "kept_line_id": "bigint", "kept_source_file": "string", "purged_at": "timestamp"},
-)
-
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """The lines whose sale may be on another line too, and whether that may be ``in_other_file``.
@@ -54,7 +49,7 @@ def find_copies(lines: DataFrame) -> DataFrame:
 def purge_copies(warehouse: Warehouse) -> DataFrame:
     """Move all copies from the fact table to ``purged_lines`` in one commit, and return them.
 
-    Their source keys become free, so a copied file has to leave the inbox as well.
+    Later loads skip their source keys, so a copied file that is still in the inbox does no harm.
     """
 
     def purge(change: Change) -> DataFrame:

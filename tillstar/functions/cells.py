@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstar.functions.dates import to_instant
 from tillstar.schema import AMOUNT, SHEET_HEADERS
 
 # Unicode White_Space and the separators U+001C to U+001F, in code point order.
@@ -23,6 +24,9 @@ MISSING_MARKERS = (
 YEAR_PATTERN = r"(?:19|20|21)\d\d"
 _DATE_PATTERN = rf"{YEAR_PATTERN}-\d\d-\d\d|{YEAR_PATTERN}/\d\d/\d\d|\d\d/\d\d/{YEAR_PATTERN}"
 _TIME_PATTERN = rf"\A(?:{_DATE_PATTERN})(?:[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)?\z"
+_LOOSE_DATE_PATTERN = rf"{YEAR_PATTERN}-\d\d?-\d\d?|{YEAR_PATTERN}/\d\d?/\d\d?|\d\d?/\d\d?/{YEAR_PATTERN}"
+_OFFSET_PATTERN = r"Z|[+-](?:(?:0\d|1[0-3]):[0-5]\d|14:00)"
+_LOOSE_CLOCK_PATTERN = rf"[ T]\d\d?:\d\d(?::\d\d(?:\.\d{{1,6}})?)?(?:{_OFFSET_PATTERN})?"
 _NUMBER_PATTERN = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d\d?)?\z"
 
 
@@ -49,6 +53,26 @@ def to_wall_clock(text: Column) -> Column:
     return F.when(text.rlike(_TIME_PATTERN), iso.try_cast("timestamp_ntz"))
 
 
+def tightened_time(text: Column) -> Column:
+    """A *loose* time in the form that :func:`to_wall_clock` reads, without its fraction and offset; else null.
+
+    Month, day and hour may have one digit, the seconds a fraction of up to six digits, and ``Z`` or an offset
+    of up to 14 hours may follow the clock time.
+    """
+    bare = F.regexp_replace(text, rf"(?:\.\d+)?(?:{_OFFSET_PATTERN})?\z", "")
+    padded = F.regexp_replace(bare, r"(?<!\d)\d(?!\d)", "0$0")
+    return F.when(text.rlike(rf"\A(?:{_LOOSE_DATE_PATTERN})(?:{_LOOSE_CLOCK_PATTERN})?\z"), padded)
+
+
+def loose_instant(text: Column, wall_clock: Column, zone: str) -> Column:
+    """The instant of a loose time whose whole seconds are ``wall_clock``. Its own offset goes before ``zone``."""
+    offset = F.regexp_extract(text, rf"(?:{_OFFSET_PATTERN})\z", 0)
+    in_utc = F.convert_timezone(offset, F.lit("UTC"), wall_clock)
+    whole = F.when(offset != "", to_instant(in_utc, "UTC")).otherwise(to_instant(wall_clock, zone))
+    fraction = F.rpad(F.regexp_extract(text, r"\.(\d+)", 1), 6, "0").cast("bigint")
+    return F.timestamp_micros(F.unix_micros(whole) + fraction)
+
+
 def number_text(text: Column) -> Column:
     """The text if it is a plain decimal number, else null. Spark's casts alone would accept ``1d``."""
     return F.when(text.rlike(_NUMBER_PATTERN), text)

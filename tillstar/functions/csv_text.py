@@ -18,6 +18,12 @@ def first_record(file_text: Column) -> Column:
     return F.regexp_extract(file_text, rf'\A\x{{FEFF}}?+(?:\r?\n)*+((?:{_QUOTED}|[^"\r\n]++|\r(?!\n))*+)', 1)
 
 
+def is_well_quoted_line(line: Column, starts_inside: Column, ends_inside: Column) -> Column:
+    """Whether each quote of a line opens or closes a cell, given whether it starts and ends inside a quoted one."""
+    completed = F.concat_ws("", F.when(starts_inside, '"'), line, F.when(ends_inside, '"'))
+    return completed.rlike(rf"\A{_CELL}(?:,{_CELL})*+\r?\z")
+
+
 def record_cells(record: Column) -> Column:
     """The unquoted cells of a record, or null if one of its quotes neither opens nor closes a cell."""
     well_quoted = record.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z")

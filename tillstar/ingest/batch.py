@@ -45,14 +45,16 @@ class Batch:
         return cleaning.accepted_rows(self.rows, self.sound_uploads)
 
 
-def stage(sheets: Sheets, scratch: Scratch, zone: str = "UTC", keep_cells: bool = False) -> Batch:
+def stage(
+    sheets: Sheets, scratch: Scratch, zone: str = "UTC", time_forms: str = "strict", keep_cells: bool = False
+) -> Batch:
     """Run all checks on the sheets and write the outcome to ``scratch``. No warehouse is touched.
 
     Rows are cleaned where they are read, without a shuffle. Most loads lose the repeats anyway when
     they pick :func:`one_per_source_key`; the others stage ``sheets.without_repeats()``.
     """
     columns = [*ROW_KEY, *cleaning.VALUES, "row_condition", "price_warning", "calc", "total"]
-    cleaned = cleaning.clean_rows(sheets.rows, zone)
+    cleaned = cleaning.clean_rows(sheets.rows, zone, time_forms)
     rows = scratch.keep(
         cleaned.select(*columns, *(["cells"] if keep_cells else []), F.monotonically_increasing_id().alias("serial"))
     )
@@ -66,10 +68,10 @@ def stage(sheets: Sheets, scratch: Scratch, zone: str = "UTC", keep_cells: bool
 
 
 @contextmanager
-def staged(sheets: Sheets, zone: str = "UTC", keep_cells: bool = False) -> Iterator[Batch]:
+def staged(sheets: Sheets, zone: str = "UTC", time_forms: str = "strict", keep_cells: bool = False) -> Iterator[Batch]:
     """:func:`stage` into a scratch folder that lasts as long as the ``with`` block."""
     with Scratch(sheets.rows.sparkSession) as scratch:
-        yield stage(sheets, scratch, zone, keep_cells)
+        yield stage(sheets, scratch, zone, time_forms, keep_cells)
 
 
 def one_per_source_key(rows: DataFrame, latest: bool = False) -> DataFrame:

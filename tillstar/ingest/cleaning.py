@@ -10,7 +10,7 @@ A row's *condition* is the first that fits of:
 ``good``        none of these
 
 Incomplete rows are merely dropped. The other faults are *fatal*: an upload is *sound* only if it
-has all required headers and no row with a fatal condition.
+is undamaged, has all required headers and has no row with a fatal condition.
 """
 
 from __future__ import annotations
@@ -25,12 +25,14 @@ from tillstar.functions.bitmaps import bits_of, block_of
 from tillstar.functions.conditions import fenced, first_name_where
 from tillstar.functions.dates import to_instant
 from tillstar.operators.joins import join_per_key
+from tillstar.params import ParameterError
 from tillstar.schema import SHEET_HEADERS, SHEET_ROWS
 
 GOOD = "good"
 INCOMPLETE = "incomplete"
 FATAL_CONDITIONS = ("bad_time", "bad_number", "overflow", "violation")
 SOUND = "sound"
+DAMAGED = "damaged"
 BAD_HEADER = "bad_header"
 NO_UPLOAD = "no_upload"
 
@@ -51,35 +53,41 @@ MISSING_WHEN = {
 VIOLATED_WHEN = {"unit_price": "unit_price < 0", "units": "units <= 0", "total_price": "line_total < 0"}
 
 PRICE_WARNING_TOLERANCE = 0.05
+TIME_FORMS = ("strict", "loose")
 
 
-def clean_rows(rows: DataFrame, zone: str = "UTC") -> DataFrame:
+def clean_rows(rows: DataFrame, zone: str = "UTC", time_forms: str = "strict") -> DataFrame:
     """Clean each raw row on its own, reading times as wall-clock time in ``zone``.
 
+    ``time_forms`` is ``strict``, or ``loose`` to accept ``1/5/2026 9:05``, fractions and offsets as well.
+
     The result has the row's key, the cleaned ``VALUES``, ``row_condition`` and ``price_warning``.
     For troubleshooting it also has the steps in between: the raw ``cells``, the ``wall_clock`` time,
     each cell as ``<cell>_stripped``, each amount's ``<cell>_number``, and the floating-point
     ``calc`` and ``total``. Select what you need; Spark does not compute the rest.
     """
+    if time_forms not in TIME_FORMS:
+        raise ParameterError(f"time forms must be {' or '.join(TIME_FORMS)}, got {time_forms!r}")
     raw = rows.select(*SHEET_ROWS.columns)
-    cleaned = reduce(lambda frame, step: frame.withColumns(step), _cleaning_steps(zone), raw)
+    cleaned = reduce(lambda frame, step: frame.withColumns(step), _cleaning_steps(zone, time_forms == "loose"), raw)
     return cleaned.drop(*(cell for cell in SHEET_HEADERS.values() if cell not in VALUES))
 
 
 @cache
-def _cleaning_steps(zone: str) -> tuple[dict[str, Column], ...]:
+def _cleaning_steps(zone: str, loose: bool) -> tuple[dict[str, Column], ...]:
     """The columns that each step adds. They are slow to build, and a stream needs them for every batch."""
     stripped = {
         "cells": F.struct(*SHEET_HEADERS.values()),
         **{f"{cell}_stripped": cells.cell_text(F.col(cell)) for cell in SHEET_HEADERS.values()},
     }
+    time, wall_clock = F.col("time_text_stripped"), F.col("wall_clock")
     parsed = {
-        "wall_clock": cells.to_wall_clock(F.col("time_text_stripped")),
+        "wall_clock": cells.to_wall_clock(cells.tightened_time(time) if loose else time),
         **{name: cells.to_name(F.col(f"{cell}_stripped")) for cell, name in NAME_CELLS.items()},
         **{f"{cell}_number": cells.number_text(F.col(f"{cell}_stripped")) for cell in AMOUNT_CELLS},
     }
     typed = {
-        "sale_time": to_instant(F.col("wall_clock"), zone),
+        "sale_time": cells.loose_instant(time, wall_clock, zone) if loose else to_instant(wall_clock, zone),
         **{amount: cells.to_amount(F.col(f"{cell}_number")) for cell, amount in AMOUNT_CELLS.items()},
         "calc": F.expr("double(unit_price_number) * double(units_number)"),
         "total": F.expr("double(total_price_number)"),
@@ -134,7 +142,7 @@ def check_headers(uploads: DataFrame) -> DataFrame:
 def judge_uploads(uploads: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Add each upload's ``verdict`` and counts of its distinct rows.
 
-    The verdict is ``bad_header``, else the first fatal condition that any row has, else ``sound``.
+    The verdict is ``damaged`` or ``bad_header``, else the first fatal condition that any row has, else ``sound``.
     """
     counts = {
         "row_count": F.lit(True),
@@ -146,7 +154,8 @@ def judge_uploads(uploads: DataFrame, cleaned: DataFrame) -> DataFrame:
     per_upload = blocks.groupBy("upload_id").agg(
         *(F.sum(count).alias(count) for count in counts), *(F.min(fault).alias(fault) for fault in FATAL_CONDITIONS)
     )
-    refusals = {BAD_HEADER: F.expr("NOT header_ok")} | {fault: F.isnotnull(fault) for fault in FATAL_CONDITIONS}
+    refusals = {DAMAGED: F.isnotnull("damage"), BAD_HEADER: F.expr("NOT header_ok")}
+    refusals |= {fault: F.isnotnull(fault) for fault in FATAL_CONDITIONS}
     return (
         check_headers(uploads)
         .join(per_upload, "upload_id", "left")

@@ -9,7 +9,7 @@ from tillstar.functions.measures import line_measures, or_zero
 from tillstar.ingest import keys
 from tillstar.ingest.batch import ARRIVAL_ORDER, Batch, one_per_source_key, staged
 from tillstar.ingest.cleaning import accepted_rows
-from tillstar.ingest.stored import lines_to_search, stored_lines_of
+from tillstar.ingest.stored import lines_to_search, stored_lines_of, without_purged
 from tillstar.schema import LINES, SOURCE_KEY
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import Sheets
@@ -19,7 +19,7 @@ from tillstar.sources.warehouse import Change, Warehouse
 CONTENT = ["sale_time", "product_id", "seller_id", "shipping_company_id", "unit_price", "units", "line_total"]
 
 
-def merge_latest(warehouse: Warehouse, sheets: Sheets, zone: str = "UTC") -> DataFrame:
+def merge_latest(warehouse: Warehouse, sheets: Sheets, zone: str = "UTC", time_forms: str = "strict") -> DataFrame:
     """Upsert the latest version of each row; return the changed lines, each with its ``action``.
 
     An updated line keeps its id and its ``ingested_at``. Nothing is deleted, and only the files that
@@ -41,11 +41,11 @@ def merge_latest(warehouse: Warehouse, sheets: Sheets, zone: str = "UTC") -> Dat
         written = change.replace(LINES, _outdated(changed), changed.select(*LINES.columns))
         return written.join(changed.select("line_id", "action"), "line_id")
 
-    with staged(sheets, zone) as batch:
+    with staged(sheets, zone, time_forms) as batch:
         return warehouse.commit("merge corrections", lambda change: merge(change, batch))
 
 
-def replace_files(warehouse: Warehouse, sheets: Sheets, zone: str = "UTC") -> DataFrame:
+def replace_files(warehouse: Warehouse, sheets: Sheets, zone: str = "UTC", time_forms: str = "strict") -> DataFrame:
     """Make each file's lines equal its latest sound upload, so deleted and shifted rows come right.
 
     A line that the upload repeats unchanged stays as it is. Returns one row per file name, with the
@@ -59,14 +59,14 @@ def replace_files(warehouse: Warehouse, sheets: Sheets, zone: str = "UTC") -> Da
         change.replace(LINES, _outdated(changed), changed.where("line_id IS NOT NULL").select(*LINES.columns))
         return _with_totals(before, lines_to_search(change, latest), "after")
 
-    with staged(sheets.without_repeats(), zone) as batch:
+    with staged(sheets.without_repeats(), zone, time_forms) as batch:
         last_arrival = F.max_by("upload_id", F.struct(*ARRIVAL_ORDER)).alias("upload_id")
         latest = materialize(batch.sound_uploads.groupBy("source_file").agg(last_arrival))
         return warehouse.commit("reload files", lambda change: reload(change, batch, latest))
 
 
 def _incoming_lines(change: Change, batch: Batch, rows: DataFrame) -> DataFrame:
-    rows = batch.scratch.keep(rows)
+    rows = batch.scratch.keep(without_purged(change, rows))
     first_ids = keys.reserve_ids(change, batch.span)
     keys.add_names(change, rows, first_ids)
     return keys.as_lines(change, rows, first_ids)

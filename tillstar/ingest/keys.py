@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import utc_date
-from tillstar.schema import DIMENSIONS, LINES, STAR_TABLES, Dimension
+from tillstar.schema import DIMENSIONS, LINES, PRODUCT_MERGES, PRODUCTS, STAR_TABLES, Dimension
 from tillstar.session import run_together
-from tillstar.sources.warehouse import ID_COUNTER, Change, Snapshot
+from tillstar.sources.warehouse import Change, Snapshot
 
 ID_COLUMNS = ("line_id", *(dimension.id_column for dimension in DIMENSIONS))
 
+# The marks that hold the last id handed out for a column are named by this and the column.
+ID_COUNTER = "id:last_"
+
 # Set once the counters are known to lie above all stored ids.
 _COUNTERS_CHECKED = "id:checked"
 
@@ -51,27 +54,34 @@ def _highest_ids(snapshot: Snapshot) -> dict[str, int]:
     return {column: max(highest[column] or 0, 0) for column in ID_COLUMNS}
 
 
-def add_names(change: Change, rows: DataFrame, first_ids: FirstIds) -> None:
-    """Give every name in the staged ``rows`` that is not stored yet a row in its dimension."""
+def known_names(snapshot: Snapshot, dimension: Dimension) -> DataFrame:
+    """The id that each known name stands for. A product code that was merged away stands for its survivor."""
+    members = snapshot.read(dimension.table).select(dimension.id_column, dimension.name_column)
+    if dimension.table is PRODUCTS:
+        return members.union(snapshot.read(PRODUCT_MERGES).select("surviving_id", "product_code"))
+    return members
+
+
+def add_names(change: Change, rows: DataFrame, first_ids: FirstIds) -> list[DataFrame]:
+    """Give every unknown name in the staged ``rows`` a row in its dimension; return each dimension's new rows."""
 
-    def extend(dimension: Dimension) -> None:
+    def extend(dimension: Dimension) -> DataFrame:
         name = dimension.name_column
         unknown = (
             rows.where(F.isnotnull(name))
             .groupBy(name)
             .agg((F.min("serial") + first_ids[dimension.id_column]).alias(dimension.id_column))
-            .join(change.read(dimension.table), name, "left_anti")
+            .join(known_names(change, dimension), name, "left_anti")
         )
-        change.append(dimension.table, unknown.withColumn("created_at", F.current_timestamp()))
+        return change.append(dimension.table, unknown.withColumn("created_at", F.current_timestamp()))
 
-    run_together(change.spark, [partial(extend, dimension) for dimension in DIMENSIONS])
+    return run_together(change.spark, [partial(extend, dimension) for dimension in DIMENSIONS])
 
 
 def as_lines(snapshot: Snapshot, rows: DataFrame, first_ids: FirstIds) -> DataFrame:
     """Staged rows, whose names are all stored, as new lines of the fact table."""
     for dimension in DIMENSIONS:
-        members = snapshot.read(dimension.table).select(dimension.id_column, dimension.name_column)
-        rows = rows.join(members, dimension.name_column, "left")
+        rows = rows.join(known_names(snapshot, dimension), dimension.name_column, "left")
     derived = {
         "line_id": F.col("serial") + first_ids["line_id"],
         "sale_date": utc_date("sale_time"),

@@ -13,8 +13,8 @@ from tillstar.functions.measures import total
 from tillstar.ingest import keys
 from tillstar.ingest.batch import Batch, one_per_source_key, staged
 from tillstar.ingest.cleaning import AMOUNT_CELLS, NAME_CELLS, SOUND, accepted_rows
-from tillstar.ingest.stored import stored_lines_of
-from tillstar.schema import LINES, ROW_KEY, SOURCE_KEY, Table
+from tillstar.ingest.stored import stored_lines_of, without_purged
+from tillstar.schema import DIMENSIONS, IMPORT_LEDGER, LINES, ROW_KEY, SOURCE_KEY, Table
 from tillstar.session import run_together
 from tillstar.sources.tables import Sheets, Star
 from tillstar.sources.warehouse import Change, Snapshot, Warehouse
@@ -22,6 +22,7 @@ from tillstar.sources.warehouse import Change, Snapshot, Warehouse
 log = logging.getLogger(__name__)
 
 IMPORTED = "imported"
+LINE_ITEM = "line"
 OUTCOME_COUNTS = ["dropped", "warned", "inserted", "skipped"]
 NAMED_LINE = [*SOURCE_KEY, "sale_time", "sale_date", *NAME_CELLS.values(), *AMOUNT_CELLS.values()]
 
@@ -39,6 +40,7 @@ IMPORT_LOG = Table(
         "missing_columns": "array<string>",
         "header_cells": "array<string>",
         "first_faulty_row": "int",
+        "damage": "string",
     },
 )
 IMPORT_WARNINGS = Table(
@@ -67,7 +69,7 @@ class ImportReport:
     def refused(self) -> DataFrame:
         """The refused uploads, with the reason as ``status`` and pointers to what needs fixing."""
         return self.log.where(F.col("status") != IMPORTED).select(
-            "upload_id", "source_path", "status", "missing_columns", "header_cells", "first_faulty_row"
+            "upload_id", "source_path", "status", "damage", "missing_columns", "header_cells", "first_faulty_row"
         )
 
     @property
@@ -80,9 +82,9 @@ class ImportReport:
         )
 
 
-def load_sheets(warehouse: Warehouse, sheets: Sheets, zone: str = "UTC") -> ImportReport:
+def load_sheets(warehouse: Warehouse, sheets: Sheets, zone: str = "UTC", time_forms: str = "strict") -> ImportReport:
     """Check the sheets, then store their new names and lines, the log and the warnings in one commit."""
-    with staged(sheets, zone) as batch:
+    with staged(sheets, zone, time_forms) as batch:
         report = warehouse.commit("import", lambda change: insert_new_lines(change, batch))
     if log.isEnabledFor(logging.INFO):
         log.info("imported into %s: %s", warehouse.root, report.totals.first().asDict())
@@ -97,18 +99,17 @@ def load_names(warehouse: Warehouse, batch: Batch) -> None:
     )
 
 
-def insert_new_lines(change: Change, batch: Batch) -> ImportReport:
+def insert_new_lines(change: Change, batch: Batch, run_prefix: str = "") -> ImportReport:
     """The writes of a load. Names are added even for rows whose line turns out to be stored."""
-    run_id = uuid4().hex
+    run_id = run_prefix + uuid4().hex
     suspect = batch.rows.where("price_warning").select(*ROW_KEY, "row_condition", "calc", "total").distinct()
     warned = accepted_rows(suspect, batch.sound_uploads)
 
-    def write_names() -> keys.FirstIds:
+    def write_names() -> tuple[keys.FirstIds, list[DataFrame]]:
         reserved = keys.reserve_ids(change, batch.span)
-        keys.add_names(change, batch.accepted_rows, reserved)
-        return reserved
+        return reserved, keys.add_names(change, batch.accepted_rows, reserved)
 
-    first_ids, fresh, warnings = run_together(
+    (first_ids, new_members), fresh, warnings = run_together(
         change.spark,
         [
             write_names,
@@ -116,22 +117,37 @@ def insert_new_lines(change: Change, batch: Batch) -> ImportReport:
             lambda: change.append(IMPORT_WARNINGS, stamped(warned, run_id)),
         ],
     )
-    lines, logged = run_together(
+
+    def write_ledger() -> None:
+        entries = _ledger_entries(batch, fresh, Star(fresh, *new_members).members(), first_ids["line_id"])
+        change.append(IMPORT_LEDGER, stamped(entries, run_id))
+
+    lines, logged, _ = run_together(
         change.spark,
         [
             lambda: change.append(LINES, keys.as_lines(change, fresh, first_ids)),
             lambda: change.append(IMPORT_LOG, stamped(upload_outcomes(batch.uploads, fresh), run_id)),
+            write_ledger,
         ],
     )
     return ImportReport(lines, logged, warnings)
 
 
 def fresh_rows(snapshot: Snapshot, batch: Batch) -> DataFrame:
-    """The accepted rows that become lines: the first for each source key that is not stored."""
+    """The accepted rows that become lines: the first for each source key that is neither stored nor purged."""
     stored = stored_lines_of(snapshot, batch.sound_uploads)
-    return one_per_source_key(batch.accepted_rows).join(stored, SOURCE_KEY, "left_anti").select(
-        "upload_id", "serial", *(column for column in NAMED_LINE if column != "sale_date")
-    )
+    fresh = without_purged(snapshot, one_per_source_key(batch.accepted_rows).join(stored, SOURCE_KEY, "left_anti"))
+    return fresh.select("upload_id", "serial", *(column for column in NAMED_LINE if column != "sale_date"))
+
+
+def _ledger_entries(batch: Batch, fresh: DataFrame, new_names: DataFrame, first_line_id: int) -> DataFrame:
+    """What an undo needs to know: the upload that each new line came from, and those that have each new name."""
+    names = [F.col(dimension.name_column).alias(dimension.label) for dimension in DIMENSIONS]
+    key = ["dimension", "name"]
+    mentions = batch.accepted_rows.unpivot("upload_id", names, *key).join(new_names, key)
+    line_id = F.col("serial") + first_line_id
+    lines = fresh.select("upload_id", F.lit(LINE_ITEM).alias("item"), line_id.alias("item_id"))
+    return lines.union(mentions.select("upload_id", "dimension", "member_id").distinct())
 
 
 def upload_outcomes(uploads: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -25,14 +25,17 @@ QUARANTINE = Table(
 )
 
 
-def load_with_quarantine(warehouse: Warehouse, sheets: Sheets, zone: str = "UTC") -> DataFrame:
+def load_with_quarantine(
+    warehouse: Warehouse, sheets: Sheets, zone: str = "UTC", time_forms: str = "strict"
+) -> DataFrame:
     """Load row by row, and return each distinct row's ``outcome``.
 
     The outcome is ``inserted``, ``skipped`` or the reason for which the row went to the quarantine
     with its raw cells: ``no_upload``, ``bad_header`` or its condition. ``stored_total`` is the total
-    that the star now holds for an inserted or skipped row. A rerun adds nothing to either table.
+    that the star now holds for an inserted or skipped row, null if its line was purged. A rerun adds
+    nothing to either table.
     """
-    with staged(sheets.without_repeats(), zone, keep_cells=True) as strict:
+    with staged(sheets.without_repeats(), zone, time_forms, keep_cells=True) as strict:
         verdict = F.when(F.col("header_ok"), SOUND).otherwise(BAD_HEADER)
         batch = replace(strict, uploads=strict.uploads.withColumn("verdict", verdict))
         rows = _with_reasons(batch)
@@ -65,7 +68,7 @@ def _set_aside(change: Change, rows: DataFrame) -> None:
 
 def _outcomes(rows: DataFrame, stored: DataFrame, first_line_id: int) -> DataFrame:
     made_from_this_row = F.col("line_id") == F.col("serial") + first_line_id
-    usable = rows.where("reason IS NULL").join(stored.select(*SOURCE_KEY, "line_id", "line_total"), SOURCE_KEY)
+    usable = rows.where("reason IS NULL").join(stored.select(*SOURCE_KEY, "line_id", "line_total"), SOURCE_KEY, "left")
     loaded = usable.select(
         *ROW_KEY,
         "source_file",

@@ -1,28 +1,27 @@
 """Finding the stored lines that came from given file names, without reading the whole history.
 
-Every load has to know which of its rows are stored already. The optional ``source_file_index`` lists
-the file names in each path of the fact table, so that a load can pass over all other paths. Written
-paths never change, so the index cannot be wrong: it can only be behind, and a path it lacks is read.
+Every load has to know which of its rows are stored already. Each commit that writes lines also lists their file
+names and months, so a load reads only the months of the names that it brings, and nothing for a new name.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillstar.schema import LINES, Table
-from tillstar.sources.warehouse import Change, Snapshot, Warehouse, month_of
-
-FILE_INDEX = Table("source_file_index", {"source_file": "string", "path": "string"})
+from tillstar.schema import LINES, PURGED_LINES, SOURCE_KEY
+from tillstar.sources.warehouse import Snapshot, month_of
 
 
 def lines_to_search(snapshot: Snapshot, uploads: DataFrame) -> DataFrame:
-    """The fact table without the paths that are known to hold none of the file names of ``uploads``."""
-    if not snapshot.paths(FILE_INDEX):
+    """The fact table without the months that hold none of the file names of ``uploads``."""
+    if not snapshot.has(LINES.month_list):
         return snapshot.read(LINES)
-    index = snapshot.read(FILE_INDEX)
-    unrelated = _paths_in(index) - _paths_in(index.join(uploads, "source_file", "left_semi"))
-    return snapshot.scan(LINES, [path for path in snapshot.paths(LINES) if path not in unrelated])
+    listed = snapshot.read(LINES.month_list).join(uploads, "source_file", "left_semi")
+    # One row per calendar month at most.
+    months = {month for month, in listed.select("sale_month").distinct().collect()}
+    # Attached history is not sorted into months, so any of them may lie in it.
+    paths = [path for path in snapshot.paths(LINES) if months and month_of(path) in {None, *months}]
+    return snapshot.scan(LINES, paths)
 
 
 def stored_lines_of(snapshot: Snapshot, uploads: DataFrame) -> DataFrame:
@@ -34,29 +33,6 @@ def stored_lines_of(snapshot: Snapshot, uploads: DataFrame) -> DataFrame:
     return lines_to_search(snapshot, uploads).join(uploads.select("source_file"), "source_file", "left_semi")
 
 
-def refresh_file_index(warehouse: Warehouse) -> None:
-    """Index the paths that were written since the last refresh, and forget those no longer in use."""
-
-    def refresh(change: Change) -> None:
-        # Attached data is left out, since its owner may change it.
-        current, indexed = set(filter(month_of, change.paths(LINES))), _paths_in(change.read(FILE_INDEX))
-        if outdated := indexed - current:
-            change.delete(FILE_INDEX, _as_frame(change, outdated))
-        if new := current - indexed:
-            found = change.scan(LINES, sorted(new)).select("source_file", "_metadata.file_path").distinct()
-            file = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-            file_and_folder = F.array(file, F.regexp_replace(file, "/[^/]*$", ""))
-            entries = found.select("source_file", F.explode(file_and_folder).alias("path"))
-            # One row per path of the manifest at most.
-            change.append(FILE_INDEX, entries.join(F.broadcast(_as_frame(change, new)), "path").distinct())
-
-    warehouse.commit("refresh file index", refresh)
-
-
-def _paths_in(index: DataFrame) -> set[str]:
-    """The distinct paths, of which there are no more than the manifests list."""
-    return {row.path for row in index.select("path").distinct().collect()}
-
-
-def _as_frame(snapshot: Snapshot, paths: set[str]) -> DataFrame:
-    return snapshot.spark.createDataFrame([(path,) for path in paths], "path string")
+def without_purged(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+    """The rows whose source key is not that of a line that was purged as a copy."""
+    return rows.join(snapshot.read(PURGED_LINES), SOURCE_KEY, "left_anti")

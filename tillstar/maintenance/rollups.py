@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, date, datetime, time
 from functools import partial
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import week_start
@@ -22,33 +22,76 @@ _COLUMNS = {"period_start": "date", **MEASURE_TYPES, "last_batch": "int"}
 DAILY_ROLLUP = Table("daily_rollup", _COLUMNS, dated_by="period_start")
 WEEKLY_ROLLUP = Table("weekly_rollup", _COLUMNS, dated_by="period_start")
 
+# The marks for the latest ``ingested_at`` that the rollups hold, in microseconds, and for their last batch.
+_REACHED = "rollups:reached"
+_LAST_BATCH = "rollups:last_batch"
 
-def refresh_rollups(warehouse: Warehouse, batch_id: int, new_lines: DataFrame) -> bool:
-    """Add a batch of lines, however late, to the periods it touches; False if it was added before.
 
-    Batch ids must rise. Both rollups and the record of the batch are one commit, so a refresh that is
-    repeated or restarted never counts a line twice.
+def refresh_rollups(warehouse: Warehouse, lines: DataFrame, before: date | None = None, least_batch: int = 0) -> bool:
+    """Add the lines stored since the last refresh, and ``before`` a UTC day, to their periods; False if none were.
+
+    The ``ingested_at`` reached is committed along with both rollups, so a refresh that is repeated, restarted
+    or given other cutoffs never counts a line twice. Batch numbers rise, and are at least ``least_batch``.
     """
+    if before:
+        lines = lines.where(F.col("ingested_at") < F.lit(datetime.combine(before, time(), UTC)))
 
     def refresh(change: Change) -> bool:
-        if not change.claim_batch("rollups", batch_id):
+        reached = change.manifest.marks.get(_REACHED)
+        new_lines = lines if reached is None else lines.where(_stored_after(reached))
+        with Scratch(change.spark) as scratch:
+            days = scratch.keep(_per_day(new_lines, F.max(F.unix_micros("ingested_at")).alias("reached")))
+            if (reached := days.agg(F.max("reached")).first()[0]) is None:
+                return False
+            change.manifest.marks[_REACHED] = reached
+            _add_batch(change, days.drop("reached"), least_batch)
+        return True
+
+    return warehouse.commit("refresh rollups", refresh)
+
+
+def reconcile_rollups(warehouse: Warehouse, lines: DataFrame) -> bool:
+    """Correct the periods whose lines were removed, or stored under an earlier time; False if there are none.
+
+    A count of the lines that the rollups should hold shows this, and only then are all of them summed again.
+    """
+
+    def reconcile(change: Change) -> bool:
+        if (reached := change.manifest.marks.get(_REACHED)) is None:
+            return False
+        covered, stored = lines.where(~_stored_after(reached)), change.read(DAILY_ROLLUP)
+        if covered.count() == stored.agg(F.zeroifnull(F.sum("line_count"))).first()[0]:
             return False
+        taken_back = stored.select("period_start", *(-F.col(measure) for measure in MEASURE_TYPES))
+        differences = _per_day(covered).union(taken_back).groupBy("period_start").agg(*summed_measures())
         with Scratch(change.spark) as scratch:
-            days = scratch.keep(new_lines.groupBy(F.col("sale_date").alias("period_start")).agg(*line_measures()))
-            days = days.withColumn("last_batch", F.lit(batch_id))
-            weeks = days.withColumn("period_start", week_start("period_start"))
-            run_together(
-                change.spark, [partial(_add, change, DAILY_ROLLUP, days), partial(_add, change, WEEKLY_ROLLUP, weeks)]
-            )
+            _add_batch(change, scratch.keep(differences.where(" OR ".join(f"{name} != 0" for name in MEASURE_TYPES))))
         return True
 
-    return warehouse.commit(f"refresh rollups with batch {batch_id}", refresh)
+    return warehouse.commit("reconcile rollups", reconcile)
+
+
+def _stored_after(microseconds: int) -> Column:
+    return F.col("ingested_at") > F.timestamp_micros(F.lit(microseconds))
+
+
+def _per_day(lines: DataFrame, *others: Column) -> DataFrame:
+    return lines.groupBy(F.col("sale_date").alias("period_start")).agg(*line_measures(), *others)
+
+
+def _add_batch(change: Change, days: DataFrame, least_batch: int = 0) -> None:
+    marks = change.manifest.marks
+    marks[_LAST_BATCH] = max(least_batch, marks.get(_LAST_BATCH, -1) + 1)
+    days = days.withColumn("last_batch", F.lit(marks[_LAST_BATCH]))
+    weeks = days.withColumn("period_start", week_start("period_start"))
+    run_together(change.spark, [partial(_add, change, DAILY_ROLLUP, days), partial(_add, change, WEEKLY_ROLLUP, weeks)])
 
 
 def _add(change: Change, rollup: Table, additions: DataFrame) -> None:
     def merged(stored: DataFrame) -> DataFrame:
         last_batch = F.max("last_batch").alias("last_batch")
-        return stored.unionByName(additions).groupBy("period_start").agg(*summed_measures(), last_batch)
+        periods = stored.unionByName(additions).groupBy("period_start").agg(*summed_measures(), last_batch)
+        return periods.where("line_count > 0")
 
     change.rewrite(rollup, additions.select("period_start"), merged)
 
@@ -62,15 +105,14 @@ def rollup_incremental_refresh(
 ) -> DataFrame:
     """Build the rollups in batches of lines stored between ``cutoffs`` (UTC midnight); return both.
 
-    The last batch is offered twice, as a scheduler does when it misses the end of a run.
+    The last batch is offered twice, as a scheduler does when it misses the end of a run. Run again on the
+    same warehouse, the job adds only what has been stored since.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     lines = read_lines(spark, data_dir)
-    midnights = [F.lit(f"{day} 00:00:00Z").cast("timestamp") for day in sorted(map(parse_date, cutoffs))]
-    stored_before = [F.lit(False), *(F.col("ingested_at") < midnight for midnight in midnights), F.lit(True)]
-    batches = list(enumerate(lines.where(~earlier & current) for earlier, current in pairwise(stored_before)))
-    for batch_id, batch in [*batches, batches[-1]]:
-        refresh_rollups(warehouse, batch_id, batch)
+    for batch, before in enumerate([*sorted(map(parse_date, cutoffs)), None, None]):
+        refresh_rollups(warehouse, lines, before, batch)
+    reconcile_rollups(warehouse, lines)
 
     stored = warehouse.snapshot()
     days = stored.read(DAILY_ROLLUP).selectExpr("'day' AS grain", "*")

@@ -1,8 +1,7 @@
-"""Creating, filling, emptying and tidying the star's tables."""
+"""Creating, filling and emptying the star's tables."""
 
 from __future__ import annotations
 
-from collections import Counter
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.measures import total
 from tillstar.ingest.keys import forget_ids
-from tillstar.schema import DIMENSIONS, LINES, STAR_TABLES, TOTAL, Table
+from tillstar.schema import COMPANIONS, DIMENSIONS, LINES, STAR_TABLES, TOTAL
 from tillstar.session import run_together
 from tillstar.sources.tables import Star, open_warehouse, read_star
-from tillstar.sources.warehouse import Change, Warehouse, month_of
+from tillstar.sources.warehouse import Change, Warehouse
 
 VIEWS = {
     "vw_daily_sales": """
@@ -49,33 +48,21 @@ def create_star(warehouse: Warehouse, history: Star | None = None) -> None:
 
 
 def reset_star(warehouse: Warehouse, restart_ids: bool = True) -> None:
-    """Empty the fact table and the dimensions in one step. Schemas, views and the import log stay."""
+    """Empty the fact table and the dimensions in one step, and forget their repairs.
+
+    Schemas, views and the import log stay.
+    """
 
     def reset(change: Change) -> None:
         for table in STAR_TABLES:
-            change.truncate(table)
+            for emptied in (table, *filter(change.has, COMPANIONS.get(table.name, ()))):
+                change.truncate(emptied)
         if restart_ids:
             forget_ids(change)
 
     warehouse.commit("reset", reset)
 
 
-def compact(warehouse: Warehouse, table: Table, max_paths: int = 8) -> None:
-    """Rewrite each month that small loads have scattered over more than ``max_paths`` places.
-
-    Attached data is rewritten as well, which sorts it into months and frees the table from its original.
-    """
-
-    def rewrite(change: Change) -> None:
-        places = Counter(map(month_of, change.paths(table)))
-        scattered = [path for path in change.paths(table) if not month_of(path) or places[month_of(path)] > max_paths]
-        if scattered:
-            change.detach(table, scattered)
-            change.append(table, change.scan(table, scattered))
-
-    warehouse.commit(f"compact {table.name}", rewrite)
-
-
 def create_warehouse(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Set up a warehouse with the stored history, and return each table's and view's rows and revenue.
 

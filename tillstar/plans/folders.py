@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,14 +37,16 @@ def opened_inbox(
     """Yield the sheets of one file, or of all files of a format below a folder, and set up the star for them.
 
     An absent ``input_path`` raises ``FileNotFoundError`` before anything is written. Files count in the
-    order of their ``deliveries``, by default that of their modification times.
+    order of their ``deliveries``, by default that of their modification times. Several formats, as in
+    ``json,parquet``, make one load.
     """
-    if file_format not in READERS:
-        raise ParameterError(f"format must be one of {', '.join(READERS)}, got {file_format!r}")
+    formats = dict.fromkeys(file_format.split(","))
+    if not formats.keys() <= READERS.keys():
+        raise ParameterError(f"format must be one or more of {', '.join(READERS)}, got {file_format!r}")
     with Scratch(warehouse.spark) as scratch:
-        sheets = READERS[file_format](warehouse.spark, input_path, scratch, deliveries)
+        found = [READERS[name](warehouse.spark, input_path, scratch, deliveries) for name in formats]
         create_star(warehouse)
-        yield sheets
+        yield Sheets(*(reduce(DataFrame.union, frames) for frames in zip(*found)))
 
 
 def import_folder(
@@ -52,10 +55,11 @@ def import_folder(
     file_format: str,
     zone: str = "UTC",
     deliveries: DataFrame | None = None,
+    time_forms: str = "strict",
 ) -> ImportReport:
     """Run the standard load on the files of :func:`opened_inbox`."""
     with opened_inbox(warehouse, input_path, file_format, deliveries) as sheets:
-        return load_sheets(warehouse, sheets, zone)
+        return load_sheets(warehouse, sheets, zone, time_forms)
 
 
 def receive_folder(warehouse: Warehouse, input_path: str, file_format: str) -> None:

@@ -1,4 +1,4 @@
-"""Runs for when things go wrong: a rebuild from scratch, an interrupted load, two loads at once."""
+"""Runs for when things go wrong: a rebuild from scratch, an interrupted or wrong load, two loads at once."""
 
 from __future__ import annotations
 
@@ -7,14 +7,32 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.duplicates.names import merge_variants
+from tillstar.duplicates.sales import purge_copies
 from tillstar.functions.measures import amount_total, line_measures, or_zero
-from tillstar.ingest.batch import staged
-from tillstar.ingest.loading import load_names, load_sheets
+from tillstar.ingest.batch import stage, staged
+from tillstar.ingest.keys import next_line_id
+from tillstar.ingest.loading import IMPORT_LOG, insert_new_lines, load_names, load_sheets
+from tillstar.ingest.stored import stored_lines_of
+from tillstar.ingest.undo import RELOAD, UNDONE_ITEMS, undo_uploads, written_items
 from tillstar.maintenance.setup import reset_star
-from tillstar.schema import DIMENSIONS, LINES, SOURCE_KEY, Dimension, Table
+from tillstar.schema import (
+    DIMENSIONS,
+    IMPORT_LEDGER,
+    LINES,
+    PRODUCTS,
+    PURGED_LINES,
+    SOURCE_KEY,
+    UNDO_REQUESTS,
+    WORKBOOK_FILES,
+    Dimension,
+    Table,
+)
 from tillstar.session import run_together
-from tillstar.sources.tables import read_sheets, working_copy
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.scratch import current_scratch
+from tillstar.sources.tables import read_sheets, read_table, working_copy
+from tillstar.sources.warehouse import Change, Warehouse
+from tillstar.sources.workbook_sheets import decode_workbooks
 
 
 def reset_and_rebuild(
@@ -103,3 +121,65 @@ def concurrent_imports(spark: SparkSession, data_dir: str, *, warehouse_dir: str
 
     dimensions = [census(each.table, each.id_column, [each.name_column]) for each in DIMENSIONS]
     return reduce(DataFrame.union, dimensions, census(LINES, "line_id", SOURCE_KEY))
+
+
+def undo_import(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the uploads, take back those that ``undo_requests`` call wrong, and load their replacements.
+
+    Returns each line, name and log entry that either load wrote, with its ``fate``: kept, removed or added.
+    Run again on the same warehouse, the job changes nothing.
+    """
+    warehouse = working_copy(spark, data_dir, warehouse_dir)
+    sheets, requests = read_sheets(spark, data_dir), read_table(spark, data_dir, UNDO_REQUESTS)
+    wrong = requests.selectExpr("wrong_upload_id AS upload_id")
+    right = requests.selectExpr("right_upload_id AS upload_id").join(wrong, "upload_id", "left_anti")
+
+    seen = [warehouse.snapshot().read(table).select("upload_id") for table in (IMPORT_LOG, UNDONE_ITEMS)]
+    load_sheets(warehouse, sheets.picked(reduce(DataFrame.union, seen, right), "left_anti"))
+    undo_uploads(warehouse, wrong, sheets.picked(right, "left_semi"))
+
+    final = warehouse.snapshot()
+    standing = written_items(final, final.read(IMPORT_LEDGER), final.read(IMPORT_LOG))
+    standing = standing.withColumn("fate", F.when(F.col("run_id").startswith(RELOAD), "added").otherwise("kept"))
+    removed = final.read(UNDONE_ITEMS).withColumn("fate", F.lit("removed"))
+    columns = ["item", "fate", "name", "upload_id", "source_row_number", "line_total"]
+    return standing.select(columns).union(removed.select(columns))
+
+
+def import_after_repairs(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+    """Purge copied lines, merge product variants, then load the delivered workbooks, which bring neither back.
+
+    Returns each good row of a sound workbook with its ``outcome``, which is purged, skipped or inserted, and the
+    product and total that the star now holds under its source key.
+    """
+    warehouse = working_copy(spark, data_dir, warehouse_dir)
+    purge_copies(warehouse)
+    merge_variants(warehouse)
+
+    files = read_table(spark, data_dir, WORKBOOK_FILES).withColumnRenamed("file_id", "upload_id")
+    files = files.withColumn("location", F.col("upload_id").cast("string"))
+    batch = stage(decode_workbooks(files, files.drop("content"), current_scratch(spark)), current_scratch(spark))
+
+    def load(change: Change) -> int:
+        first_line_id = next_line_id(change)
+        insert_new_lines(change, batch)
+        return first_line_id
+
+    first_line_id = warehouse.commit("import", load)
+    final = warehouse.snapshot()
+    is_inserted = F.col("line.line_id") == F.col("serial") + first_line_id
+    named = stored_lines_of(final, batch.sound_uploads).join(final.read(PRODUCTS), "product_id", "left")
+    stored = named.groupBy(*SOURCE_KEY).agg(F.min(F.struct("line_id", "product_code", "line_total")).alias("line"))
+    purged = final.read(PURGED_LINES).select(*SOURCE_KEY, F.lit(True).alias("is_purged")).distinct()
+    return (
+        batch.accepted_rows.join(purged, SOURCE_KEY, "left")
+        .join(stored.join(purged, SOURCE_KEY, "left_anti"), SOURCE_KEY, "left")
+        .select(
+            F.col("upload_id").alias("file_id"),
+            "source_row_number",
+            "source_file",
+            F.when(F.col("is_purged"), "purged").when(is_inserted, "inserted").otherwise("skipped").alias("outcome"),
+            "line.product_code",
+            "line.line_total",
+        )
+    )

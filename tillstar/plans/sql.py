@@ -147,3 +147,31 @@ SELECT dimension, name, count(*) FILTER (arrival = 1) AS line_count,
 FROM mentions
 GROUP BY ALL
 """
+
+_NAMES = """SELECT upload_id, unnest(['product', 'seller', 'shipping_company']) AS item,
+                   unnest([product_code, seller_name, company_name]) AS name"""
+
+UNDONE_AND_RELOADED_ITEMS = f"""
+WITH {_IMPORT},
+fates AS (
+    SELECT upload_id, source_file,
+           CASE WHEN upload_id IN (SELECT wrong_upload_id FROM undo_requests) THEN 'removed'
+                WHEN upload_id IN (SELECT right_upload_id FROM undo_requests) THEN 'added' ELSE 'kept' END AS fate
+    FROM uploads
+), winners AS (
+    SELECT fate, source_file, upload_id, source_row_number, line_total
+    FROM accepted JOIN fates USING (upload_id, source_file)
+    ANTI JOIN fact_sales_line USING (source_file, source_row_number)
+    QUALIFY row_number() OVER (PARTITION BY source_file, source_row_number, fate = 'added' ORDER BY arrival) = 1
+), new_names AS (
+    SELECT DISTINCT item, fate, name
+    FROM ({_NAMES} FROM accepted) JOIN fates USING (upload_id)
+    ANTI JOIN (SELECT dimension AS item, name FROM members) USING (item, name)
+    WHERE name IS NOT NULL
+)
+SELECT 'line' AS item, fate, source_file AS name, upload_id, source_row_number, line_total FROM winners
+QUALIFY fate = 'kept' OR NOT bool_or(fate = 'kept') OVER (PARTITION BY source_file, source_row_number)
+UNION ALL SELECT 'log_entry', fate, source_file, upload_id, NULL, NULL FROM fates
+UNION ALL SELECT item, fate, name, NULL, NULL, NULL FROM new_names
+QUALIFY fate = 'kept' OR NOT bool_or(fate = 'kept') OVER (PARTITION BY item, name)
+"""

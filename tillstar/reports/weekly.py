@@ -74,23 +74,6 @@ def weekly_report_bundle(
     return reduce(DataFrame.union, (_stackable(sheet, table) for sheet, table in written.items()))
 
 
-def weekly_report_workbook(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    start_date: DateLike = DEFAULT_PERIOD.start,
-    end_date: DateLike = DEFAULT_PERIOD.end,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Write a period's report as a spreadsheet of four sheets, and return its rows, read back and stacked.
-
-    The workbook lies in ``<output_dir>/weekly_report_<start>_to_<end>`` and has that folder's name.
-    """
-    return weekly_report_bundle(
-        spark, data_dir, start_date=start_date, end_date=end_date, output_dir=output_dir, file_format="xlsx"
-    )
-
-
 def weekly_report_backfill(
     spark: SparkSession, data_dir: str, *, week_of: DateLike | None = None, output_dir: str | None = None
 ) -> DataFrame:

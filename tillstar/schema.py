@@ -7,16 +7,27 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and column types. A table ``dated_by`` a column is stored month by month."""
+    """A table's name, column types and layout.
+
+    A table ``dated_by`` a column is stored month by month, and one ``keyed_by`` a column in ranges of that key.
+    A dated table ``listed_by`` a column has a :attr:`month_list` beside it.
+    """
 
     name: str
     columns: dict[str, str]
     dated_by: str | None = None
+    keyed_by: str | None = None
+    listed_by: str | None = None
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.columns.items())
 
+    @property
+    def month_list(self) -> Table:
+        """The table that names, for each value of ``listed_by``, every month in which it has ever had rows."""
+        return Table(f"{self.name}_months", {self.listed_by: self.columns[self.listed_by], "sale_month": "string"})
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -48,6 +59,7 @@ LINES = Table(
         "ingested_at": "timestamp",
     },
     dated_by="sale_date",
+    listed_by="source_file",
 )
 PRODUCTS = Table("dim_product", {"product_id": "bigint", "product_code": "string", "created_at": "timestamp"})
 SELLERS = Table("dim_seller", {"seller_id": "bigint", "seller_name": "string", "created_at": "timestamp"})
@@ -63,6 +75,30 @@ DIMENSIONS = (
     Dimension("shipping_company", COMPANIES, "shipping_company_id", "company_name"),
 )
 
+# What the repairs took out of the star. Loads read these, so that they bring none of it back.
+PURGED_LINES = Table(
+    "purged_lines",
+    {**LINES.columns, "kept_line_id": "bigint", "kept_source_file": "string", "purged_at": "timestamp"},
+)
+PRODUCT_MERGES = Table(
+    "product_merges",
+    {
+        "product_id": "bigint",
+        "product_code": "string",
+        "surviving_id": "bigint",
+        "moved_lines": "bigint",
+        "merged_at": "timestamp",
+    },
+)
+
+# What each load wrote: its lines by upload, and its new names once for every upload that has them in a good row.
+IMPORT_LEDGER = Table(
+    "import_ledger", {"run_id": "string", "upload_id": "bigint", "item": "string", "item_id": "bigint"}
+)
+
+# For a table of the star, the tables that describe it and so are copied and emptied along with it.
+COMPANIONS = {LINES.name: (LINES.month_list, PURGED_LINES, IMPORT_LEDGER), PRODUCTS.name: (PRODUCT_MERGES,)}
+
 # No two stored lines may come from the same row of the same file name.
 SOURCE_KEY = ["source_file", "source_row_number"]
 
@@ -86,6 +122,8 @@ UPLOADS = Table(
         "source_path": "string",
         "received_at": "timestamp",
         "header_cells": "array<string>",
+        # Why the file could not be read to its end. Optional, and null for a whole file.
+        "damage": "string",
     },
 )
 SHEET_ROWS = Table(
@@ -96,6 +134,11 @@ CSV_FILES = Table(
     "csv_files",
     {"file_id": "bigint", "source_path": "string", "received_at": "timestamp", "file_text": "string"},
 )
+WORKBOOK_FILES = Table(
+    "workbook_files",
+    {"file_id": "bigint", "source_path": "string", "received_at": "timestamp", "content": "binary"},
+)
+UNDO_REQUESTS = Table("undo_requests", {"undo_id": "bigint", "wrong_upload_id": "bigint", "right_upload_id": "bigint"})
 REQUESTS = Table(
     "report_requests",
     {

@@ -12,15 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.csv_text import record_cells
-from tillstar.sources.inbox import bind_by_header, for_small_files, list_deliveries, located_file, read_inbox
+from tillstar.functions.conditions import first_name_where
+from tillstar.functions.csv_text import is_well_quoted_line, record_cells
+from tillstar.sources.inbox import Inbox, bind_by_header
 from tillstar.sources.scratch import Scratch
 from tillstar.sources.tables import Sheets
 
-CSV_GLOB = "*.[cC][sS][vV]{,.gz}"
-
-# No sheet has a row of more bytes than this. Such a record is the rest of a file after an unclosed quote.
-LONGEST_RECORD = 2**26
+CSV_SUFFIXES = (".csv", ".csv.gz")
 
 _SPLIT = ["location", "split"]
 _RECORD = ["location", "source_row_number"]
@@ -34,17 +32,19 @@ def read_csv_sheets(
 
     ``deliveries`` says who sent which file when; see :mod:`tillstar.sources.inbox`. Files that lack a
     required header are listed as uploads but give no rows. A record with a stray or unclosed quote
-    cannot be told from its neighbours, so it reads as a blank row, which gets its file refused. So
+    cannot be told from its neighbours, so it reads as a blank row and marks its file as damaged. So
     does one that is not UTF-8, whose names would be stored garbled.
     """
-    deliveries = list_deliveries(spark, input_path, CSV_GLOB) if deliveries is None else deliveries
-    lines = read_inbox(for_small_files(spark), input_path, CSV_GLOB, "text", lineSep="\n")
-    records = numbered_records(lines, located_file(spark, input_path), scratch)
-    return bind_by_header(records.withColumn("cells", record_cells(F.col("record"))), deliveries, scratch)
+    inbox = Inbox(spark, input_path, CSV_SUFFIXES, scratch, deliveries)
+    records = numbered_records(*inbox.scan("text", lineSep="\n"), scratch)
+    return bind_by_header(records.withColumn("cells", record_cells(F.col("record"))), inbox.deliveries, scratch)
 
 
 def numbered_records(lines: DataFrame, location: Column, scratch: Scratch, quotes_span_lines: bool = True) -> DataFrame:
-    """From a text scan, each file's ``record`` texts, null if damaged, with their ``source_row_number`` from 1."""
+    """From a text scan, each file's ``record`` texts with their ``source_row_number`` from 1.
+
+    A record with ``damage`` has no text. Damage shows line by line, so such a record's lines are never gathered.
+    """
     lines = lines.select(
         location.alias("location"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -60,22 +60,37 @@ def numbered_records(lines: DataFrame, location: Column, scratch: Scratch, quote
             "source_row_number": (F.col("records_before") + _starts()).cast("int"),
         }
     )
+    placed = placed.withColumn("damage", _damage())
+    damaged = scratch.keep(placed.dropna(subset="damage").groupBy(*_RECORD).agg(F.min("damage").alias("damage")))
+
     spans_lines = F.col("continues") | _odd("quotes")
-    pieces = _joined(placed.where(spans_lines), [*_RECORD, "split"], order="sequence")
-    one_liners = placed.where(F.col("filled") & ~spans_lines).select(*_RECORD, "value")
-    records = one_liners.union(_joined(pieces, _RECORD, order="split"))
+    pieces = _joined(placed.where(spans_lines).join(damaged, _RECORD, "left_anti"), [*_RECORD, "split"], "sequence")
+    one_liners = placed.where(F.col("filled") & ~spans_lines).join(damaged, _RECORD, "left_anti")
     without_line_end = F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)")
-    return records.select(*_RECORD, F.when(F.is_valid_utf8("value"), without_line_end).alias("record"))
+    return (
+        one_liners.select(*_RECORD, "value")
+        .union(_joined(pieces, _RECORD, "split"))
+        .select(*_RECORD, without_line_end.alias("record"))
+        .unionByName(damaged, allowMissingColumns=True)
+    )
 
 
-def _joined(lines: DataFrame, key: list[str], order: str) -> DataFrame:
-    """Each key's lines as one ``value``, which is null if it is too long or any of them is null.
+def _damage() -> Column:
+    ends_inside = F.col("continues") != _odd("quotes")
+    well_quoted = (F.col("quotes") == 0) | is_well_quoted_line(F.col("value"), F.col("continues"), ends_inside)
+    return first_name_where(
+        {
+            "not UTF-8": ~F.is_valid_utf8("value"),
+            "stray quote": ~well_quoted,
+            "unclosed quote": F.col("source_row_number") == F.col("unclosed_record"),
+        }
+    )
 
-    A record is joined within each split first, so no task gathers more of a damaged file than one split.
-    """
+
+def _joined(lines: DataFrame, key: list[str], order: str) -> DataFrame:
+    """Each key's lines as one ``value``."""
     text = F.array_join(F.sort_array(F.collect_list(F.struct(order, "value")))["value"], "\n")
-    whole = F.every(F.isnotnull("value")) & (F.sum(F.octet_length("value") + 1) <= LONGEST_RECORD)
-    return lines.groupBy(*key).agg(F.when(whole, text).alias("value"))
+    return lines.groupBy(*key).agg(text.alias("value"))
 
 
 def _with_counts_in_split(lines: DataFrame) -> DataFrame:
@@ -112,8 +127,9 @@ def _with_counts_in_split(lines: DataFrame) -> DataFrame:
 
 
 def _split_starts(lines: DataFrame) -> DataFrame:
-    """For each split, the number of quotes and of records in its file before it."""
-    earlier = Window.partitionBy("location").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    """For each split, the number of quotes and of records in its file before it, and the file's ``unclosed_record``."""
+    in_file = Window.partitionBy("location")
+    earlier = in_file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     return (
         lines.groupBy(*_SPLIT)
         .agg(
@@ -122,7 +138,12 @@ def _split_starts(lines: DataFrame) -> DataFrame:
             F.max("starts_if_inside").alias("starts_if_inside"),
         )
         .withColumn("quotes_before", F.zeroifnull(F.sum("quotes").over(earlier)))
-        .select(*_SPLIT, "quotes_before", F.zeroifnull(F.sum(_starts()).over(earlier)).alias("records_before"))
+        .select(
+            *_SPLIT,
+            "quotes_before",
+            F.zeroifnull(F.sum(_starts()).over(earlier)).alias("records_before"),
+            F.when(F.sum("quotes").over(in_file) % 2 == 1, F.sum(_starts()).over(in_file)).alias("unclosed_record"),
+        )
     )
 
 

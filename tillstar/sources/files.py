@@ -6,6 +6,7 @@ import re
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Files:
@@ -19,6 +20,14 @@ class Files:
         """The absolute form of a path, with its scheme."""
         return self.system.makeQualified(self.path(path)).toString()
 
+    def task_uri(self, path: str) -> str:
+        """The address under which Arrow, inside a task, finds a path. Arrow knows Hadoop's s3a scheme as s3."""
+        return re.sub("^s3a:", "s3:", quote(self.qualified(path), safe=":/@"))
+
+    def folder_of(self, path: str) -> str:
+        """The absolute form of a folder, or of the folder that a file lies in."""
+        return self.qualified(path) if self.system.isDirectory(self.path(path)) else self.qualified(f"{path}/..")
+
     def exists(self, path: str) -> bool:
         return self.system.exists(self.path(path))
 
@@ -70,8 +79,7 @@ def write_contents(rows: DataFrame, folder: str) -> DataFrame:
     """
     files = Files(rows.sparkSession, folder)
     files.make_folder(folder)
-    # Arrow knows Hadoop's s3a scheme as s3.
-    uri = re.sub("^s3a:", "s3:", quote(files.qualified(folder), safe=":/@"))
+    uri = files.task_uri(folder)
 
     def write(batches):
         from uuid import uuid4
@@ -84,7 +92,54 @@ def write_contents(rows: DataFrame, folder: str) -> DataFrame:
             for location, content in zip(batch["location"].to_pylist(), batch["content"]):
                 with system.open_output_stream(unfinished) as stream:
                     stream.write(content.as_buffer())
+                if "/" in location:
+                    system.create_dir(f"{path}/{location.rpartition('/')[0]}")
                 system.move(unfinished, f"{path}/{location}")
             yield batch.drop_columns("content")
 
     return rows.mapInArrow(write, rows.drop("content").schema)
+
+
+def read_contents(rows: DataFrame, folder: str) -> DataFrame:
+    """Add the binary ``content`` of ``<folder>/<location>``, null if that file is gone. Only these files are opened."""
+    uri = Files(rows.sparkSession, folder).task_uri(folder)
+
+    def read(batches):
+        import pyarrow as pa
+        from pyarrow.fs import FileSystem
+
+        system, path = FileSystem.from_uri(uri)
+        for batch in batches:
+            for place, location in enumerate(batch["location"].to_pylist()):
+                try:
+                    with system.open_input_file(f"{path}/{location}") as file:
+                        content = file.read()
+                except FileNotFoundError:
+                    content = None
+                yield batch.slice(place, 1).append_column("content", pa.array([content], pa.binary()))
+
+    return rows.mapInArrow(read, rows.withColumn("content", F.lit(None).cast("binary")).schema)
+
+
+def list_entries(folders: DataFrame, root: str, recursive: bool) -> DataFrame:
+    """What lies in each ``<root>/<location>``: its own ``location``, ``is_folder``, ``modified_ns`` and ``size``.
+
+    Unlike Spark's listing, this one has empty files too, and names that start with ``_`` or ``.``.
+    """
+    uri = Files(folders.sparkSession, root).task_uri(root)
+
+    def entries(batches):
+        import pyarrow as pa
+        from pyarrow.fs import FileSelector, FileSystem, FileType
+
+        system, path = FileSystem.from_uri(uri)
+        for location in (location for batch in batches for location in batch["location"].to_pylist()):
+            if found := system.get_file_info(FileSelector(f"{path}/{location}".rstrip("/"), True, recursive)):
+                yield pa.record_batch({
+                    "location": [entry.path[len(path) + 1 :] for entry in found],
+                    "is_folder": [entry.type == FileType.Directory for entry in found],
+                    "modified_ns": [entry.mtime_ns or 0 for entry in found],
+                    "size": [entry.size or 0 for entry in found],
+                })
+
+    return folders.mapInArrow(entries, "location string, is_folder boolean, modified_ns bigint, size bigint")

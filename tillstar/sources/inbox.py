@@ -1,80 +1,120 @@
 """An inbox is a folder of delivered files; its *deliveries* say who sent which file when.
 
-Deliveries have the columns ``location`` (the file's URL-encoded path below the inbox), ``upload_id``,
+Deliveries have the columns ``location`` (the file's path below the inbox), ``upload_id``,
 ``source_path`` and ``received_at``. A transfer service usually keeps such a list. Without one, it
 is made from the folder listing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.cells import missing_headers
 from tillstar.schema import FIRST_DATA_ROW, ROW_KEY, SHEET_HEADERS, UPLOADS
-from tillstar.session import session_with
-from tillstar.sources.files import Files, require_path, without_wildcards, write_contents
+from tillstar.session import session_with, shuffle_partitions
+from tillstar.sources.files import Files, list_entries, read_contents, require_path, without_wildcards, write_contents
 from tillstar.sources.scratch import Scratch, materialize
 from tillstar.sources.tables import Sheets
 
 DELIVERY = ["location", "upload_id", "source_path", "received_at"]
 
-
-def read_inbox(spark: SparkSession, input_path: str, glob: str, file_format: str, **options: object) -> DataFrame:
-    """A scan of the files that match ``glob`` at any depth. A missing inbox is an error, an empty one is not."""
-    require_path(spark, input_path)
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=glob)
-    return reader.load(without_wildcards(input_path), file_format, **options)
+# Put before each part of a hidden file's path in the name of its copy.
+_VISIBLE = "x"
 
 
-def for_small_files(spark: SparkSession) -> SparkSession:
-    """A session for reading an inbox's contents. Write what it reads before joining it with other frames.
+class Inbox:
+    """One file, or all files at any depth below a folder, whose names end in one of the ``suffixes``, in any case.
 
-    By default Spark packs at most 32 files into a task, and most sheets have only a few kilobytes.
+    A missing inbox is an error, an empty one is not. It is listed before any contents are read, so a file that
+    arrives in between waits for the next run instead of being refused as empty.
     """
-    return session_with(spark, {"spark.sql.files.openCostInBytes": "64k"})
-
-
-def located_file(spark: SparkSession, input_path: str) -> Column:
-    """The ``location`` of the file that a row of a scan of ``input_path`` came from."""
-    files = Files(spark, input_path)
-    folders_above = files.qualified(input_path).count("/") + 1
-    return F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]*/){{{folders_above}}}", "")
 
-
-def list_deliveries(spark: SparkSession, input_path: str, glob: str) -> DataFrame:
-    """Deliveries from the listing alone.
-
-    List before reading any contents. A file that arrives in between then waits for the next run,
-    instead of being refused as empty.
-    """
-    return with_delivery(read_inbox(spark, input_path, glob, "binaryFile"), input_path).select(*DELIVERY)
-
-
-def with_delivery(files: DataFrame, input_path: str) -> DataFrame:
-    """Add the delivery columns to a ``binaryFile`` scan: a file arrived when it was last modified.
-
-    The id is a hash of path, time and size, so the same file has the same id in every run.
-    """
-    return files.withColumns(
-        {
-            "location": located_file(files.sparkSession, input_path),
-            "upload_id": F.xxhash64("path", "modificationTime", "length"),
-            "source_path": F.col("path"),
-            "received_at": F.col("modificationTime"),
-        }
-    )
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_path: str,
+        suffixes: Sequence[str],
+        scratch: Scratch,
+        deliveries: DataFrame | None = None,
+    ):
+        require_path(spark, input_path)
+        self._spark, self._input_path, self._suffixes, self._scratch = spark, input_path, suffixes, scratch
+        self.folder = Files(spark, input_path).folder_of(input_path)
+        belongs = F.exists(F.lit(list(suffixes)), lambda suffix: F.lower("location").endswith(suffix))
+        self.deliveries = (scratch.keep(self._listing()) if deliveries is None else deliveries).where(belongs)
+
+    def spread(self, deliveries: DataFrame) -> DataFrame:
+        """Deliveries dealt over all tasks, for work that opens each of their files."""
+        return deliveries.repartition(shuffle_partitions(self._spark), "location")
+
+    def scan(self, file_format: str, **options: object) -> tuple[DataFrame, Column]:
+        """A scan of all files by one of Spark's readers, and the ``location`` of the file that a row came from.
+
+        The scan has a session of its own, so write what it reads before joining it with other frames.
+        """
+        # By default Spark packs at most 32 files into a task, and most sheets have only a few kilobytes.
+        reader = session_with(self._spark, {"spark.sql.files.openCostInBytes": "64k"}).read
+        any_case = ("".join(f"[{letter}{letter.upper()}]" for letter in suffix) for suffix in self._suffixes)
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{{{','.join(any_case)}}}")
+        paths, location = [self._input_path], _path_below(self.folder)
+        if copies := self._visible_copies:
+            is_copy = F.col("_metadata.file_path").contains(copies.rpartition("/")[2])
+            original = F.regexp_replace(_path_below(copies), f"(^|/){_VISIBLE}", "$1")
+            paths, location = [*paths, copies], F.when(is_copy, original).otherwise(location)
+        return reader.load(list(map(without_wildcards, paths)), file_format, **options), location
+
+    def _listing(self) -> DataFrame:
+        """A file arrived when it was last modified. Its id is a hash of path, time and size, the same in every run."""
+        top = self._scratch.keep(list_entries(self._spark.sql("SELECT '' AS location"), self.folder, recursive=False))
+        if Files(self._spark, self.folder).qualified(self._input_path) == self.folder:
+            entries = top.union(list_entries(self.spread(top.where("is_folder")), self.folder, recursive=True))
+        else:
+            entries = top.where(F.col("location") == self._input_path.rpartition("/")[2])
+        source_path = F.concat(F.lit(f"{self.folder}/"), "location")
+        return entries.where("NOT is_folder").select(
+            "location",
+            F.xxhash64(source_path, "modified_ns", "size").alias("upload_id"),
+            source_path.alias("source_path"),
+            F.timestamp_micros(F.expr("modified_ns DIV 1000")).alias("received_at"),
+        )
+
+    @cached_property
+    def _visible_copies(self) -> str | None:
+        """A folder with copies of the files that Spark's readers pass over for their names; None if there are none."""
+        hidden = self.deliveries.where(F.col("location").rlike("(^|/)[._]")).select("location")
+        if hidden.isEmpty():
+            return None
+        folder = self._scratch.new_path("copies")
+        renamed = F.regexp_replace("location", "^|/", f"$0{_VISIBLE}")
+        contents = read_contents(self.spread(hidden), self.folder).dropna().withColumn("location", renamed)
+        self._scratch.keep(write_contents(contents, folder))
+        return Files(self._spark, folder).qualified(folder)
+
+
+def _path_below(folder: str) -> Column:
+    encoded = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]*/){{{folder.count('/') + 1}}}", "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
 def bind_by_header(records: DataFrame, deliveries: DataFrame, scratch: Scratch) -> Sheets:
-    """Sheets from records of ``location``, ``source_row_number`` and ``cells``; record 1 is the header.
+    """Sheets from records of ``location``, ``source_row_number``, ``cells`` and ``damage``; record 1 is the header.
 
     Each file's cells are bound by its own header, the first of a repeated name counting. A file that
     lacks a required header is listed as an upload but gives no rows. Empty and absent cells are null.
+    A file's ``damage`` is that of its first record that has any.
     """
     is_data = F.col("source_row_number") >= FIRST_DATA_ROW
-    with_header = deliveries.join(records.where(~is_data), "location", "left")
-    uploads = scratch.keep(with_header.select(*DELIVERY, F.coalesce("cells", F.array()).alias("header_cells")))
+    is_damaged = F.isnotnull("damage")
+    files = records.where(~is_data | is_damaged).groupBy("location").agg(
+        F.max(F.when(~is_data, F.col("cells"))).alias("cells"),
+        F.min_by("damage", F.when(is_damaged, F.col("source_row_number"))).alias("damage"),
+    )
+    header_cells = F.coalesce("cells", F.array()).alias("header_cells")
+    uploads = scratch.keep(deliveries.join(files, "location", "left").select(*DELIVERY, header_cells, "damage"))
 
     places = [
         (F.array_position("header_cells", header) - 1).cast("int").alias(cell) for header, cell in SHEET_HEADERS.items()
@@ -85,7 +125,7 @@ def bind_by_header(records: DataFrame, deliveries: DataFrame, scratch: Scratch)
     return Sheets(uploads.select(*UPLOADS.columns), rows)
 
 
-def unpack_files(packed: DataFrame, inbox_dir: str, suffix: str) -> DataFrame:
+def unpack_files(packed: DataFrame, inbox_dir: str, suffix: Column | str) -> DataFrame:
     """Write each row's binary ``content`` unchanged as a file in ``inbox_dir``; return the deliveries.
 
     Files are named by ``upload_id``, since senders' paths collide and may be illegal here.

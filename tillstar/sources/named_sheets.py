@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import utc_text
 from tillstar.schema import FIRST_DATA_ROW, SHEET_HEADERS
 from tillstar.sources.csv_sheets import numbered_records
-from tillstar.sources.inbox import bind_by_header, for_small_files, list_deliveries, located_file, read_inbox
+from tillstar.sources.files import Files
+from tillstar.sources.inbox import Inbox, bind_by_header
 from tillstar.sources.scratch import Scratch
 from tillstar.sources.tables import Sheets
 
-JSON_GLOB = "*.{json,jsonl,ndjson}{,.gz}"
-PARQUET_GLOB = "*.parquet"
+JSON_SUFFIXES = (".json", ".jsonl", ".ndjson", ".json.gz", ".jsonl.gz", ".ndjson.gz")
+PARQUET_SUFFIXES = (".parquet",)
+
+_RECORD = ["location", "source_row_number", "cells"]
 
 
 def read_json_sheets(
@@ -25,21 +28,21 @@ def read_json_sheets(
 ) -> Sheets:
     """The JSON Lines files under ``input_path`` as sheets. A file has the headers that any of its objects has.
 
-    A line that is no JSON object reads as a blank row, which gets its file refused.
+    A line that is no JSON object reads as a blank row, and marks its file as damaged.
     """
-    deliveries = list_deliveries(spark, input_path, JSON_GLOB) if deliveries is None else deliveries
-    lines = read_inbox(for_small_files(spark), input_path, JSON_GLOB, "text", lineSep="\n")
+    inbox = Inbox(spark, input_path, JSON_SUFFIXES, scratch, deliveries)
     objects = scratch.keep(
-        numbered_records(lines, located_file(spark, input_path), scratch, quotes_span_lines=False).selectExpr(
+        numbered_records(*inbox.scan("text", lineSep="\n"), scratch, quotes_span_lines=False).selectExpr(
             "location",
             f"source_row_number + {FIRST_DATA_ROW - 1} AS source_row_number",
             "from_json(record, 'map<string,string>') AS fields",
         )
     )
     has_field = [F.when(F.some(F.map_contains_key("fields", header)), header) for header in SHEET_HEADERS]
-    headers = objects.groupBy("location").agg(F.array(*has_field).alias("names"))
+    damage = F.when(F.some(F.isnull("fields")), "a line is no JSON object").alias("damage")
+    headers = objects.groupBy("location").agg(F.array(*has_field).alias("names"), damage)
     cells = F.array(*(F.col("fields")[header] for header in SHEET_HEADERS))
-    return _bind(headers, objects.select("location", "source_row_number", cells), deliveries, scratch)
+    return _bind(headers, objects.select("location", "source_row_number", cells), inbox.deliveries, scratch)
 
 
 def read_parquet_sheets(
@@ -49,26 +52,12 @@ def read_parquet_sheets(
 
     Typed values go through the same checks as text. Instants become UTC times, so load them in that zone.
     """
-
-    def read_footers(batches):
-        import pyarrow as pa
-        import pyarrow.parquet as pq
-        from pyarrow.fs import FileSystem
-
-        for batch in batches:
-            files = map(FileSystem.from_uri, batch["uri"].to_pylist())
-            names = [pq.read_schema(path, filesystem=system).names for system, path in files]
-            yield pa.record_batch({"location": batch["location"], "names": pa.array(names, pa.list_(pa.string()))})
-
-    deliveries = list_deliveries(spark, input_path, PARQUET_GLOB) if deliveries is None else deliveries
-    location = located_file(spark, input_path).alias("location")
-    listing = read_inbox(spark, input_path, PARQUET_GLOB, "binaryFile")
-    headers = listing.select(location, F.regexp_replace("_metadata.file_path", "^s3a:", "s3:").alias("uri")).mapInArrow(
-        read_footers, "location string, names array<string>"
-    )
-    # Without any file there is no schema to infer.
-    schema = "Time string" if listing.isEmpty() else None
-    table = read_inbox(spark, input_path, PARQUET_GLOB, "parquet", schema=schema, mergeSchema=True)
+    inbox = Inbox(spark, input_path, PARQUET_SUFFIXES, scratch, deliveries)
+    footers = scratch.keep(_parquet_footers(inbox))
+    # Without a file that has columns there is no schema to infer.
+    schema = "Time string" if footers.where(F.size("names") > 0).isEmpty() else None
+    # What this passes over is found again below, by counting each file's rows against its footer.
+    table, location = inbox.scan("parquet", schema=schema, mergeSchema=True, ignoreCorruptFiles=True)
     kinds = dict(table.dtypes)
 
     def as_text(header: str) -> Column:
@@ -77,11 +66,39 @@ def read_parquet_sheets(
         return (F.col(header) if header in kinds else F.lit(None)).cast("string")
 
     number = (F.col("_metadata.row_index") + FIRST_DATA_ROW).cast("int")
-    return _bind(headers, table.select(location, number, F.array(*map(as_text, SHEET_HEADERS))), deliveries, scratch)
+    rows = scratch.keep(table.select(location, number, F.array(*map(as_text, SHEET_HEADERS))).toDF(*_RECORD))
+    damage = F.coalesce("damage", F.when(F.col("rows") != F.zeroifnull("count"), "some rows cannot be read"))
+    headers = footers.join(rows.groupBy("location").count(), "location", "left").withColumn("damage", damage)
+    return _bind(headers, rows, inbox.deliveries, scratch)
+
+
+def _parquet_footers(inbox: Inbox) -> DataFrame:
+    """Each file's ``location`` with its column ``names`` and number of ``rows``, or else its ``damage``."""
+    uri = Files(inbox.deliveries.sparkSession, inbox.folder).task_uri(inbox.folder)
+
+    def read(batches):
+        import pandas as pd
+        import pyarrow.parquet as pq
+        from pyarrow.fs import FileSystem
+
+        system, folder = FileSystem.from_uri(uri)
+
+        def footer(location):
+            try:
+                found = pq.read_metadata(f"{folder}/{location}", filesystem=system)
+            except (OSError, ValueError) as error:
+                return location, [], 0, str(error)
+            return location, found.schema.to_arrow_schema().names, found.num_rows, None
+
+        for batch in batches:
+            yield pd.DataFrame(map(footer, batch["location"]))
+
+    locations = inbox.spread(inbox.deliveries.select("location"))
+    return locations.mapInPandas(read, "location string, names array<string>, rows bigint, damage string")
 
 
 def _bind(headers: DataFrame, rows: DataFrame, deliveries: DataFrame, scratch: Scratch) -> Sheets:
-    """Bind rows whose cells are in the usual order, given the field ``names`` of each file."""
+    """Bind rows whose cells are in the usual order, given the field ``names`` and any ``damage`` of each file."""
     in_order = F.array(*(F.when(F.array_contains("names", header), header) for header in SHEET_HEADERS))
-    header_rows = headers.select("location", F.lit(1).alias("source_row_number"), in_order.alias("cells"))
-    return bind_by_header(header_rows.union(rows), deliveries, scratch)
+    header_rows = headers.select("location", F.lit(1), in_order, "damage").toDF(*_RECORD, "damage")
+    return bind_by_header(header_rows.union(rows.withColumn("damage", F.lit(None))), deliveries, scratch)

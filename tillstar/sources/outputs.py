@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.params import ParameterError
 from tillstar.session import run_together
-from tillstar.sources.files import Files
+from tillstar.sources.files import Files, without_wildcards
 from tillstar.sources.scratch import Scratch, new_folder
-from tillstar.sources.workbook_reports import read_workbooks, write_workbooks
+from tillstar.sources.workbook_reports import read_workbook, write_workbook
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +70,8 @@ def read_back(frame: DataFrame, path: str, file_format: str = "parquet") -> Data
     """Read what :func:`write_table` wrote of ``frame``, with that frame's schema."""
     # With a null marker that no cell can equal, a bare empty cell is null and "" stays empty text.
     options = _CSV | {"multiLine": True, "nullValue": uuid4().hex} if file_format == "csv" else {}
-    return frame.sparkSession.read.load(path, file_format, frame.schema, **options).select(*frame.columns)
+    written = frame.sparkSession.read.load(without_wildcards(path), file_format, frame.schema, **options)
+    return written.select(*frame.columns)
 
 
 def publish(frame: DataFrame, folder: str, file_format: str = "parquet", partition_by: str | None = None) -> DataFrame:
@@ -89,8 +90,8 @@ def publish_together(
     """
     if file_format == "xlsx":
         with new_issue(spark, folder) as draft:
-            write_workbooks(tables, draft, name=folder.rpartition("/")[2])
-        return read_workbooks(tables, folder)
+            write_workbook(tables, draft, name=folder.rpartition("/")[2])
+        return read_workbook(tables, folder)
     with new_issue(spark, folder) as draft:
         run_together(spark, [partial(write_table, tables[name], f"{draft}/{name}", file_format) for name in tables])
     return {name: read_back(table, f"{folder}/{name}", file_format) for name, table in tables.items()}

@@ -15,7 +15,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.sources.files import Files
+from tillstar.sources.files import Files, without_wildcards
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,7 +53,7 @@ class Scratch:
         """Write a frame into this folder and read it back."""
         path = self.new_path("table")
         frame.write.parquet(path)
-        return self._spark.read.schema(frame.schema).parquet(path)
+        return self._spark.read.schema(frame.schema).parquet(without_wildcards(path))
 
     def remove(self) -> None:
         files = Files(self._spark, self._folder)

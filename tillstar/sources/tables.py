@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from functools import reduce
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.params import ParameterError, Period
-from tillstar.schema import DIMENSIONS, LINES, SHEET_ROWS, STAR_TABLES, UPLOADS, Table
+from tillstar.schema import COMPANIONS, DIMENSIONS, LINES, SHEET_ROWS, STAR_TABLES, UPLOADS, Table
 from tillstar.sources.scratch import new_folder
 from tillstar.sources.warehouse import Change, Manifest, Snapshot, Warehouse
 
@@ -60,6 +61,11 @@ class Sheets(NamedTuple):
         """The same sheets with each row once, at the price of shuffling all their cells."""
         return Sheets(self.uploads, self.rows.distinct())
 
+    def picked(self, uploads: DataFrame, how: str) -> Sheets:
+        """The sheets with an ``upload_id`` of ``uploads`` if ``how`` is left_semi, or the others if it is left_anti."""
+        chosen = self.uploads.join(uploads.select("upload_id"), "upload_id", how)
+        return Sheets(chosen, self.rows.join(chosen, "upload_id", "left_semi"))
+
 
 def open_folder(spark: SparkSession, data_dir: str, tables: Sequence[Table]) -> Snapshot:
     """One consistent state of the named tables of a data folder."""
@@ -67,7 +73,7 @@ def open_folder(spark: SparkSession, data_dir: str, tables: Sequence[Table]) ->
     snapshot = warehouse.snapshot()
     if not snapshot.version:
         paths = {table.name: [f"{warehouse.root}/{table.name}.parquet"] for table in tables}
-        return Snapshot(spark, Manifest(schemas={table.name: table.ddl for table in tables}, paths=paths))
+        return Snapshot(spark, Manifest(tables={table.name: asdict(table) for table in tables}, paths=paths))
     absent = [table.name for table in tables if not snapshot.has(table)]
     if absent:
         raise FileNotFoundError(f"the warehouse at {data_dir} has no table {', '.join(absent)}")
@@ -121,6 +127,8 @@ def working_copy(
             change.attach(table, original.paths(table))
             # Opening the table fails on a wrong path now, before that path is published.
             change.read(table)
+            for companion in filter(original.has, COMPANIONS.get(table.name, ())):
+                change.attach(companion, original.paths(companion))
 
     warehouse.commit("copy", copy_absent)
     return warehouse

@@ -19,6 +19,7 @@ from collections.abc import Callable
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from threading import Lock
 from typing import TypeVar
 from urllib.parse import unquote
 from uuid import uuid4
@@ -27,9 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_text
-from tillstar.params import ParameterError, Period
+from tillstar.params import Period
 from tillstar.schema import Table
-from tillstar.sources.files import Files
+from tillstar.sources.files import Files, without_wildcards
 from tillstar.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
@@ -37,9 +38,6 @@ T = TypeVar("T")
 
 COMMIT_ATTEMPTS = 10
 
-# The marks that hold the last id handed out for a column are named by this and the column.
-ID_COUNTER = "id:last_"
-
 
 class CommitConflict(RuntimeError):
     """Other writers kept publishing first."""
@@ -47,11 +45,11 @@ class CommitConflict(RuntimeError):
 
 @dataclass
 class Manifest:
-    """One state of a warehouse. ``marks`` are counters: ids handed out, batches applied."""
+    """One state of a warehouse. ``tables`` are declarations; ``marks`` count ids handed out and batches applied."""
 
     change_id: str = ""
     action: str = ""
-    schemas: dict[str, str] = field(default_factory=dict)
+    tables: dict[str, dict] = field(default_factory=dict)
     paths: dict[str, list[str]] = field(default_factory=dict)
     views: dict[str, str] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
@@ -74,6 +72,9 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self.manifest.paths
 
+    def tables(self) -> list[Table]:
+        return [Table(**declaration) for declaration in self.manifest.tables.values()]
+
     def paths(self, table: Table) -> list[str]:
         return self.manifest.paths.get(table.name, [])
 
@@ -100,24 +101,20 @@ class Snapshot:
         return self.scan(table, paths).agg(F.max(table.dated_by)).first()[0]
 
     def scan(self, table: Table, paths: list[str]) -> DataFrame:
-        return self._scan(table.ddl, paths)
-
-    def _scan(self, ddl: str, paths: list[str]) -> DataFrame:
-        # The limit tells the optimizer that the table is empty, so it drops the joins with it.
-        return self.spark.read.schema(ddl).parquet(*paths) if paths else self.spark.createDataFrame([], ddl).limit(0)
+        if not paths:
+            # The limit tells the optimizer that the table is empty, so it drops the joins with it.
+            return self.spark.createDataFrame([], table.ddl).limit(0)
+        return self.spark.read.schema(table.ddl).parquet(*map(without_wildcards, paths))
 
     def sql(self, query: str, **parameters: object) -> DataFrame:
         """Run Spark SQL in which ``{name}`` is a stored table or view and ``:name`` a parameter."""
-        manifest = self.manifest
-        frames = {name: self.sql(text) for name, text in manifest.views.items() if f"{{{name}}}" in query}
-        for name, ddl in manifest.schemas.items():
-            if f"{{{name}}}" in query:
-                frames[name] = self._scan(ddl, manifest.paths[name])
+        frames = {name: self.sql(text) for name, text in self.manifest.views.items() if f"{{{name}}}" in query}
+        frames |= {table.name: self.read(table) for table in self.tables() if f"{{{table.name}}}" in query}
         return self.spark.sql(query, args=parameters, **frames)
 
     def register_views(self) -> None:
         """Make each table and view a temporary view of the session, for plain ``spark.sql`` by name."""
-        for name in [*self.manifest.schemas, *self.manifest.views]:
+        for name in [*self.manifest.tables, *self.manifest.views]:
             self.sql(f"SELECT * FROM {{{name}}}").createOrReplaceTempView(name)
 
 
@@ -127,43 +124,55 @@ class Change(Snapshot):
     def __init__(self, base: Snapshot, folder: Scratch):
         super().__init__(base.spark, deepcopy(base.manifest), base.version + 1)
         self._folder = folder
+        self._paths_lock = Lock()
 
     def create(self, table: Table) -> None:
         """Declare a table if it is absent."""
-        self.manifest.schemas.setdefault(table.name, table.ddl)
+        self.manifest.tables.setdefault(table.name, asdict(table))
         self.manifest.paths.setdefault(table.name, [])
 
     def attach(self, table: Table, paths: list[str]) -> None:
         """Add existing Parquet data to a table without copying it. The files are never modified."""
-        self.create(table)
-        self.manifest.paths[table.name] = self.paths(table) + paths
+        with self._paths_lock:
+            self.create(table)
+            self.manifest.paths[table.name] = self.paths(table) + paths
 
     def detach(self, table: Table, paths: list[str]) -> None:
         """Take paths out of a table. Their files stay, for readers of earlier snapshots."""
-        self.create(table)
         gone = set(paths)
-        self.manifest.paths[table.name] = [path for path in self.paths(table) if path not in gone]
+        with self._paths_lock:
+            self.create(table)
+            self.manifest.paths[table.name] = [path for path in self.paths(table) if path not in gone]
 
     def truncate(self, table: Table) -> None:
         self.detach(table, self.paths(table))
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, in files of even size that each cover few dates, and return them as stored."""
+    def append(self, table: Table, rows: DataFrame, files: int | None = None) -> DataFrame:
+        """Add rows, in files of even size that each cover few dates or keys, and return them as stored.
+
+        Spark sizes the files, unless their number is given.
+        """
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
-        if table.dated_by:
-            rows = (
-                rows.hint("rebalance", table.dated_by)
-                .withColumn("month", month_text(table.dated_by))
-                .sortWithinPartitions("month", table.dated_by)
-            )
+        order = [column for column in (table.dated_by, table.keyed_by) if column]
+        if files:
+            rows = rows.repartitionByRange(files, *order, F.xxhash64(*table.columns))
+        elif table.keyed_by:
+            rows = rows.repartitionByRange(*order, F.xxhash64(*table.columns))
         else:
-            rows = rows.hint("rebalance").withColumn("month", F.lit("all"))
+            rows = rows.hint("rebalance", *order)
+        rows = rows.withColumn("month", month_text(table.dated_by) if table.dated_by else F.lit("all"))
         path = self._folder.new_path(table.name)
-        rows.write.partitionBy("month").parquet(path)
+        rows.sortWithinPartitions("month", *order).write.partitionBy("month").parquet(path)
         written = Files(self.spark, path).children(path)
         self.attach(table, written)
+        if table.listed_by and written:
+            self._list_months(table, written if self.has(table.month_list) else self.paths(table))
         return self.scan(table, written)
 
+    def _list_months(self, table: Table, paths: list[str]) -> None:
+        months = self.scan(table, paths).select(table.listed_by, month_text(table.dated_by).alias("sale_month"))
+        self.append(table.month_list, months.distinct().join(self.read(table.month_list), months.columns, "left_anti"))
+
     def rewrite(self, table: Table, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the files that hold any of ``keys`` by ``revise`` of all their rows; return the new files.
 
@@ -196,11 +205,8 @@ class Change(Snapshot):
 
     def _files_holding(self, table: Table, keys: DataFrame) -> list[str]:
         paths = self.paths_near(table, keys)
-        if len(paths) <= 1:
-            # A lone file nearly always holds one of the keys, so it is not searched first.
-            files = [file for path in paths for file in Files(self.spark, path).children(path)]
-            if len(files) <= 1:
-                return files
+        if not paths:
+            return []
         located = self.scan(table, paths).select(*keys.columns, "_metadata.file_path")
         # One row per file, so no more than the listing that Spark holds to plan the scan.
         found = located.join(keys, keys.columns, "left_semi").select("file_path").distinct().collect()
@@ -245,27 +251,6 @@ class Warehouse:
             log.info("%s: another writer published version %d first; trying again", action, change.version)
         raise CommitConflict(f"{action}: gave up after {COMMIT_ATTEMPTS} attempts")
 
-    def history(self, count: int) -> list[tuple[int, str]]:
-        """The numbers and actions of the last ``count`` versions, latest first."""
-        return [(version, self._manifest(version).action) for version in range(self._latest_version(), 0, -1)[:count]]
-
-    def restore(self, version: int) -> None:
-        """Publish the tables of an earlier version again, which undoes all changes since. No data is copied.
-
-        Id counters keep their highest value, so that an id that was once published never gets a new meaning.
-        """
-        if not 1 <= version <= self._latest_version():
-            raise ParameterError(f"the warehouse at {self.root} has no version {version}")
-        earlier = self._manifest(version)
-
-        def go_back(change: Change) -> None:
-            current, change.manifest = change.manifest.marks, deepcopy(earlier)
-            for mark in current:
-                if mark.startswith(ID_COUNTER):
-                    change.manifest.marks[mark] = max(current[mark], earlier.marks.get(mark, 0))
-
-        self.commit(f"restore version {version}", go_back)
-
     def _publish(self, change: Change, action: str) -> bool:
         manifest = change.manifest
         manifest.action, manifest.change_id = action, uuid4().hex

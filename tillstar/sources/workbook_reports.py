@@ -1,7 +1,7 @@
 """Writing a report's tables as the sheets of a workbook, and reading them back.
 
-A workbook has to be written by one task, and its sheets end at about a million rows. So a longer
-table goes on in further workbooks, which are written side by side.
+The format ends a sheet at about a million rows, and one task has to write the file. So this is for reports
+that a person opens; a longer one is refused, and needs one of the other formats.
 """
 
 from __future__ import annotations
@@ -12,50 +12,45 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.params import ParameterError
 from tillstar.sources import xlsx_decoding, xlsx_encoding
-from tillstar.sources.files import write_contents
+from tillstar.sources.files import without_wildcards, write_contents
 from tillstar.sources.scratch import materialize
 
-ROWS_PER_WORKBOOK = 250_000
+# What the format allows below the header.
+SHEET_ROW_LIMIT = 2**20 - 1
 
 # The helpers travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx_decoding)
 cloudpickle.register_pickle_by_value(xlsx_encoding)
 
 
-def write_workbooks(tables: dict[str, DataFrame], folder: str, name: str, rows_each: int = ROWS_PER_WORKBOOK) -> None:
-    """Write ``<name>.xlsx`` with a sheet per table, then ``<name>_2.xlsx`` and so on as far as needed.
-
-    A table of more than one row must have a ``position`` that runs from 1.
-    """
+def write_workbook(tables: dict[str, DataFrame], folder: str, name: str) -> None:
+    """Write ``<name>.xlsx`` with a sheet per table. A table of several rows must have a ``position`` from 1."""
     headers = {sheet: table.columns for sheet, table in tables.items()}
 
-    def encode(key, rows):
+    def encode(rows):
         import pyarrow as pa
 
-        rows, part = rows.sort_by("position"), key[0].as_py()
+        rows = rows.sort_by("position")
         sheets = {
             sheet: enumerate([header, *(row.values() for row in rows[sheet].drop_null().to_pylist())], 1)
             for sheet, header in headers.items()
         }
-        location = f"{name}.xlsx" if part == 1 else f"{name}_{part}.xlsx"
-        return pa.table({"location": [location], "content": [xlsx_encoding.workbook_content(sheets)]})
+        return pa.table({"location": [f"{name}.xlsx"], "content": [xlsx_encoding.workbook_content(sheets)]})
 
     placed = (
         table.select("position" if "position" in table.columns else F.lit(1), F.struct("*")).toDF("position", sheet)
         for sheet, table in tables.items()
     )
-    workbooks = (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), placed)
-        .withColumn("part", F.ceil(F.col("position") / rows_each))
-        .groupBy("part")
-        .applyInArrow(encode, "location string, content binary")
-    )
-    materialize(write_contents(workbooks, folder))
+    rows = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), placed))
+    if not rows.where(F.col("position") > SHEET_ROW_LIMIT).isEmpty():
+        raise ParameterError(f"a sheet holds at most {SHEET_ROW_LIMIT:,} rows; write {name} as parquet, csv or json")
+    materialize(write_contents(rows.groupBy().applyInArrow(encode, "location string, content binary"), folder))
 
 
-def read_workbooks(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Read what :func:`write_workbooks` wrote of ``tables``, with their schemas."""
+def read_workbook(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Read what :func:`write_workbook` wrote of ``tables``, with their schemas."""
     widths = [len(table.columns) for table in tables.values()]
 
     def decode(batches):
@@ -67,7 +62,7 @@ def read_workbooks(tables: dict[str, DataFrame], folder: str) -> dict[str, DataF
                 _, *rows = (list(map(cells.get, range(width))) for _, cells in xlsx_decoding.sheet_rows(content, sheet))
                 yield pa.record_batch([[sheet] * len(rows), rows], schema=schema)
 
-    files = next(iter(tables.values())).sparkSession.read.load(folder, "binaryFile")
+    files = next(iter(tables.values())).sparkSession.read.load(without_wildcards(folder), "binaryFile")
     texts = materialize(files.select("content").mapInArrow(decode, "sheet int, cells array<string>"))
     return {
         sheet: texts.where(F.col("sheet") == index).select(

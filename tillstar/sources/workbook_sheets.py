@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.schema import FIRST_DATA_ROW
 from tillstar.sources import xlsx_decoding
-from tillstar.sources.inbox import bind_by_header, for_small_files, list_deliveries, located_file, read_inbox
+from tillstar.sources.files import read_contents
+from tillstar.sources.inbox import Inbox, bind_by_header
 from tillstar.sources.scratch import Scratch
 from tillstar.sources.tables import Sheets
 
-# Excel's lock files, named ~$<workbook>, are no deliveries.
-WORKBOOK_GLOB = "[!~]*.[xX][lL][sS][xXmM]"
+WORKBOOK_SUFFIXES = (".xlsx", ".xlsm")
 
 _ROWS_PER_BATCH = 10_000
 
@@ -28,17 +28,17 @@ def read_workbook_sheets(
     spark: SparkSession, input_path: str, scratch: Scratch, deliveries: DataFrame | None = None
 ) -> Sheets:
     """The workbooks under ``input_path`` as sheets; see :func:`decode_workbooks`."""
-    deliveries = list_deliveries(spark, input_path, WORKBOOK_GLOB) if deliveries is None else deliveries
-    files = read_inbox(for_small_files(spark), input_path, WORKBOOK_GLOB, "binaryFile")
-    return decode_workbooks(files.withColumn("location", located_file(spark, input_path)), deliveries, scratch)
+    inbox = Inbox(spark, input_path, WORKBOOK_SUFFIXES, scratch, deliveries)
+    files = read_contents(inbox.spread(inbox.deliveries.select("location")), inbox.folder)
+    return decode_workbooks(files, inbox.deliveries, scratch)
 
 
 def decode_workbooks(files: DataFrame, deliveries: DataFrame, scratch: Scratch) -> Sheets:
     """Sheets, with every cell as text, from the ``location`` and binary ``content`` of workbooks.
 
     Row 1 is the header, and rows keep the numbers that a spreadsheet shows. Blank rows after the
-    last value are ignored. A blank stretch between values reads as one blank row, which gets the
-    workbook refused, as does a file that cannot be decoded: it is listed without header or rows.
+    last value are ignored, as are numbers that the sheet skips; any other blank row gets the workbook
+    refused. An error cell is null. A file that cannot be decoded is listed with its ``damage``, and has no rows.
     """
 
     def decode(batches):
@@ -47,22 +47,25 @@ def decode_workbooks(files: DataFrame, deliveries: DataFrame, scratch: Scratch)
         import pyarrow as pa
 
         def records(location, content):
-            expected, header = FIRST_DATA_ROW, []
+            header, blank = [], []
             try:
                 for number, cells in xlsx_decoding.sheet_rows(content):
                     if number < FIRST_DATA_ROW:
-                        header = [cells.get(column) for column in range(max(cells) + 1)]
-                        continue
-                    if number > expected:
-                        yield location, expected, []
-                    yield location, number, [cells.get(column) for column in range(len(header))]
-                    expected = number + 1
-            except xlsx_decoding.DAMAGED:
-                return
-            # The header goes out last, so the rows of a file that breaks off halfway bind to nothing.
-            yield location, 1, header
-
-        schema = pa.schema({"location": pa.string(), "source_row_number": pa.int32(), "cells": pa.list_(pa.string())})
+                        header = [cells.get(column) or None for column in range(max(cells, default=-1) + 1)]
+                    elif all(text == "" for text in cells.values()):
+                        blank.append(number)
+                    else:
+                        yield from ((location, earlier, [], None) for earlier in blank)
+                        yield location, number, [cells.get(column) for column in range(len(header))], None
+                        blank = []
+            except xlsx_decoding.DAMAGED as error:
+                yield location, 1, [], {None: "the file is gone", b"": "the file is empty"}.get(content, str(error))
+            else:
+                # The header goes out last, so the rows of a file that breaks off halfway bind to nothing.
+                yield location, 1, header, None
+
+        text = pa.string()
+        schema = pa.schema({"location": text, "source_row_number": pa.int32(), "cells": pa.list_(text), "damage": text})
         decoded = (
             record
             for batch in batches
@@ -73,6 +76,6 @@ def decode_workbooks(files: DataFrame, deliveries: DataFrame, scratch: Scratch)
             yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
     records = files.select("location", "content").mapInArrow(
-        decode, "location string, source_row_number int, cells array<string>"
+        decode, "location string, source_row_number int, cells array<string>, damage string"
     )
     return bind_by_header(scratch.keep(records), deliveries, scratch)

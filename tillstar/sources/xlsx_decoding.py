@@ -14,23 +14,26 @@ from zlib import error as DeflateError
 # What decoding raises when a file is no workbook, is damaged or needs a password.
 DAMAGED = (BadZipFile, DeflateError, EOFError, ParseError, LookupError, ValueError, RuntimeError)
 
-# The built-in number formats that show a date, East Asian ones included.
-_DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}
+_LAST_ROW = 2**20
+
+# The built-in number formats that show a date or a time, East Asian ones included.
+_DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 
-def sheet_rows(content: bytes, sheet_index: int = 0) -> Iterator[tuple[int, dict[int, str]]]:
-    """Each row that holds a value, as its number and its cell texts by column index.
+def sheet_rows(content: bytes, sheet_index: int = 0) -> Iterator[tuple[int, dict[int, str | None]]]:
+    """Each row that the sheet has, as its number and the texts of its cells by column index.
 
-    Numbers have the digits that were typed, and date cells become ``yyyy-MM-dd HH:mm:ss``.
+    Numbers have their stored digits, date cells become ``yyyy-MM-dd HH:mm:ss``, and error cells are None.
     """
     with ZipFile(BytesIO(content)) as archive:
         workbook = fromstring(archive.read("xl/workbook.xml"))
+        links = list(fromstring(archive.read("xl/_rels/workbook.xml.rels")))
         namespace = workbook.tag.removesuffix("workbook")
         row_tag, value_tag, inline_tag = (namespace + name for name in ("row", "v", "is"))
-        strings = [_rich_text(item, namespace) for item in _optional_part(archive, "xl/sharedStrings.xml")]
-        date_styles = _date_styles(_optional_part(archive, "xl/styles.xml"))
+        strings = [_rich_text(item, namespace) for item in _linked_part(archive, links, "sharedStrings")]
+        date_styles = _date_styles(_linked_part(archive, links, "styles"))
         from_1904 = any(part.get("date1904") in ("1", "true") for part in workbook.findall("{*}workbookPr"))
         day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
@@ -41,35 +44,40 @@ def sheet_rows(content: bytes, sheet_index: int = 0) -> Iterator[tuple[int, dict
             kind = cell.get("t", "n")
             if kind == "s":
                 return strings[int(value)]
-            if kind != "n":
-                return value
-            if int(cell.get("s", 0)) in date_styles:
-                return _date_text(day_zero, value)
-            # Spreadsheets keep 15 digits but store 17, so a typed 2.675 is stored as 2.6749999999999998.
-            return f"{float(value):.15g}" if len(value) > 17 and "." in value else value
+            return _date_text(day_zero, value) if kind == "n" and int(cell.get("s", 0)) in date_styles else value
 
         number = 0
-        for _, row in iterparse(archive.open(_sheet_path(archive, workbook, sheet_index))):
+        for _, row in iterparse(archive.open(_sheet_path(workbook, links, sheet_index))):
             if row.tag == row_tag:
-                number, column, cells = int(row.get("r", number + 1)), -1, {}
+                earlier, number, column, cells = number, int(row.get("r", number + 1)), -1, {}
+                if not earlier < number <= _LAST_ROW:
+                    raise ValueError(f"row {number} cannot follow row {earlier}")
                 for cell in row:
                     column = _column_index(address) if (address := cell.get("r")) else column + 1
-                    if (text := text_of(cell)) is not None:
+                    if cell.get("t") == "e":
+                        cells[column] = None
+                    elif (text := text_of(cell)) is not None:
                         cells[column] = text
                 row.clear()
-                if cells:
-                    yield number, cells
+                yield number, cells
 
 
-def _optional_part(archive: ZipFile, name: str) -> Element:
-    return fromstring(archive.read(name)) if name in archive.namelist() else Element("absent")
+def _linked_part(archive: ZipFile, links: list[Element], kind: str) -> Element:
+    """The part of a kind that the workbook links to, which then has to be there; empty if there is no link."""
+    for link in links:
+        if link.get("Type", "").endswith(f"/{kind}"):
+            return fromstring(archive.read(_target(link)))
+    return Element("absent")
 
 
-def _sheet_path(archive: ZipFile, workbook: Element, sheet_index: int) -> str:
+def _sheet_path(workbook: Element, links: list[Element], sheet_index: int) -> str:
     sheet = workbook.findall("{*}sheets/{*}sheet")[sheet_index]
     (link_id,) = (value for name, value in sheet.items() if name.endswith("}id"))
-    targets = {link.get("Id"): link.get("Target") for link in fromstring(archive.read("xl/_rels/workbook.xml.rels"))}
-    return posixpath.normpath(posixpath.join("/xl", targets[link_id])).lstrip("/")
+    return _target({link.get("Id"): link for link in links}[link_id])
+
+
+def _target(link: Element) -> str:
+    return posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
 
 
 def _rich_text(item: Element, namespace: str) -> str:
@@ -84,7 +92,7 @@ def _date_styles(styles: Element) -> set[int]:
     custom = {
         int(entry.get("numFmtId", 0))
         for entry in styles.findall("{*}numFmts/{*}numFmt")
-        if re.search("[dDyY]", _FORMAT_LITERALS.sub("", entry.get("formatCode", "")))
+        if re.search("(?i)[ymdhs]", _FORMAT_LITERALS.sub("", entry.get("formatCode", "")))
     }
     formats = [int(style.get("numFmtId", 0)) for style in styles.findall("{*}cellXfs/{*}xf")]
     return {index for index, format_id in enumerate(formats) if format_id in _DATE_FORMAT_IDS | custom}

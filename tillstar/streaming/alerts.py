@@ -13,12 +13,15 @@ from tillstar.quality.worklists import flag_lines
 from tillstar.schema import AMOUNT, LINES, Table
 from tillstar.session import run_together
 from tillstar.sources.scratch import materialize
-from tillstar.sources.tables import open_warehouse, read_lines
+from tillstar.sources.tables import read_lines
 from tillstar.sources.warehouse import Change, Warehouse
-from tillstar.streaming.runner import REPLAY_BATCHES, into_warehouse, replay, storage_time
+from tillstar.streaming.runner import REPLAY_BATCHES, into_warehouse, replay, replay_target, storage_time
 
 JUMP_FACTOR = 2
 
+# Batches only append their last prices. Once this many have, the outdated ones are dropped.
+BATCHES_PER_FOLD = 30
+
 _ARRIVAL = ["ingested_at", "line_id"]
 
 LIVE_DAILY_QUALITY = Table(
@@ -39,8 +42,9 @@ QUALITY_ALERTS = Table(
         **dict.fromkeys(faults.WARNING_FAULTS, "boolean"),
     },
 )
-LAST_PRICES = Table("last_prices", {"line_id": "bigint", "product_id": "bigint", "unit_price": AMOUNT})
-PRICE_JUMPS = Table("price_jumps", {**LAST_PRICES.columns, "previous_line_id": "bigint", "previous_price": AMOUNT})
+_PRICE = {"line_id": "bigint", "product_id": "bigint", "unit_price": AMOUNT}
+LAST_PRICES = Table("last_prices", {**_PRICE, "version": "bigint"})
+PRICE_JUMPS = Table("price_jumps", {**_PRICE, "previous_line_id": "bigint", "previous_price": AMOUNT})
 
 
 def keep_quality_status(
@@ -86,36 +90,50 @@ def keep_price_jumps(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     a table, committed along with the alerts, and each batch is ordered in slices.
     """
 
+    def newest(prices: DataFrame) -> DataFrame:
+        return first_rows(prices, [F.desc("version")], 1, within=["product_id"]).drop("position")
+
     def compare(change: Change, batch: DataFrame) -> None:
+        if len(change.paths(LAST_PRICES)) >= BATCHES_PER_FOLD:
+            folded = newest(change.read(LAST_PRICES))
+            change.truncate(LAST_PRICES)
+            change.append(LAST_PRICES, folded)
         latest = materialize(first_rows(batch, [F.desc(column) for column in _ARRIVAL], 1, within=["product_id"]))
         # Remembered prices have no arrival time, which sorts them before the batch's lines.
-        remembered = change.read(LAST_PRICES).join(latest, "product_id", "left_semi")
+        remembered = newest(change.read(LAST_PRICES).join(latest, "product_id", "left_semi"))
         timeline = batch.unionByName(remembered, allowMissingColumns=True)
         run_together(
             change.spark,
             [
                 lambda: change.append(PRICE_JUMPS, find_price_jumps(timeline)),
-                lambda: change.upsert(LAST_PRICES, latest, ["product_id"]),
+                lambda: change.append(LAST_PRICES, latest.withColumn("version", F.lit(change.version))),
             ],
         )
 
-    priced = lines.where("unit_price > 0").select("ingested_at", *LAST_PRICES.columns)
+    priced = lines.where("unit_price > 0").select("ingested_at", *_PRICE)
     return into_warehouse(priced, warehouse, "price_jumps", compare, output_mode="append")
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, *, tolerance: Tolerance = DEFAULT_TOLERANCE, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    tolerance: Tolerance = DEFAULT_TOLERANCE,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """The fault counts and status of every sale date, as a stream keeps them."""
-    warehouse = open_warehouse(spark)
+    warehouse = replay_target(spark, warehouse_dir, LIVE_DAILY_QUALITY)
     lines = read_lines(spark, data_dir)
     replay(lines, storage_time(), lambda stream: keep_quality_status(stream, warehouse, tolerance), batches)
     return warehouse.snapshot().read(LIVE_DAILY_QUALITY)
 
 
-def stream_price_jumps(spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_price_jumps(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """The price alerts that a stream raises over the whole history, each with the line before it."""
-    warehouse = open_warehouse(spark)
-    lines = read_lines(spark, data_dir).select("ingested_at", *LAST_PRICES.columns)
+    warehouse = replay_target(spark, warehouse_dir, PRICE_JUMPS)
+    lines = read_lines(spark, data_dir).select("ingested_at", *_PRICE)
     replay(lines, storage_time(), lambda stream: keep_price_jumps(stream, warehouse), batches)
     return warehouse.snapshot().read(PRICE_JUMPS)

@@ -4,7 +4,7 @@ Lines may come months late and still count, so there is no watermark. The state
 same: it holds totals per day or week, never lines.
 
 Each ``keep_*`` function takes any stream with the fact table's columns and returns a writer to start.
-Each ``stream_*`` job replays a data folder's lines through one of them into a new warehouse.
+Each ``stream_*`` job replays a data folder's lines through one of them into ``warehouse_dir``, or a new warehouse.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from tillstar.functions.measures import MEASURE_TYPES, line_measures, summed_mea
 from tillstar.reports.dashboard import TRAILING_DAYS
 from tillstar.reports.rankings import best_sellers, with_shipping_label
 from tillstar.schema import COMPANIES, LINES, SELLERS, TOTAL, Table
-from tillstar.sources.tables import open_warehouse, read_lines, read_tables
+from tillstar.sources.tables import read_lines, read_tables
 from tillstar.sources.warehouse import Change, Warehouse
-from tillstar.streaming.runner import REPLAY_BATCHES, into_warehouse, replay, storage_time
+from tillstar.streaming.runner import REPLAY_BATCHES, into_warehouse, replay, replay_target, storage_time
 
 BOARD_SIZE = 10
 
@@ -83,26 +83,32 @@ def keep_trailing_shipping(lines: DataFrame, companies: DataFrame, warehouse: Wa
     return into_warehouse(days, warehouse, "trailing_shipping", rebuild, output_mode="complete")
 
 
-def stream_daily_sales(spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_daily_sales(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """The daily rollup as a stream builds it, correcting old days when late lines arrive."""
-    warehouse = open_warehouse(spark)
+    warehouse = replay_target(spark, warehouse_dir, LIVE_DAILY_SALES)
     lines = read_lines(spark, data_dir).select("sale_date", "line_total", "units", "ingested_at")
     replay(lines, storage_time(), partial(keep_daily_sales, warehouse=warehouse), batches, _PER_DAY_STATE)
     return warehouse.snapshot().read(LIVE_DAILY_SALES)
 
 
-def stream_weekly_seller_leaders(spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_weekly_seller_leaders(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """Each week's ten best sellers, as a stream keeps them."""
-    warehouse = open_warehouse(spark)
+    warehouse = replay_target(spark, warehouse_dir, LIVE_SELLER_BOARDS)
     lines, sellers = read_tables(spark, data_dir, LINES, SELLERS)
     lines = lines.select("sale_date", "seller_id", "line_total", "units", "ingested_at")
     replay(lines, storage_time(), partial(keep_seller_boards, sellers=sellers, warehouse=warehouse), batches)
     return warehouse.snapshot().read(LIVE_SELLER_BOARDS)
 
 
-def stream_trailing_shipping(spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_trailing_shipping(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """The last-seven-days shipping breakdown for every end date, as a stream keeps it."""
-    warehouse = open_warehouse(spark)
+    warehouse = replay_target(spark, warehouse_dir, LIVE_TRAILING_SHIPPING)
     lines, companies = read_tables(spark, data_dir, LINES, COMPANIES)
     lines = lines.select("sale_date", "shipping_company_id", "line_total", "units", "ingested_at")
     consumer = partial(keep_trailing_shipping, companies=companies, warehouse=warehouse)

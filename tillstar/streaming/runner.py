@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillstar.params import require_at_least
+from tillstar.params import ParameterError, require_at_least
+from tillstar.schema import Table
 from tillstar.session import session_with, shuffle_partitions
-from tillstar.sources.files import Files
+from tillstar.sources.files import Files, without_wildcards
 from tillstar.sources.scratch import Scratch, current_scratch, scratch_scope
+from tillstar.sources.tables import open_warehouse
 from tillstar.sources.warehouse import Change, Warehouse
 
 REPLAY_BATCHES = 3
@@ -61,24 +63,35 @@ def replay(
     Spark keeps one state store per shuffle partition; ``state_partitions`` sets fewer for a small state.
     """
     require_at_least(1, batches=batches)
-    spark = rows.sparkSession
     timed = rows.withColumn("_arrival", arrival.cast("double"))
     cuts = timed.approxQuantile("_arrival", [step / batches for step in range(batches)], 0.01)[1:]
     batch_number = sum(((F.col("_arrival") > cut).cast("int") for cut in cuts), F.lit(0))
+    replay_batches(timed.select(*rows.columns, batch_number.alias("batch")), consumer, state_partitions)
+
 
+def replay_batches(rows: DataFrame, consumer: Consumer, state_partitions: int | None = None) -> None:
+    """:func:`replay` for rows that bring their own ``batch`` number, which the consumer does not see."""
+    spark = rows.sparkSession
     with Scratch(spark) as scratch:
         waiting, feed = scratch.new_path("waiting"), scratch.new_path("feed")
-        timed.select(*rows.columns, batch_number.alias("batch")).write.partitionBy("batch").parquet(waiting)
+        rows.write.partitionBy("batch").parquet(waiting)
         files = Files(spark, feed)
         files.make_folder(feed)
         partitions = state_partitions or shuffle_partitions(spark)
-        session = session_with(spark, {"spark.sql.shuffle.partitions": str(partitions)})
-        stream = session.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(feed)
+        reader = session_with(spark, {"spark.sql.shuffle.partitions": str(partitions)}).readStream
+        stream = reader.schema(rows.drop("batch").schema).parquet(without_wildcards(feed), recursiveFileLookup=True)
         writer = consumer(stream).trigger(availableNow=True)
-        for number in range(batches):
-            if files.exists(f"{waiting}/batch={number}"):
-                files.move(f"{waiting}/batch={number}", f"{feed}/{number}")
-                writer.start().awaitTermination()
+        for number in sorted(int(folder.rpartition("=")[2]) for folder in files.children(waiting)):
+            files.move(f"{waiting}/batch={number}", f"{feed}/{number}")
+            writer.start().awaitTermination()
+
+
+def replay_target(spark: SparkSession, warehouse_dir: str | None, table: Table) -> Warehouse:
+    """The warehouse in which a replay is to build ``table``. Replaying into it twice would count every row twice."""
+    warehouse = open_warehouse(spark, warehouse_dir)
+    if warehouse.snapshot().has(table):
+        raise ParameterError(f"the warehouse at {warehouse.root} already has the table {table.name}")
+    return warehouse
 
 
 def storage_time() -> Column:

@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.functions.conditions import first_name_where
+from tillstar.functions.dates import utc_date
 from tillstar.ingest import cleaning
 from tillstar.ingest.batch import staged
 from tillstar.ingest.loading import insert_new_lines, named_lines
-from tillstar.schema import LINES, SHEET_ROWS, UPLOADS, Table
-from tillstar.sources.files import require_path, without_wildcards
-from tillstar.sources.inbox import DELIVERY, with_delivery
-from tillstar.sources.scratch import current_scratch
-from tillstar.sources.tables import Sheets, open_warehouse, read_sheets, read_table, working_copy
-from tillstar.sources.warehouse import Change, Warehouse
-from tillstar.sources.workbook_sheets import WORKBOOK_GLOB, decode_workbooks
-from tillstar.streaming.runner import REPLAY_BATCHES, into_warehouse, replay
+from tillstar.schema import LINES, SHEET_ROWS, Table
+from tillstar.sources.files import Files
+from tillstar.sources.scratch import Scratch
+from tillstar.sources.tables import Sheets, read_sheets, working_copy
+from tillstar.sources.warehouse import Change, Manifest, Snapshot, Warehouse
+from tillstar.streaming.runner import REPLAY_BATCHES, into_warehouse, replay, replay_target
 
 # The row conditions behind each count of the status table.
 ROW_CLASSES = {
@@ -29,47 +29,47 @@ ROW_CLASSES = {
 }
 _COUNTS = {**dict.fromkeys(ROW_CLASSES, "bigint"), "first_faulty_row": "int"}
 
-LIVE_UPLOAD_BLOCKS = Table("live_upload_blocks", {"upload_id": "bigint", "block": "int", **_COUNTS})
+# Each file holds a range of uploads, so a batch rewrites only the files of its own.
+LIVE_UPLOAD_BLOCKS = Table(
+    "live_upload_blocks", {"upload_id": "bigint", "block": "int", **_COUNTS}, keyed_by="upload_id"
+)
 LIVE_UPLOAD_STATUS = Table(
-    "live_upload_status", {"upload_id": "bigint", "status": "string", "row_count": "bigint", **_COUNTS}
+    "live_upload_status",
+    {"upload_id": "bigint", "status": "string", "row_count": "bigint", **_COUNTS},
+    keyed_by="upload_id",
 )
 
 
 def keep_importing(
-    uploads: DataFrame, read_rows: Callable[[], DataFrame], warehouse: Warehouse, zone: str = "UTC"
+    uploads: DataFrame, read_rows: Callable[[DataFrame], DataFrame], warehouse: Warehouse, zone: str = "UTC"
 ) -> DataStreamWriter:
     """Run the standard load on each batch of a stream of uploads.
 
-    ``read_rows`` is called anew for each batch, and must by then return all rows of its uploads.
+    ``read_rows`` is given the uploads of each batch, and returns all their rows and as few others as it can.
     """
 
     def load(change: Change, arrived: DataFrame) -> None:
-        rows = read_rows().join(arrived, "upload_id", "left_semi")
+        rows = read_rows(arrived).join(arrived, "upload_id", "left_semi")
         with staged(Sheets(arrived, rows), zone) as batch:
             insert_new_lines(change, batch)
 
     return into_warehouse(uploads, warehouse, "import", load, output_mode="append")
 
 
-def keep_importing_workbooks(inbox_dir: str, warehouse: Warehouse, zone: str = "UTC") -> DataStreamWriter:
-    """Run the standard load on the workbooks that appear below a folder. Each path is read only once."""
-    require_path(warehouse.spark, inbox_dir)
-    files = warehouse.spark.readStream.load(
-        without_wildcards(inbox_dir),
-        "binaryFile",
-        "path string, modificationTime timestamp, length bigint, content binary",
-        recursiveFileLookup=True,
-        pathGlobFilter=WORKBOOK_GLOB,
-        # By default Spark passes over files a week older than the newest, as copies that keep their date can be.
-        maxFileAge="36500d",
-    )
+def rows_by_arrival(sheets: Sheets, scratch: Scratch) -> Callable[[DataFrame], DataFrame]:
+    """Lay the rows out by the day on which their upload arrived; return a function that reads some uploads' days."""
+    spark, folder = sheets.rows.sparkSession, scratch.new_path("rows")
+    day = utc_date("received_at").alias("day")
+    dated = sheets.rows.join(sheets.uploads.select("upload_id", day), "upload_id")
+    dated.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+    files = Files(spark, folder)
 
-    def load(change: Change, arrived: DataFrame) -> None:
-        sheets = decode_workbooks(arrived, arrived.select(*DELIVERY), current_scratch(change.spark))
-        with staged(sheets, zone) as batch:
-            insert_new_lines(change, batch)
+    def read_rows(arrived: DataFrame) -> DataFrame:
+        # One row per calendar day at most.
+        paths = [f"{folder}/day={row.day}" for row in arrived.select(day).distinct().collect()]
+        return Snapshot(spark, Manifest()).scan(SHEET_ROWS, list(filter(files.exists, paths)))
 
-    return into_warehouse(with_delivery(files, inbox_dir), warehouse, "workbook_import", load, output_mode="append")
+    return read_rows
 
 
 def keep_upload_status(rows: DataFrame, uploads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -110,23 +110,30 @@ def keep_upload_status(rows: DataFrame, uploads: DataFrame, warehouse: Warehouse
     return into_warehouse(blocks, warehouse, "upload_status", refresh)
 
 
-def stream_import(spark: SparkSession, data_dir: str, *, zone: str = "UTC", batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream the uploads, in order of arrival, into a new copy of the star; return the inserted lines."""
-    warehouse = working_copy(spark, data_dir)
+def stream_import(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    zone: str = "UTC",
+    batches: int = REPLAY_BATCHES,
+) -> DataFrame:
+    """Stream the uploads, in order of arrival, into a working copy of the star; return the inserted lines."""
+    warehouse = working_copy(spark, data_dir, warehouse_dir)
+    sheets = read_sheets(spark, data_dir)
     history = set(warehouse.snapshot().paths(LINES))
-    replay(
-        read_table(spark, data_dir, UPLOADS),
-        F.unix_micros("received_at"),
-        lambda stream: keep_importing(stream, lambda: read_table(spark, data_dir, SHEET_ROWS), warehouse, zone),
-        batches,
-    )
+    with Scratch(spark) as scratch:
+        consumer = partial(keep_importing, read_rows=rows_by_arrival(sheets, scratch), warehouse=warehouse, zone=zone)
+        replay(sheets.uploads, F.unix_micros("received_at"), consumer, batches)
     final = warehouse.snapshot()
     return named_lines(warehouse, final.scan(LINES, [path for path in final.paths(LINES) if path not in history]))
 
 
-def stream_upload_validation(spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_upload_validation(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """Each upload's pass-or-fail status after its rows have been streamed in their stored order."""
-    warehouse = open_warehouse(spark)
+    warehouse = replay_target(spark, warehouse_dir, LIVE_UPLOAD_STATUS)
     uploads, rows = read_sheets(spark, data_dir)
     stored_order = F.monotonically_increasing_id()
     replay(rows, stored_order, lambda stream: keep_upload_status(stream, uploads, warehouse), batches)
