@@ -61,8 +61,8 @@ def test_awkward_rows_survive_the_round_trip_through_sequences(spark, name):
 
 
 def test_equal_rows_of_one_hot_length_each_get_a_place(spark, as_if_large):
-    pieces = with_clashing_columns(spark.range(900)).drop("length")
-    pieces = pieces.selectExpr("IF(id < 600, 3, 4) AS length", "*").drop("id")
+    pieces = with_clashing_columns(spark.range(900)).drop("length", "piece")
+    pieces = pieces.selectExpr("1 AS doc_id", "0 AS piece", "IF(id < 600, 3, 4) AS length", "*").drop("id")
     placed = pack_pieces(pieces, 10).collect()
     assert len(placed) == 900 and len(checked_sequences(placed, 10)) == 300
 

@@ -51,11 +51,12 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, *, capacity: int, e
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, replacing any such columns, to pieces with a ``length`` of 1 to ``capacity``.
 
-    Both count from 0 without gaps. Pieces of one length are placed in a fixed pseudorandom order; equal rows each
-    get a place of their own. All columns travel through two shuffles, so drop ``ids`` first if they are not needed.
+    Both count from 0 without gaps. Pieces of one length are placed in a pseudorandom order of their ``doc_id`` and
+    ``piece``, and equal rows each get a place of their own. Wide columns such as ``ids`` are shuffled only once.
     """
-    row = F.struct(F.col("*")).alias("row")
-    rows = materialize(pieces.drop("sequence_id", "offset").select(F.col("length").cast("bigint"), row))
+    key, row = F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")
+    lot = F.xxhash64("doc_id", "piece").alias("lot")
+    rows = materialize(pieces.drop("sequence_id", "offset").select(key, F.col("length").cast("bigint"), lot, row))
     fits = F.col("length").between(1, capacity)
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in rows.groupBy(F.when(fits, F.col("length")).otherwise(0)).count().collect():
@@ -64,16 +65,14 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         raise ParameterError(f"{histogram[0]} pieces have no length from 1 to {capacity}")
 
     slots = pieces.sparkSession.createDataFrame(_slots(plan_packing(histogram)))
-    # The second lot tells apart equal rows, which could otherwise not be spread over several tasks.
-    drawn = rows.withColumns({"lot": F.xxhash64(F.to_json("row")), "second_lot": F.monotonically_increasing_id()})
-    ranked = with_position(drawn, ["lot", "second_lot"], ["length"]).withColumn("rank", F.col("position") - 1)
+    ranked = with_position(rows.drop("row"), ["lot", "key"], ["length"]).withColumn("rank", F.col("position") - 1)
     # The plan has a bounded number of patterns for each length, however many pieces there are.
-    placed = ranked.join(F.broadcast(slots), "length").where("first_rank <= rank AND rank < end_rank")
-    return placed.selectExpr(
-        "row.*",
+    places = ranked.join(F.broadcast(slots), "length").where("first_rank <= rank AND rank < end_rank").selectExpr(
+        "key",
         "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
         "first_offset + (rank - first_rank) % per_sequence * length AS offset",
     )
+    return rows.join(places, "key").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
