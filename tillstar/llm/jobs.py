@@ -33,6 +33,7 @@ def is_held_out() -> Column:
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that the quality classifier may learn from."""
     return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
 
 
