@@ -6,6 +6,8 @@ text counts as empty, texts of any length count whole, and no documents give no
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from tillstar.llm.minhash import Likeness, drop_near_duplicates
 from tillstar.llm.mixing import mixed_documents
 from tillstar.llm.packing import pack_pieces
 from tillstar.llm.quality import document_statistics, drop_poor_documents, fit_quality_model
-from tillstar.sources.scratch import materialize
+from tillstar.session import build_session
+from tillstar.sources.scratch import materialize, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    spark = build_session()
+    with scratch_scope(spark):
+        run(spark, options.data_dir).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
