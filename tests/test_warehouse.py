@@ -1,5 +1,7 @@
 """Commits, snapshots, scratch space and upkeep of a warehouse."""
 
+import json
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -19,7 +21,7 @@ from tillstar.schema import LINES, STAR_TABLES, Table
 from tillstar.session import run_together
 from tillstar.sources.scratch import materialize, scratch_scope, shared_folder
 from tillstar.sources.tables import Star, read_lines, read_star, working_copy
-from tillstar.sources.warehouse import CommitConflict
+from tillstar.sources.warehouse import CommitConflict, Manifest, Snapshot
 
 NUMBERS = Table("numbers", {"id": "bigint"})
 THREE_MONTHS = [line("2025-05-31 23:59"), line("2025-06-01", price=20), line("2025-06-02"), line("2025-07-20")]
@@ -99,6 +101,12 @@ def test_change_that_is_always_overtaken_gives_up(warehouse):
     assert not warehouse.snapshot().has(NUMBERS)
 
 
+def test_manifest_of_the_first_release_still_opens():
+    paths = {LINES.name: ["lines/month=2026-01"], NUMBERS.name: ["numbers/month=all"]}
+    text = json.dumps({"schemas": {LINES.name: LINES.ddl, NUMBERS.name: NUMBERS.ddl}, "paths": paths})
+    assert Snapshot(None, Manifest.parse(text)).tables() == [replace(LINES, listed_by=None), NUMBERS]
+
+
 def test_second_setup_changes_nothing(spark, star, tmp_path):
     history = read_star(spark, str(tmp_path / "data"))
     create_star(star, history)

@@ -60,7 +60,9 @@ def reconcile_rollups(warehouse: Warehouse, lines: DataFrame) -> bool:
         if (reached := change.manifest.marks.get(_REACHED)) is None:
             return False
         covered, stored = lines.where(~_stored_after(reached)), change.read(DAILY_ROLLUP)
-        if covered.count() == stored.agg(F.zeroifnull(F.sum("line_count"))).first()[0]:
+        # Counting all lines reads only footers, and counting the newer ones skips the files that have none.
+        n_covered = lines.count() - lines.where(_stored_after(reached)).count()
+        if n_covered == stored.agg(F.zeroifnull(F.sum("line_count"))).first()[0]:
             return False
         taken_back = stored.select("period_start", *(-F.col(measure) for measure in MEASURE_TYPES))
         differences = _per_day(covered).union(taken_back).groupBy("period_start").agg(*summed_measures())

@@ -54,6 +54,17 @@ class Manifest:
     views: dict[str, str] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def parse(cls, text: str) -> Manifest:
+        fields = json.loads(text)
+        # Version 0.1 stored only each table's columns. Tables in month folders were dated by their one date.
+        for name, ddl in fields.pop("schemas", {}).items():
+            columns = dict(column.split(" ") for column in ddl.split(", "))
+            by_month = any(month_of(path) != "all" for path in fields["paths"][name])
+            dated_by = next((column for column, kind in columns.items() if by_month and kind == "date"), None)
+            fields.setdefault("tables", {})[name] = asdict(Table(name, columns, dated_by))
+        return cls(**fields)
+
 
 def month_of(path: str) -> str | None:
     """The month folder that a path is in, or None for attached data, whose months are unknown."""
@@ -127,8 +138,8 @@ class Change(Snapshot):
         self._paths_lock = Lock()
 
     def create(self, table: Table) -> None:
-        """Declare a table if it is absent."""
-        self.manifest.tables.setdefault(table.name, asdict(table))
+        """Declare a table. Any rows that it has stay."""
+        self.manifest.tables[table.name] = asdict(table)
         self.manifest.paths.setdefault(table.name, [])
 
     def attach(self, table: Table, paths: list[str]) -> None:
@@ -273,7 +284,7 @@ class Warehouse:
         return version
 
     def _manifest(self, version: int) -> Manifest:
-        return Manifest(**json.loads(self._files.read_text(f"{self._version_folder(version)}/manifest.json")))
+        return Manifest.parse(self._files.read_text(f"{self._version_folder(version)}/manifest.json"))
 
     def _version_folder(self, version: int) -> str:
         return f"{self.root}/_versions/{version:08d}"
