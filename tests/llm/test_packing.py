@@ -69,8 +69,9 @@ def test_equal_rows_of_one_hot_length_each_get_a_place(spark, as_if_large):
 
 def test_no_documents_give_no_rows_and_a_piece_must_fit(spark):
     assert pack_pieces(standard_pieces(documents(spark, [])), 2048).isEmpty()
+    pieces = spark.createDataFrame([(1, 0, 11), (2, 0, None), (3, 0, 3)], "doc_id bigint, piece int, length int")
     with pytest.raises(ParameterError, match="2 pieces"):
-        pack_pieces(spark.createDataFrame([(11,), (None,), (3,)], "length int"), 10)
+        pack_pieces(pieces, 10)
 
 
 @pytest.fixture(scope="module")
