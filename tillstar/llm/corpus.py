@@ -23,13 +23,18 @@ def or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def sent_to_texts(rows: DataFrame, entries: int) -> DataFrame:
+    """Rows to be joined with texts, marked for broadcast if they were counted and hold few enough ids or spans."""
+    return F.broadcast(rows) if entries <= BROADCAST_IDS else rows
+
+
 class IdSet:
     """The ``doc_id`` values of a frame, stored and counted, for picking documents without moving their texts."""
 
     def __init__(self, rows: DataFrame):
         ids = materialize(rows.select("doc_id"))
         self.size = ids.count()
-        self._ids = F.broadcast(ids) if self.size <= BROADCAST_IDS else ids
+        self._ids = sent_to_texts(ids, self.size)
 
     def select_from(self, docs: DataFrame) -> DataFrame:
         return docs.join(self._ids, docs["doc_id"] == self._ids["doc_id"], "left_semi")

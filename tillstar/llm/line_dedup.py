@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import offsets_of, text_batches
-from tillstar.llm.corpus import IdSet, identified_texts
+from tillstar.llm.corpus import IdSet, identified_texts, sent_to_texts
 from tillstar.llm.suffix_array import earlier_repeats
 from tillstar.sources.scratch import current_scratch, materialize, scratch_scope
 
@@ -46,6 +46,7 @@ def remove_repeated_lines(
             yield pa.record_batch(columns, names=["doc_id", "text", "lines_removed", "runs"])
 
     repeating = IdSet(runs)
+    runs = sent_to_texts(runs, runs.select(F.explode("runs")).count())
     schema = f"doc_id bigint, text string, lines_removed bigint, runs {_RUNS}"
     untouched = repeating.remove_from(texts).select("doc_id", "text", F.lit(0), F.array().cast(_RUNS))
     return repeating.select_from(texts).join(runs, "doc_id").mapInArrow(delete, schema).union(untouched)
