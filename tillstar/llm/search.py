@@ -25,7 +25,8 @@ from tillstar.llm.corpus import identified_texts
 from tillstar.llm.wand import Queries, Scoring, Search, Shard
 from tillstar.operators.ordering import first_rows
 from tillstar.params import ParameterError
-from tillstar.sources.scratch import materialize
+from tillstar.session import session_with
+from tillstar.sources.scratch import current_scratch, materialize
 
 Arrays = TypeVar("Arrays", Shard, Queries)
 
@@ -100,13 +101,14 @@ def search(
         for found in searches.values():
             yield found.hits()
 
+    spark = queries.sparkSession
     blocks, n_blocks = _query_blocks(index, queries, block_queries)
-    idle_cores = queries.sparkSession.sparkContext.defaultParallelism / n_blocks
+    idle_cores = spark.sparkContext.defaultParallelism / n_blocks
     shelves = index.shards.coalesce(math.ceil(max(index.n_shards / shelf_shards, idle_cores)))
     # Each block meets each shelf. The hint has tasks read their shards in place, with no broadcast or shuffle.
     visits = shelves.hint("shuffle_replicate_nl").join(blocks)
-    hits = visits.mapInArrow(visit, "query_id bigint, doc_id bigint, score double")
-    best = first_rows(hits, [F.desc("score"), "doc_id"], k, ["query_id"])
+    hits = _row_by_row(visits).mapInArrow(visit, "query_id bigint, doc_id bigint, score double")
+    best = first_rows(current_scratch(spark).keep(hits), [F.desc("score"), "doc_id"], k, ["query_id"])
     return best.select("query_id", F.col("position").alias("rank"), "doc_id", "score")
 
 
@@ -133,6 +135,12 @@ def _query_blocks(index: SearchIndex, queries: DataFrame, block_queries: int) ->
     return blocks.drop("terms").join(weights, "block").repartitionById(n_blocks, "block"), n_blocks
 
 
+def _row_by_row(rows: DataFrame) -> DataFrame:
+    """The same rows, of megabytes each, in a session that hands them to Python one at a time."""
+    session = session_with(rows.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    return session.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
 def _one_row(values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
