@@ -16,7 +16,7 @@ import numpy as np
 # A pattern is its (length, pieces of that length) in the order in which they stand in a sequence.
 Pattern = tuple[tuple[int, int], ...]
 
-PRICING_ROUNDS = 40
+PRICING_PASSES = 40
 GRADIENT_STEPS = 80
 
 
@@ -57,7 +57,7 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     """The repeat counts, none negative, whose pieces come closest to the histogram in weighted squares.
 
     A length's error counts in inverse proportion to its frequency, so one very common length does not drown the
-    rest. The solver keeps a working set: each round admits, for each longest length, the pattern with the
+    rest. The solver keeps a working set: each pass admits, for each longest length, the pattern with the
     steepest descent, solves over the set, and lets go of the patterns that fell to zero.
     """
     weights = np.where(histogram > 0, 1 / np.maximum(histogram, 1), 0)
@@ -65,7 +65,7 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     # Among equally steep patterns, chance spreads the choice over many partners.
     appeal = np.sqrt(room) * np.random.default_rng(0).uniform(0.5, 1, len(patterns))
     repeats = np.zeros(len(patterns))
-    for _ in range(PRICING_ROUNDS):
+    for _ in range(PRICING_PASSES):
         used = repeats > 0
         lacking = (histogram - _pieces(patterns[used], repeats[used], len(histogram))) * (weights > 0)
         if np.abs(lacking).max() < 0.1:
