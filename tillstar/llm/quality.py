@@ -116,10 +116,10 @@ class QualityModel:
         """The probability that a text with these statistics is good."""
 
         @F.arrow_udf("double")
-        def judge(rows: pa.Array) -> pa.Array:
+        def rate(rows: pa.Array) -> pa.Array:
             return pa.array(self.probabilities(_as_matrix(rows)))
 
-        return judge(statistics)
+        return rate(statistics)
 
 
 def document_statistics(docs: DataFrame) -> DataFrame:
