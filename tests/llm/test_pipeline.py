@@ -14,11 +14,15 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 
 def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample_dir, monkeypatch):
-    written = []
-    monkeypatch.setattr(corpus_pipeline, "materialize", lambda frame: written.append(materialize(frame)) or written[-1])
+    given = []
+
+    def recording(stage):
+        return lambda session, docs, data_dir: given.append(docs) or stage(session, docs, data_dir)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, recording(stage)) for name, stage in STAGES.items()])
     pieces = corpus_pipeline.run(spark, sample_dir).collect()
-    assert all(frame.dtypes == read_corpus_table(spark, sample_dir, "documents").dtypes for frame in written[:-1])
-    good, distinct, unlike, mixed = (sorted(map(tuple, frame.collect())) for frame in written[:-1])
+    assert all(frame.dtypes == read_corpus_table(spark, sample_dir, "documents").dtypes for frame in given)
+    good, distinct, unlike, mixed = (sorted(map(tuple, frame.collect())) for frame in given[1:])
 
     good_ids = {row[0] for row in good}
     assert set(good) < set(stored_rows(sample_dir))

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.session import session_with
 from tillstar.sources.files import without_wildcards
 from tillstar.sources.scratch import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+BATCH_BYTES = 2 << 20
 
 # Up to this many ids, 16 MB of them, are sent to the texts. Beyond it the texts are shuffled to the ids.
 BROADCAST_IDS = 2_000_000
@@ -23,6 +25,12 @@ def or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The same rows in a session that hands them to Python ``BATCH_BYTES`` at a time, instead of up to 64 MB."""
+    session = session_with(texts.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+    return session.createDataFrame([], texts.schema).limit(0).union(texts)
+
+
 def sent_to_texts(rows: DataFrame, entries: int) -> DataFrame:
     """Rows to be joined with texts, marked for broadcast if they were counted and hold few enough ids or spans."""
     return F.broadcast(rows) if entries <= BROADCAST_IDS else rows

@@ -30,14 +30,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillstar.llm.arrays import text_batches
-from tillstar.llm.corpus import IdSet, identified_texts, kept_documents
+from tillstar.llm.corpus import BATCH_BYTES, IdSet, identified_texts, in_small_batches, kept_documents
 from tillstar.llm.shingles import shingle_sets, spanning_roots
 from tillstar.operators.components import component_leaders
 from tillstar.operators.joins import join_per_key
 from tillstar.session import shuffle_partitions
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import current_scratch, materialize
 
-BATCH_BYTES = 8 << 20
 SHINGLES_PER_STEP = 2048
 
 
@@ -54,8 +53,8 @@ class Likeness:
     percent: int = 80
     band_rows: int = 7
     miss_chance: float = 1e-6
-    chunk_documents: int = 500
-    chunk_bytes: int = 4 << 20
+    chunk_documents: int = 250
+    chunk_bytes: int = 1 << 20
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -96,7 +95,8 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     """
     texts = identified_texts(docs)
     schema = "doc_id bigint, n_shingles bigint, weight bigint, fingerprint binary, bands array<bigint>"
-    sketches = materialize(texts.mapInArrow(partial(_sketch, likeness), schema))
+    sketches = in_small_batches(texts).mapInArrow(partial(_sketch, likeness), schema)
+    sketches = current_scratch(docs.sparkSession).keep(sketches)
     worded = sketches.where("n_shingles > 0")
     firsts = materialize(worded.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     copies = materialize(worded.join(firsts, "fingerprint").where("doc_id != first_id").select("doc_id", "first_id"))

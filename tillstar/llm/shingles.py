@@ -10,7 +10,7 @@ from xxhash import xxh3_64_intdigest
 from tillstar.llm.arrays import numbered_words
 
 # Cells of the document-by-shingle matrix that are held at a time.
-MATRIX_CELLS = 4 << 20
+MATRIX_CELLS = 1 << 20
 
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
