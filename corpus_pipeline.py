@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.corpus import IdSet, read_corpus_table
+from tillstar.llm.corpus import IdSet, in_small_batches, read_corpus_table
 from tillstar.llm.exact_dedup import drop_exact_duplicates
 from tillstar.llm.jobs import QUALITY_THRESHOLD, SEQUENCE_TOKENS, standard_mix, standard_pieces, training_labels
 from tillstar.llm.minhash import Likeness, drop_near_duplicates
@@ -19,12 +19,12 @@ from tillstar.llm.mixing import mixed_documents
 from tillstar.llm.packing import pack_pieces
 from tillstar.llm.quality import document_statistics, drop_poor_documents, fit_quality_model
 from tillstar.session import build_session
-from tillstar.sources.scratch import materialize, scratch_scope
+from tillstar.sources.scratch import current_scratch, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the folder's labels, and drop the rows that the classifier rejects, whatever their id."""
-    labels = training_labels(spark, sf_dir)
+    docs, labels = in_small_batches(docs), training_labels(spark, sf_dir)
     model = fit_quality_model(document_statistics(IdSet(labels).select_from(docs)), labels)
     return drop_poor_documents(docs, model, QUALITY_THRESHOLD)
 
@@ -66,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's documents. Each result is written as Parquet and read back by the next stage."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = current_scratch(spark).keep(stage(spark, docs, sf_dir))
     return docs
 
 
