@@ -41,8 +41,8 @@ class Scoring:
 
     k1: float = 1.2
     b: float = 0.75
-    block_documents: int = 16
-    long_share: float = 0.2
+    block_documents: int = 4
+    long_share: float = 0.125
 
 
 def term_counts(texts: pa.Array) -> tuple[Ragged, np.ndarray, pa.Array]:
@@ -125,7 +125,7 @@ class OpenShard:
                 places, frequencies = shard.places[postings].astype(np.intp), shard.frequencies[postings]
                 impacts = np.repeat(idf[some] * ((scoring.k1 + 1) * IMPACT_UNIT), sizes[some])
                 impacts *= frequencies / (frequencies + damping[places])
-                yield some, cell_of_place[places], np.ceil(impacts, out=impacts)
+                yield some, cell_of_place[places], np.ceil(impacts).astype(np.int64)
 
         is_long = sizes > scoring.long_share * n_documents
         n_long = int(is_long.sum())
@@ -136,23 +136,24 @@ class OpenShard:
         self.block_maxima = self.long_impacts.reshape(*self.grid, n_long).max(axis=0).astype(np.float32)
         self.block_maxima *= 1 + ROUNDING_PER_TERM * (n_long + 1)
 
-        # Joining byte strings is the quickest way to lay some hundred lists end to end.
+        # A posting is one number, its impact above its cell. As byte strings, lists are quickest to lay end to end.
         self.is_short = (sizes > 0) & ~is_long
-        self._cells, self._impacts = np.empty((2, len(sizes)), object)
+        self._postings = np.empty(len(sizes), object)
         for some, cells, impacts in lists(np.flatnonzero(self.is_short)):
-            self._cells[some], self._impacts[some] = _as_bytes(cells, sizes[some]), _as_bytes(impacts, sizes[some])
+            self._postings[some] = _as_bytes(impacts << 32 | cells, sizes[some])
 
     def block_bounds(self, queries: Ragged) -> np.ndarray:
         """For each query and block, the most that the query's long lists can add to a document there."""
         asks = np.zeros((len(queries.sizes), self.block_maxima.shape[1] + 1), np.float32)
         asks[queries.row_numbers, self.long_number[queries.values]] = 1
-        return asks[:, :-1] @ self.block_maxima.T
+        return np.ceil(asks[:, :-1] @ self.block_maxima.T).astype(np.int64)
 
     def walk(self, terms: np.ndarray) -> np.ndarray:
         """Every document's score from the short lists of ``terms``."""
-        terms = terms[self.is_short[terms]]
-        cells, impacts = b"".join(self._cells[terms].tolist()), b"".join(self._impacts[terms].tolist())
-        return np.bincount(np.frombuffer(cells, np.intp), np.frombuffer(impacts), len(self.doc_ids))
+        postings = np.frombuffer(b"".join(self._postings[terms[self.is_short[terms]]].tolist()), np.int64)
+        scores = np.zeros(len(self.doc_ids), np.int64)
+        np.add.at(scores, postings & 0xFFFFFFFF, postings >> 32)
+        return scores
 
     def look_up(self, terms: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """The scores of a few documents from the long lists of ``terms``."""
@@ -171,7 +172,7 @@ class Search:
     def __init__(self, queries: Queries, idf: np.ndarray, average_length: float, k: int, scoring: Scoring):
         self.queries, self.k = queries, k
         self._open = partial(OpenShard, terms=queries.terms, idf=idf, average_length=average_length, scoring=scoring)
-        self.scores = np.zeros((len(queries.query_ids), k))
+        self.scores = np.zeros((len(queries.query_ids), k), np.int64)
         self.doc_ids = np.zeros((len(queries.query_ids), k), np.int64)
         self.pivots_scored = 0
 
