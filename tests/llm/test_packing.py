@@ -88,7 +88,8 @@ TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text
 @given(texts=st.lists(TEXTS, min_size=1, max_size=5))
 def test_encoding_word_by_word_gives_the_librarys_ids(word_encoders, texts):
     encoder, tokenizer = word_encoders
-    found = [ids.tolist() for rows in encoder.encode(pa.array(texts)) for ids in rows]
+    chunks = [pa.array(texts[first : first + 2]) for first in range(0, len(texts), 2)]
+    found = [ids.tolist() for rows in encoder.encode(chunks) for ids in rows]
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import Ragged, offsets_of, ranges, text_batches
-from tillstar.llm.corpus import or_empty
+from tillstar.llm.corpus import BATCH_BYTES, or_empty
 from tillstar.llm.patterns import Pattern, plan_packing
 from tillstar.llm.vocabularies import BatchEncoder, Vocabulary
 from tillstar.operators.ordering import with_position
 from tillstar.params import ParameterError
 from tillstar.sources.scratch import materialize
 
-BATCH_BYTES = 40 << 20
+# The more text is encoded at once, the fewer times a common word is looked up.
+BATCHES_PER_CALL = 20
 
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
@@ -38,11 +40,10 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, *, capacity: int, e
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BatchEncoder(vocabulary)
-        for batch in text_batches(batches, BATCH_BYTES):
-            doc_ids = batch["doc_id"]
-            for encoded in encoder.encode(batch["text"]):
-                yield _pieces(doc_ids, encoded, capacity, end_id)
-                doc_ids = doc_ids[len(encoded.sizes) :]
+        chunks = text_batches(batches, BATCH_BYTES)
+        while some := list(islice(chunks, BATCHES_PER_CALL)):
+            for batch, encoded in zip(some, encoder.encode([batch["text"] for batch in some])):
+                yield _pieces(batch["doc_id"], encoded, capacity, end_id)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
     return texts.mapInArrow(encode, "doc_id bigint, piece int, start bigint, length bigint, ids binary")

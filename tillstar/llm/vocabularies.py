@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tillstar.llm.arrays import Ragged, offsets_of, portions, rewritten_words
+from tillstar.llm.arrays import Ragged, numbered_words, offsets_of, rewritten_words
 from tillstar.params import ParameterError
 
 # The steps of a tokenizer that lower-cases, drops white space, and keeps letters apart from punctuation.
@@ -41,8 +42,6 @@ LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 PLAIN_WORD = rf"^({LETTERS})([.,;:!?*#$%&]*)$"
 
 WORDS_PER_CALL = 1000
-WORDS_PER_PORTION = 500_000
-BYTES_PER_PORTION = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -121,7 +120,7 @@ class BatchEncoder:
     """Encodes many texts into the ids that the tokenizer's own library gives, without added special tokens.
 
     Where a tokenizer's steps show that a word's ids do not depend on its neighbours, each distinct word of a
-    batch is encoded only once.
+    call is encoded only once.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -137,17 +136,18 @@ class BatchEncoder:
             last_ids = [number for token, number in steps["model"]["vocab"].items() if token.endswith(WORD_END)]
             self._ends_word = np.isin(np.arange(self._encoder.get_vocab_size()), last_ids)
 
-    def encode(self, texts: pa.Array) -> Iterator[Ragged]:
-        """The ids of the texts in their order, a bounded number of rows at a time."""
-        if self._by_word:
-            words, parts, distinct = rewritten_words(texts, _plain_parts)
-            ids_of_words = parts.expanded(self._ids_of(distinct))
-            for first, end in portions(words.sizes, WORDS_PER_PORTION):
-                yield words.rows(first, end).expanded(ids_of_words)
-        else:
-            for first, end in portions(pc.binary_length(texts).to_numpy(), BYTES_PER_PORTION):
-                rows = [np.array(self._encoder.ids(text), np.uint32) for text in texts[first:end].to_pylist()]
+    def encode(self, chunks: Sequence[pa.Array]) -> Iterator[Ragged]:
+        """For each of some small arrays of texts, the ids of its texts."""
+        if not self._by_word:
+            for texts in chunks:
+                rows = [np.array(self._encoder.ids(text), np.uint32) for text in texts.to_pylist()]
                 yield Ragged(np.concatenate(rows), offsets_of([len(row) for row in rows]))
+            return
+        numbered, word_lists = zip(*map(numbered_words, chunks))
+        words, parts, distinct = rewritten_words(pa.concat_arrays(word_lists), _plain_parts)
+        ids_of_words = parts.expanded(self._ids_of(distinct))
+        for texts, bounds in zip(numbered, pairwise(offsets_of([len(listed) for listed in word_lists]))):
+            yield texts.expanded(words.rows(*bounds).expanded(ids_of_words))
 
     def _ids_of(self, words: pa.Array) -> Ragged:
         only_letters = pc.match_substring_regex(words, f"^{LETTERS}$").to_numpy(zero_copy_only=False)
