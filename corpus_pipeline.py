@@ -50,7 +50,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, repeated ones each time, and return each piece's ``ids`` with its sequence and offset."""
-    return pack_pieces(standard_pieces(docs), SEQUENCE_TOKENS)
+    return pack_pieces(standard_pieces(in_small_batches(docs)), SEQUENCE_TOKENS)
 
 
 STAGES = [
