@@ -19,13 +19,15 @@ from tillstar.llm.mixing import mixed_documents
 from tillstar.llm.packing import pack_pieces
 from tillstar.llm.quality import document_statistics, drop_poor_documents, fit_quality_model
 from tillstar.session import build_session
-from tillstar.sources.scratch import current_scratch, scratch_scope
+from tillstar.sources.scratch import current_scratch, materialize, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the folder's labels, and drop the rows that the classifier rejects, whatever their id."""
     docs, labels = in_small_batches(docs), training_labels(spark, sf_dir)
-    model = fit_quality_model(document_statistics(IdSet(labels).select_from(docs)), labels)
+    # Written first, so that no task needs one Python worker to measure and a second one to fit.
+    statistics = materialize(document_statistics(IdSet(labels).select_from(docs)))
+    model = fit_quality_model(statistics, labels)
     return drop_poor_documents(docs, model, QUALITY_THRESHOLD)
 
 
