@@ -8,7 +8,7 @@ from tillstar.llm.suffix_array import earlier_repeats, sorted_suffixes, with_com
 
 
 def brute_force(rows):
-    """Remember every run of lines, and delete each one that is long enough and has been seen."""
+    """Remember every run of lines, and delete each one that has a word and has been seen."""
     seen, results = set(), []
     for doc_id, text in texts_by_id(rows).items():
         lines, gone = text.split("\n"), set()
@@ -16,7 +16,7 @@ def brute_force(rows):
         for start in range(len(lines)):
             for end in range(start + 1, len(lines) + 1):
                 run = hash(tuple(lines[start:end]))
-                if run in seen and (sum(map(bool, words[start:end])) >= 3 or sum(words[start:end]) >= 10):
+                if run in seen and any(words[start:end]):
                     gone.update(range(start, end))
                 seen.add(run)
         results.append((doc_id, "\n".join(line for at, line in enumerate(lines) if at not in gone), len(gone)))
@@ -31,13 +31,23 @@ def test_awkward_rows_match_brute_force(spark):
     assert rows_of(remove_repeated_lines(awkward_documents(spark)).drop("runs")) == brute_force(AWKWARD_ROWS)
 
 
-def test_only_later_copies_of_long_enough_runs_go(spark):
+def test_only_later_copies_of_runs_go(spark):
     passage = prose(0, 60)
     rows = [(2, f"x\na\nb\nc\ny\n{passage}"), (1, f"{passage}\nw\na\nb\nc"), (3, "a\nb\nz\nc")]
     assert rows_of(remove_repeated_lines(documents(spark, rows))) == [
         (*rows[1], 0, []),
         (2, "x\ny", 4, [(1, 3), (5, 1)]),
-        (*rows[2], 0, []),
+        (3, "z", 3, [(0, 2), (3, 1)]),
+    ]
+
+
+def test_a_short_line_that_hundreds_of_documents_share_stays_once_and_blank_lines_stay(spark):
+    # The texts and their nine-word footer are made up for the test.
+    footer, bodies = prose(0, 9), [f"title {n}\n\n \t\nbody {n}" for n in range(300)]
+    rows = [(n, f"{body}\n{footer}") for n, body in enumerate(bodies)]
+    assert rows_of(remove_repeated_lines(documents(spark, rows))) == [
+        (*rows[0], 0, []),
+        *((n, bodies[n], 1, [(4, 1)]) for n in range(1, 300)),
     ]
 
 

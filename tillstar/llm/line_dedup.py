@@ -11,20 +11,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import offsets_of, text_batches
-from tillstar.llm.corpus import IdSet, identified_texts, sent_to_texts
+from tillstar.llm.corpus import WHITE_SPACE, IdSet, identified_texts, sent_to_texts
 from tillstar.llm.suffix_array import earlier_repeats
 from tillstar.sources.scratch import current_scratch, materialize, scratch_scope
 
 _RUNS = "array<struct<start: int, length: int>>"
 
 
-def remove_repeated_lines(
-    docs: DataFrame, *, min_lines: int = 3, min_words: int = 10, slice_suffixes: int = 100_000
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, *, slice_suffixes: int = 100_000) -> DataFrame:
     """For each document ``doc_id``, its remaining ``text``, the ``lines_removed`` and the removed ``runs``.
 
     A run of consecutive lines goes if the same run begins earlier, in a smaller id or further up in the same
-    text, and it has ``min_lines`` lines that are not blank or ``min_words`` words. Shorter ones repeat by chance.
+    text, however short it is. Only a run of nothing but blank lines stays, since that is layout and not content.
     ``runs`` are the maximal such runs, as ``start`` line from 0 and ``length``; they may overlap. Lines end at a
     line feed and compare exactly, by a 128-bit hash.
 
@@ -41,7 +39,7 @@ def remove_repeated_lines(
     def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, 4 << 20):
             found = zip(batch["text"].to_pylist(), batch["runs"].to_pylist())
-            left, removed, deleted = zip(*(_without_runs(*document, min_lines, min_words) for document in found))
+            left, removed, deleted = zip(*(_without_runs(*document) for document in found))
             columns = [batch["doc_id"], pa.array(left), pa.array(removed), pa.array(deleted, batch["runs"].type)]
             yield pa.record_batch(columns, names=["doc_id", "text", "lines_removed", "runs"])
 
@@ -64,15 +62,13 @@ def _maximal_runs(repeats: DataFrame) -> DataFrame:
     )
 
 
-def _without_runs(text: str, runs: list[dict], min_lines: int, min_words: int) -> tuple[str, int, list[dict]]:
+def _without_runs(text: str, runs: list[dict]) -> tuple[str, int, list[dict]]:
     lines = text.split("\n")
-    words = np.array([len(line.encode().split()) for line in lines])
-    words_before, filled_before = offsets_of(words), offsets_of(words > 0)
+    filled_before = offsets_of(np.array([bool(line.strip(WHITE_SPACE)) for line in lines]))
     stays, deleted = np.ones(len(lines), bool), []
     for run in runs:
         start, end = run["start"], run["start"] + run["length"]
-        filled = filled_before[end] - filled_before[start]
-        if filled >= min_lines or words_before[end] - words_before[start] >= min_words:
+        if filled_before[end] > filled_before[start]:
             stays[start:end] = False
             deleted.append(run)
     return "\n".join(compress(lines, stays)), len(lines) - int(stays.sum()), deleted
