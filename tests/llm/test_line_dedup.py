@@ -51,6 +51,14 @@ def test_a_short_line_that_hundreds_of_documents_share_stays_once_and_blank_line
     ]
 
 
+def test_runs_meet_the_texts_in_one_join_that_neither_broadcasts_nor_sorts(spark, capsys):
+    result = remove_repeated_lines(documents(spark, [(1, "a\nb"), (2, "a\nc")]))
+    assert rows_of(result) == [(1, "a\nb", 0, []), (2, "c", 1, [(0, 1)])]
+    result.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert plan.count("Join") == 1 and "Broadcast" not in plan and "Sort" not in plan
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import offsets_of, text_batches
-from tillstar.llm.corpus import WHITE_SPACE, IdSet, identified_texts, sent_to_texts
+from tillstar.llm.corpus import WHITE_SPACE, identified_texts
 from tillstar.llm.suffix_array import earlier_repeats
 from tillstar.sources.scratch import current_scratch, materialize, scratch_scope
 
@@ -43,11 +43,10 @@ def remove_repeated_lines(docs: DataFrame, *, slice_suffixes: int = 100_000) ->
             columns = [batch["doc_id"], pa.array(left), pa.array(removed), pa.array(deleted, batch["runs"].type)]
             yield pa.record_batch(columns, names=["doc_id", "text", "lines_removed", "runs"])
 
-    repeating = IdSet(runs)
-    runs = sent_to_texts(runs, runs.select(F.explode("runs")).count())
-    schema = f"doc_id bigint, text string, lines_removed bigint, runs {_RUNS}"
-    untouched = repeating.remove_from(texts).select("doc_id", "text", F.lit(0), F.array().cast(_RUNS))
-    return repeating.select_from(texts).join(runs, "doc_id").mapInArrow(delete, schema).union(untouched)
+    # The runs grow with the corpus, so they are not broadcast. A hash join moves each text once and sorts none.
+    marked = texts.join(runs.hint("shuffle_hash"), "doc_id", "left")
+    marked = marked.withColumn("runs", F.coalesce("runs", F.array().cast(_RUNS)))
+    return marked.mapInArrow(delete, f"doc_id bigint, text string, lines_removed bigint, runs {_RUNS}")
 
 
 def _maximal_runs(repeats: DataFrame) -> DataFrame:
@@ -63,6 +62,8 @@ def _maximal_runs(repeats: DataFrame) -> DataFrame:
 
 
 def _without_runs(text: str, runs: list[dict]) -> tuple[str, int, list[dict]]:
+    if not runs:
+        return text, 0, []
     lines = text.split("\n")
     filled_before = offsets_of(np.array([bool(line.strip(WHITE_SPACE)) for line in lines]))
     stays, deleted = np.ones(len(lines), bool), []
