@@ -44,7 +44,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out, repeat or cut documents until each source has its share. Rows without an id are not drawn.
 
-    A repeated document keeps its id. ``n_chars``, if there is such a column, is that of the text taken.
+    A repeated document keeps its id, as does each unbroken part of a cut one, which is a row of its own.
+    ``n_chars``, if there is such a column, is that of the text taken.
     """
     mixed = mixed_documents(docs, standard_mix(docs))
     return mixed.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else mixed

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.texts import AWKWARD_ROWS, awkward_documents, documents, prose, rows_of, stored_rows, texts_by_id
 from tillstar.llm.jobs import source_mix, standard_mix
-from tillstar.llm.mixing import mix_sources, mixed_documents, permuted, shard_counts
+from tillstar.llm.mixing import Mix, mix_sources, mixed_documents, permuted, shard_counts
 
 
 def size_of(text):
@@ -58,6 +58,17 @@ def test_awkward_rows_give_documents_whose_words_meet_the_capped_targets(spark):
     assert all(Counter(row.text.split()) <= Counter(texts[row.doc_id].split()) for row in found)
 
 
+def test_spans_that_touch_are_one_row_and_a_gap_starts_another(spark):
+    text = " a b\nc d e f g h"
+    spans = [(1, 0, 0, 4), (1, 0, 4, 4), (1, 1, 6, 2), (1, 1, 0, 2), (1, 1, 2, 2)]
+    mix = Mix(
+        spark.createDataFrame([(1, 8)], "doc_id bigint, size bigint"),
+        spark.createDataFrame(spans, "doc_id bigint, epoch bigint, start bigint, length bigint"),
+    )
+    mixed = mixed_documents(documents(spark, [(1, text)]), mix)
+    assert rows_of(mixed.select("doc_id", "text")) == [(1, text), (1, "a b\nc d "), (1, "g h")]
+
+
 def test_shards_are_full_epochs_come_in_order_and_partitioning_has_no_say(spark, configure):
     rows = [(n, prose(n, n % 23), None, "hot" if n % 3 else f"s{n % 4}") for n in range(300)]
 

@@ -81,24 +81,24 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mix as documents with the columns of ``docs``: one row for each epoch that takes from a document.
+    """The mix as documents with the columns of ``docs``: one row for each unbroken run of words that an epoch takes.
 
     A text that is taken whole stays exactly as it is. In a source's last, partial epoch, a text that reaches
-    beyond the blocks drawn is cut to the words inside them.
+    beyond the blocks drawn is cut to the words inside them. Words that were not adjacent are never joined.
     """
-    runs = F.sort_array(F.collect_list(F.struct("start", "length"))).alias("runs")
-    takes = mix.spans.groupBy("doc_id", "epoch").agg(F.sum("length").alias("taken"), runs)
-    takes = takes.join(mix.documents.select("doc_id", "size"), "doc_id")
-    rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row")).join(takes, "doc_id")
-
-    def in_runs(words: Column) -> Column:
-        parts = F.transform("runs", lambda run: F.slice(words, run["start"].cast("int") + 1, run["length"].cast("int")))
-        return F.array_join(F.flatten(parts), "")
+    # Spans that touch have the same number of words left out before them.
+    taken = F.sum("length").over(Window.partitionBy("doc_id", "epoch").orderBy("start"))
+    runs = (
+        mix.spans.withColumn("left_out", F.col("start") + F.col("length") - taken)
+        .groupBy("doc_id", "epoch", "left_out")
+        .agg(F.min("start").alias("start"), F.sum("length").alias("length"))
+        .join(mix.documents.select("doc_id", "size"), "doc_id")
+    )
+    rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row")).join(runs, "doc_id")
 
-    # Handing the words over as the only element of an array has them split once, and not for each run.
     spaced_words = F.regexp_extract_all("row.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), 0)
-    cut = F.transform(F.array(spaced_words), in_runs)[0]
-    text = F.when(F.col("taken") == F.col("size"), F.col("row.text")).otherwise(cut)
+    cut = F.array_join(F.slice(spaced_words, F.col("start").cast("int") + 1, F.col("length").cast("int")), "")
+    text = F.when(F.col("length") == F.col("size"), F.col("row.text")).otherwise(cut)
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
