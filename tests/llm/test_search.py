@@ -82,3 +82,18 @@ def test_pruning_skips_documents_and_loses_no_hit(sample_dir, scoring):
     hits = [(hit["query_id"], place % 3 + 1, hit["doc_id"], hit["score"]) for place, hit in found]
     truth.check(hits, {doc_id: texts[doc_id] for doc_id in ids[:10]}, 3)
     assert run.pivots_scored < 0.4 * 10 * len(ids)
+
+
+def test_lists_that_are_long_in_one_language_are_not_walked():
+    # Eight languages, made up for the test. Each word is in half the texts of its own, a sixteenth of all.
+    chance = random.Random(3)
+    texts = {n: " ".join(f"l{n // 200}w{word}" for word in chance.sample(range(40), 20)) for n in range(1600)}
+    ids, column, truth = np.array(list(texts)), pa.array(texts.values()), BruteForce(texts)
+    queries = Queries.of(ids[::7], column[::7])
+    idf = np.array([truth.idf(term) for term in queries.terms.to_pylist()])
+    run = Search(queries, idf, truth.average, 3, Scoring())
+    run.visit(Shard.of(ids, column))
+    found = enumerate(run.hits().to_pylist())
+    hits = [(hit["query_id"], place % 3 + 1, hit["doc_id"], hit["score"]) for place, hit in found]
+    truth.check(hits, {doc_id: texts[doc_id] for doc_id in ids[::7]}, 3)
+    assert run.postings_walked < 0.1 * len(ids[::7]) * 20 * 100

@@ -30,7 +30,7 @@ from tillstar.sources.scratch import current_scratch, materialize
 
 Arrays = TypeVar("Arrays", Shard, Queries)
 
-QUERY_BLOCK_BYTES = 16 << 20
+QUERY_BLOCK_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -76,8 +76,8 @@ def search(
     k: int,
     *,
     scoring: Scoring = Scoring(),
-    block_queries: int = 5000,
-    shelf_shards: int = 8,
+    block_queries: int = 10_000,
+    shelf_shards: int = 32,
 ) -> DataFrame:
     """For each of the ``queries``, a ``query_id`` and a ``text``, its ``k`` best: ``rank``, ``doc_id`` and ``score``.
 

@@ -7,6 +7,9 @@ A query's short posting lists are walked. Its long ones are not: they only add,
 greatest impact there. That gives every document an upper bound, and the *pivots* are those whose bound reaches the
 threshold, the query's k-th best score so far. Only pivots are looked up in the long lists. The most promising go
 first, each step raises the threshold, and the threshold carries over to the next shard.
+
+Documents of like vocabulary and length form a *segment*, and a list is long or short segment by segment. Queries of
+like vocabulary get their bounds together, so a segment in another language costs them next to nothing.
 """
 
 from __future__ import annotations
@@ -26,7 +29,13 @@ from tillstar.llm.arrays import Ragged, offsets_of, portions, ranges, rewritten_
 IMPACT_UNIT = 1 << 20
 WORDS_PER_PORTION = 100_000
 POSTINGS_PER_PORTION = 50_000
-QUERIES_PER_STEP = 128
+QUERIES_PER_STEP = 256
+
+# Texts are grouped by their use of the commonest terms.
+GROUPING_TERMS = 512
+GROUPING_PASSES = 8
+MOST_GROUPS = 8
+TEXTS_PER_GROUP = 200
 
 # Block bounds are summed in single precision, and raised by this much for each term so that they stay bounds.
 ROUNDING_PER_TERM = 2.0**-22
@@ -36,13 +45,16 @@ ROUNDING_PER_TERM = 2.0**-22
 class Scoring:
     """BM25's ``k1`` and ``b``, and how the search prunes, which has no bearing on its results.
 
-    A block is ``block_documents`` documents of similar length. A list is long if it has ``long_share`` of a shard.
+    A block is ``block_documents`` documents of a segment, or fewer if they would exceed ``block_length`` times the mean
+    length. So long documents, which score highest, get the tightest bounds. A list is long in a segment if the
+    geometric mean of its postings per block there and per document in the shard exceeds ``long_share``.
     """
 
     k1: float = 1.2
     b: float = 0.75
     block_documents: int = 4
-    long_share: float = 0.125
+    long_share: float = 0.04
+    block_length: float = 1.0
 
 
 def term_counts(texts: pa.Array) -> tuple[Ragged, np.ndarray, pa.Array]:
@@ -65,10 +77,30 @@ def _spaced_terms(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\p{L}\p{M}\p{N}]+", " ")
 
 
+def vocabulary_groups(held: Ragged) -> np.ndarray:
+    """A group for each text, given its distinct terms, by spherical k-means over the commonest of them."""
+    holders, n_texts = np.bincount(held.values), len(held.sizes)
+    commonest = np.argsort(-holders, kind="stable")[:GROUPING_TERMS]
+    column = np.full(len(holders), -1, np.int16)
+    column[commonest] = np.arange(len(commonest))
+    has = np.zeros((n_texts, len(commonest) + 1), np.float32)
+    for first, end in portions(held.sizes, POSTINGS_PER_PORTION):
+        some = held.rows(first, end)
+        has[first + some.row_numbers, column[some.values]] = 1
+    has = has[:, :-1]
+    n_groups = min(n_texts // TEXTS_PER_GROUP + 1, MOST_GROUPS)
+    groups = np.arange(n_texts) % n_groups
+    for _ in range(GROUPING_PASSES):
+        centres = np.eye(n_groups, dtype=np.float32)[groups].T @ has
+        groups = (has @ centres.T / np.maximum(np.linalg.norm(centres, axis=1), 1)).argmax(axis=1)
+    return groups
+
+
 class Shard(NamedTuple):
-    """Documents in order of length, and for each term the places of its documents and its frequencies there."""
+    """Documents by group and length, and for each term the places of its documents and its frequencies there."""
 
     doc_ids: np.ndarray
+    groups: np.ndarray
     lengths: np.ndarray
     terms: pa.Array
     offsets: np.ndarray
@@ -79,12 +111,13 @@ class Shard(NamedTuple):
     def of(cls, doc_ids: np.ndarray, texts: pa.Array) -> Shard:
         held, frequencies, terms = term_counts(texts)
         lengths = np.diff(offsets_of(frequencies)[held.offsets])
-        by_length = np.argsort(lengths, kind="stable")
-        places = np.repeat(np.argsort(by_length).astype(np.min_scalar_type(len(doc_ids))), held.sizes)
+        groups = vocabulary_groups(held)
+        order = np.lexsort((lengths, groups))
+        places = np.repeat(np.argsort(order).astype(np.min_scalar_type(len(doc_ids))), held.sizes)
         frequencies = frequencies.astype(np.min_scalar_type(frequencies.max(initial=0)))
         by_term = np.argsort(held.values.astype(np.int64) << 32 | places)
         offsets = offsets_of(np.bincount(held.values, minlength=len(terms)))
-        return cls(doc_ids[by_length], lengths[by_length], terms, offsets, places[by_term], frequencies[by_term])
+        return cls(doc_ids[order], groups[order], lengths[order], terms, offsets, places[by_term], frequencies[by_term])
 
 
 class Queries(NamedTuple):
@@ -101,64 +134,109 @@ class Queries(NamedTuple):
         return cls(query_ids, terms, asked.offsets, asked.values)
 
 
+class Segment(NamedTuple):
+    """The documents at the places ``first .. end``, with the block ``maxima`` of each of their ``long_lists``."""
+
+    first: int
+    end: int
+    long_lists: np.ndarray
+    maxima: np.ndarray
+
+
 class OpenShard:
     """A shard's lists for the terms of a block of queries, with their impacts under the corpus's statistics.
 
-    Documents are numbered as the cells of a grid in which each block is a column, which suits array arithmetic.
+    A segment's documents lie in a grid, row after row, in which each block is a column. That suits array arithmetic.
     """
 
     def __init__(self, shard: Shard, terms: pa.Array, idf: np.ndarray, average_length: float, scoring: Scoring):
-        block, n_documents = scoring.block_documents, len(shard.doc_ids)
-        self.grid = (block, -(-n_documents // block))
-        self.doc_ids = np.resize(shard.doc_ids, self.grid[::-1]).T.ravel()
-        cell_of_place = np.arange(len(self.doc_ids)).reshape(self.grid).T.ravel()
+        self.doc_ids, n_documents = shard.doc_ids, len(shard.doc_ids)
+        halvings = np.floor(np.log2(scoring.block_length * average_length / np.maximum(shard.lengths, 1)))
+        per_block = np.clip(2**halvings, 1 / 8, scoring.block_documents)
+        begins = (np.diff(shard.groups, prepend=-1) != 0) | (np.diff(per_block, prepend=0) != 0)
+        self._segment_of, limits = np.cumsum(begins) - 1, np.append(np.flatnonzero(begins), n_documents)
+        n_segments, n_blocks = len(limits) - 1, -(-np.diff(limits) // np.maximum(per_block[begins], 1).astype(int))
 
         found = pc.index_in(terms, shard.terms).fill_null(-1).to_numpy()
         sizes = np.append(np.diff(shard.offsets), 0)[found]
         damping = scoring.k1 * (1 - scoring.b + scoring.b * shard.lengths / average_length)
 
         def lists(chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-            """The chosen terms, a bounded number of postings at a time, with the cells and impacts of those."""
+            """The chosen terms, a bounded number of postings at a time, with those postings and their places."""
             for first, end in portions(sizes[chosen], POSTINGS_PER_PORTION):
                 some = chosen[first:end]
                 postings = ranges(shard.offsets[found[some]], sizes[some])
-                places, frequencies = shard.places[postings].astype(np.intp), shard.frequencies[postings]
-                impacts = np.repeat(idf[some] * ((scoring.k1 + 1) * IMPACT_UNIT), sizes[some])
-                impacts *= frequencies / (frequencies + damping[places])
-                yield some, cell_of_place[places], np.ceil(impacts).astype(np.int64)
-
-        is_long = sizes > scoring.long_share * n_documents
-        n_long = int(is_long.sum())
-        self.long_number = np.where(is_long, np.cumsum(is_long) - 1, -1)
-        self.long_impacts = np.zeros((len(self.doc_ids), n_long), np.int32)
-        for some, cells, impacts in lists(np.flatnonzero(is_long)):
-            self.long_impacts[cells, np.repeat(self.long_number[some], sizes[some])] = impacts
-        self.block_maxima = self.long_impacts.reshape(*self.grid, n_long).max(axis=0).astype(np.float32)
-        self.block_maxima *= 1 + ROUNDING_PER_TERM * (n_long + 1)
-
-        # A posting is one number, its impact above its cell. As byte strings, lists are quickest to lay end to end.
-        self.is_short = (sizes > 0) & ~is_long
-        self._postings = np.empty(len(sizes), object)
-        for some, cells, impacts in lists(np.flatnonzero(self.is_short)):
-            self._postings[some] = _as_bytes(impacts << 32 | cells, sizes[some])
+                yield some, postings, shard.places[postings].astype(np.intp)
+
+        # A rarer term is short even in a segment where every document has it. All of those share list number 0.
+        least = scoring.long_share**2 * n_documents
+        frequent = np.flatnonzero(sizes * scoring.block_documents > least)
+        self._list_number = np.zeros(len(sizes), np.int32)
+        self._list_number[frequent] = np.arange(len(frequent)) + 1
+        holders = np.zeros((len(frequent) + 1, n_segments), np.int64)
+        for some, _, places in lists(frequent):
+            numbers = np.repeat(self._list_number[some], sizes[some])
+            np.add.at(holders.ravel(), numbers * n_segments + self._segment_of[places], 1)
+        is_long = holders * holders.sum(axis=1, keepdims=True) > least * n_blocks
+        anywhere = is_long.any(axis=1)
+        self._list_number = (np.cumsum(anywhere, dtype=np.int32) * anywhere)[self._list_number]
+        is_long = is_long[np.append(0, np.flatnonzero(anywhere))]
+
+        # Each document has a row of impacts: a zero, and then one for each list that is long in its segment.
+        self._column = np.cumsum(is_long, axis=0, dtype=np.int32) * is_long
+        self._row_start = offsets_of((is_long.sum(axis=0) + 1)[self._segment_of])
+        self._long_impacts = np.zeros(self._row_start[-1], np.int32)
+        # A posting is one number, its impact above its place. As byte strings, lists are quickest to lay end to end.
+        self._postings = np.full(len(sizes), b"", object)
+        for some, postings, places in lists(np.flatnonzero(sizes)):
+            frequencies = shard.frequencies[postings]
+            impacts = np.repeat(idf[some] * ((scoring.k1 + 1) * IMPACT_UNIT), sizes[some])
+            impacts = np.ceil(impacts * (frequencies / (frequencies + damping[places]))).astype(np.int64)
+            numbers = np.repeat(self._list_number[some], sizes[some])
+            columns = self._column.take(numbers * n_segments + self._segment_of[places])
+            is_short, long = columns == 0, columns.nonzero()
+            self._long_impacts[self._row_start[places[long]] + columns[long]] = impacts[long]
+            n_short = np.add.reduceat(is_short, offsets_of(sizes[some])[:-1], dtype=np.int64)
+            self._postings[some] = _as_bytes((impacts << 32 | places)[is_short], n_short)
+        self._bounds = np.empty((QUERIES_PER_STEP, n_documents), np.float32)
+        self._segments = [
+            self._segment(first, end, width, np.flatnonzero(long))
+            for (first, end), width, long in zip(pairwise(limits.tolist()), n_blocks.tolist(), is_long.T)
+        ]
+
+    def _segment(self, first: int, end: int, width: int, long_lists: np.ndarray) -> Segment:
+        impacts = self._long_impacts[self._row_start[first] : self._row_start[end]].reshape(end - first, -1)[:, 1:]
+        maxima = np.zeros((width, len(long_lists)), np.float32)
+        for row in np.split(impacts, range(width, len(impacts), width)):
+            np.maximum(maxima[: len(row)], row.astype(np.float32), out=maxima[: len(row)])
+        maxima *= 1 + ROUNDING_PER_TERM * (len(long_lists) + 1)
+        return Segment(first, end, long_lists, np.ascontiguousarray(maxima.T))
 
     def block_bounds(self, queries: Ragged) -> np.ndarray:
-        """For each query and block, the most that the query's long lists can add to a document there."""
-        asks = np.zeros((len(queries.sizes), self.block_maxima.shape[1] + 1), np.float32)
-        asks[queries.row_numbers, self.long_number[queries.values]] = 1
-        return np.ceil(asks[:, :-1] @ self.block_maxima.T).astype(np.int64)
-
-    def walk(self, terms: np.ndarray) -> np.ndarray:
-        """Every document's score from the short lists of ``terms``."""
-        postings = np.frombuffer(b"".join(self._postings[terms[self.is_short[terms]]].tolist()), np.int64)
-        scores = np.zeros(len(self.doc_ids), np.int64)
+        """For each query and document, the most that long lists can add in its block. The next call overwrites it."""
+        asks = np.zeros((len(self._column), len(queries.sizes)), np.float32)
+        numbers = self._list_number[queries.values]
+        asks[numbers, queries.row_numbers] = 1
+        is_asked = np.bincount(numbers, minlength=len(asks)) > 0
+        bounds = self._bounds[: len(queries.sizes)]
+        for first, end, long_lists, maxima in self._segments:
+            asked, width = np.flatnonzero(is_asked[long_lists]), maxima.shape[1]
+            top_row = np.matmul(asks[long_lists[asked]].T, maxima[asked], out=bounds[:, first : first + width])
+            for start in range(first + width, end, width):
+                bounds[:, start : min(start + width, end)] = top_row[:, : end - start]
+        return bounds
+
+    def walk(self, terms: np.ndarray, scores: np.ndarray) -> int:
+        """Add the short lists of ``terms`` to every document's score; return the number of their postings."""
+        postings = np.frombuffer(b"".join(self._postings.take(terms).tolist()), np.int64)
         np.add.at(scores, postings & 0xFFFFFFFF, postings >> 32)
-        return scores
+        return len(postings)
 
-    def look_up(self, terms: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    def look_up(self, terms: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The scores of a few documents from the long lists of ``terms``."""
-        numbers = self.long_number[terms]
-        return self.long_impacts[cells].take(numbers[numbers >= 0], axis=1).sum(axis=1)
+        numbers = self._list_number.take(terms)
+        columns = self._column.take(numbers[numbers > 0], axis=0).T.take(self._segment_of[places], axis=0)
+        return self._long_impacts.take(self._row_start[places, None] + columns).sum(axis=1)
 
 
 def _as_bytes(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -174,25 +252,32 @@ class Search:
         self._open = partial(OpenShard, terms=queries.terms, idf=idf, average_length=average_length, scoring=scoring)
         self.scores = np.zeros((len(queries.query_ids), k), np.int64)
         self.doc_ids = np.zeros((len(queries.query_ids), k), np.int64)
-        self.pivots_scored = 0
+        self.postings_walked = self.pivots_scored = 0
+        asked = Ragged(queries.numbers, queries.offsets)
+        groups = vocabulary_groups(asked)
+        order = np.lexsort((asked.sizes, groups))
+        self._steps = [
+            (step.tolist(), Ragged(step, np.arange(len(step) + 1)).expanded(asked))
+            for group in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1)
+            for step in np.array_split(group, len(group) // QUERIES_PER_STEP + 1)
+        ]
 
     def visit(self, shard: Shard) -> None:
-        lists, asked = self._open(shard), Ragged(self.queries.numbers, self.queries.offsets)
-        for first in range(0, len(self.scores), QUERIES_PER_STEP):
-            some = asked.rows(first, first + QUERIES_PER_STEP)
-            for query, (terms, block_bounds) in enumerate(zip(some, lists.block_bounds(some)), first):
+        lists = self._open(shard)
+        for step, asked in self._steps:
+            for query, terms, block_bounds in zip(step, asked, lists.block_bounds(asked)):
                 self._improve(query, terms, block_bounds, lists)
 
     def _improve(self, query: int, terms: np.ndarray, block_bounds: np.ndarray, lists: OpenShard) -> None:
         scores, doc_ids = self.scores[query], self.doc_ids[query]
-        walked = lists.walk(terms)
-        bounds = (walked.reshape(lists.grid) + block_bounds).ravel()
-        pivots, step = (bounds >= max(scores[-1], 1)).nonzero()[0], 4 * self.k
+        bounds = block_bounds.astype(np.int64)
+        self.postings_walked += lists.walk(terms, bounds)
+        pivots, step = (bounds >= max(scores[-1], 1)).nonzero()[0], 2 * self.k
         while len(pivots):
             if len(pivots) > step:
                 pivots = pivots[(-bounds[pivots]).argpartition(step)]
             now, pivots = pivots[:step], pivots[step:]
-            exact = walked[now] + lists.look_up(terms, now)
+            exact = bounds[now] - block_bounds[now].astype(np.int64) + lists.look_up(terms, now)
             self.pivots_scored += len(now)
             if exact.max() >= scores[-1]:
                 all_scores, all_ids = np.concatenate([scores, exact]), np.concatenate([doc_ids, lists.doc_ids[now]])
