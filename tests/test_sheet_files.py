@@ -18,7 +18,8 @@ from tillstar.functions.cells import file_name
 from tillstar.ingest.batch import stage
 from tillstar.plans.folders import READERS, import_folder
 from tillstar.schema import SHEET_HEADERS
-from tillstar.sources import csv_sheets
+from tillstar.sources import csv_sheets, named_sheets
+from tillstar.sources.inbox import Inbox
 from tillstar.sources.tables import Star
 
 SALE = ["2026-01-19", "P1", "Ann", "2", "3", "6", "Swift"]
@@ -218,3 +219,25 @@ def test_parquet_rows_keep_their_numbers_across_row_groups(read, inbox, scratch,
         for units in range(2, 30)
     ]
     assert verdicts_of(sheets, scratch) == {"a.parquet": "sound", "b.parquet": "bad_header"}
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 333])
+def test_json_files_are_read_in_pieces_without_a_listing(read, inbox, monkeypatch, piece_bytes):
+    sales = [[SALE[0], "é" * n, *SALE[2:]] for n in range(1, 12)]
+    text = "\r\n\n".join(json.dumps(dict(zip(HEADERS, sale)), ensure_ascii=False) for sale in sales)
+    (inbox / "a.jsonl").write_bytes(text.encode("utf-8-sig"))
+    (inbox / "b.jsonl.gz").write_bytes(gzip.compress(text.encode()))
+    monkeypatch.setattr(Inbox, "scan", None)
+    monkeypatch.setattr(named_sheets, "JSON_PIECE_BYTES", piece_bytes)
+    expected = [(name, number, *sale) for name in ("a.jsonl", "b.jsonl.gz") for number, sale in enumerate(sales, 2)]
+    assert rows_of(read("json")) == expected
+
+
+def test_parquet_files_are_read_by_their_own_types_without_a_listing(read, inbox, monkeypatch):
+    moment = "2026-01-19 23:30:00"
+    times = [pa.array([time]) for time in (instant(moment), datetime.fromisoformat(moment), moment.encode(), moment)]
+    for n, time in enumerate([*times, times[-1].dictionary_encode()]):
+        table = pa.table([time, *([cell] for cell in SALE[1:-1]), [None]], HEADERS)
+        pq.write_table(table, inbox / f"{n}.parquet", use_deprecated_int96_timestamps=n == 0)
+    monkeypatch.setattr(Inbox, "scan", None)
+    assert rows_of(read("parquet")) == [(f"{n}.parquet", 2, moment, *SALE[1:-1], None) for n in range(5)]

@@ -40,7 +40,7 @@ def read_csv_sheets(
     return bind_by_header(records.withColumn("cells", record_cells(F.col("record"))), inbox.deliveries, scratch)
 
 
-def numbered_records(lines: DataFrame, location: Column, scratch: Scratch, quotes_span_lines: bool = True) -> DataFrame:
+def numbered_records(lines: DataFrame, location: Column, scratch: Scratch) -> DataFrame:
     """From a text scan, each file's ``record`` texts with their ``source_row_number`` from 1.
 
     A record with ``damage`` has no text. Damage shows line by line, so such a record's lines are never gathered.
@@ -49,7 +49,7 @@ def numbered_records(lines: DataFrame, location: Column, scratch: Scratch, quote
         location.alias("location"),
         F.col("_metadata.file_block_start").alias("split"),
         "value",
-        (F.expr(_QUOTE_COUNT) if quotes_span_lines else F.lit(0)).alias("quotes"),
+        F.expr(_QUOTE_COUNT).alias("quotes"),
         (~F.col("value").isin("", "\r")).alias("filled"),
     )
     lines = scratch.keep(_with_counts_in_split(lines).withColumn("sequence", F.monotonically_increasing_id()))

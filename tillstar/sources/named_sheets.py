@@ -2,16 +2,26 @@
 
 Neither has a header row. Their records are numbered from 2 all the same, so that a sheet keeps its
 source keys whichever format it is delivered in.
+
+Spark deals the files' *pieces*, byte ranges or row groups, to tasks that open them with Arrow. Its own readers would
+list every file on the driver, and take longer to open a small sheet than to read it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+from contextlib import suppress
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tillstar.functions.dates import utc_text
+from tillstar.operators.joins import join_per_key
 from tillstar.schema import FIRST_DATA_ROW, SHEET_HEADERS
-from tillstar.sources.csv_sheets import numbered_records
+from tillstar.session import shuffle_partitions
 from tillstar.sources.files import Files
 from tillstar.sources.inbox import Inbox, bind_by_header
 from tillstar.sources.scratch import Scratch
@@ -20,6 +30,10 @@ from tillstar.sources.tables import Sheets
 JSON_SUFFIXES = (".json", ".jsonl", ".ndjson", ".json.gz", ".jsonl.gz", ".ndjson.gz")
 PARQUET_SUFFIXES = (".parquet",)
 
+JSON_PIECE_BYTES = 32 << 20
+
+_ROWS_PER_BATCH = 10_000
+_PIECE = ["location", "start"]
 _RECORD = ["location", "source_row_number", "cells"]
 
 
@@ -31,70 +45,191 @@ def read_json_sheets(
     A line that is no JSON object reads as a blank row, and marks its file as damaged.
     """
     inbox = Inbox(spark, input_path, JSON_SUFFIXES, scratch, deliveries)
-    objects = scratch.keep(
-        numbered_records(*inbox.scan("text", lineSep="\n"), scratch, quotes_span_lines=False).selectExpr(
-            "location",
-            f"source_row_number + {FIRST_DATA_ROW - 1} AS source_row_number",
-            "from_json(record, 'map<string,string>') AS fields",
-        )
-    )
-    has_field = [F.when(F.some(F.map_contains_key("fields", header)), header) for header in SHEET_HEADERS]
-    damage = F.when(F.some(F.isnull("fields")), "a line is no JSON object").alias("damage")
-    headers = objects.groupBy("location").agg(F.array(*has_field).alias("names"), damage)
-    cells = F.array(*(F.col("fields")[header] for header in SHEET_HEADERS))
-    return _bind(headers, objects.select("location", "source_row_number", cells), inbox.deliveries, scratch)
+    fields = F.expr("from_json(try_validate_utf8(string(line)), 'map<string,string>')").alias("fields")
+    cells = F.array(*(F.col("fields")[header] for header in SHEET_HEADERS)).alias("cells")
+    has_field = [F.map_contains_key("fields", header).alias(header) for header in SHEET_HEADERS]
+    parsed = _json_lines(inbox).select(*_PIECE, "place", fields)
+    objects = scratch.keep(parsed.select(*_PIECE, "place", cells, F.isnotnull("fields").alias("is_object"), *has_field))
+    counts = [F.count("*").alias("rows"), F.count_if("is_object").alias("objects")]
+    pieces = scratch.keep(objects.groupBy(*_PIECE).agg(*counts, *(F.some(name).alias(name) for name in SHEET_HEADERS)))
+    names = F.array(*(F.when(F.some(header), header) for header in SHEET_HEADERS)).alias("names")
+    damage = F.when(F.sum("objects") < F.sum("rows"), "a line is no JSON object").alias("damage")
+
+    # Most files are one piece, whose rows need no join to be numbered.
+    before = F.sum("rows").over(Window.partitionBy("location").orderBy("start")) - F.col("rows")
+    later = pieces.select(*_PIECE, before.alias("before")).where("start > 0")
+    placed = objects.where("start = 0").withColumn("before", F.lit(0))
+    placed = placed.unionByName(join_per_key(objects.where("start > 0"), later, _PIECE))
+    number = (F.col("before") + F.col("place") + FIRST_DATA_ROW).cast("int")
+    rows = placed.select("location", number, "cells")
+    return _bind(pieces.groupBy("location").agg(names, damage), rows, inbox.deliveries, scratch)
+
+
+def _json_lines(inbox: Inbox) -> DataFrame:
+    """Each ``line`` that is not empty, with the ``start`` of the piece that it begins in and its ``place`` there."""
+    uri, piece_bytes = Files(inbox.deliveries.sparkSession, inbox.folder).task_uri(inbox.folder), JSON_PIECE_BYTES
+
+    def measure(batches):
+        import pyarrow as pa
+        from pyarrow.fs import FileSystem
+
+        system, folder = FileSystem.from_uri(uri)
+        for batch in batches:
+            sizes = [system.get_file_info(f"{folder}/{location}").size for location in batch["location"].to_pylist()]
+            yield batch.append_column("size", pa.array(sizes, pa.int64()))
+
+    def read(batches):
+        from codecs import BOM_UTF8
+        from io import BufferedReader
+        from itertools import islice
+
+        import pyarrow as pa
+        from pyarrow.fs import FileSystem
+
+        system, folder = FileSystem.from_uri(uri)
+
+        def lines(location, start, is_packed):
+            with system.open_input_file(f"{folder}/{location}") as file:
+                file.seek(max(start - 1, 0))
+                stream = BufferedReader(pa.CompressedInputStream(file, "gzip") if is_packed else file, 1 << 16)
+                # A line that begins before the piece belongs to an earlier one.
+                position, place = start and start - 1 + len(stream.readline()), 0
+                while (is_packed or position < start + piece_bytes) and (line := stream.readline()):
+                    text = (line if position else line.removeprefix(BOM_UTF8)).removesuffix(b"\n").removesuffix(b"\r")
+                    position += len(line)
+                    if text:
+                        yield location, start, place, text
+                        place += 1
+
+        found = (line for batch in batches for piece in batch.to_pylist() for line in lines(**piece))
+        while chunk := list(islice(found, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*chunk)), [*_PIECE, "place", "line"])
+
+    files = _locations(inbox).mapInArrow(measure, "location string, size bigint")
+    is_packed = F.lower("location").endswith(".gz")
+    starts = F.sequence(F.lit(0), F.when(is_packed, 0).otherwise(F.col("size") - 1), F.lit(piece_bytes))
+    pieces = files.where("size > 0").select("location", F.explode(starts).alias("start"), is_packed.alias("is_packed"))
+    return _dealt(pieces).mapInArrow(read, "location string, start bigint, place bigint, line binary")
 
 
 def read_parquet_sheets(
     spark: SparkSession, input_path: str, scratch: Scratch, deliveries: DataFrame | None = None
 ) -> Sheets:
-    """The Parquet files under ``input_path`` as sheets. A column must have one type in all files.
+    """The Parquet files under ``input_path`` as sheets. A column's type may differ from file to file.
 
     Typed values go through the same checks as text. Instants become UTC times, so load them in that zone.
     """
     inbox = Inbox(spark, input_path, PARQUET_SUFFIXES, scratch, deliveries)
     footers = scratch.keep(_parquet_footers(inbox))
-    # Without a file that has columns there is no schema to infer.
-    schema = "Time string" if footers.where(F.size("names") > 0).isEmpty() else None
     # What this passes over is found again below, by counting each file's rows against its footer.
-    table, location = inbox.scan("parquet", schema=schema, mergeSchema=True, ignoreCorruptFiles=True)
-    kinds = dict(table.dtypes)
-
-    def as_text(header: str) -> Column:
-        if kinds.get(header) == "timestamp":
-            return utc_text(header)
-        return (F.col(header) if header in kinds else F.lit(None)).cast("string")
-
-    number = (F.col("_metadata.row_index") + FIRST_DATA_ROW).cast("int")
-    rows = scratch.keep(table.select(location, number, F.array(*map(as_text, SHEET_HEADERS))).toDF(*_RECORD))
+    rows = scratch.keep(_parquet_records(inbox, footers))
     damage = F.coalesce("damage", F.when(F.col("rows") != F.zeroifnull("count"), "some rows cannot be read"))
     headers = footers.join(rows.groupBy("location").count(), "location", "left").withColumn("damage", damage)
     return _bind(headers, rows, inbox.deliveries, scratch)
 
 
 def _parquet_footers(inbox: Inbox) -> DataFrame:
-    """Each file's ``location`` with its column ``names`` and number of ``rows``, or else its ``damage``."""
+    """Each file's ``location`` with what its footer says, or else its ``damage``.
+
+    That is the ``names`` and Spark types (``kinds``) of its required columns, its number of ``rows``, and the row at
+    which each of its row groups ``starts``.
+    """
     uri = Files(inbox.deliveries.sparkSession, inbox.folder).task_uri(inbox.folder)
 
     def read(batches):
+        from functools import cache
+
         import pandas as pd
         import pyarrow.parquet as pq
         from pyarrow.fs import FileSystem
 
         system, folder = FileSystem.from_uri(uri)
 
+        @cache
+        def kind_of(arrow_type, is_instant):
+            try:
+                return from_arrow_type(arrow_type, prefer_timestamp_ntz=not is_instant).json()
+            except TypeError:
+                return StringType().json()
+
         def footer(location):
             try:
-                found = pq.read_metadata(f"{folder}/{location}", filesystem=system)
+                with system.open_input_file(f"{folder}/{location}") as file:
+                    found = pq.read_metadata(file)
+                types = {field.name: field.type for field in found.schema.to_arrow_schema()}
             except (OSError, ValueError) as error:
-                return location, [], 0, str(error)
-            return location, found.schema.to_arrow_schema().names, found.num_rows, None
+                return location, [], [], 0, [], str(error)
+            instants = {column.path for column in found.schema if column.physical_type == "INT96"}
+            names = [name for name in SHEET_HEADERS if name in types]
+            kinds = [kind_of(types[name], name in instants) for name in names]
+            sizes = [found.row_group(group).num_rows for group in range(found.num_row_groups)]
+            return location, names, kinds, found.num_rows, [0, *accumulate(sizes)][:-1], None
 
         for batch in batches:
             yield pd.DataFrame(map(footer, batch["location"]))
 
-    locations = inbox.spread(inbox.deliveries.select("location"))
-    return locations.mapInPandas(read, "location string, names array<string>, rows bigint, damage string")
+    columns = "names array<string>, kinds array<string>, rows bigint, starts array<bigint>, damage string"
+    return _locations(inbox).mapInPandas(read, f"location string, {columns}")
+
+
+def _parquet_records(inbox: Inbox, footers: DataFrame) -> DataFrame:
+    """The rows that can be read. Values reach Spark in a column for each header and type, and it makes them text."""
+    uri = Files(footers.sparkSession, inbox.folder).task_uri(inbox.folder)
+    # One row for each type that a required header has in any file.
+    typed = list(map(tuple, footers.select(F.inline(F.arrays_zip("names", "kinds"))).distinct().collect()))
+    values = [StructField.fromJson({"name": f"_{n}", "type": json.loads(kind)}) for n, (_, kind) in enumerate(typed)]
+    schema = StructType([*StructType.fromDDL("location string, source_row_number int"), *values])
+    arrow_schema = to_arrow_schema(schema)
+
+    def read(batches):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+        from pyarrow.fs import FileSystem
+
+        system, folder = FileSystem.from_uri(uri)
+
+        def column(rows, name, kind):
+            if name is None:
+                return pa.nulls(len(rows), kind)
+            return found if (found := rows[name]).type == kind else found.cast(kind, safe=False)
+
+        def records(location, names, kinds, group, start):
+            own = {(name, kind): name for name, kind in zip(names, kinds)}
+            with suppress(OSError, pa.ArrowException), system.open_input_file(f"{folder}/{location}") as file:
+                table = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
+                for rows in table.iter_batches(_ROWS_PER_BATCH, [group], names, use_threads=False):
+                    numbers = np.arange(start, start := start + len(rows), dtype=np.int32) + FIRST_DATA_ROW
+                    cells = [column(rows, own.get(pair), kind) for pair, kind in zip(typed, arrow_schema.types[2:])]
+                    yield pa.record_batch([pa.repeat(location, len(rows)), numbers, *cells], schema=arrow_schema)
+
+        waiting, size = [], 0
+        for rows in (rows for batch in batches for piece in batch.to_pylist() for rows in records(**piece)):
+            waiting.append(rows)
+            if (size := size + len(rows)) >= _ROWS_PER_BATCH:
+                yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+                waiting, size = [], 0
+        yield from pa.Table.from_batches(waiting, arrow_schema).combine_chunks().to_batches()
+
+    def as_text(header: str) -> Column:
+        texts = [
+            utc_text(value.name) if value.dataType == TimestampType() else F.col(value.name).cast("string")
+            for (name, _), value in zip(typed, values)
+            if name == header
+        ]
+        return F.coalesce(*texts, F.lit(None).cast("string"))
+
+    groups = F.posexplode("starts").alias("group", "start")
+    table = _dealt(footers.select("location", "names", "kinds", groups)).mapInArrow(read, schema)
+    return table.select("location", "source_row_number", F.array(*map(as_text, SHEET_HEADERS)).alias("cells"))
+
+
+def _locations(inbox: Inbox) -> DataFrame:
+    return inbox.spread(inbox.deliveries.select("location")).distinct()
+
+
+def _dealt(pieces: DataFrame) -> DataFrame:
+    return pieces.repartition(shuffle_partitions(pieces.sparkSession), *_PIECE)
 
 
 def _bind(headers: DataFrame, rows: DataFrame, deliveries: DataFrame, scratch: Scratch) -> Sheets:
