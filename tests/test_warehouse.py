@@ -142,6 +142,19 @@ def test_keys_with_dates_leave_other_months_unread(star):
     assert listed(star.snapshot().read(LINES, Period.parse("2025-01-01", "2025-12-31")), "line_id") == [(4,)]
 
 
+def test_delete_leaves_other_rows_in_their_order(spark, warehouse, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr("tillstar.sources.warehouse.BITMAPS_PER_PASS", 2)
+    history = str(tmp_path / "old numbers")
+    spark.range(599, -1, -1, 3).selectExpr("id DIV 2 AS id").write.parquet(history)
+    warehouse.commit("attach", lambda change: change.attach(NUMBERS, [f"file:{history}"]))
+    append(warehouse, 300, 310)
+    warehouse.commit("delete", lambda change: change.delete(NUMBERS, spark.range(0, 310, 7)))
+    after = warehouse.snapshot()
+    assert numbers(after) == sorted(n for n in [*range(300), *range(310)] if n % 7)
+    attached = [listed(after.scan(NUMBERS, [path])) for path in after.paths(NUMBERS) if "month=" not in path]
+    assert len(attached) == 3 and all(rows == sorted(rows, reverse=True) for rows in attached)
+
+
 def test_reset_keeps_the_schemas(star):
     reset_star(star)
     for table in STAR_TABLES:

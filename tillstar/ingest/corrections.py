@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.measures import line_measures, or_zero
 from tillstar.ingest import keys
 from tillstar.ingest.batch import ARRIVAL_ORDER, Batch, one_per_source_key, staged
-from tillstar.ingest.cleaning import accepted_rows
+from tillstar.ingest.cleaning import VALUES, accepted_rows
 from tillstar.ingest.stored import lines_to_search, stored_lines_of, without_purged
 from tillstar.schema import LINES, SOURCE_KEY
 from tillstar.sources.scratch import materialize
@@ -27,7 +27,8 @@ def merge_latest(warehouse: Warehouse, sheets: Sheets, zone: str = "UTC", time_f
     """
 
     def merge(change: Change, batch: Batch) -> DataFrame:
-        incoming = _incoming_lines(change, batch, one_per_source_key(batch.accepted_rows, latest=True))
+        rows = one_per_source_key(batch.accepted_rows, latest=True).select(*SOURCE_KEY, *VALUES, "serial")
+        incoming = _incoming_lines(change, batch, rows)
         differing = _differences(incoming, stored_lines_of(change, batch.sound_uploads), "left")
         changed = materialize(
             differing.withColumns(
@@ -38,7 +39,8 @@ def merge_latest(warehouse: Warehouse, sheets: Sheets, zone: str = "UTC", time_f
                 }
             )
         )
-        written = change.replace(LINES, _outdated(changed), changed.select(*LINES.columns))
+        change.delete(LINES, _outdated(changed))
+        written = change.append(LINES, changed)
         return written.join(changed.select("line_id", "action"), "line_id")
 
     with staged(sheets, zone, time_forms) as batch:

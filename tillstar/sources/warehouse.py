@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -27,6 +27,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.bitmaps import bits_of, block_of
 from tillstar.functions.dates import month_text
 from tillstar.params import Period
 from tillstar.schema import Table
@@ -38,6 +39,9 @@ T = TypeVar("T")
 
 COMMIT_ATTEMPTS = 10
 
+# A delete sends its tasks about this many bitmaps at a time, each for 64 rows of a file.
+BITMAPS_PER_PASS = 500_000
+
 
 class CommitConflict(RuntimeError):
     """Other writers kept publishing first."""
@@ -164,21 +168,25 @@ class Change(Snapshot):
         Spark sizes the files, unless their number is given.
         """
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
-        order = [column for column in (table.dated_by, table.keyed_by) if column]
+        order = _row_order(table)
         if files:
             rows = rows.repartitionByRange(files, *order, F.xxhash64(*table.columns))
         elif table.keyed_by:
             rows = rows.repartitionByRange(*order, F.xxhash64(*table.columns))
         else:
             rows = rows.hint("rebalance", *order)
+        written = self._write_by_month(table, rows)
+        if table.listed_by and written:
+            self._list_months(table, written if self.has(table.month_list) else self.paths(table))
+        return self.scan(table, written)
+
+    def _write_by_month(self, table: Table, rows: DataFrame) -> list[str]:
         rows = rows.withColumn("month", month_text(table.dated_by) if table.dated_by else F.lit("all"))
         path = self._folder.new_path(table.name)
-        rows.sortWithinPartitions("month", *order).write.partitionBy("month").parquet(path)
+        rows.sortWithinPartitions("month", *_row_order(table)).write.partitionBy("month").parquet(path)
         written = Files(self.spark, path).children(path)
         self.attach(table, written)
-        if table.listed_by and written:
-            self._list_months(table, written if self.has(table.month_list) else self.paths(table))
-        return self.scan(table, written)
+        return written
 
     def _list_months(self, table: Table, paths: list[str]) -> None:
         months = self.scan(table, paths).select(table.listed_by, month_text(table.dated_by).alias("sale_month"))
@@ -190,10 +198,7 @@ class Change(Snapshot):
         If the keys include the table's date column, only their months are searched.
         """
         touched = self._files_holding(table, keys)
-        folders = {file.rpartition("/")[0] for file in touched}.intersection(self.paths(table))
-        for folder in sorted(folders):
-            self.attach(table, Files(self.spark, folder).children(folder))
-        self.detach(table, [*folders, *touched])
+        self._detach_files(table, touched)
         return self.append(table, revise(self.scan(table, touched)))
 
     def replace(self, table: Table, keys: DataFrame, rows: DataFrame) -> DataFrame:
@@ -201,7 +206,31 @@ class Change(Snapshot):
         return self.rewrite(table, keys, lambda old: old.join(keys, keys.columns, "left_anti").unionByName(rows))
 
     def delete(self, table: Table, keys: DataFrame) -> None:
-        self.rewrite(table, keys, lambda old: old.join(keys, keys.columns, "left_anti"))
+        """Delete the rows that match ``keys`` on all its columns.
+
+        Only key columns are shuffled, to find the rows' places in their files. The other rows of those files are
+        written anew by the task that reads them, and keep their layout: attached history stays out of month folders.
+        """
+        self.create(table)
+        if not (paths := self.paths_near(table, keys)):
+            return
+        place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+        found = self.scan(table, paths).select(*keys.columns, *place).join(keys, keys.columns, "left_semi")
+        digest, block = F.xxhash64("_file").alias("_digest"), block_of("_row").alias("_block")
+        with Scratch(self.spark) as scratch:
+            bitmaps = scratch.keep(found.groupBy("_file", block).agg(bits_of("_row").alias("_bits")))
+            for files in _delete_passes(bitmaps):
+                touched = list(map(unquote, files))
+                gone = F.broadcast(bitmaps.where(F.col("_file").isin(files)).select(digest, "_block", "_bits"))
+                rows = self.scan(table, touched).select("*", *place).select("*", digest, block)
+                marked = rows.join(gone, ["_digest", "_block"], "left")
+                kept = marked.where("bit_get(zeroifnull(_bits), int(_row & 63)) = 0").select(*table.columns)
+                self._detach_files(table, touched)
+                if month_of(touched[0]):
+                    self._write_by_month(table, kept)
+                else:
+                    kept.write.parquet(path := self._folder.new_path(table.name))
+                    self.attach(table, [path])
 
     def upsert(self, table: Table, rows: DataFrame, key: list[str]) -> None:
         self.replace(table, rows.select(*key), rows.select(*table.columns))
@@ -214,6 +243,12 @@ class Change(Snapshot):
         self.manifest.marks[mark] = batch_id
         return True
 
+    def _detach_files(self, table: Table, files: list[str]) -> None:
+        folders = {file.rpartition("/")[0] for file in files}.intersection(self.paths(table))
+        for folder in sorted(folders):
+            self.attach(table, Files(self.spark, folder).children(folder))
+        self.detach(table, [*folders, *files])
+
     def _files_holding(self, table: Table, keys: DataFrame) -> list[str]:
         paths = self.paths_near(table, keys)
         if not paths:
@@ -224,6 +259,21 @@ class Change(Snapshot):
         return [unquote(row.file_path) for row in found]
 
 
+def _row_order(table: Table) -> list[str]:
+    return [column for column in (table.dated_by, table.keyed_by) if column]
+
+
+def _delete_passes(bitmaps: DataFrame) -> Iterator[list[str]]:
+    """The files that have bitmaps, in groups of about ``BITMAPS_PER_PASS``. Attached files are kept apart."""
+    passes: dict[tuple[bool, int], list[str]] = {}
+    before = 0
+    # One row per file, so no more than the listing that Spark holds to plan the scan.
+    for file, count in sorted(bitmaps.groupBy("_file").count().collect()):
+        passes.setdefault((month_of(file) is None, before // BITMAPS_PER_PASS), []).append(file)
+        before += count
+    yield from passes.values()
+
+
 class Warehouse:
     """The tables under ``root``. A folder that does not exist yet is an empty warehouse."""
 
