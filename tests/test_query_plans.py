@@ -8,13 +8,14 @@ from tests.compare import assert_matches_sql
 from tillstar.analytics.mix import top_products_per_seller
 from tillstar.ingest.batch import one_per_source_key, stage
 from tillstar.ingest.cleaning import clean_rows
+from tillstar.ingest.loading import fresh_rows
 from tillstar.quality.audits import audit_sample, with_revenue_so_far
 from tillstar.quality.period import data_quality_samples
 from tillstar.reports import requests
 from tillstar.reports.rankings import shipping_breakdown, top_products
 from tillstar.reports.summaries import period_summary
 from tillstar.sources.csv_sheets import read_csv_sheets
-from tillstar.sources.tables import read_lines, read_sheets
+from tillstar.sources.tables import read_lines, read_sheets, working_copy
 
 # The JVM never compiles a method of more bytes than this, and interprets it several times slower.
 LONGEST_COMPILED_METHOD = 8_000
@@ -68,6 +69,11 @@ def test_rows_of_one_source_key_are_thinned_before_their_shuffle(spark, awkward_
     assert "row_number(), 1, Partial" in plan_of(one_per_source_key(accepted))
 
 
+def test_a_load_does_not_broadcast_the_stored_lines(spark, awkward_dir, scratch, plan_of):
+    fresh = fresh_rows(working_copy(spark, awkward_dir).snapshot(), stage(read_sheets(spark, awkward_dir), scratch))
+    assert not re.search(r"BroadcastExchange\nInput .*source_row_number", plan_of(fresh))
+
+
 def test_cleaning_needs_neither_python_nor_a_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(clean_rows(read_sheets(spark, sample_dir).rows))
     assert "Python" not in plan and "Exchange" not in plan

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import utc_date
+from tillstar.operators.joins import shuffled
 from tillstar.schema import DIMENSIONS, LINES, PRODUCT_MERGES, PRODUCTS, STAR_TABLES, Dimension
 from tillstar.session import run_together
 from tillstar.sources.warehouse import Change, Snapshot
@@ -71,7 +72,7 @@ def add_names(change: Change, rows: DataFrame, first_ids: FirstIds) -> list[Data
             rows.where(F.isnotnull(name))
             .groupBy(name)
             .agg((F.min("serial") + first_ids[dimension.id_column]).alias(dimension.id_column))
-            .join(known_names(change, dimension), name, "left_anti")
+            .join(shuffled(known_names(change, dimension)), name, "left_anti")
         )
         return change.append(dimension.table, unknown.withColumn("created_at", F.current_timestamp()))
 

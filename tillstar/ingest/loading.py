@@ -14,6 +14,7 @@ from tillstar.ingest import keys
 from tillstar.ingest.batch import Batch, one_per_source_key, staged
 from tillstar.ingest.cleaning import AMOUNT_CELLS, NAME_CELLS, SOUND, accepted_rows
 from tillstar.ingest.stored import stored_lines_of, without_purged
+from tillstar.operators.joins import shuffled
 from tillstar.schema import DIMENSIONS, IMPORT_LEDGER, LINES, ROW_KEY, SOURCE_KEY, Table
 from tillstar.session import run_together
 from tillstar.sources.tables import Sheets, Star
@@ -135,7 +136,7 @@ def insert_new_lines(change: Change, batch: Batch, run_prefix: str = "") -> Impo
 
 def fresh_rows(snapshot: Snapshot, batch: Batch) -> DataFrame:
     """The accepted rows that become lines: the first for each source key that is neither stored nor purged."""
-    stored = stored_lines_of(snapshot, batch.sound_uploads)
+    stored = shuffled(stored_lines_of(snapshot, batch.sound_uploads))
     fresh = without_purged(snapshot, one_per_source_key(batch.accepted_rows).join(stored, SOURCE_KEY, "left_anti"))
     return fresh.select("upload_id", "serial", *(column for column in NAMED_LINE if column != "sale_date"))
 
@@ -160,7 +161,7 @@ def upload_outcomes(uploads: DataFrame, fresh: DataFrame) -> DataFrame:
         "inserted": inserted,
         "skipped": F.col("good_rows") - inserted,
     }
-    return uploads.join(fresh.groupBy("upload_id").count(), "upload_id", "left").withColumns(
+    return uploads.join(shuffled(fresh.groupBy("upload_id").count()), "upload_id", "left").withColumns(
         {"status": F.when(sound, IMPORTED).otherwise(F.col("verdict"))}
         | {name: F.when(sound, count).otherwise(0) for name, count in counts.items()}
     )

@@ -15,3 +15,11 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, on: str | list[str], how:
     send the whole hot key to one task. ``coalesce`` hides that partitioning at no cost of its own.
     """
     return rows.join(per_key.coalesce(shuffle_partitions(rows.sparkSession)), on, how)
+
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join whose sides grow alike, so that neither is broadcast.
+
+    A broadcast would spare little shuffling there, and would carry a whole side through the driver in every load.
+    """
+    return rows.hint("merge")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.cells import missing_headers
+from tillstar.operators.joins import shuffled
 from tillstar.schema import FIRST_DATA_ROW, ROW_KEY, SHEET_HEADERS, UPLOADS
 from tillstar.session import session_with, shuffle_partitions
 from tillstar.sources.files import Files, list_entries, read_contents, require_path, without_wildcards, write_contents
@@ -114,7 +115,8 @@ def bind_by_header(records: DataFrame, deliveries: DataFrame, scratch: Scratch)
         F.min_by("damage", F.when(is_damaged, F.col("source_row_number"))).alias("damage"),
     )
     header_cells = F.coalesce("cells", F.array()).alias("header_cells")
-    uploads = scratch.keep(deliveries.join(files, "location", "left").select(*DELIVERY, header_cells, "damage"))
+    uploads = deliveries.join(shuffled(files), "location", "left")
+    uploads = scratch.keep(uploads.select(*DELIVERY, header_cells, "damage"))
 
     places = [
         (F.array_position("header_cells", header) - 1).cast("int").alias(cell) for header, cell in SHEET_HEADERS.items()

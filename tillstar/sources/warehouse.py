@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.bitmaps import bits_of, block_of
 from tillstar.functions.dates import month_text
+from tillstar.operators.joins import shuffled
 from tillstar.params import Period
 from tillstar.schema import Table
 from tillstar.sources.files import Files, without_wildcards
@@ -190,7 +191,8 @@ class Change(Snapshot):
 
     def _list_months(self, table: Table, paths: list[str]) -> None:
         months = self.scan(table, paths).select(table.listed_by, month_text(table.dated_by).alias("sale_month"))
-        self.append(table.month_list, months.distinct().join(self.read(table.month_list), months.columns, "left_anti"))
+        listed = shuffled(self.read(table.month_list))
+        self.append(table.month_list, months.distinct().join(listed, months.columns, "left_anti"))
 
     def rewrite(self, table: Table, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the files that hold any of ``keys`` by ``revise`` of all their rows; return the new files.

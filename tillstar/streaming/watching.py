@@ -17,6 +17,7 @@ from tillstar.functions.measures import amount_total, or_zero
 from tillstar.ingest.batch import staged
 from tillstar.ingest.loading import IMPORT_LOG, LINE_ITEM, ImportReport, insert_new_lines
 from tillstar.maintenance.setup import create_star
+from tillstar.operators.joins import shuffled
 from tillstar.operators.ordering import with_position
 from tillstar.schema import IMPORT_LEDGER, LINES, WORKBOOK_FILES, Table
 from tillstar.sources.files import write_contents
@@ -52,12 +53,12 @@ class Watcher:
         spark = self.warehouse.spark
 
         def load(change: Change) -> ImportReport | None:
-            new = scratch.keep(listing.join(change.read(WATCHED_FILES), "stamp", "left_anti"))
+            new = scratch.keep(listing.join(shuffled(change.read(WATCHED_FILES)), "stamp", "left_anti"))
             if new.isEmpty():
                 return None
             if announced is not None:
-                known = new.select("location", "stamp").join(announced.select(*DELIVERY), "location")
-                new = known.unionByName(new.join(announced, "location", "left_anti"))
+                known = new.select("location", "stamp").join(shuffled(announced.select(*DELIVERY)), "location")
+                new = scratch.keep(known.unionByName(new.join(shuffled(announced), "location", "left_anti")))
             change.append(WATCHED_FILES, new)
             with staged(read_workbook_sheets(spark, self.inbox_dir, scratch, new), self.zone, self.time_forms) as batch:
                 return insert_new_lines(change, batch, WATCH)
@@ -113,12 +114,13 @@ def watch_workbook_folder(
     added = (
         final.read(IMPORT_LEDGER)
         .where(by_watcher & (F.col("item") == LINE_ITEM))
-        .join(final.read(LINES), F.col("item_id") == F.col("line_id"))
+        .join(shuffled(final.read(LINES)), F.col("item_id") == F.col("line_id"))
         .groupBy("upload_id")
         .agg(amount_total("line_total"), F.min("sale_time"), F.max("sale_time"))
         .toDF("upload_id", "revenue", "first_sale_time", "last_sale_time")
     )
-    logged = final.read(IMPORT_LOG).where(by_watcher).join(numbers, "upload_id").join(added, "upload_id", "left")
+    logged = final.read(IMPORT_LOG).where(by_watcher).join(shuffled(numbers), "upload_id")
+    logged = logged.join(shuffled(added), "upload_id", "left")
     return logged.withColumns({"file_id": F.col("upload_id"), "revenue": or_zero("revenue")}).select(
         "file_id", "save_number", "source_file", "status", "dropped", "skipped", "inserted", *added.columns[1:]
     )
