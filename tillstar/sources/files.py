@@ -8,6 +8,9 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Small files travel between Python and Spark in batches of about this size.
+CONTENT_BATCH_BYTES = 2 << 20
+
 
 class Files:
     """Metadata operations on the Hadoop file system that holds ``location``."""
@@ -110,13 +113,17 @@ def read_contents(rows: DataFrame, folder: str) -> DataFrame:
 
         system, path = FileSystem.from_uri(uri)
         for batch in batches:
-            for place, location in enumerate(batch["location"].to_pylist()):
+            contents, size = [], 0
+            for end, location in enumerate(batch["location"].to_pylist(), 1):
                 try:
                     with system.open_input_file(f"{path}/{location}") as file:
-                        content = file.read()
+                        contents.append(file.read())
+                    size += len(contents[-1])
                 except FileNotFoundError:
-                    content = None
-                yield batch.slice(place, 1).append_column("content", pa.array([content], pa.binary()))
+                    contents.append(None)
+                if size >= CONTENT_BATCH_BYTES or end == len(batch):
+                    yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
 
     return rows.mapInArrow(read, rows.withColumn("content", F.lit(None).cast("binary")).schema)
 
