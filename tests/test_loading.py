@@ -213,3 +213,12 @@ def test_dimension_upsert_keeps_stored_ids_and_adds_higher_ones(spark, data_dir)
     for dimension, stored_id, member_id in rows:
         highest = max(stored or 0 for other, stored, _ in rows if other == dimension)
         assert member_id == stored_id if stored_id else member_id > highest
+
+
+def test_reload_drops_repeats_without_shuffling_all_uploads(spark, tmp_path, monkeypatch):
+    uploads = [upload(1, "a.xlsx", "2026-02-01"), upload(2, "a.xlsx", "2026-02-02")]
+    rows = [sheet_row(upload_id, number) for upload_id, number in [(1, 2), (1, 3), (1, 4), (2, 2), (2, 3)] * 2]
+    data_dir = write_star(tmp_path, uploads=uploads, rows=rows)
+    monkeypatch.setattr(Sheets, "without_repeats", None)
+    files = replace_files(working_copy(spark, data_dir), read_sheets(spark, data_dir))
+    assert listed(files, "upload_id", "lines_before", "lines_after") == [(2, 0, 2)]

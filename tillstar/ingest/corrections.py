@@ -56,12 +56,15 @@ def replace_files(warehouse: Warehouse, sheets: Sheets, zone: str = "UTC", time_
 
     def reload(change: Change, batch: Batch, latest: DataFrame) -> DataFrame:
         before = _with_totals(latest, lines_to_search(change, latest), "before")
-        incoming = _incoming_lines(change, batch, accepted_rows(batch.rows, latest))
+        # Repeats go only now, so that no row of a refused or superseded upload is shuffled for it.
+        rows = accepted_rows(batch.rows, latest).groupBy(*SOURCE_KEY, *VALUES).agg(F.min("serial").alias("serial"))
+        incoming = _incoming_lines(change, batch, rows)
         changed = batch.scratch.keep(_differences(incoming, stored_lines_of(change, latest), "full"))
-        change.replace(LINES, _outdated(changed), changed.where("line_id IS NOT NULL").select(*LINES.columns))
+        change.delete(LINES, _outdated(changed))
+        change.append(LINES, changed.where("line_id IS NOT NULL"))
         return _with_totals(before, lines_to_search(change, latest), "after")
 
-    with staged(sheets.without_repeats(), zone, time_forms) as batch:
+    with staged(sheets, zone, time_forms) as batch:
         last_arrival = F.max_by("upload_id", F.struct(*ARRIVAL_ORDER)).alias("upload_id")
         latest = materialize(batch.sound_uploads.groupBy("source_file").agg(last_arrival))
         return warehouse.commit("reload files", lambda change: reload(change, batch, latest))
