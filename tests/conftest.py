@@ -65,6 +65,25 @@ def as_if_large(configure) -> None:
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def plans_run(spark, configure, monkeypatch) -> list[str]:
+    """Collects the physical plan of every frame that the test writes or collects."""
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plans = []
+
+    def recording(action):
+        def record(frame):
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+            return action(frame)
+
+        return record
+
+    frames = type(spark.range(0))
+    monkeypatch.setattr(frames, "collect", recording(frames.collect))
+    monkeypatch.setattr(frames, "write", property(recording(frames.write.fget)))
+    return plans
+
+
 @pytest.fixture
 def scratch(spark) -> Iterator[Scratch]:
     with Scratch(spark) as folder:

@@ -16,6 +16,7 @@ from tillstar.ingest.undo import undo_uploads
 from tillstar.maintenance.compaction import compact_tables
 from tillstar.maintenance.setup import create_star
 from tillstar.plans.imports import dimension_upsert, import_and_reissue_reports
+from tillstar.plans.recovery import concurrent_imports, count_distinct_numbers
 from tillstar.plans.sql import DIMENSION_MEMBERS
 from tillstar.quality.audits import check_integrity
 from tillstar.reports.reissue import start_tracking
@@ -125,6 +126,28 @@ def test_load_survives_tasks_that_die_halfway(star, sheets):
     assert listed(totals, "row_count", "inserted", "skipped") == [(9, 2, 3)]
 
 
+def test_two_loads_at_once_count_repeated_and_null_keys_of_the_star(spark, tmp_path):
+    # Made-up damage: a repeated id, a repeated source key, null keys, and a repeated and a null product code.
+    odd = [line(line_id=1), line(source_row_number=2), line(line_id=None), line(source_file=None)]
+    tables = dict(products=["P1", "P1", None], uploads=UPLOADS, rows=[*ROWS, sheet_row(5, None, product="Fresh")])
+    counts = concurrent_imports(spark, write_star(tmp_path, [*STORED, *odd], **tables))
+    assert sorted(listed(counts)) == [
+        ("dim_product", 6, 3, 6, 4),
+        ("dim_seller", 3, 0, 3, 3),
+        ("dim_shipping_company", 3, 0, 3, 3),
+        # A null row number matches no stored key, so both loads insert that row.
+        ("fact_sales_line", 11, 4, 9, 7),
+    ]
+
+
+@pytest.mark.parametrize("numbers", [[], [None], [None, 0, 0, 63, 64, -1, -64, 2**63 - 1, -(2**63), *range(128, 192)]])
+def test_distinct_numbers_are_counted_exactly(spark, numbers):
+    rows = spark.createDataFrame([(name, n) for name in ("a", "", None) for n in numbers], "name string, n bigint")
+    distinct = len(set(numbers) - {None})
+    assert listed(count_distinct_numbers(rows, "n")) == [(distinct,)]
+    assert listed(count_distinct_numbers(rows, "n", within=["name"])) == [(2 * distinct,)]
+
+
 def test_ids_of_an_undone_load_are_not_used_again(star, sheets):
     before = contents(star)
     first_ids = listed(load_sheets(star, sheets).lines, "line_id")

@@ -8,7 +8,8 @@ from tests.compare import assert_matches_sql
 from tillstar.analytics.mix import top_products_per_seller
 from tillstar.ingest.batch import one_per_source_key, stage
 from tillstar.ingest.cleaning import clean_rows
-from tillstar.ingest.loading import fresh_rows
+from tillstar.ingest.loading import fresh_rows, load_names
+from tillstar.plans.recovery import concurrent_imports
 from tillstar.quality.audits import audit_sample, with_revenue_so_far
 from tillstar.quality.period import data_quality_samples
 from tillstar.reports import requests
@@ -74,6 +75,16 @@ def test_a_load_does_not_broadcast_the_stored_lines(spark, awkward_dir, scratch,
     assert not re.search(r"BroadcastExchange\nInput .*source_row_number", plan_of(fresh))
 
 
+def test_names_are_grouped_before_they_meet_their_dimension(spark, awkward_dir, scratch, plans_run):
+    load_names(working_copy(spark, awkward_dir), stage(read_sheets(spark, awkward_dir), scratch))
+    joined = [plan.partition("SortMergeJoin")[2] for plan in plans_run if "partial_min(serial" in plan]
+    assert len(joined) == 3 and all("partial_min(serial" in sides for sides in joined)
+
+
+def test_counting_ids_and_keys_does_not_multiply_the_lines(spark, awkward_dir, plan_of):
+    assert not re.search(r"Expand\nInput .*line_id", plan_of(concurrent_imports(spark, awkward_dir)))
+
+
 def test_cleaning_needs_neither_python_nor_a_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(clean_rows(read_sheets(spark, sample_dir).rows))
     assert "Python" not in plan and "Exchange" not in plan

concurrent_imports: reduce rows before tasks hold them

Symptom: The closing counts held two hash entries per sales line, and a load sorted every sheet row of a seller or carrier just to find new names, so both spill as data grows.
Evidence: With 3.1 million stored lines the counts shuffled 7.2 million rows and took 134 MB in one task; 1.17 million rows were shuffled and sorted to find 950 new sellers.
Fix: Group first. Line ids and source keys are counted exactly per block of 64 numbers, as uploads' rows already are, and names are grouped before they meet their dimension.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1747 -> 1435 s, shuffle 5.20 -> 3.52 GB, spill 0.37 -> 0.00 GB, read 4.66 -> 4.66 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 940 -> 256 MB; at 6 GB of input CPU 7019 -> 6407 s, shuffle 50.27 -> 44.83 GB, spill 3.09 -> 0.00 GB, read 30.96 -> 30.96 GB, longest task 36 -> 42 s, peak JVM execution memory of a task 940 -> 672 MB; with hot keys, at 1 GB of input CPU 1580 -> 1389 s, shuffle 4.86 -> 3.30 GB, spill 0.50 -> 0.00 GB, read 4.60 -> 4.60 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 855 -> 222 MB.

@@ -68,11 +68,14 @@ def add_names(change: Change, rows: DataFrame, first_ids: FirstIds) -> list[Data
 
     def extend(dimension: Dimension) -> DataFrame:
         name = dimension.name_column
+        known = known_names(change, dimension).select(name, F.lit(True).alias("is_known"))
+        # Spark would run an anti join before the grouping, and so sort all rows of a common name in one task.
         unknown = (
             rows.where(F.isnotnull(name))
             .groupBy(name)
             .agg((F.min("serial") + first_ids[dimension.id_column]).alias(dimension.id_column))
-            .join(shuffled(known_names(change, dimension)), name, "left_anti")
+            .join(shuffled(known), name, "left")
+            .where(F.isnull("is_known"))
         )
         return change.append(dimension.table, unknown.withColumn("created_at", F.current_timestamp()))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tillstar.duplicates.names import merge_variants
 from tillstar.duplicates.sales import purge_copies
-from tillstar.functions.measures import amount_total, line_measures, or_zero
+from tillstar.functions.bitmaps import bits_of, block_of
+from tillstar.functions.measures import amount_total, line_measures, or_zero, total
 from tillstar.ingest.batch import stage, staged
 from tillstar.ingest.keys import next_line_id
 from tillstar.ingest.loading import IMPORT_LOG, insert_new_lines, load_names, load_sheets
@@ -119,8 +121,25 @@ def concurrent_imports(spark: SparkSession, data_dir: str, *, warehouse_dir: str
             "distinct_keys",
         )
 
+    lines = after.read(LINES)
+    line_counts = count_distinct_numbers(lines, "line_id").select(
+        F.lit(LINES.name).alias("table_name"),
+        F.lit(lines_after).cast("bigint").alias("row_count"),
+        F.lit(lines_after - lines_before).cast("bigint").alias("added_rows"),
+        F.col("count").alias("distinct_ids"),
+        count_distinct_numbers(lines, "source_row_number", within=["source_file"]).scalar().alias("distinct_keys"),
+    )
     dimensions = [census(each.table, each.id_column, [each.name_column]) for each in DIMENSIONS]
-    return reduce(DataFrame.union, dimensions, census(LINES, "line_id", SOURCE_KEY))
+    return reduce(DataFrame.union, dimensions, line_counts)
+
+
+def count_distinct_numbers(rows: DataFrame, number: str, within: Sequence[str] = ()) -> DataFrame:
+    """One row whose ``count`` is exactly ``count_distinct(*within, number)``.
+
+    Line ids and row numbers come in runs, so a task holds one entry per block of them instead of one per row.
+    """
+    blocks = rows.dropna(subset=[*within, number]).groupBy(*within, block_of(number))
+    return blocks.agg(F.bit_count(bits_of(number)).alias("count")).agg(total("count", "bigint").alias("count"))
 
 
 def undo_import(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
