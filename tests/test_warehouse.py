@@ -182,6 +182,46 @@ def test_compaction_merges_only_scattered_groups_of_all_tables_and_only_once(sta
     }
 
 
+def scatter(warehouse, lines):
+    """Store the lines twice over, in month folders but without a month list."""
+    for _ in range(2):
+        warehouse.commit("scatter", lambda change: change.append(replace(LINES, listed_by=None), lines, files=1))
+    warehouse.commit("declare", lambda change: change.create(LINES))
+
+
+def test_compaction_lists_the_months_and_the_small_files_once(spark, as_if_large, warehouse, tmp_path, plans_run):
+    scatter(warehouse, read_lines(spark, write_star(tmp_path, THREE_MONTHS)))
+    small_files = files_of(warehouse)
+    report = compact_and_verify(warehouse, read_star(spark, str(tmp_path / "data")))
+    assert sum("AS sale_month" in plan for plan in plans_run) == 1
+    assert small_files.isdisjoint(report.inputFiles())
+    months = listed(warehouse.snapshot().read(LINES.month_list))
+    assert sorted(months) == [("stored.xlsx", f"2025-0{month}") for month in (5, 6, 7)]
+
+    version = warehouse.snapshot().version
+    compact_tables(warehouse)
+    assert warehouse.snapshot().version == version
+
+
+def test_compaction_keeps_repeated_rows_and_null_keys(spark, warehouse, tmp_path):
+    # Made-up damage: every line is stored twice, and some lack their id, file name or date.
+    odd = [line(), line(line_id=None), line(source_file=None), line(sale_date=None)]
+    scatter(warehouse, read_lines(spark, write_star(tmp_path, odd)))
+    original = Star.of(warehouse.snapshot())
+    report = compact_and_verify(warehouse, original)
+    assert sorted(listed(warehouse.snapshot().read(LINES)), key=str) == sorted(listed(original.lines), key=str)
+    assert keyed(report, "period", "row_count", "id_sum", "changed_rows", "files_before", "files_after") == {
+        "2025-06": (6, 8, 0, 2, 1),
+        None: (2, 8, 0, None, None),
+    }
+
+
+def test_attached_history_has_no_files_per_month_before_its_compaction(spark, tmp_path):
+    data_dir = write_star(tmp_path, THREE_MONTHS)
+    report = compact_and_verify(working_copy(spark, data_dir), read_star(spark, data_dir))
+    assert listed(report, "changed_rows", "files_before", "files_after") == [(0, None, 1)] * 6
+
+
 def test_compaction_aims_at_the_target_size(warehouse):
     warehouse.commit("scatter", lambda change: change.append(NUMBERS, change.spark.range(100_000), files=40))
     size = stored_files(warehouse.snapshot(), NUMBERS).first().bytes

compact_warehouse: list months and files per table, not per merge

Symptom: Compaction read the fact table again for nearly every month that it merged, and listed all small files a second time for its report.
Evidence: Months merged side by side each found no month list and built one from the whole table; 313,222 lines took 4,339,769 rows read.
Fix: Moved rows leave the month list alone and a missing list is built once. Merged files are listed once per pass, and the report reuses the first listing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1721 -> 1434 s, shuffle 7.40 -> 6.67 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 3.54 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 7312 -> 5140 s, shuffle 44.75 -> 40.07 GB, spill 11.00 -> 9.94 GB, read 33.48 -> 28.42 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 1208 -> 1242 MB; with hot keys, at 1 GB of input CPU 2043 -> 1459 s, shuffle 7.37 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 3.52 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,19 +22,26 @@ from tillstar.sources.warehouse import Change, Snapshot, Warehouse, month_of
 
 TARGET_FILE_BYTES = 128 << 20
 
+# The number of files in each group of a table, by period.
+FileCounts = dict[str, int]
 
-def compact_tables(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> None:
+
+def compact_tables(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> dict[tuple[str, ...], FileCounts]:
     """Rewrite, in files of about ``target_bytes``, each group of any table whose files average under half of that.
 
     Attached history is first sorted into months, which frees the table from its original. Each table changes in
     one commit, so readers see every row once wherever the run stops. A second run finds nothing to do.
+
+    Returns the file counts from which the merging started, under the paths that each table had then.
     """
     require_at_least(1, target_bytes=target_bytes)
     for table in warehouse.snapshot().tables():
         warehouse.commit(f"compact {table.name}", partial(_sort_into_months, table))
     # Sorting may have added to the month lists, so all tables are looked at anew.
-    for table in warehouse.snapshot().tables():
+    return dict(
         warehouse.commit(f"compact {table.name}", partial(_merge_files, table, target_bytes))
+        for table in warehouse.snapshot().tables()
+    )
 
 
 def _sort_into_months(table: Table, change: Change) -> None:
@@ -42,22 +50,29 @@ def _sort_into_months(table: Table, change: Change) -> None:
         change.append(table, change.scan(table, attached))
 
 
-def _merge_files(table: Table, target_bytes: int, change: Change) -> None:
-    def merge(period: str, files: int, size: int) -> None:
-        # Small files are mostly footers, so the merged ones may turn out small enough to be merged again.
-        while files > math.ceil(2 * size / target_bytes):
-            paths = [path for path in change.paths(table) if month_of(path) == period]
-            change.detach(table, paths)
-            change.append(table, change.scan(table, paths), files=max(round(size / target_bytes), 1))
-            _, files, size = stored_files(change, table, period).first()
+def _merge_files(table: Table, target_bytes: int, change: Change) -> tuple[tuple[str, ...], FileCounts]:
+    def merge(period: str, size: int) -> None:
+        paths = [path for path in change.paths(table) if month_of(path) == period]
+        change.detach(table, paths)
+        change.append(table, change.scan(table, paths), files=max(round(size / target_bytes), 1), moved=True)
 
+    paths_before = change.paths(table)
     # One row per calendar month at most.
-    run_together(change.spark, [partial(merge, *group) for group in stored_files(change, table).collect()])
-
-
-def stored_files(snapshot: Snapshot, table: Table, period: str | None = None) -> DataFrame:
-    """From the storage's own listing, each group's ``period``, number of ``files`` and their ``bytes``."""
-    paths = [without_wildcards(path) for path in snapshot.paths(table) if period in (None, month_of(path))]
+    groups = stored_files(change, table).collect()
+    files_before = {group.period: group.files for group in groups}
+    # Small files are mostly footers, so the merged ones may turn out small enough to be merged again.
+    while scattered := {period: size for period, files, size in groups if files > math.ceil(2 * size / target_bytes)}:
+        run_together(change.spark, [partial(merge, *group) for group in scattered.items()])
+        groups = stored_files(change, table, *scattered).collect()
+    if table.listed_by and not change.has(table.month_list) and change.paths(table) != paths_before:
+        change.start_month_list(table)
+        _merge_files(table.month_list, target_bytes, change)
+    return tuple(paths_before), files_before
+
+
+def stored_files(snapshot: Snapshot, table: Table, *periods: str) -> DataFrame:
+    """From the storage's own listing, the ``period``, number of ``files`` and ``bytes`` of all or the given groups."""
+    paths = [without_wildcards(path) for path in snapshot.paths(table) if not periods or month_of(path) in periods]
     listing = snapshot.spark.read.format("binaryFile").load(paths)
     month = F.regexp_extract("path", r".*/month=([^/]*)/", 1).alias("period")
     return listing.groupBy(month).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
@@ -69,9 +84,17 @@ def compact_and_verify(warehouse: Warehouse, original: Star, target_bytes: int =
     ``changed_rows`` counts the rows that were lost, added or altered in any column, against ``original``.
     """
     before = warehouse.snapshot()
-    compact_tables(warehouse, target_bytes)
+    counted = compact_tables(warehouse, target_bytes)
     after = warehouse.snapshot()
 
+    def files_before(table: Table) -> Column:
+        counts = counted.get(tuple(before.paths(table)))
+        # The table was sorted into months or changed by another writer before its files were counted.
+        if counts is None:
+            counts = {group.period: group.files for group in stored_files(before, table).collect()}
+        by_period = F.create_map(*map(F.lit, chain(*counts.items()))).cast("map<string, bigint>")
+        return F.try_element_at(by_period, "period")
+
     def audit(table: Table, rows: DataFrame, id_column: str, stored_at: str, revenue: Column) -> DataFrame:
         period = (month_text(table.dated_by) if table.dated_by else F.lit("all")).alias("period")
         stored = after.read(table)
@@ -85,7 +108,7 @@ def compact_and_verify(warehouse: Warehouse, original: Star, target_bytes: int =
         unmatched = signed.groupBy(*table.columns).agg(F.sum("sign").alias("surplus")).where("surplus != 0")
         return (
             totals.join(unmatched.groupBy(period).agg(F.count_distinct(id_column).alias("changed")), "period", "full")
-            .join(stored_files(before, table).toDF("period", "files_before", "bytes_before"), "period", "left")
+            .withColumn("files_before", files_before(table))
             .join(stored_files(after, table).toDF("period", "files_after", "bytes_after"), "period", "left")
             .withColumns({"table_name": F.lit(table.name), "changed_rows": F.zeroifnull("changed")})
             .select("table_name", *totals.columns, "changed_rows", "files_before", "files_after", "bytes_after")

@@ -163,10 +163,11 @@ class Change(Snapshot):
     def truncate(self, table: Table) -> None:
         self.detach(table, self.paths(table))
 
-    def append(self, table: Table, rows: DataFrame, files: int | None = None) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame, files: int | None = None, moved: bool = False) -> DataFrame:
         """Add rows, in files of even size that each cover few dates or keys, and return them as stored.
 
-        Spark sizes the files, unless their number is given.
+        Spark sizes the files, unless their number is given. Rows that are only ``moved`` from other files of the
+        table bring nothing new to its month list, so that is left alone.
         """
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
         order = _row_order(table)
@@ -177,7 +178,7 @@ class Change(Snapshot):
         else:
             rows = rows.hint("rebalance", *order)
         written = self._write_by_month(table, rows)
-        if table.listed_by and written:
+        if table.listed_by and written and not moved:
             self._list_months(table, written if self.has(table.month_list) else self.paths(table))
         return self.scan(table, written)
 
@@ -189,6 +190,10 @@ class Change(Snapshot):
         self.attach(table, written)
         return written
 
+    def start_month_list(self, table: Table) -> None:
+        """Give a table that has no month list yet one that covers all its rows."""
+        self._list_months(table, self.paths(table))
+
     def _list_months(self, table: Table, paths: list[str]) -> None:
         months = self.scan(table, paths).select(table.listed_by, month_text(table.dated_by).alias("sale_month"))
         listed = shuffled(self.read(table.month_list))
