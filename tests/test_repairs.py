@@ -1,5 +1,7 @@
 """Repairs and undos last: what they took out of the star stays out."""
 
+import re
+
 from tests.tables import HEADERS, instant, keyed, line, listed, sheet_row, upload, write_star
 from tests.workbooks import write_workbook
 from tillstar.duplicates.names import merge_variants
@@ -9,7 +11,7 @@ from tillstar.ingest.loading import load_sheets
 from tillstar.ingest.quarantine import load_with_quarantine
 from tillstar.ingest.undo import undo_uploads
 from tillstar.plans.recovery import import_after_repairs, undo_import
-from tillstar.schema import LINES, PRODUCTS
+from tillstar.schema import LINES, PRODUCT_MERGES, PRODUCTS
 from tillstar.sources.tables import read_sheets, working_copy
 
 # The second line is a copy of the first, and "p-3" is a later spelling of "P3".
@@ -39,6 +41,45 @@ def test_load_after_repairs_brings_back_neither_a_purged_line_nor_a_merged_code(
         assert "p-3" not in codes_in(warehouse)
 
 
+def test_repairs_search_the_lines_once_for_variants_and_once_for_file_names(spark, tmp_path, plans_run):
+    content = write_workbook(tmp_path / "a.xlsx", [HEADERS, ["2025-08-03", "P1", "Ann", 1, 1, 1, None]]).read_bytes()
+    workbooks = [upload(1, "stored.xlsx") | {"content": content}]
+    data_dir = write_star(tmp_path, [*STORED, line(product=2)], products=CODES, workbooks=workbooks)
+    assert [row.outcome for row in import_after_repairs(spark, data_dir).collect()] == ["skipped"]
+    scans = re.findall(rf"FileScan .*/{LINES.name}[-.].* ReadSchema: struct<(.*)>", "\n".join(plans_run))
+    assert scans.count("product_id:bigint") == 1
+    assert sum(columns.endswith("source_row_number:int") for columns in scans) == 1
+
+
+def test_load_after_repairs_copes_with_repeated_and_null_keys(spark, warehouse, tmp_path):
+    # Made-up damage: two lines with one id and source key, null keys, and a kept line under a purged line's key.
+    odd = [
+        *[line(product=2, price=3, line_id=7, source_row_number=3)] * 2,
+        line(product=None, price=4, source_row_number=4),
+        line(product=2, price=5, source_file=None),
+        line(price=6, line_id=8, source_file="copy.xlsx", source_row_number=2),
+    ]
+    row = ["2025-06-03", "p-3", "Ann", 1, 1, 1, None]
+    workbooks = [
+        upload(rows, name) | {"content": write_workbook(tmp_path / name, [HEADERS, *[row] * rows]).read_bytes()}
+        for rows, name in [(1, "copy.xlsx"), (4, "stored.xlsx")]
+    ]
+    data_dir = write_star(tmp_path, [*STORED, *odd], products=[*CODES, None, "p 1"], workbooks=workbooks)
+    assert sorted(listed(import_after_repairs(spark, data_dir, warehouse_dir=warehouse.root))) == [
+        (1, 2, "copy.xlsx", "purged", None, None),
+        (4, 2, "stored.xlsx", "skipped", "P1", 10),
+        (4, 3, "stored.xlsx", "skipped", "P3", 3),
+        (4, 4, "stored.xlsx", "skipped", None, 4),
+        (4, 5, "stored.xlsx", "inserted", "P3", 1),
+    ]
+    assert keyed(warehouse.snapshot().read(PRODUCT_MERGES), "product_code", "moved_lines") == {"p-3": 3, "p 1": 0}
+
+
+def test_variants_merge_in_a_warehouse_without_lines(spark, tmp_path):
+    star = working_copy(spark, write_star(tmp_path, products=CODES), tables=[PRODUCTS])
+    assert listed(merge_variants(star), "product_code", "moved_lines") == [("p-3", 0)]
+
+
 def test_no_other_load_mode_undoes_the_repairs(spark, tmp_path):
     sheet = dict(uploads=[upload(1, "copy.xlsx")], rows=[sheet_row(1, 2), sheet_row(1, 3, product="p-3")])
     data_dir = write_star(tmp_path, STORED, products=CODES, **sheet)

@@ -13,7 +13,7 @@ from tillstar.operators.components import component_leaders
 from tillstar.operators.joins import join_per_key
 from tillstar.schema import LINES, PRODUCT_MERGES, PRODUCTS, SELLERS
 from tillstar.session import run_together
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, scratch_scope
 from tillstar.sources.tables import read_tables, working_copy
 from tillstar.sources.warehouse import Change, Warehouse
 
@@ -39,12 +39,13 @@ def merge_variants(warehouse: Warehouse) -> DataFrame:
     """
 
     def merge(change: Change) -> DataFrame:
-        usage = change.read(LINES).groupBy("product_id").count()
-        variants = find_product_variants(change.read(PRODUCTS)).join(usage, "product_id", "left")
-        merges = change.append(
-            PRODUCT_MERGES,
-            variants.withColumns({"moved_lines": F.zeroifnull("count"), "merged_at": F.current_timestamp()}),
-        )
+        variants = materialize(find_product_variants(change.read(PRODUCTS)))
+        # One search of the lines tells both how many will move and which files have to be written anew.
+        located = change.locate(LINES, variants.select("product_id"))
+        per_file = materialize(located.groupBy("product_id", "file_path").count())
+        usage = per_file.groupBy("product_id").agg(F.sum("count").alias("count"))
+        record = {"moved_lines": F.zeroifnull("count"), "merged_at": F.current_timestamp()}
+        merges = change.append(PRODUCT_MERGES, variants.join(usage, "product_id", "left").withColumns(record))
 
         def repoint(lines: DataFrame) -> DataFrame:
             mapped = lines.join(merges.select("product_id", "surviving_id"), "product_id", "left")
@@ -52,11 +53,12 @@ def merge_variants(warehouse: Warehouse) -> DataFrame:
 
         removed = merges.select("product_id")
         run_together(
-            change.spark, [lambda: change.rewrite(LINES, removed, repoint), lambda: change.delete(PRODUCTS, removed)]
+            change.spark, [lambda: change.rewrite(LINES, per_file, repoint), lambda: change.delete(PRODUCTS, removed)]
         )
         return merges
 
-    return warehouse.commit("merge product variants", merge)
+    with scratch_scope(warehouse.spark):
+        return warehouse.commit("merge product variants", merge)
 
 
 def merge_product_variants(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:

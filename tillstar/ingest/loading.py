@@ -100,8 +100,13 @@ def load_names(warehouse: Warehouse, batch: Batch) -> None:
     )
 
 
-def insert_new_lines(change: Change, batch: Batch, run_prefix: str = "") -> ImportReport:
-    """The writes of a load. Names are added even for rows whose line turns out to be stored."""
+def insert_new_lines(
+    change: Change, batch: Batch, run_prefix: str = "", stored: DataFrame | None = None
+) -> ImportReport:
+    """The writes of a load. Names are added even for rows whose line turns out to be stored.
+
+    A caller that has already looked up the ``stored`` lines of the batch's file names in ``change`` can pass them.
+    """
     run_id = run_prefix + uuid4().hex
     suspect = batch.rows.where("price_warning").select(*ROW_KEY, "row_condition", "calc", "total").distinct()
     warned = accepted_rows(suspect, batch.sound_uploads)
@@ -114,7 +119,7 @@ def insert_new_lines(change: Change, batch: Batch, run_prefix: str = "") -> Impo
         change.spark,
         [
             write_names,
-            lambda: batch.scratch.keep(fresh_rows(change, batch)),
+            lambda: batch.scratch.keep(fresh_rows(change, batch, stored)),
             lambda: change.append(IMPORT_WARNINGS, stamped(warned, run_id)),
         ],
     )
@@ -134,9 +139,9 @@ def insert_new_lines(change: Change, batch: Batch, run_prefix: str = "") -> Impo
     return ImportReport(lines, logged, warnings)
 
 
-def fresh_rows(snapshot: Snapshot, batch: Batch) -> DataFrame:
+def fresh_rows(snapshot: Snapshot, batch: Batch, stored: DataFrame | None = None) -> DataFrame:
     """The accepted rows that become lines: the first for each source key that is neither stored nor purged."""
-    stored = shuffled(stored_lines_of(snapshot, batch.sound_uploads))
+    stored = shuffled(stored_lines_of(snapshot, batch.sound_uploads) if stored is None else stored)
     fresh = without_purged(snapshot, one_per_source_key(batch.accepted_rows).join(stored, SOURCE_KEY, "left_anti"))
     return fresh.select("upload_id", "serial", *(column for column in NAMED_LINE if column != "sale_date"))
 

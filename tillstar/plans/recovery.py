@@ -179,20 +179,24 @@ def import_after_repairs(spark: SparkSession, data_dir: str, *, warehouse_dir: s
     files = files.withColumn("location", F.col("upload_id").cast("string"))
     batch = stage(decode_workbooks(files, files.drop("content"), current_scratch(spark)), current_scratch(spark))
 
-    def load(change: Change) -> int:
+    def load(change: Change) -> tuple[int, DataFrame]:
         first_line_id = next_line_id(change)
-        insert_new_lines(change, batch)
-        return first_line_id
+        # A load only adds lines, so one search for the workbooks' file names serves both the load and the outcomes.
+        columns = [*SOURCE_KEY, "line_id", "product_id", "line_total"]
+        earlier = batch.scratch.keep(stored_lines_of(change, batch.sound_uploads).select(columns))
+        added = insert_new_lines(change, batch, stored=earlier).lines
+        return first_line_id, earlier.union(added.select(columns))
 
-    first_line_id = warehouse.commit("import", load)
+    first_line_id, lines = warehouse.commit("import", load)
     final = warehouse.snapshot()
     is_inserted = F.col("line.line_id") == F.col("serial") + first_line_id
-    named = stored_lines_of(final, batch.sound_uploads).join(final.read(PRODUCTS), "product_id", "left")
+    named = lines.join(final.read(PRODUCTS), "product_id", "left")
     stored = named.groupBy(*SOURCE_KEY).agg(F.min(F.struct("line_id", "product_code", "line_total")).alias("line"))
     purged = final.read(PURGED_LINES).select(*SOURCE_KEY, F.lit(True).alias("is_purged")).distinct()
     return (
         batch.accepted_rows.join(purged, SOURCE_KEY, "left")
-        .join(stored.join(purged, SOURCE_KEY, "left_anti"), SOURCE_KEY, "left")
+        .join(stored, SOURCE_KEY, "left")
+        .withColumn("line", F.when(F.isnull("is_purged"), F.col("line")))
         .select(
             F.col("upload_id").alias("file_id"),
             "source_row_number",

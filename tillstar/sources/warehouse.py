@@ -110,6 +110,13 @@ class Snapshot:
         months = {month for month, in rows.select(month_text(table.dated_by)).distinct().collect()}
         return [path for path in paths if month_of(path) is None or month_of(path) in months]
 
+    def locate(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The key and ``file_path`` of each row that matches ``keys`` on all its columns."""
+        if not (paths := self.paths_near(table, keys)):
+            return keys.withColumn("file_path", F.lit("")).limit(0)
+        located = self.scan(table, paths).select(*keys.columns, "_metadata.file_path")
+        return located.join(keys, keys.columns, "left_semi")
+
     def last_date(self, table: Table) -> date | None:
         """The latest date in a dated table, read from its last month alone."""
         last_month = max(filter(None, map(month_of, self.paths(table))), default=None)
@@ -202,7 +209,8 @@ class Change(Snapshot):
     def rewrite(self, table: Table, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the files that hold any of ``keys`` by ``revise`` of all their rows; return the new files.
 
-        If the keys include the table's date column, only their months are searched.
+        If the keys include the table's date column, only their months are searched. If they include the
+        ``file_path`` that :meth:`locate` gave them, nothing is.
         """
         touched = self._files_holding(table, keys)
         self._detach_files(table, touched)
@@ -257,12 +265,9 @@ class Change(Snapshot):
         self.detach(table, [*folders, *files])
 
     def _files_holding(self, table: Table, keys: DataFrame) -> list[str]:
-        paths = self.paths_near(table, keys)
-        if not paths:
-            return []
-        located = self.scan(table, paths).select(*keys.columns, "_metadata.file_path")
+        located = keys if "file_path" in keys.columns and "file_path" not in table.columns else self.locate(table, keys)
         # One row per file, so no more than the listing that Spark holds to plan the scan.
-        found = located.join(keys, keys.columns, "left_semi").select("file_path").distinct().collect()
+        found = located.select("file_path").distinct().collect()
         return [unquote(row.file_path) for row in found]
 
 
